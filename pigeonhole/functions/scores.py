@@ -1,0 +1,35 @@
+"""Choosing among the log scores that a model gives to the labels of one ticket."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pigeonhole.functions.arrays import let
+
+# Scores this close are equal, so that the order of a floating-point sum never picks the winner.
+TIE_MARGIN = 1e-9
+
+
+def best_index(scores: Column) -> Column:
+    """The index, from 0, of the first score that ties with the highest. Nulls are skipped."""
+    ties = let(F.array_max(scores) - TIE_MARGIN, lambda bar: F.transform(scores, lambda s: s >= bar))
+    return F.array_position(ties, True).cast("int") - 1
+
+
+def best_indices(scores: Column, count: int) -> Column:
+    """The indices of up to ``count`` scores, each the :func:`best_index` of those still left."""
+
+    def take_next(taken: Column, _: Column) -> Column:
+        left = F.transform(scores, lambda s, i: F.when(~F.array_contains(taken, i), s))
+        return F.array_append(taken, let(left, best_index))
+
+    return F.aggregate(F.slice(scores, 1, count), F.array().cast("array<int>"), take_next)
+
+
+def probability(scores: Column, score: Column) -> Column:
+    """The share of ``exp(score)`` in the sum over all ``scores``.
+
+    Only differences are raised, as the score of a long ticket would underflow on its own.
+    """
+    return let(score, lambda own: 1 / F.aggregate(scores, F.lit(0.0), lambda a, s: a + F.exp(s - own)))

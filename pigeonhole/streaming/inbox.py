@@ -1,0 +1,59 @@
+"""Feeding a streaming job: from a folder in which Parquet files arrive, or from a stored table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pigeonhole.schemas import TABLES
+from pigeonhole.sources import filesystem
+from pigeonhole.sources.tables import read_table
+from pigeonhole.sources.workspace import Dataset, workspace_folder
+from pigeonhole.streaming.job import StreamJob
+
+_INBOX_OPTIONS = {
+    "recursiveFileLookup": True,
+    "maxBytesPerTrigger": 64 * 2**30,
+    # By default Spark would skip a late file that was written a week before the newest.
+    "maxFileAge": "36500d",
+}
+
+
+def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """Stream the Parquet files that arrive at any depth of a folder, with a table's schema."""
+    return spark.readStream.schema(TABLES[table]).options(**_INBOX_OPTIONS).parquet(inbox)
+
+
+def catch_up(spark: SparkSession, job: StreamJob, inbox: str, folder: str) -> None:
+    """Start or resume a job, let it handle all that has arrived in the inbox, and stop it."""
+    job.start(read_inbox(spark, inbox, job.source), folder, availableNow=True).awaitTermination()
+
+
+def backfill(
+    spark: SparkSession, job: StreamJob, data_dir: str, workspace: str | None, instalments: int = 2
+) -> DataFrame:
+    """Run a job over the stored rows of its source table, and return its result.
+
+    The rows reach ``<workspace>/<job name>/inbox`` in instalments, in no order of time, and the job
+    is stopped and restarted between them. A backfill that fails goes on where it stopped. Once it
+    is done, a further run handles only the files that have been put in the inbox since.
+    """
+    folder = f"{workspace_folder(spark, workspace)}/{job.name}"
+    inbox = f"{folder}/inbox"
+    filesystem.make_folder(spark, inbox)
+
+    staged = Dataset(spark, f"{folder}/backfill")
+    if not staged.exists():
+        rows = read_table(spark, data_dir, job.source)
+        instalment = F.pmod(F.xxhash64(rows.columns[0]), F.lit(instalments))
+        with staged.new_version() as version:
+            for number in range(instalments):
+                version.write(rows.where(instalment == number), f"instalment-{number}")
+
+    waiting = filesystem.glob(spark, f"{staged.latest().path}/instalment-*")
+    for path in waiting:
+        filesystem.rename(spark, path, f"{inbox}/{path.rpartition('/')[2]}")
+        catch_up(spark, job, inbox, folder)
+    if not waiting:
+        catch_up(spark, job, inbox, folder)
+    return job.result(spark, folder)
