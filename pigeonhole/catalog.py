@@ -72,6 +72,7 @@ _ALL = (
     triage.self_training_triage,
     validation.cross_validation_report,
     validation.accuracy_report_from_pages,
+    validation.accuracy_report_from_folder,
     validation.assign_folds,
     validation.random_fold_split,
     validation.random_split_report,

@@ -1,18 +1,16 @@
-"""Looking into a single naive Bayes model: ranked labels, and the terms behind them."""
+"""Looking into a single naive Bayes model: its weights, and the terms behind its choices."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pigeonhole.functions.scores import best_indices, probability
 from pigeonhole.operators.groups import top_rows
 from pigeonhole.operators.joins import lookup_join
 from pigeonhole.operators.naive_bayes import Model
-from pigeonhole.operators.scoring import known_terms, score
-from pigeonhole.operators.staging import materialize
-
-LEAST_PROBABILITY = 1e-12
+from pigeonhole.operators.scoring import terms_in_favour
 
 
 def _by_strength(value: str) -> list[Column]:
@@ -20,80 +18,47 @@ def _by_strength(value: str) -> list[Column]:
     return [F.round(value, 6).desc(), F.col("term")]
 
 
-def likelihoods(model: Model) -> DataFrame:
-    """The model's ``weights`` with ``log_likelihood`` and the figures of their label."""
-    weights = lookup_join(model.weights(), model.labels().drop("label"), ["label_id"])
-    return weights.selectExpr(
-        "*", "log1p(weight_sum / smoothing) + unseen_log_likelihood AS log_likelihood"
-    )
+def _weight_sum(model: Model, mass: Column, train_issues: Column | int) -> Column:
+    (variant,) = model.family.variants
+    return mass * variant.rarity(train_issues, F.col("ctf_0"))
 
 
-def suggestions(bags: DataFrame, model: Model, count: int) -> DataFrame:
-    """The ``count`` likeliest labels for each bag, with rank, score and probability."""
-    ranked = score(bags, model).select(
-        "*", F.posexplode(best_indices(F.col("scores"), count)).alias("place", "index")
-    )
-    picked = ranked.selectExpr(
-        "record_id",
-        "place + 1 AS suggestion_rank",
-        "labels[index] AS label",
-        "scores[index] AS score",
-        "scores",
-    )
-    share = picked.withColumn("share", probability(F.col("scores"), F.col("score")))
-    shown = F.when(F.col("share") >= LEAST_PROBABILITY, F.col("share")).otherwise(0.0)
-    return share.withColumn("probability", shown).drop("scores", "share")
-
-
-def _duels(bags: DataFrame, model: Model) -> DataFrame:
-    """Each bag's two best labels, and by how much the first favours a term that neither has."""
-    best = best_indices(F.col("scores"), 2).alias("best")
-    ranked = score(bags, model).select("record_id", "variant", best)
-    return (
-        lookup_join(ranked, model.measured_summary, ["variant"])
-        .where("label_count > 1")
-        .selectExpr("record_id", "labels[best[0]] AS winner", "labels[best[1]] AS loser")
-        .selectExpr(
-            "record_id",
-            "winner.label AS predicted",
-            "loser.label AS runner_up",
-            "winner.label_id AS winner_id",
-            "loser.label_id AS loser_id",
-            "winner.unseen_log_likelihood - loser.unseen_log_likelihood AS unseen_gap",
-        )
-    )
+def _lift(model: Model, weight_sum: Column) -> Column:
+    """By how much a log likelihood exceeds that of a term which the label has never seen."""
+    (variant,) = model.family.variants
+    return F.log1p(weight_sum / variant.smoothing)
+
+
+def likelihoods(model: Model) -> DataFrame:
+    """``weight_sum`` and ``log_likelihood`` for each term and label that occur together."""
+    pairs = lookup_join(model.terms.select("*", F.inline("entries")), model.labels, ["label"])
+    weight_sum = _weight_sum(model, F.col("mass_0"), F.col("train_issues"))
+    log_likelihood = F.col("unseen_log_likelihood") + _lift(model, weight_sum)
+    return pairs.withColumns({"weight_sum": weight_sum, "log_likelihood": log_likelihood})
 
 
 def deciding_terms(bags: DataFrame, model: Model, count: int) -> DataFrame:
-    """For each bag, the ``count`` terms that most favour its best label over the second best."""
-    contested = materialize(bags.join(_duels(bags, model).hint("merge"), "record_id"))
-    contributions = known_terms(contested, model).selectExpr(
-        "record_id",
-        "predicted",
-        "runner_up",
-        "term",
-        """occurrences * (unseen_gap
-               + coalesce(get(lifts, slots[winner_id]), 0)
-               - coalesce(get(lifts, slots[loser_id]), 0)
-           ) AS contribution""",
-    )
-    in_favour = contributions.where(F.round("contribution", 6) > 0)
+    """For each ``record_id``, the ``count`` terms that most favour its best label over the next."""
+    in_favour = terms_in_favour(bags, model).where(F.round("contribution", 6) > 0)
     return top_rows(in_favour, ["record_id"], _by_strength("contribution"), count, "term_rank")
 
 
 def distinctive_terms(model: Model, count: int) -> DataFrame:
     """For each label, the ``count`` terms whose log likelihood most exceeds the others' mean."""
-    (lift_total,) = model.family.columns(
-        "aggregate(entries.mass, 0D, (total, m) -> total + log1p(m * rarity / {smoothing}))"
+    train_issues = model.labels.agg(F.sum("issue_count")).first()[0] or 0
+    lift_total = F.aggregate(
+        "entries.mass_0",
+        F.lit(0.0),
+        lambda total, mass: total + _lift(model, _weight_sum(model, mass, train_issues)),
     )
-    unseen_total = F.expr("aggregate(labels.unseen_log_likelihood, 0D, (total, u) -> total + u)")
-    with_totals = Model(
-        model.terms.withColumn("lift_total", lift_total),
-        model.summary.where("label_count > 1").withColumn("unseen_total", unseen_total),
-        model.family,
+    unseen_total = F.sum("unseen_log_likelihood").over(Window.partitionBy("variant"))
+    with_totals = replace(
+        model,
+        terms=model.terms.withColumn("lift_total", lift_total),
+        labels=model.labels.where("label_count > 1").withColumn("unseen_total", unseen_total),
     )
     others_mean = "(lift_total + unseen_total - log_likelihood) / (label_count - 1)"
     margins = likelihoods(with_totals).selectExpr(
-        "label", "term", f"log_likelihood - {others_mean} AS margin", "ctf"
+        "label", "term", f"log_likelihood - {others_mean} AS margin", "ctf_0 AS ctf"
     )
     return top_rows(margins, ["label"], _by_strength("margin"), count, "term_rank")

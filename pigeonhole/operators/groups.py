@@ -17,7 +17,8 @@ from pigeonhole.operators.staging import materialize
 
 def summed(rows: DataFrame, *by: str) -> DataFrame:
     """Add up all other columns for each group, keeping their names."""
-    return rows.groupBy(*by).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in by])
+    sums = [F.expr(f"sum(`{name}`) AS `{name}`") for name in rows.columns if name not in by]
+    return rows.groupBy(*by).agg(*sums)
 
 
 def latest(

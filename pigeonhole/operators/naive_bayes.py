@@ -8,217 +8,161 @@ Take N training issues with K labels and V distinct terms, and smoothing a::
 
 Here c counts the term in the issue and ctf in all N issues. A model stores only the pairs of label
 and term that occur together; every other pair has the label's ``unseen_log_likelihood``. The
-vocabulary stays a distributed table. Only the labels of one model are ever gathered in a list.
+vocabulary stays a distributed table. Only the labels of one term are ever gathered in a list.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pigeonhole.operators.bags import bag_terms
 from pigeonhole.operators.groups import summed
-from pigeonhole.operators.joins import lookup_join
-from pigeonhole.operators.staging import Measured, materialize, measured, total_bytes
-from pigeonhole.operators.variants import Family
+from pigeonhole.operators.staging import materialize
+from pigeonhole.operators.variants import ONE_MODEL, Family, Variant
 
-ONE_MODEL = Family()
-
-
-@dataclass(frozen=True)
-class Counts:
-    """All that a model needs to know of its training issues.
-
-    Attributes:
-        labels: Per label, ``issue_count``.
-        terms: Per term and label, the number of ``issues`` and their ``frequency`` and ``mass``.
-    """
-
-    labels: DataFrame
-    terms: DataFrame
+# Stores a table of a model under its name, and returns it as stored.
+Keeper = Callable[[DataFrame, str], DataFrame]
 
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted family of models, often of just one.
+    """A fitted family of models, often of just one. A column's suffix is the index of a variant.
 
     Attributes:
-        terms: One row per term: ``term_issues``, the issues that have it; for each variant ``ctf``
-            and ``rarity``, null if the variant has never seen it; and ``entries``, its rows of
-            :attr:`Counts.terms`.
-        summary: One row per variant: ``train_issues`` (N), ``label_count`` (K), ``vocabulary_size``
-            (V) and ``labels``, in order of their names.
+        terms: One row per ``term``, with ``ctf_0``, ... and ``entries``. An entry is a ``label``
+            that has the term, with the number of its ``issues`` and their summed ``mass_0``, ...
+        labels: One row per ``variant`` and ``label``, with ``issue_count``, ``term_count``,
+            ``total_weight``, ``log_prior`` and ``unseen_log_likelihood``; and the variant's
+            ``smoothing``, ``train_issues`` (N), ``label_count`` (K) and ``vocabulary_size`` (V).
     """
 
     terms: DataFrame
-    summary: DataFrame
+    labels: DataFrame
     family: Family = ONE_MODEL
 
-    def labels(self) -> DataFrame:
-        """One row per variant and label, with its sizes, prior and unseen likelihood."""
-        return self.summary.select("*", F.inline("labels")).drop("labels")
-
-    def weights(self) -> DataFrame:
-        """One row per term and label that occur together, with ``weight_sum``."""
-        pairs = self.terms.select("*", F.inline("entries")).drop("entries")
-        return pairs.selectExpr("*", *self.family.sql("mass{_} * rarity{_} AS weight_sum{_}"))
-
-    def counts(self) -> Counts:
-        """The counts that a single model was fitted on."""
-        return Counts(
-            labels=self.labels().select("label", "issue_count"),
-            terms=self.weights().select("term", "label", "issues", "frequency", "mass"),
-        )
-
-    @cached_property
-    def _summary_figures(self) -> tuple[int, int]:
-        ids = F.expr("coalesce(max(array_max(labels.label_id)), 0) + 1")
-        return self.summary.agg(ids, total_bytes(self.summary)).first()
-
-    @property
-    def label_id_count(self) -> int:
-        """One more than the greatest label id, and at least 1."""
-        return self._summary_figures[0]
-
-    @property
-    def measured_summary(self) -> Measured:
-        """The summary with its size, for joins."""
-        return Measured(self.summary, self._summary_figures[1])
-
-
-Keeper = Callable[[DataFrame, str], DataFrame]
-
 
 def _checkpoint(rows: DataFrame, _name: str) -> DataFrame:
     return materialize(rows)
 
 
 def fit(bags: DataFrame, family: Family = ONE_MODEL, keep: Keeper = _checkpoint) -> Model:
-    """Learn the ``label`` column, which must not be null, from token bags.
+    """Learn the ``label`` column, which must not be null, from token bags."""
+    bags = bags.withColumn("copies", F.lit(1))
+    return _from_counts(_term_counts(bags, family), _issue_counts(bags, family), family, keep)
 
-    ``keep`` stores each table of the model under its name and returns it as stored.
-    """
-    return fit_counts(count_bags(bags, family), family, keep)
 
+def update(model: Model, bags: DataFrame, keep: Keeper = _checkpoint) -> Model:
+    """The model after it has learned each bag ``copies`` times more, or less if that is negative.
 
-def count_bags(bags: DataFrame, family: Family = ONE_MODEL) -> Counts:
-    """Sum up bags by label and term."""
-    training = bags.where(family.any("{trains}"))
-    per_label = family.columns("count_if({trains}) AS issue_count{_}")
-    per_term = family.columns(
-        "sum(if({trains} AND {c} > 0, {frequency}, NULL)) AS frequency{_}",
-        "sum(if({trains} AND {c} > 0, {mass}, NULL)) AS mass{_}",
-    )
-    by_term = bag_terms(training).groupBy(*family.by, "term", "label")
-    return Counts(
-        labels=training.groupBy(*family.by, "label").agg(*per_label),
-        terms=by_term.agg(F.count("*").alias("issues"), *per_term),
+    Counts add up, so the result equals a fresh fit without a look at the other training issues.
+    """
+    family = model.family
+    # Only the total of a term's frequencies matters, so its first entry stands in for all.
+    frequencies = [f"if(place = 0, ctf_{i}, 0) AS frequency_{i}" for i in family.indices]
+    term_counts = _entries(model.terms).selectExpr(*family.by, "term", "entry.*", *frequencies)
+    issue_counts = model.labels.select(*family.by, "variant", "label", "issue_count")
+    return _from_counts(
+        term_counts.unionByName(_term_counts(bags, family)),
+        issue_counts.unionByName(_issue_counts(bags, family)),
+        family,
+        keep,
     )
 
 
-def fit_counts(counts: Counts, family: Family = ONE_MODEL, keep: Keeper = _checkpoint) -> Model:
-    """Turn counts into a model."""
-    sizes = measured(_label_sizes(counts.labels, family))
-    terms = keep(_term_table(counts.terms, sizes, family), "terms")
-    return Model(terms, keep(_summary_table(terms, sizes.rows, family), "summary"), family)
+def _issue_counts(bags: DataFrame, family: Family) -> DataFrame:
+    """What each bag adds to the size of its label, in each variant that trains on it."""
+    trains = ", ".join(variant.trains for variant in family.variants)
+    rows = bags.selectExpr("*", f"posexplode(array({trains})) AS (variant, trains)").where("trains")
+    return rows.selectExpr(*family.by, "variant", "label", "copies AS issue_count")
 
 
-def update(model: Model, bags: DataFrame, keep: Keeper = _checkpoint) -> Model:
-    """A single model after it has learned each bag ``copies`` times more, or less if negative.
+def _term_counts(bags: DataFrame, family: Family) -> DataFrame:
+    """What each term of each bag adds to ``issues``, and to each variant's frequency and mass."""
+    figures = ["copies AS issues"]
+    for index, variant in enumerate(family.variants):
+        count, length = _mixed(variant, "occurrences"), _mixed(variant, "bag_length")
+        frequency = "1" if variant.weighting == "document" else count
+        mass = f"{count} * {count} / {length}" if variant.is_weighted else f"double({count})"
+        is_learned = f"({variant.trains}) AND {count} > 0"
+        figures.append(f"if({is_learned}, copies * {frequency}, 0) AS frequency_{index}")
+        figures.append(f"if({is_learned}, copies * {mass}, 0) AS mass_{index}")
+    training = bags.where(" OR ".join(f"({variant.trains})" for variant in family.variants))
+    return bag_terms(training).selectExpr(*family.by, "term", "label", *figures)
 
-    Counts add up, so the result equals a fresh fit without a look at the other training issues.
-    """
-    before = model.counts()
-    labels = before.labels.unionByName(bags.selectExpr("label", "copies AS issue_count"))
-    changes = model.family.columns(
-        "copies AS issues", "copies * {frequency} AS frequency", "copies * {mass} AS mass"
-    )
-    terms = before.terms.unionByName(bag_terms(bags).select("term", "label", *changes))
-    after = Counts(
-        labels=summed(labels, "label").where("issue_count > 0"),
-        terms=summed(terms, "term", "label").where("issues > 0"),
-    )
-    return fit_counts(after, model.family, keep)
 
+def _mixed(variant: Variant, counts: str) -> str:
+    """SQL for a column of counts, which in itemized bags has a count for each part."""
+    if variant.mix is None:
+        return counts
+    return f"({' + '.join(f'{times} * {counts}.{part}' for part, times in variant.mix.items())})"
 
-def _label_sizes(labels: DataFrame, family: Family) -> DataFrame:
-    """Add ``label_id``, in order of the names, and each variant's N."""
-    entry = F.expr(f"struct(label, {family.listed('issue_count{_}')})")
-    listed = labels.groupBy(*family.by).agg(
-        F.sort_array(F.collect_list(entry)).alias("entries"),
-        *family.columns("sum(issue_count{_}) AS train_issues{_}"),
-    )
-    unlisted = listed.selectExpr("*", "posexplode(entries) AS (label_id, entry)")
-    return unlisted.selectExpr("* EXCEPT (entries, entry)", "entry.*")
+
+def _from_counts(
+    term_counts: DataFrame, issue_counts: DataFrame, family: Family, keep: Keeper
+) -> Model:
+    terms = keep(_term_table(summed(term_counts, *family.by, "term", "label"), family), "terms")
+    return Model(terms, keep(_label_table(terms, issue_counts, family), "labels"), family)
 
 
-def _term_table(counts: DataFrame, sizes: Measured, family: Family) -> DataFrame:
+def _term_table(counts: DataFrame, family: Family) -> DataFrame:
     # However common a term is, it has one row per label here, so the window is small. It takes
     # one sort, where an aggregation that collects lists would take two.
     of_term = f"OVER (PARTITION BY {', '.join([*family.by, 'term'])})"
-    entry = f"struct(label_id, label, issues, {family.listed('frequency{_}, mass{_}')})"
-    return (
-        lookup_join(counts, sizes, [*family.by, "label"])
-        .selectExpr(
-            *family.by,
-            "term",
-            f"label_id = min(label_id) {of_term} AS is_first",
-            f"sum(issues) {of_term} AS term_issues",
-            f"collect_list({entry}) {of_term} AS entries",
-            *family.sql(f"sum(frequency{{_}}) {of_term} AS ctf{{_}}"),
-            *family.sql("train_issues{_}"),
-        )
-        .where("is_first")
-        .selectExpr("* EXCEPT (is_first)", *family.sql("{rarity} AS rarity{_}"))
-        .drop(*family.sql("train_issues{_}"))
+    entry = f"struct(label, issues, {', '.join(family.names('mass'))})"
+    listed = counts.selectExpr("*", f"if(issues > 0, {entry}, NULL) AS entry").selectExpr(
+        *family.by,
+        "term",
+        "label",
+        *[f"sum(frequency_{index}) {of_term} AS ctf_{index}" for index in family.indices],
+        f"collect_list(entry) {of_term} AS entries",
     )
+    return listed.where("label = get(entries, 0).label").drop("label")
 
 
-def _label_totals(terms: DataFrame, sizes: DataFrame, family: Family) -> DataFrame:
-    """Each label's sizes and weights. A term counts towards V under the first of its labels."""
-    pairs = terms.selectExpr("*", "posexplode(entries) AS (place, entry)")
-    rows = pairs.selectExpr("* EXCEPT (entries, entry)", "entry.*")
-    totals = family.columns(
-        """struct(
-               label,
-               label_id,
-               max(issue_count{_}) AS issue_count,
-               count(mass{_}) AS term_count,
-               coalesce(sum(mass{_} * rarity{_}), 0) AS total_weight,
-               count_if(place = 0 AND ctf{_} > 0) AS first_terms
-           ) AS totals{_}"""
-    )
-    both = rows.unionByName(sizes, allowMissingColumns=True)
-    return both.groupBy(*family.by, "label", "label_id").agg(*totals)
+def _entries(terms: DataFrame) -> DataFrame:
+    """One row per term and ``entry``, with the entry's ``place`` from 0."""
+    return terms.selectExpr("*", "posexplode(entries) AS (place, entry)")
+
 
+def _of_variant(values: Iterable[object]) -> str:
+    """SQL for the value that belongs to a row's ``variant``."""
+    return f"array({', '.join(map(str, values))})[variant]"
 
-def _summary_table(terms: DataFrame, sizes: DataFrame, family: Family) -> DataFrame:
-    return (
-        _label_totals(terms, sizes, family)
-        .select(*family.by, family.as_rows("{smoothing} AS smoothing", "totals{_} AS totals"))
-        .groupBy(*family.by, "variant", "smoothing")
+
+def _label_table(terms: DataFrame, issue_counts: DataFrame, family: Family) -> DataFrame:
+    per_variant = ", ".join(f"{index}, entry.mass_{index}, ctf_{index}" for index in family.indices)
+    stacked = f"stack({len(family.variants)}, {per_variant}) AS (variant, mass, ctf)"
+    pairs = _entries(terms).selectExpr(*family.by, "entry.label", "place", stacked).where("ctf > 0")
+
+    # A term counts towards V under the label of its first entry.
+    totals = (
+        pairs.unionByName(issue_counts, allowMissingColumns=True)
+        .groupBy(*family.by, "variant", "label")
         .agg(
-            F.expr("sum(totals.issue_count) AS train_issues"),
-            F.expr("count_if(totals.issue_count > 0) AS label_count"),
-            F.expr("sum(totals.first_terms) AS vocabulary_size"),
-            F.expr("collect_list(totals) FILTER (WHERE totals.issue_count > 0) AS seen"),
-        )
-        .selectExpr(
-            "* EXCEPT (seen)",
-            """transform(sort_array(seen), l -> struct(
-                   l.label AS label,
-                   l.label_id AS label_id,
-                   l.issue_count AS issue_count,
-                   l.term_count AS term_count,
-                   l.total_weight AS total_weight,
-                   ln((l.issue_count + smoothing) / (train_issues + smoothing * label_count))
-                       AS log_prior,
-                   ln(try_divide(smoothing, l.total_weight + smoothing * vocabulary_size))
-                       AS unseen_log_likelihood
-               )) AS labels""",
+            F.expr("coalesce(sum(issue_count), 0) AS issue_count"),
+            F.expr("count_if(mass > 0) AS term_count"),
+            F.expr("count_if(place = 0) AS first_terms"),
+            F.expr("coalesce(sum(mass), 0) AS mass"),
+            F.expr("coalesce(sum(mass / ctf), 0) AS mass_per_ctf"),
         )
     )
+    of_model = f"OVER (PARTITION BY {', '.join([*family.by, 'variant'])})"
+    sized = totals.selectExpr(
+        "*",
+        f"{_of_variant(f'double({v.smoothing})' for v in family.variants)} AS smoothing",
+        f"sum(issue_count) {of_model} AS train_issues",
+        f"count_if(issue_count > 0) {of_model} AS label_count",
+        f"sum(first_terms) {of_model} AS vocabulary_size",
+    )
+    is_weighted = _of_variant(variant.is_weighted for variant in family.variants)
+    return sized.where("issue_count > 0").selectExpr(
+        "* EXCEPT (first_terms, mass, mass_per_ctf)",
+        f"if({is_weighted}, mass_per_ctf * train_issues, mass) AS total_weight",
+        "ln((issue_count + smoothing) / (train_issues + smoothing * label_count)) AS log_prior",
+        """ln(try_divide(smoothing, total_weight + smoothing * vocabulary_size))
+           AS unseen_log_likelihood""",
+    )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pigeonhole.functions.issue_xml import first_fault, typed_record
 from pigeonhole.functions.records import or_else
 from pigeonhole.functions.xml_parsing import page_elements, root_element
-from pigeonhole.operators.staging import spread
 from pigeonhole.schemas import RECORD_COLUMNS
 
 
@@ -25,7 +24,7 @@ def issue_elements(pages: DataFrame, *keep: str) -> DataFrame:
 
     A page that cannot be read gives one row at position 0, with the reason in ``page_fault``.
     """
-    parsed = spread(pages.select(*keep, "body")).select(
+    parsed = pages.select(
         *keep, _has_no_body().alias("is_blank"), page_elements("body").alias("elements")
     )
     fault = F.when(F.col("is_blank"), "no_body").when(F.isnull("elements"), "malformed")
@@ -70,7 +69,7 @@ def checked_fetches(fetches: DataFrame, *keep: str) -> DataFrame:
     The record columns are null unless the status is ``ok``. For ``invalid``, ``reason`` and
     ``bad_value`` say what is wrong.
     """
-    parsed = spread(fetches.select(*keep, "body")).select(
+    parsed = fetches.select(
         *keep, _has_no_body().alias("is_blank"), root_element("body").alias("element")
     )
     status = (

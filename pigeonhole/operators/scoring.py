@@ -1,112 +1,135 @@
 """Predicting with a naive Bayes model.
 
-A label's score is its log prior plus the log likelihood of every known occurrence in the bag.
-Most pairs of label and term were never seen together, and for one label these all have the same
-likelihood. So the sum is taken as::
-
-    score    = log_prior + known occurrences * unseen_log_likelihood + evidence
-    evidence = sum over the bag of occurrences * lift
-    lift     = ln(1 + weight_sum / smoothing)
-
-Only stored pairs have a lift. Each term of a bag meets one model row, which lists its lifts, and
-one aggregation with a sum per label adds them up. No row is made per term and label.
+A label's score is its log prior plus the log likelihood of every occurrence in the bag that the
+model knows. The bags must come from :func:`~pigeonhole.operators.blocks.in_blocks`. Results keep
+all their columns but ``bag``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from pigeonhole.functions.caching import built_once
-from pigeonhole.functions.scores import best_index, probability
-from pigeonhole.operators.bags import bag_terms, token_bags
-from pigeonhole.operators.joins import lookup_join, split_join
+from pigeonhole.operators.bags import token_bags
+from pigeonhole.operators.blocks import Block, apply_to_blocks, in_blocks
 from pigeonhole.operators.naive_bayes import Model
-from pigeonhole.operators.staging import materialize
-
-RECORD_KEY = ("record_id",)
-PREDICTION = ("predicted", "score", "confidence")
+from pigeonhole.session import ship_with_tasks
 
+ship_with_tasks(__name__)
 
-def known_terms(bags: DataFrame, model: Model, key: Sequence[str] = RECORD_KEY) -> DataFrame:
-    """One row per bag and term that the model knows, with the term's ``lifts`` for each variant.
+PREDICTION = ("predicted", "score", "confidence")
 
-    The lift under a label is ``get(lifts, slots[label_id])``, null if it has not seen the term.
+# Scores this close are equal, so that the order of a floating-point sum never picks the winner.
+TIE_MARGIN = 1e-9
+
+_CHOICE = pa.schema(
+    {
+        "predicted": pa.string(),
+        "score": pa.float64(),
+        "confidence": pa.float64(),
+        "label_score": pa.float64(),
+    }
+)
+
+
+def _ranking(scores: np.ndarray) -> Iterator[np.ndarray]:
+    """The column of each row's best score, then of its second best, and so on; the first on a tie."""
+    left = scores.copy()
+    for _ in range(scores.shape[1]):
+        best = (left >= left.max(axis=1, keepdims=True) - TIE_MARGIN).argmax(axis=1)
+        yield best
+        left[np.arange(len(left)), best] = -np.inf
+
+
+def _with_columns(rows: pa.Table, **columns: object) -> pa.Table:
+    return pa.table({**dict(zip(rows.column_names, rows.columns)), **columns})
+
+
+def _choices(block: Block, variant: int) -> Iterator[dict]:
+    """The columns for each bag's best label, then for its second best, and so on."""
+    labels = block.labels(variant)["label"]
+    if len(labels) == 0:
+        yield {column.name: pa.nulls(len(block.bags), column.type) for column in _CHOICE}
+        return
+    scores = block.scores(block.evidence(variant))
+    # Only differences are raised, as the score of a long ticket would underflow on its own.
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    bags = np.arange(len(scores))
+    own = np.full(len(bags), -1)
+    if "label" in block.bags.column_names:
+        own = pc.index_in(block.bags["label"], labels).fill_null(-1).to_numpy()
+    for chosen in _ranking(scores):
+        yield {
+            "predicted": labels.take(chosen),
+            "score": scores[bags, chosen],
+            "confidence": odds[bags, chosen] / odds.sum(axis=1),
+            "label_score": pa.array(scores[bags, own], mask=own < 0),
+        }
+
+
+def _best_labels(block: Block, count: int) -> pa.Table:
+    tables = []
+    for variant in range(len(block.family.variants)):
+        for rank, choice in enumerate(islice(_choices(block, variant), count), start=1):
+            constant = partial(np.full, len(block.bags), dtype=np.int32)
+            rows = _with_columns(block.bags, variant=constant(variant), rank=constant(rank), **choice)
+            tables.append(rows.filter(block.tested(variant)))
+    return pa.concat_tables(tables)
+
+
+def rank_labels(bags: DataFrame, model: Model, count: int) -> DataFrame:
+    """The ``count`` likeliest labels for each bag and ``variant`` that tests it, by ``rank``.
+
+    A row has the ``predicted`` label with its ``score`` and ``confidence``, and ``label_score``,
+    the score of the bag's own ``label`` if it has one that the model knows. A variant that was
+    trained on nothing gives one row per bag, with nulls in these.
     """
-    family = model.family
-    on = [*family.by, "term"]
-    slots = [f"smallint(array_position(label_ids, {i}) - 1)" for i in range(model.label_id_count)]
-    lifts = family.sql(
-        """if(ctf{_} > 0, transform(entries.mass{_}, m -> log1p(m * rarity{_} / {smoothing})), NULL)
-           AS lifts{_}"""
-    )
-    is_weighted = any(variant.weighted_scoring for variant in family.variants)
-    rarities = family.sql("rarity{_}") if is_weighted else []
-    table = model.terms.selectExpr(
-        *on, "term_issues", "entries.label_id AS label_ids", *lifts, *rarities
-    ).selectExpr("* EXCEPT (label_ids)", f"array({', '.join(slots)}) AS slots")
-    return split_join(bag_terms(bags), table, on, demand="term_issues", cluster_by=key)
-
-
-def _evidence(bags: DataFrame, model: Model, key: Sequence[str]) -> DataFrame:
-    """Per bag and variant that knows a term of it: ``known`` and ``evidence`` by label id."""
-    per_variant = model.family.as_rows(
-        "{tests} AS is_tested", "{value} AS value", "lifts{_} AS own_lifts"
+    added = (
+        "variant int, rank int, "
+        "predicted string, score double, confidence double, label_score double"
     )
-    sums = [f"sum(value * get(own_lifts, slots[{i}]))" for i in range(model.label_id_count)]
-    return (
-        known_terms(bags, model, key)
-        .select(*key, "slots", per_variant)
-        .where("is_tested AND own_lifts IS NOT NULL")
-        .groupBy(*key, "variant")
-        .agg(F.expr("sum(value) AS known"), F.expr(f"array({', '.join(sums)}) AS evidence"))
+    return apply_to_blocks(bags, model, partial(_best_labels, count=count), added)
+
+
+def predict(bags: DataFrame, model: Model) -> DataFrame:
+    """The first of :func:`rank_labels` for each bag and ``variant`` that tests it."""
+    return rank_labels(bags, model, 1).drop("rank")
+
+
+def predict_issues(issues: DataFrame, model: Model, *keep: Column | str) -> DataFrame:
+    """The ``keep`` columns of each issue, and a single model's :data:`PREDICTION` for it."""
+    predictions = predict(in_blocks(token_bags(issues, *keep)), model)
+    return predictions.drop("bag_length", "block", "variant", "label_score")
+
+
+def _terms_in_favour(block: Block) -> pa.Table:
+    labels, evidence = block.labels(0)["label"], block.evidence(0)
+    best_two = [*islice(_ranking(block.scores(evidence)), 2)] or [np.zeros(len(block.bags), int)]
+    winners, losers = best_two[0][evidence.bags], best_two[-1][evidence.bags]
+    contributions = np.zeros(len(evidence.bags))
+    for label, term_scores in enumerate(block.term_scores(evidence)):
+        contributions += term_scores * (winners == label) - term_scores * (losers == label)
+    kept = np.flatnonzero(contributions > 0)
+    return _with_columns(
+        block.bags.take(evidence.bags[kept]),
+        predicted=labels.take(winners[kept]),
+        runner_up=labels.take(losers[kept]),
+        term=block.terms["term"].take(evidence.terms[kept]),
+        contribution=contributions[kept],
     )
 
 
-def score(bags: DataFrame, model: Model, key: Sequence[str] = RECORD_KEY) -> DataFrame:
-    """One row per bag and ``variant`` that tests it, with the lists ``labels`` and ``scores``.
+def terms_in_favour(bags: DataFrame, model: Model) -> DataFrame:
+    """Each ``term`` that adds more to a bag's ``predicted`` label than to its ``runner_up``.
 
-    Labels are in code-point order. Both lists are null if the variant was trained on nothing.
-    The bags are read several times, so they should be materialized. ``key`` identifies a bag.
+    ``contribution`` is the difference. The model must be a single one; with fewer than two labels
+    it gives no rows.
     """
-    family = model.family
-    tested = bags.where(family.any("{tests}"))
-    kept = [name for name in bags.columns if name != "bag"]
-    trials = (
-        tested.select(*kept, family.as_rows("{tests} AS is_tested"))
-        .where("is_tested")
-        .join(_evidence(tested, model, key).hint("merge"), [*key, "variant"], "left")
-    )
-    return lookup_join(trials, model.measured_summary, [*family.by, "variant"], "left").selectExpr(
-        *kept,
-        "variant",
-        "if(label_count > 0, labels.label, NULL) AS labels",
-        """transform(if(label_count > 0, labels, NULL), l -> l.log_prior
-               + coalesce(known * l.unseen_log_likelihood, 0)
-               + coalesce(evidence[l.label_id], 0)
-           ) AS scores""",
-    )
-
-
-@built_once
-def _choice_columns() -> tuple[Column, Column]:
-    return best_index(F.col("scores")), probability(F.col("scores"), F.col("score"))
-
-
-def predict(bags: DataFrame, model: Model, key: Sequence[str] = RECORD_KEY) -> DataFrame:
-    """The rows of :func:`score`, with the ``predicted`` label, its ``score`` and ``confidence``."""
-    best, confidence = _choice_columns()
-    return (
-        score(bags, model, key)
-        .withColumn("best", best)
-        .selectExpr("* EXCEPT (best)", "labels[best] AS predicted", "scores[best] AS score")
-        .withColumn("confidence", confidence)
-    )
-
-
-def predict_issues(issues: DataFrame, model: Model, key: str, *keep: Column | str) -> DataFrame:
-    """Each issue's unique ``key``, its ``keep`` columns and a single model's :data:`PREDICTION`."""
-    bags = materialize(token_bags(issues, key, *keep))
-    return predict(bags, model, [key]).drop("bag_length", "variant", "labels", "scores")
+    added = "predicted string, runner_up string, term string, contribution double"
+    return apply_to_blocks(bags, model, _terms_in_favour, added)

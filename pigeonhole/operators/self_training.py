@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pigeonhole.functions.records import or_else
 from pigeonhole.operators.naive_bayes import Model, update
 from pigeonhole.operators.scoring import predict
-from pigeonhole.operators.staging import materialize_as_table
+from pigeonhole.operators.staging import materialize
 
 
 def adopt_confident_guesses(
@@ -26,8 +26,8 @@ def adopt_confident_guesses(
     is_confident = or_else(F.col("confidence") >= min_confidence, False)
     adoptions = []
     for number in range(1, max_rounds + 1):
-        guesses = predict(bags, model).selectExpr("record_id", "predicted AS label", "confidence")
-        judged = materialize_as_table(bags.join(guesses.hint("merge"), "record_id"))
+        guesses = predict(bags.withColumn("kept_bag", F.col("bag")), model).drop("variant")
+        judged = materialize(guesses.withColumnsRenamed({"kept_bag": "bag", "predicted": "label"}))
         adopted = judged.where(is_confident)
         bags = judged.where(~is_confident).select(*bags.columns)
         adoptions.append(

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from pigeonhole.session import scratch_folder, shared_folder
-from pigeonhole.sources.filesystem import file_size
+from pigeonhole.sources.filesystem import input_size
 
 _BYTES_PER_TASK = 64 * 2**20
 _NARROW_WIDTHS = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4}
@@ -78,10 +77,6 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Inputs large enough to occupy the cluster are returned as they are, without a shuffle.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if not 0 < len(files) < cores:
-        return rows
-    size = sum(file_size(spark, unquote(file)) for file in files)
-    return rows.repartition(cores) if size < cores * _BYTES_PER_TASK else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = input_size(rows, most_files=cores - 1)
+    return rows if size is None or size >= cores * _BYTES_PER_TASK else rows.repartition(cores)

@@ -17,9 +17,9 @@ from pigeonhole.functions.records import (
     ticket_fold,
 )
 from pigeonhole.operators.bags import token_bags
+from pigeonhole.operators.blocks import in_blocks
 from pigeonhole.operators.naive_bayes import fit
-from pigeonhole.operators.scoring import RECORD_KEY, predict
-from pigeonhole.operators.staging import materialize
+from pigeonhole.operators.scoring import predict
 from pigeonhole.operators.variants import STANDARD, Family, Variant
 
 # The split for comparing settings: fold 0 is tested, and the other folds train.
@@ -27,10 +27,10 @@ HOLD_OUT = Variant(trains="fold != 0", tests="fold = 0")
 
 
 def folded_bags(issues: DataFrame, *keep: Column | str, fold: Column | None = None) -> DataFrame:
-    """Materialized bags of the labelled issues, with ``label``, ``subsystem_id`` and ``fold``."""
+    """Bags of the labelled issues in blocks, with ``label``, ``subsystem_id`` and ``fold``."""
     fold = ticket_fold() if fold is None else fold.alias("fold")
     subsystem_id = filled("subsystem.id").alias("subsystem_id")
-    return materialize(token_bags(issues.where(is_labelled()), *keep, label(), subsystem_id, fold))
+    return in_blocks(token_bags(issues.where(is_labelled()), *keep, label(), subsystem_id, fold))
 
 
 def fold_variants(train_on: str = "fold", settings: Variant = STANDARD) -> list[Variant]:
@@ -51,9 +51,9 @@ def fold_variants(train_on: str = "fold", settings: Variant = STANDARD) -> list[
     ]
 
 
-def fit_and_predict(bags: DataFrame, family: Family, key: Sequence[str] = RECORD_KEY) -> DataFrame:
+def fit_and_predict(bags: DataFrame, family: Family) -> DataFrame:
     """Fit every variant to the bags that it trains on, and predict those that it tests."""
-    return predict(bags, fit(bags, family), key)
+    return predict(bags, fit(bags, family))
 
 
 def per_index(rows: DataFrame, index: str, count: int, *totals: Column) -> DataFrame:
@@ -80,7 +80,7 @@ def compare_variants(bags: DataFrame, variants: Sequence[Variant]) -> DataFrame:
     model = fit(bags, Family(variants))
     sizes = ("train_issues", "vocabulary_size")
     rows = predict(bags, model).unionByName(
-        model.summary.select("variant", *sizes), allowMissingColumns=True
+        model.labels.select("variant", *sizes), allowMissingColumns=True
     )
     totals = [
         *[or_else(F.max(name), 0).alias(name) for name in sizes],
@@ -92,7 +92,6 @@ def compare_variants(bags: DataFrame, variants: Sequence[Variant]) -> DataFrame:
 
 def accuracy_report(
     bags: DataFrame,
-    key: Sequence[str] = RECORD_KEY,
     truth: str = "subsystem_id",
     train_on: str = "fold",
     settings: Variant = STANDARD,
@@ -105,7 +104,7 @@ def accuracy_report(
         train_on: See :func:`fold_variants`.
         settings: The smoothing and weighting of the models.
     """
-    predictions = fit_and_predict(bags, Family(fold_variants(train_on, settings)), key)
+    predictions = fit_and_predict(bags, Family(fold_variants(train_on, settings)))
     totals = [correct_count(truth), F.count("predicted").alias("total")]
     per_fold = per_index(predictions, "variant", FOLD_COUNT, *totals).select(
         F.col("variant").alias("fold"),

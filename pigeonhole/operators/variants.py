@@ -9,40 +9,30 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import TypeVar
 
+import numpy as np
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from pigeonhole.session import ship_with_tasks
 
-class Weighting(NamedTuple):
-    """A term's weight in an issue as ``mass * rarity``, in SQL. ``{c}`` is its count there.
-
-    ``mass`` depends on the issue alone, so it can be summed before the rarity is known.
-    ``frequency`` is what the issue adds to the term's ``ctf``.
-    """
-
-    mass: str
-    frequency: str
-    rarity: str
+ship_with_tasks(__name__)
 
+WEIGHTINGS = ("collection", "document", "none")
 
-WEIGHTINGS = {
-    "collection": Weighting("{c} * {c} / {length}", "{c}", "train_issues{_} / ctf{_}"),
-    "document": Weighting("{c} * {c} / {length}", "1L", "train_issues{_} / ctf{_}"),
-    "none": Weighting("double({c})", "{c}", "sign(ctf{_})"),
-}
+Numbers = TypeVar("Numbers", Column, np.ndarray)
 
 
 @dataclass(frozen=True)
 class Variant:
-    """The settings of one model.
+    """The settings of one model. In it, a term of an issue weighs ``mass * rarity``.
 
     Attributes:
         trains: A SQL condition that picks the bags to learn from.
         tests: A SQL condition that picks the bags to predict.
         smoothing: The weight that every label is assumed to have seen of every term.
-        weighting: One of :data:`WEIGHTINGS`.
+        weighting: What makes a term rare: few occurrences in the ``collection``, or few issues
+            that have it (``document``). With ``none``, a term's weight is just its count.
         weighted_scoring: Whether prediction weighs terms as training does, or just counts them.
         mix: For itemized bags, how often each part counts.
     """
@@ -58,32 +48,20 @@ class Variant:
         if self.smoothing <= 0:
             raise ValueError(f"smoothing must be above 0, not {self.smoothing}")
         if self.weighting not in WEIGHTINGS:
-            raise ValueError(f"weighting must be one of {list(WEIGHTINGS)}, not {self.weighting!r}")
-
-    def _mixed(self, column: str) -> str:
-        if self.mix is None:
-            return column
-        return f"({' + '.join(f'{n} * {column}.{part}' for part, n in self.mix.items())})"
-
-    def placeholders(self, suffix: str) -> dict[str, str]:
-        """The SQL that :meth:`Family.sql` fills in for this variant.
-
-        ``c`` and ``length`` are a term's count and its bag's length, and ``value`` is what the
-        term counts for in a prediction. The rest are the settings and the :class:`Weighting`.
-        """
-        bag = {"c": self._mixed("occurrences"), "length": self._mixed("bag_length"), "_": suffix}
-        mass, frequency, rarity = (part.format(**bag) for part in WEIGHTINGS[self.weighting])
-        weighted = f"if({bag['c']} > 0, {mass} * rarity{suffix}, 0)"
-        return {
-            **bag,
-            "trains": f"({self.trains})",
-            "tests": f"({self.tests})",
-            "smoothing": f"double({self.smoothing})",
-            "mass": mass,
-            "frequency": frequency,
-            "rarity": rarity,
-            "value": weighted if self.weighted_scoring else f"double({bag['c']})",
-        }
+            raise ValueError(f"weighting must be one of {WEIGHTINGS}, not {self.weighting!r}")
+
+    @property
+    def is_weighted(self) -> bool:
+        """Whether a term weighs anything else than its count."""
+        return self.weighting != "none"
+
+    def mass(self, count: Numbers, bag_length: Numbers) -> Numbers:
+        """The part of a weight that depends on the issue alone, and so can be summed up early."""
+        return count * count / bag_length if self.is_weighted else count
+
+    def rarity(self, train_issues: Numbers | int, ctf: Numbers) -> Numbers | float:
+        """The part of a weight that depends on all training issues."""
+        return train_issues / ctf if self.is_weighted else 1.0
 
 
 STANDARD = Variant()
@@ -91,37 +69,22 @@ STANDARD = Variant()
 
 @dataclass(frozen=True)
 class Family:
-    """Models fitted together: all ``variants``, apart for each value of the ``by`` columns."""
+    """Models fitted together: all ``variants``, apart for each value of the ``by`` columns.
+
+    The ``by`` columns must not be null.
+    """
 
     variants: Sequence[Variant] = (STANDARD,)
     by: Sequence[str] = ()
 
-    def sql(self, template: str) -> list[str]:
-        """A SQL template, filled in for each variant.
-
-        ``{i}`` is the variant's index and ``{_}`` the suffix of its columns, which is empty if it
-        is the only one. So ``"sum(mass{_})"`` gives ``sum(mass_0)``, ``sum(mass_1)`` and so on.
-        The other placeholders are those of :meth:`Variant.placeholders`.
-        """
-        several = len(self.variants) > 1
-        return [
-            template.format(i=i, **variant.placeholders(f"_{i}" if several else ""))
-            for i, variant in enumerate(self.variants)
-        ]
-
-    def columns(self, *templates: str) -> list[Column]:
-        """A column for each template and variant."""
-        return [F.expr(text) for template in templates for text in self.sql(template)]
-
-    def listed(self, template: str) -> str:
-        """The filled-in templates, separated by commas."""
-        return ", ".join(self.sql(template))
-
-    def any(self, template: str) -> str:
-        """A condition that holds if the template holds for some variant."""
-        return " OR ".join(dict.fromkeys(self.sql(template)))
-
-    def as_rows(self, *templates: str) -> Column:
-        """A generator of one row per ``variant``, with a column for each template."""
-        rows = self.listed(f"struct({{i}} AS variant, {', '.join(templates)})")
-        return F.expr(f"inline(array({rows}))")
+    @property
+    def indices(self) -> range:
+        """The numbers by which columns and rows refer to the variants."""
+        return range(len(self.variants))
+
+    def names(self, figure: str) -> list[str]:
+        """The columns that hold a figure for each variant, such as ``mass_0`` and ``mass_1``."""
+        return [f"{figure}_{index}" for index in self.indices]
+
+
+ONE_MODEL = Family()

@@ -17,19 +17,19 @@ from pigeonhole.operators.pages import (
     rejected,
     require_valid,
 )
-from pigeonhole.operators.staging import materialize
+from pigeonhole.operators.staging import materialize, spread
 from pigeonhole.schemas import RECORD_COLUMNS, TICKET
-from pigeonhole.sources.files import read_xml_files
+from pigeonhole.sources.files import read_files
 from pigeonhole.sources.landing import LandingZone
-from pigeonhole.sources.page_folders import (
-    read_page_folder,
-    write_page_folder,
-    write_response_files,
-)
+from pigeonhole.sources.page_folders import write_page_folder, write_response_files
 from pigeonhole.sources.tables import read_issues, read_table
 from pigeonhole.sources.workspace import dataset, workspace_folder
 
 
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "issue_pages"))
+
+
 def landing_zone(spark: SparkSession, workspace: str | None) -> LandingZone:
     """The place in a workspace where crawls are landed."""
     return LandingZone(spark, f"{workspace_folder(spark, workspace)}/landing")
@@ -71,11 +71,10 @@ def load_issue_pages(
 
     Pages and issues that cannot be loaded go to a quarantine table, or fail a ``strict`` load.
     """
-    responses = read_table(spark, data_dir, "issue_pages")
+    responses = _responses(spark, data_dir)
     with dataset(spark, workspace, "loaded_issues").new_version() as version:
         archive = f"{version.path}/pages"
-        write_response_files(responses, archive)
-        files = read_xml_files(spark, archive).selectExpr("file_number AS page_id", "body")
+        files = read_files(write_response_files(responses, archive), archive)
         without_file = responses.where("body IS NULL OR body = ''").select("page_id")
         pages = files.unionByName(without_file, allowMissingColumns=True)
         checked = materialize(checked_issues(pages, "page_id"))
@@ -86,7 +85,7 @@ def load_issue_pages(
 
 
 def _checked_pages(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    return checked_issues(read_table(spark, data_dir, "issue_pages"), "page_id", *keep)
+    return checked_issues(_responses(spark, data_dir), "page_id", *keep)
 
 
 def quarantine_bad_issues(
@@ -138,7 +137,8 @@ def parse_fetched_issues(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
     """Turn the responses to single-ticket requests into typed issues, each with a status."""
-    checked = materialize(checked_fetches(read_table(spark, data_dir, "issue_fetches"), "fetch_id"))
+    fetches = spread(read_table(spark, data_dir, "issue_fetches"))
+    checked = materialize(checked_fetches(fetches, "fetch_id"))
     is_ok = F.col("status") == "ok"
     shown_id = F.when(is_ok, display_id()).alias("display_id")
     return dataset(spark, workspace, "fetched_issues").publish(
@@ -149,7 +149,7 @@ def parse_fetched_issues(
 
 def xml_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fields that raw issues really carry, and show which the typed record ignores."""
-    elements = issue_elements(read_table(spark, data_dir, "issue_pages"))
+    elements = issue_elements(_responses(spark, data_dir))
     # Once an issue's fields are sorted by name, a repeat shows in the fields just before it.
     fields = elements.selectExpr(
         """sort_array(transform(element.fields, f -> struct(
@@ -207,10 +207,10 @@ def export_issue_pages(
     """Write the issue table as XML pages of 1000, a folder per project, and list what they hold."""
     with dataset(spark, workspace, "exported_pages").new_version() as version:
         folder = f"{version.path}/pages"
-        write_page_folder(read_issues(spark, data_dir), folder)
-    return read_page_folder(spark, folder).selectExpr(
+        files = version.write(write_page_folder(read_issues(spark, data_dir), folder))
+    return checked_issues(read_files(files, folder), "page_offset").selectExpr(
         "project",
-        "file_number AS page_offset",
+        "page_offset",
         "issue_position",
         "issue_number",
         "summary",

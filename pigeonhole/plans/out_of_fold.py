@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pigeonhole.functions.records import DEFAULTS, FOLD_COUNT, display_id
 from pigeonhole.operators.groups import summed
-from pigeonhole.operators.staging import materialize
 from pigeonhole.operators.validation import (
     accuracy,
     correct_count,
@@ -65,18 +64,16 @@ def subsystem_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misfiled_issues(spark: SparkSession, data_dir: str, min_confidence: float = 0.99) -> DataFrame:
     """List tickets that the model confidently puts in another subsystem, for a person to check."""
-    own_score = F.expr("get(scores, int(array_position(labels, label)) - 1)")
     judged = _out_of_fold(spark, data_dir, display_id()).select(
         "record_id",
         "display_id",
         "label",
         "predicted",
         "confidence",
-        (F.col("score") - own_score).alias("score_gap"),
+        (F.col("score") - F.col("label_score")).alias("score_gap"),
     )
     is_a_move = ~F.col("predicted").isin(F.col("label"), F.lit(DEFAULTS["subsystem.name"]))
-    # Pushed into the plan, each part of this filter would work out all scores once more.
-    return materialize(judged).where(is_a_move & (F.col("confidence") >= min_confidence))
+    return judged.where(is_a_move & (F.col("confidence") >= min_confidence))
 
 
 def _outcome_at(threshold: float) -> Column:

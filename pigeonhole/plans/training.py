@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.records import is_labelled, label
@@ -49,7 +49,7 @@ def refresh_subsystem_model(
     versions = ticket_history(read_issues(spark, data_dir), updates)
     history = versions.where(is_labelled()).select("*", label())
     models = dataset(spark, workspace, MODEL_DATASET)
-    labels = refresh_model(models, history.where("is_current"), history).labels()
+    labels = refresh_model(models, history.where("is_current"), history).labels
     return labels.select(
         "label", "issue_count", "term_count", "total_weight", "log_prior", "vocabulary_size"
     )
@@ -57,9 +57,10 @@ def refresh_subsystem_model(
 
 def label_priors(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """List the model's labels with their ids, sizes, priors and likelihood of an unseen term."""
-    labels = subsystem_model(spark, data_dir, workspace).labels()
-    return labels.select(
-        "label", "label_id", "issue_count", "log_prior", "total_weight", "unseen_log_likelihood"
+    by_name = Window.partitionBy("variant").orderBy("label")
+    label_id = (F.row_number().over(by_name) - 1).alias("label_id")
+    return subsystem_model(spark, data_dir, workspace).labels.select(
+        "label", label_id, "issue_count", "log_prior", "total_weight", "unseen_log_likelihood"
     )
 
 

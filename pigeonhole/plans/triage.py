@@ -17,11 +17,12 @@ from pigeonhole.functions.records import (
 )
 from pigeonhole.functions.tokens import COMMENTS, ISSUE_FIELDS
 from pigeonhole.operators.bags import token_bags
-from pigeonhole.operators.explanations import deciding_terms, suggestions
+from pigeonhole.operators.blocks import in_blocks
+from pigeonhole.operators.explanations import deciding_terms
 from pigeonhole.operators.groups import most_frequent
 from pigeonhole.operators.joins import lookup_join
 from pigeonhole.operators.naive_bayes import fit
-from pigeonhole.operators.scoring import PREDICTION, predict, predict_issues
+from pigeonhole.operators.scoring import PREDICTION, predict, predict_issues, rank_labels
 from pigeonhole.operators.self_training import adopt_confident_guesses
 from pigeonhole.operators.staging import materialize
 from pigeonhole.operators.tickets import ticket_history
@@ -33,9 +34,12 @@ from pigeonhole.schemas import TICKET
 from pigeonhole.sources.tables import labelled_issues, read_issues, read_table, waiting_issues
 from pigeonhole.sources.workspace import dataset
 
+# A suggestion that is less likely than this is shown with the probability 0.
+LEAST_PROBABILITY = 1e-12
+
 
 def _waiting_bags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(token_bags(waiting_issues(spark, data_dir), "record_id"))
+    return in_blocks(token_bags(waiting_issues(spark, data_dir), "record_id"))
 
 
 def _predict_waiting(
@@ -68,7 +72,14 @@ def top_subsystem_suggestions(
 ) -> DataFrame:
     """Offer the likeliest subsystems for each ticket that awaits triage."""
     model = subsystem_model(spark, data_dir, workspace)
-    return suggestions(_waiting_bags(spark, data_dir), model, count)
+    ranked = rank_labels(_waiting_bags(spark, data_dir), model, count)
+    return ranked.where(F.isnotnull("predicted")).selectExpr(
+        "record_id",
+        "rank AS suggestion_rank",
+        "predicted AS label",
+        "score",
+        f"if(confidence >= {LEAST_PROBABILITY}, confidence, 0) AS probability",
+    )
 
 
 def explain_predictions(
@@ -86,7 +97,7 @@ def comment_aware_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit(token_bags(labelled_issues(spark, data_dir), "label", fields=fields))
     used = or_else(F.array_size(F.array_compact(COMMENTS.texts())), 0).alias("comments_used")
     bags = token_bags(waiting_issues(spark, data_dir), "record_id", used, fields=fields)
-    predictions = predict(materialize(bags), model)
+    predictions = predict(in_blocks(bags), model)
     return predictions.select("record_id", "comments_used", "bag_length", *PREDICTION)
 
 
@@ -174,7 +185,7 @@ def retrain_prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_waiting": ~is_labelled() & F.col("is_current"),
     }
     history = ticket_history(read_issues(spark, data_dir), updates).withColumns(roles)
-    bags = materialize(token_bags(history.where(" OR ".join(roles)), *TICKET, label(), *roles))
+    bags = in_blocks(token_bags(history.where(" OR ".join(roles)), *TICKET, label(), *roles))
 
     ages = ("old", "new")
     family = Family([Variant(trains=f"trains_{age}", tests="is_waiting") for age in ages])
@@ -183,7 +194,7 @@ def retrain_prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in ("predicted", "confidence")
         for variant, age in enumerate(ages)
     ]
-    compared = fit_and_predict(bags, family, TICKET).groupBy(*TICKET).agg(*side_by_side)
+    compared = fit_and_predict(bags, family).groupBy(*TICKET).agg(*side_by_side)
     return compared.where("old_predicted IS DISTINCT FROM new_predicted")
 
 

@@ -1,17 +1,24 @@
-"""Folders of XML files with names of our choosing, written and read by the executors."""
+"""Folders of files with names of our choosing, written and read by the executors.
+
+Spark's own writers cannot name their files, and its readers list a whole folder on one machine
+before they start. A tracker's pages can be many millions of files, so here a table of names says
+what there is, and tasks reach the files through Arrow's file systems.
+"""
 
 from __future__ import annotations
 
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
+from pigeonhole.operators.staging import materialize
 from pigeonhole.session import ship_with_tasks
 from pigeonhole.sources.filesystem import make_folder, qualified_uri
 
@@ -20,51 +27,75 @@ ship_with_tasks(__name__)
 # Files are written here first. Spark's readers skip folders that start with an underscore.
 UNFINISHED_FOLDER = "_unfinished"
 
+# A full page has a megabyte or two.
+_BODIES_PER_TASK = 512
+_BODIES_PER_BATCH = 32
+
+
+def _file_system(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", qualified_uri(spark, folder)))
 
-def _holds(store: fs.FileSystem, path: str, content: bytes) -> bool:
-    if store.get_file_info(path).size != len(content):
-        return False
+
+def _get(store: fs.FileSystem, path: str) -> bytes:
     with store.open_input_file(path) as file:
-        return file.read() == content
+        return file.read()
 
 
-def _put(store: fs.FileSystem, root: str, name: str, content: bytes) -> bool:
+def _put(store: fs.FileSystem, root: str, name: str, content: bytes) -> None:
     path, unfinished = f"{root}/{name}", f"{root}/{UNFINISHED_FOLDER}/{uuid.uuid4().hex}"
-    if _holds(store, path, content):
-        return False
+    if store.get_file_info(path).size == len(content) and _get(store, path) == content:
+        return
     with store.open_output_stream(unfinished) as file:
         file.write(content)
     store.create_dir(posixpath.dirname(path))
     store.move(unfinished, path)
-    return True
 
 
-def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``body`` in UTF-8 to its relative ``name``; return how many were written.
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each row's ``body`` in UTF-8 to its relative ``name``; return the rows without bodies.
 
-    Spark's own writers cannot name their files, so tasks write through Arrow's file systems.
     A file appears under its name only when it is whole, and one that already has the right content
     is not touched. So a task or the whole job can be repeated at any point.
     """
-    spark = files.sparkSession
-    make_folder(spark, f"{folder}/{UNFINISHED_FOLDER}")
-    uri = re.sub("^s3[an]:", "s3:", qualified_uri(spark, folder))
+    make_folder(files.sparkSession, f"{folder}/{UNFINISHED_FOLDER}")
+    store, root = _file_system(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
-            written = [_put(store, root, **file) for file in batch.to_pylist()]
-            yield batch.select(["name"]).filter(pa.array(written, pa.bool_()))
+            for name, body in zip(batch["name"], batch["body"]):
+                _put(store, root, name.as_py(), body.as_py())
+            yield batch.drop_columns("body")
 
-    encoded = files.select("name", F.col("body").cast("binary").alias("content"))
-    return encoded.mapInArrow(write, "name string").count()
+    encoded = files.withColumn("body", F.col("body").cast("binary"))
+    return materialize(encoded.mapInArrow(write, files.drop("body").schema))
 
 
-def read_xml_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``*.xml`` file at any depth: ``path``, ``body`` in bytes, and ``file_number``.
+def with_bodies(rows: DataFrame, address: str, load: Callable[[str], bytes | None]) -> DataFrame:
+    """Add the ``body`` that ``load`` finds at each row's ``address``.
 
-    ``file_number`` is the file's name without its extension, or null if that is no integer.
+    The rows are small and the bodies are not, so tasks are sized by the number of rows.
     """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, rows.count() // _BODIES_PER_TASK)
+
+    def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _BODIES_PER_BATCH):
+                part = batch.slice(start, _BODIES_PER_BATCH)
+                bodies = [load(place) for place in part[address].to_pylist()]
+                yield part.append_column("body", pa.array(bodies, pa.binary()))
+
+    schema = StructType([*rows.schema, StructField("body", BinaryType())])
+    return rows.repartition(tasks).mapInArrow(attach, schema)
+
+
+def read_files(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``body``, in bytes, of the file that each row has the relative ``name`` of."""
+    store, root = _file_system(files.sparkSession, folder)
+    return with_bodies(files, "name", lambda name: _get(store, f"{root}/{name}"))
+
+
+def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``body`` of each ``*.xml`` file at any depth of a folder of unknown content."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.xml", recursiveFileLookup=True)
-    number = F.regexp_extract("path", r"/(-?\d+)\.xml$", 1).try_cast("bigint")
-    return files.select("path", number.alias("file_number"), F.col("content").alias("body"))
+    return files.selectExpr("path", "content AS body")

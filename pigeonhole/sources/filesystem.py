@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
-def _resolve(spark: SparkSession, location: str):
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
@@ -22,10 +25,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def file_size(spark: SparkSession, location: str) -> int:
-    """The length of a file in bytes."""
-    filesystem, path = _resolve(spark, location)
-    return filesystem.getFileStatus(path).getLen()
+def input_size(rows: DataFrame, most_files: int) -> int | None:
+    """The bytes in the files that ``rows`` are read from; None if there are none, or too many."""
+    # DataFrame.inputFiles would fetch every name, one call each, even from a table of millions.
+    files = rows._jdf.inputFiles()
+    if not 0 < len(files) <= most_files:
+        return None
+    resolved = [_resolve(rows.sparkSession, unquote(file)) for file in files]
+    return sum(filesystem.getFileStatus(path).getLen() for filesystem, path in resolved)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

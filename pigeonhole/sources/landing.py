@@ -25,7 +25,7 @@ from pigeonhole.operators.groups import latest
 from pigeonhole.operators.joins import lookup_join
 from pigeonhole.operators.staging import spread
 from pigeonhole.schemas import PAGE_SIZE
-from pigeonhole.sources.files import read_xml_files, write_files
+from pigeonhole.sources.files import read_files, write_files
 from pigeonhole.sources.workspace import Dataset
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -77,11 +77,15 @@ def plan_landing(responses: DataFrame) -> DataFrame:
     )
 
 
+def _file_name() -> Column:
+    return F.format_string("crawl_id=%d/%d.xml", "crawl_id", "page_offset").alias("name")
+
+
 def page_files(ledger: DataFrame, responses: DataFrame) -> DataFrame:
     """The ``name`` and ``body`` of each file that a ledger calls for."""
-    chosen = responses.join(ledger.where("is_landed").select("page_id"), "page_id", "left_semi")
-    name = F.format_string("crawl_id=%d/%d.xml", "crawl_id", "page_offset")
-    return chosen.select(name.alias("name"), declared_as_utf8("body").alias("body"))
+    landed = ledger.where("is_landed").select("page_id")
+    chosen = spread(responses).join(landed, "page_id", "left_semi")
+    return chosen.select(_file_name(), declared_as_utf8("body").alias("body"))
 
 
 @dataclass(frozen=True)
@@ -126,19 +130,14 @@ class LandingZone:
         pending = lookup_join(responses, crawls, ["crawl_id"])
         return pending, ledger.join(crawls, "crawl_id", "left_anti")
 
-    def pages(self) -> DataFrame:
-        """The ledger's row for each landed page, with the ``body`` of its file."""
-        crawl_id = F.regexp_extract("path", r"/crawl_id=(-?\d+)/[^/]+$", 1)
-        files = read_xml_files(self.spark, self.pages_folder).select(
-            crawl_id.try_cast("bigint").alias("crawl_id"),
-            F.col("file_number").try_cast("int").alias("page_offset"),
-            "body",
-        )
-        return files.join(self.ledger().where("is_landed"), ["crawl_id", "page_offset"])
+    def pages(self, complete_only: bool = False) -> DataFrame:
+        """The ledger's row for each landed page, with the ``body`` of its file.
 
-    def complete_pages(self) -> DataFrame:
-        """The :meth:`pages` of crawls that reached their end."""
-        return self.pages().where("status = 'complete'")
+        With ``complete_only``, crawls that did not reach their end are left out.
+        """
+        landed = self.ledger().where("is_landed").select("*", _file_name())
+        wanted = landed.where("status = 'complete'") if complete_only else landed
+        return read_files(wanted, self.pages_folder)
 
     def crawl_status(self) -> DataFrame:
         """Per crawl: ``status``, the ``stop_offset`` to fetch next, and what its folder holds."""

@@ -1,6 +1,6 @@
 """Saved naive Bayes models.
 
-A model is one version of a dataset, with the tables ``terms`` and ``summary`` of
+A model is one version of a dataset, with the tables ``terms`` and ``labels`` of
 :class:`~pigeonhole.operators.naive_bayes.Model`. A third table, ``members``, has a digest of each
 training issue, from which a later refresh works out what has changed.
 """
@@ -28,7 +28,7 @@ def _digest() -> Column:
 def load_model(models: Dataset) -> Model:
     """The newest complete model."""
     version = models.latest()
-    return Model(version.read("terms"), version.read("summary"))
+    return Model(version.read("terms"), version.read("labels"))
 
 
 def train_model(models: Dataset, issues: DataFrame) -> Model:

@@ -15,24 +15,25 @@ from pigeonhole.functions.records import filled, filled_record
 from pigeonhole.operators.groups import numbered
 from pigeonhole.operators.pages import checked_issues
 from pigeonhole.schemas import PAGE_SIZE
-from pigeonhole.sources.files import read_xml_files, write_files
+from pigeonhole.sources.files import read_xml_folder, write_files
 
 _FILES_PER_FOLDER = 100_000
 
 
 def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The checked issues of all XML pages in a folder, with their ``path`` and ``file_number``."""
-    return checked_issues(read_xml_files(spark, folder), "path", "file_number")
+    """The checked issues of all XML pages in a folder, each with the ``path`` of its page."""
+    return checked_issues(read_xml_folder(spark, folder), "path")
 
 
-def write_response_files(responses: DataFrame, folder: str) -> None:
-    """Write each response that has a body to a file named after its ``page_id``."""
+def write_response_files(responses: DataFrame, folder: str) -> DataFrame:
+    """Write each response that has a body to a file; return its ``page_id`` and file ``name``."""
     shelf = F.expr(f"page_id DIV {_FILES_PER_FOLDER}")
     files = responses.where("body != ''").select(
+        "page_id",
         F.format_string("%d/%d.xml", shelf, "page_id").alias("name"),
         declared_as_utf8("body").alias("body"),
     )
-    write_files(files, folder)
+    return write_files(files, folder)
 
 
 def _project_folder() -> Column:
@@ -42,10 +43,11 @@ def _project_folder() -> Column:
     return F.when(is_plain, project).otherwise(F.sha2(project, 256))
 
 
-def write_page_folder(issues: DataFrame, folder: str) -> None:
+def write_page_folder(issues: DataFrame, folder: str) -> DataFrame:
     """Write issues as ``<project>/<offset>.xml``, 1000 to a page, by number and ``record_id``.
 
     Nulls are written as their defaults, and characters that XML forbids are dropped.
+    The result has the ``page_offset`` and ``name`` of each file.
     """
     keyed = issues.withColumns(
         {
@@ -63,4 +65,4 @@ def write_page_folder(issues: DataFrame, folder: str) -> None:
         rendered_page(F.sort_array(F.collect_list("entry"))["xml"]).alias("body")
     )
     name = F.format_string("%s/%d.xml", _project_folder(), "page_offset")
-    write_files(pages.select(name.alias("name"), "body"), folder)
+    return write_files(pages.select("page_offset", name.alias("name"), "body"), folder)

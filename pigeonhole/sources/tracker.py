@@ -1,0 +1,77 @@
+"""Asking a tracker for its tickets. The executors make the requests, and keep the raw responses.
+
+The results have the columns of the tables ``issue_pages`` and ``issue_fetches``. They are
+materialized, so that reading them again repeats no request.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+from http.client import HTTPException
+from urllib.request import urlopen
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pigeonhole.functions.records import or_else
+from pigeonhole.functions.xml_parsing import page_issue_count
+from pigeonhole.operators.staging import materialize
+from pigeonhole.schemas import PAGE_SIZE, TICKET
+from pigeonhole.session import ship_with_tasks
+from pigeonhole.sources.files import with_bodies
+
+ship_with_tasks(__name__)
+
+_TIMEOUT_SECONDS = 120
+# Offsets fit 32 bits, so no crawl has as many pages as this.
+_PAGE_IDS_PER_CRAWL = 10**7
+
+
+def _download(url: str) -> bytes | None:
+    """The response in UTF-8, or None if the request fails."""
+    try:
+        with urlopen(url, timeout=_TIMEOUT_SECONDS) as response:
+            return response.read().decode(response.headers.get_content_charset("utf-8")).encode()
+    except (OSError, HTTPException, LookupError, UnicodeError):
+        return None
+
+
+def _responses(requests: DataFrame, url_pattern: str, number: str) -> DataFrame:
+    project = F.replace(F.url_encode("project"), F.lit("+"), F.lit("%20"))
+    addressed = requests.withColumn("url", F.format_string(url_pattern, project, number))
+    answered = with_bodies(addressed, "url", _download).selectExpr(
+        *requests.columns, "current_timestamp() AS fetched_at", "string(body) AS body"
+    )
+    return materialize(answered)
+
+
+def fetch_issues(requests: DataFrame, url_pattern: str) -> DataFrame:
+    """Fetch the ticket that each ``fetch_id`` names by ``project`` and ``issue_number``.
+
+    ``url_pattern`` has ``%s`` for the project and then ``%d`` for the number.
+    """
+    return _responses(requests.select("fetch_id", *TICKET), url_pattern, "issue_number")
+
+
+def download_pages(crawls: DataFrame, url_pattern: str) -> DataFrame:
+    """Download all pages of the ``project`` of each ``crawl_id``.
+
+    ``url_pattern`` has ``%s`` for the project and then ``%d`` for the offset. The length of a
+    project is not known ahead, so its pages are asked for in waves of doubling size, until a wave
+    has a response without issues. Landing ignores whatever lies beyond that.
+    """
+    waves, first, count = [], 0, 1
+    while not waves or not crawls.isEmpty():
+        pages = crawls.selectExpr("*", f"explode(sequence({first}, {first + count - 1})) AS page")
+        requests = pages.selectExpr(
+            f"bigint(crawl_id) * {_PAGE_IDS_PER_CRAWL} + page AS page_id",
+            "bigint(crawl_id) AS crawl_id",
+            "project",
+            f"page * {PAGE_SIZE} AS page_offset",
+        )
+        waves.append(_responses(requests, url_pattern, "page_offset"))
+        counted = waves[-1].withColumn("issues", or_else(page_issue_count("body"), 0))
+        fewest = counted.groupBy("crawl_id", "project").agg(F.min("issues").alias("fewest"))
+        crawls = materialize(fewest.where("fewest > 0"))
+        first, count = first + count, count * 2
+    return reduce(DataFrame.unionByName, waves)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pigeonhole.operators.staging import spread
 from pigeonhole.schemas import TABLES
 from pigeonhole.sources import filesystem
 from pigeonhole.sources.tables import read_table
@@ -44,7 +45,7 @@ def backfill(
 
     staged = Dataset(spark, f"{folder}/backfill")
     if not staged.exists():
-        rows = read_table(spark, data_dir, job.source)
+        rows = spread(read_table(spark, data_dir, job.source))
         instalment = F.pmod(F.xxhash64(rows.columns[0]), F.lit(instalments))
         with staged.new_version() as version:
             for number in range(instalments):

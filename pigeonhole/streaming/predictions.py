@@ -50,7 +50,7 @@ def accuracy_monitor_job(model: Model, window_days: int = 7) -> StreamJob:
 
     def per_day(snapshots: DataFrame) -> DataFrame:
         truth = filled("subsystem.id").alias("truth")
-        predictions = predict_issues(snapshots, model, "update_id", "sent_date", truth)
+        predictions = predict_issues(snapshots, model, "sent_date", truth)
         totals = [correct_count("truth"), F.count("*").alias("total")]
         return predictions.groupBy("sent_date").agg(*totals)
 
