@@ -20,7 +20,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from pigeonhole.operators.staging import materialize
 from pigeonhole.session import ship_with_tasks
-from pigeonhole.sources.filesystem import make_folder, qualified_uri
+from pigeonhole.sources.filesystem import literal, make_folder, qualified_uri
 
 ship_with_tasks(__name__)
 
@@ -97,5 +97,5 @@ def read_files(files: DataFrame, folder: str) -> DataFrame:
 
 def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``body`` of each ``*.xml`` file at any depth of a folder of unknown content."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.xml", recursiveFileLookup=True)
-    return files.selectExpr("path", "content AS body")
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.xml", recursiveFileLookup=True)
+    return reader.load(literal(folder)).selectExpr("path", "content AS body")

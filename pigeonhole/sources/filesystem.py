@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -35,9 +36,14 @@ def input_size(rows: DataFrame, most_files: int) -> int | None:
     return sum(filesystem.getFileStatus(path).getLen() for filesystem, path in resolved)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, in order of their names."""
-    filesystem, path = _resolve(spark, pattern)
+def literal(location: str) -> str:
+    """A pattern that matches just this location. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a relative pattern, in order of their names."""
+    filesystem, path = _resolve(spark, f"{literal(folder)}/{pattern}")
     return sorted(found.getPath().toString() for found in filesystem.globStatus(path) or [])
 
 

@@ -18,6 +18,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pigeonhole.session import scratch_folder
 from pigeonhole.sources import filesystem
@@ -37,12 +38,12 @@ class Version:
     def write(self, rows: DataFrame, table: str = MAIN_TABLE) -> DataFrame:
         """Write a table and return it as read back."""
         rows.write.parquet(f"{self.path}/{table}")
-        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{table}")
+        return self.read(table, rows.schema)
 
-    def read(self, table: str = MAIN_TABLE, schema: str | None = None) -> DataFrame:
+    def read(self, table: str = MAIN_TABLE, schema: StructType | str | None = None) -> DataFrame:
         """Read a table. Giving its schema saves a look at the files."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(f"{self.path}/{table}")
+        return reader.parquet(filesystem.literal(f"{self.path}/{table}"))
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ class Dataset:
         """The committed versions, oldest first; or only the one with the given number."""
         prefix = "*" if number is None else f"{number:010d}"
         committed: dict[int, Version] = {}
-        for marker in filesystem.glob(self.spark, f"{self.path}/{prefix}-*/{_MARKER}"):
+        for marker in filesystem.glob(self.spark, self.path, f"{prefix}-*/{_MARKER}"):
             folder = marker.removesuffix(f"/{_MARKER}")
             found = int(folder.rpartition("/")[2].partition("-")[0])
             committed.setdefault(found, Version(self.spark, found, folder))

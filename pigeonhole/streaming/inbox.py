@@ -22,7 +22,8 @@ _INBOX_OPTIONS = {
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """Stream the Parquet files that arrive at any depth of a folder, with a table's schema."""
-    return spark.readStream.schema(TABLES[table]).options(**_INBOX_OPTIONS).parquet(inbox)
+    reader = spark.readStream.schema(TABLES[table]).options(**_INBOX_OPTIONS)
+    return reader.parquet(filesystem.literal(inbox))
 
 
 def catch_up(spark: SparkSession, job: StreamJob, inbox: str, folder: str) -> None:
@@ -51,7 +52,7 @@ def backfill(
             for number in range(instalments):
                 version.write(rows.where(instalment == number), f"instalment-{number}")
 
-    waiting = filesystem.glob(spark, f"{staged.latest().path}/instalment-*")
+    waiting = filesystem.glob(spark, staged.latest().path, "instalment-*")
     for path in waiting:
         filesystem.rename(spark, path, f"{inbox}/{path.rpartition('/')[2]}")
         catch_up(spark, job, inbox, folder)

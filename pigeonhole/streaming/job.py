@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pigeonhole.sources.filesystem import literal
 from pigeonhole.sources.workspace import MAIN_TABLE, Dataset
 
 # Messages count however late they are, so state is never dropped. RocksDB keeps it off the heap.
@@ -108,7 +109,8 @@ class StreamJob:
         if not versions:
             raise FileNotFoundError(f"No batch has been committed in {folder}")
         first = max((v.number for v in versions if self._stores_everything(v.number)), default=0)
-        return spark.read.parquet(*[f"{v.path}/{table}" for v in versions if v.number >= first])
+        paths = [literal(f"{v.path}/{table}") for v in versions if v.number >= first]
+        return spark.read.parquet(*paths)
 
     def result(self, spark: SparkSession, folder: str) -> DataFrame:
         """The job's result for all that has arrived so far. It can be read while the job runs."""

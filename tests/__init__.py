@@ -1,0 +1,5 @@
+"""Tests of the library, and their helpers."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparing")
