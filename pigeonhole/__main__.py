@@ -30,7 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
     parser.add_argument("folder", metavar="FOLDER", help="where the job's input is")
     parser.add_argument("--workspace", help="where the job stores its results and finds models")
-    parser.add_argument("--output", help="a new folder for the result; else its first rows are shown")
+    parser.add_argument("--output", help="a new folder to write the result to, not show it")
     parser.add_argument(
         "--option",
         type=_option,

@@ -43,6 +43,7 @@ _ALL = (
     storage.lookup_issues,
     quality.missing_field_profile,
     quality.label_filter_audit,
+    quality.label_spellings,
     quality.reporter_tokens,
     quality.vocabulary_coverage,
     text.word_vocabulary,
@@ -86,6 +87,7 @@ _ALL = (
     out_of_fold.subsystem_precision_recall,
     out_of_fold.misfiled_issues,
     out_of_fold.auto_assign_coverage,
+    out_of_fold.suggestion_hit_rates,
     experiments.learning_curve,
     experiments.smoothing_sweep,
     experiments.weighting_comparison,

@@ -49,7 +49,7 @@ MAPPED_FIELD_NAMES = sorted({ASSIGNEE_FIELD, *(name for name, _ in XML_FIELDS.va
 # The integer fields in the order in which they are checked, and the type that each must fit.
 INTEGER_RANGES = {"issue_number": "int", "created": "bigint", "updated": "bigint", "votes": "int"}
 
-_FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+_FORBIDDEN_IN_XML = r"[^\x20-\x{FFFD}\x{10000}-\x{10FFFF}\t\n\r]"
 # A parser would turn a raw CR into a line feed, and any raw break in an attribute into a blank.
 _TEXT_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _ATTRIBUTE_ESCAPES = {**_TEXT_ESCAPES, '"': "&quot;", "\n": "&#10;", "\t": "&#9;"}

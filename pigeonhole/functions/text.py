@@ -13,8 +13,9 @@ OWN_PACKAGES = ("intellij", "jetbrains")
 FRAMES_PER_TEXT = 5
 
 _NEITHER_WORD_NOR_SEPARATOR = r"[^\p{L}\p{Nd} \n]+"
-_FRAME_LINE = r"^\s*+at[^\r\x85\x{2028}\x{2029}]*\)\z"
-_CALLED_METHOD = r"^(?:\s*\r)?([^\r]*)\("
+# A dot matches anything but CR, U+0085, U+2028 and U+2029, much faster than such a class would.
+_FRAME_LINE = r"^\s*+at.*\)\z"
+_CALLED_METHOD = r"^(?:\s*\r)?(.*)\("
 
 
 def words(text: Column | str) -> Column:
@@ -28,13 +29,18 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(one_line, " "), "")
 
 
+def phrase(first: Column, second: Column) -> Column:
+    """Two words or phrases, joined by a blank."""
+    return F.concat(first, F.lit(" "), second)
+
+
 def ngrams(items: Column, n: int) -> Column:
     """Every run of ``n`` neighbouring items, joined by blanks."""
     if n == 1:
         return items
     count = F.greatest(F.size(items) - (n - 1), F.lit(0))
     shifted = [F.slice(items, start, count) for start in range(1, n + 1)]
-    return reduce(lambda a, b: F.zip_with(a, b, lambda x, y: F.concat_ws(" ", x, y)), shifted)
+    return reduce(lambda heads, tails: F.zip_with(heads, tails, phrase), shifted)
 
 
 def _names_own_package(text: Column) -> Column:

@@ -52,10 +52,12 @@ class TextField:
 
     def sequences(self, word_lists: Column, shortest: int = 1) -> Column:
         """The weighted sequences of ``shortest`` to ``longest`` words of all texts."""
-        lengths = range(shortest, self.longest + 1)
+
+        def of_text(items: Column) -> Column:
+            return F.concat(*[ngrams(items, n) for n in range(shortest, self.longest + 1)])
+
         weighted = F.transform(word_lists, lambda items: repeat_each(items, self.weight))
-        per_text = F.transform(weighted, lambda items: F.concat(*[ngrams(items, n) for n in lengths]))
-        return F.flatten(per_text)
+        return F.flatten(F.transform(weighted, of_text))
 
     @built_once
     def frame_tokens(self) -> Column:

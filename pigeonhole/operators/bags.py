@@ -20,7 +20,7 @@ from pigeonhole.operators.staging import spread
 def token_lists(
     issues: DataFrame, *keep: Column | str, fields: Sequence[TextField] = ISSUE_FIELDS
 ) -> DataFrame:
-    """The ``keep`` columns of each issue and ``tokens``, which lists terms as often as they count."""
+    """The ``keep`` columns of each issue and ``tokens``: its terms, as often as they count."""
     tokens = F.concat(*[field.tokens() for field in fields])
     return spread(issues).select(*keep, tokens.alias("tokens"))
 
@@ -57,10 +57,20 @@ def bag_terms(bags: DataFrame) -> DataFrame:
     return bags.select("*", F.inline_outer("bag")).drop("bag").where(F.isnotnull("term"))
 
 
-def vocabulary(bags: DataFrame) -> DataFrame:
-    """Each distinct term with ``ctf``, its total occurrences, and ``issue_count``, its bags."""
-    totals = [F.sum("occurrences").alias("ctf"), F.count("*").alias("issue_count")]
-    return bag_terms(bags).groupBy("term").agg(*totals)
+def token_rows(lists: DataFrame) -> DataFrame:
+    """One row per token of each list: the list's other columns and ``term``."""
+    rows = lists.select("*", F.explode_outer("tokens").alias("term"))
+    return rows.drop("tokens").where(F.isnotnull("term"))
+
+
+def vocabulary(lists: DataFrame, *by: str) -> DataFrame:
+    """Each distinct term of token lists with ``ctf``, its occurrences, and ``issue_count``.
+
+    A second, distinct copy of each list is cheaper to count than the bag is to build.
+    """
+    both = lists.selectExpr(*by, "stack(2, 0, tokens, 1, array_distinct(tokens)) AS (copy, tokens)")
+    totals = [F.expr("count_if(copy = 0) AS ctf"), F.expr("count_if(copy = 1) AS issue_count")]
+    return token_rows(both).groupBy(*by, "term").agg(*totals)
 
 
 def itemized_bags(rows: DataFrame, keep: Sequence[str], parts: Mapping[str, Column]) -> DataFrame:
@@ -70,9 +80,11 @@ def itemized_bags(rows: DataFrame, keep: Sequence[str], parts: Mapping[str, Colu
     that mix the parts in different proportions can then share one pass over the texts.
     The first of the ``keep`` columns must identify a row.
     """
-    lists = rows.select(*keep, F.array(*parts.values()).alias("lists")).repartition(keep[0])
+    # Both aggregations stay within a row, so one early shuffle spares them that of the tokens.
+    lists = rows.repartition(keep[0]).select(*keep, F.array(*parts.values()).alias("lists"))
     lengths = ", ".join(f"bigint(size(lists[{i}])) AS {name}" for i, name in enumerate(parts))
     counts = ", ".join(f"count_if(part = {i}) AS {name}" for i, name in enumerate(parts))
+    item = F.when(F.isnotnull("term"), F.struct("term", "occurrences"))
     return (
         lists.selectExpr(*keep, f"struct({lengths}) AS bag_length", "lists")
         .select(*keep, "bag_length", F.posexplode_outer("lists").alias("part", "tokens"))
@@ -80,5 +92,5 @@ def itemized_bags(rows: DataFrame, keep: Sequence[str], parts: Mapping[str, Colu
         .groupBy(*keep, "bag_length", "term")
         .agg(F.expr(f"struct({counts}) AS occurrences"))
         .groupBy(*keep, "bag_length")
-        .agg(F.expr("collect_list(struct(term, occurrences)) FILTER (WHERE term IS NOT NULL) AS bag"))
+        .agg(F.collect_list(item).alias("bag"))
     )

@@ -3,30 +3,23 @@
 Neither side fits one machine, and a plain join on the term would send every use of a common word
 to the same task. So the bags are cut into blocks of bounded size, and a block asks for each of its
 distinct terms once. A join fetches these rows of the model, and a cogroup hands them to the block.
-No term is broadcast, and the most common one is asked for no more often than there are blocks.
-
-What is left to do in a task is a sparse matrix product. Spark SQL has none, and as an aggregation
-it is several times slower, so :class:`Block` does it with NumPy.
+The model need not be broadcast, and no term is asked for more often than there are blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pigeonhole.operators.block_scores import Block
+from pigeonhole.operators.joins import broadcast_budget
 from pigeonhole.operators.naive_bayes import Model
-from pigeonhole.operators.staging import materialize
-from pigeonhole.operators.variants import Family, Variant
-from pigeonhole.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+from pigeonhole.operators.staging import materialize, measured, total_bytes
+from pigeonhole.operators.variants import Family
 
 # Larger blocks repeat fewer rows of the model, and need more memory in a task.
 BLOCK_SIZE_SETTING = "spark.pigeonhole.bagsPerBlock"
@@ -40,120 +33,6 @@ def in_blocks(bags: DataFrame) -> DataFrame:
     return materialize(bags.selectExpr("*", block))
 
 
-class Evidence(NamedTuple):
-    """The terms of tested bags that one variant knows: which bag, which term, and how much."""
-
-    variant: int
-    bags: np.ndarray
-    terms: np.ndarray
-    amounts: np.ndarray
-
-
-def _mixed(variant: Variant, counts: pa.Array) -> np.ndarray:
-    """A column of counts, which in itemized bags has a count for each part."""
-    if variant.mix is None:
-        return counts.to_numpy()
-    return sum(times * counts.field(part).to_numpy() for part, times in variant.mix.items())
-
-
-class Block:
-    """The bags of one block, and the rows of the model that they need."""
-
-    def __init__(self, bags: pa.Table, model_rows: pa.Table, family: Family) -> None:
-        self.family = family
-        self.bags = bags.drop_columns(["bag", "tested_by", "home"])
-        self.terms = model_rows.filter(pc.is_valid(model_rows["term"]))
-        self._labels = model_rows.filter(pc.is_null(model_rows["term"])).sort_by("label")
-        self._tested_by = bags["tested_by"]
-
-        entries = self.terms["entries"].combine_chunks()
-        self._entries = entries.flatten()
-        self._entry_terms = entries.value_parent_indices().to_numpy()
-        labels = self._entries.field("label").dictionary_encode()
-        self._entries_of = {
-            label: np.flatnonzero(labels.indices.to_numpy() == code)
-            for code, label in enumerate(labels.dictionary.to_pylist())
-        }
-
-        items = bags["bag"].combine_chunks()
-        item_terms, self._item_counts = items.flatten().flatten()
-        self._item_bags = items.value_parent_indices().to_numpy()
-        self._item_terms = pc.index_in(item_terms, self.terms["term"]).cast(pa.int64())
-
-    def tested(self, variant: int) -> np.ndarray:
-        """For each bag, whether the variant tests it."""
-        return pc.list_element(self._tested_by, variant).fill_null(False).to_numpy()
-
-    def labels(self, variant: int) -> pa.Table:
-        """The variant's rows of the label table, in code-point order of the labels."""
-        return self._labels.filter(pc.equal(self._labels["variant"], variant))
-
-    def _rarity(self, variant: int, terms: np.ndarray) -> np.ndarray | float:
-        train_issues = self.labels(variant)["issue_count"].to_numpy().sum()
-        ctf = self.terms[f"ctf_{variant}"].to_numpy()[terms]
-        return self.family.variants[variant].rarity(train_issues, np.maximum(ctf, 1))
-
-    def evidence(self, variant: int) -> Evidence:
-        """What the variant has to go by."""
-        settings = self.family.variants[variant]
-        ctf = self.terms[f"ctf_{variant}"].take(self._item_terms).fill_null(0).to_numpy()
-        chosen = np.flatnonzero((ctf > 0) & self.tested(variant)[self._item_bags])
-        bags, terms = self._item_bags[chosen], self._item_terms.take(chosen).to_numpy()
-        amounts = _mixed(settings, self._item_counts.take(chosen)).astype(float)
-        if settings.weighted_scoring:
-            lengths = _mixed(settings, self.bags["bag_length"].combine_chunks())
-            amounts = settings.mass(amounts, lengths[bags]) * self._rarity(variant, terms)
-        return Evidence(variant, bags, terms, amounts)
-
-    def term_scores(self, evidence: Evidence) -> Iterator[np.ndarray]:
-        """For each label in turn, the amounts of the evidence times their log likelihoods."""
-        variant = evidence.variant
-        smoothing = self.family.variants[variant].smoothing
-        masses = self._entries.field(f"mass_{variant}").to_numpy()
-        weight_sums = masses * self._rarity(variant, self._entry_terms)
-        labels = self.labels(variant)
-        for label, unseen in zip(labels["label"], labels["unseen_log_likelihood"].to_numpy()):
-            seen = self._entries_of.get(label.as_py(), [])
-            log_likelihoods = np.full(len(self.terms), unseen)
-            log_likelihoods[self._entry_terms[seen]] += np.log1p(weight_sums[seen] / smoothing)
-            yield evidence.amounts * log_likelihoods[evidence.terms]
-
-    def scores(self, evidence: Evidence) -> np.ndarray:
-        """A row per bag and a column per label: the log prior plus the :meth:`term_scores`."""
-        priors = self.labels(evidence.variant)["log_prior"].to_numpy()
-        scores = np.tile(priors, (len(self.bags), 1))
-        starts = np.flatnonzero(np.diff(evidence.bags, prepend=-1))
-        for label, term_scores in enumerate(self.term_scores(evidence)):
-            scores[evidence.bags[starts], label] += np.add.reduceat(term_scores, starts)
-        return scores
-
-
-def _model_rows(bags: DataFrame, model: Model) -> DataFrame:
-    """For each block: the model's rows for its terms, and then those for the labels."""
-    by = model.family.by
-    block = [*by, "block"]
-    terms = bags.select(*block, F.explode("bag.term").alias("term")).distinct()
-    variant = F.explode(F.sequence(F.lit(0), F.size("tested_by") - 1)).alias("variant")
-    variants = bags.select(*block, variant).distinct()
-    labels = model.labels.select(
-        *by, "variant", "label", "issue_count", "log_prior", "unseen_log_likelihood"
-    )
-    rows = terms.join(model.terms.hint("merge"), [*by, "term"]).unionByName(
-        variants.join(labels, [*by, "variant"]), allowMissingColumns=True
-    )
-    # New names for all columns let the cogroup tell them from those of the bags.
-    return rows.toDF(*rows.columns)
-
-
-def _by_block(rows: DataFrame, family: Family, partitions: int) -> GroupedData:
-    """Group rows in the partition that their block came from, whose id is in the upper 31 bits.
-
-    Blocks are few and heavy, so hashing them would leave some tasks with several and others idle.
-    """
-    placed = rows.selectExpr("*", "int(shiftright(block, 33)) AS home")
-    return placed.repartitionById(partitions, "home").groupBy("home", "block", *family.by)
-
-
 def apply_to_blocks(
     bags: DataFrame, model: Model, compute: Callable[[Block], pa.Table], added: str
 ) -> DataFrame:
@@ -170,8 +49,39 @@ def apply_to_blocks(
     schema = StructType([*bags.drop("bag").schema, *StructType.fromDDL(added)])
 
     def on_block(block_bags: pa.Table, model_rows: pa.Table) -> pa.Table:
-        return compute(Block(block_bags, model_rows, family))
+        return compute(Block(block_bags.drop_columns("home"), model_rows, family))
 
     partitions = max(bags.rdd.getNumPartitions(), 1)
-    model_rows = _by_block(_model_rows(tested, model), family, partitions)
-    return _by_block(tested, family, partitions).cogroup(model_rows).applyInArrow(on_block, schema)
+    needed = _by_block(_model_rows(tested, model), family, partitions)
+    return _by_block(tested, family, partitions).cogroup(needed).applyInArrow(on_block, schema)
+
+
+def _model_rows(bags: DataFrame, model: Model) -> DataFrame:
+    """For each block: the model's rows for its terms, and those for the labels."""
+    by = model.family.by
+    wanted = bags.selectExpr(*by, "block", "explode_outer(bag.term) AS term")
+    per_block = wanted.groupBy(*by, "block").agg(total_bytes(wanted).alias("bytes"))
+    blocks, wanted_bytes = measured(per_block, size=F.sum("bytes"))
+
+    # A small batch of tickets goes to the model, which then is only scanned and not shuffled.
+    strategy = "broadcast" if wanted_bytes <= broadcast_budget(bags) else "merge"
+    terms = wanted.distinct().hint(strategy).join(model.terms, [*by, "term"])
+
+    variant = f"explode(sequence(0, {max(model.family.indices)})) AS variant"
+    figures = model.labels.select(
+        *by, "variant", "label", "issue_count", "log_prior", "unseen_log_likelihood"
+    )
+    labels = blocks.selectExpr(*by, "block", variant).join(figures, [*by, "variant"])
+
+    rows = terms.unionByName(labels, allowMissingColumns=True)
+    # Naming the columns anew lets the cogroup tell them from those of the bags.
+    return rows.toDF(*rows.columns)
+
+
+def _by_block(rows: DataFrame, family: Family, partitions: int) -> GroupedData:
+    """Group rows in the partition that their block came from, whose id is in the upper 31 bits.
+
+    Blocks are few and heavy, so hashing them would leave some tasks with several and others idle.
+    """
+    placed = rows.selectExpr("*", "int(shiftright(block, 33)) AS home")
+    return placed.repartitionById(partitions, "home").groupBy("home", "block", *family.by)

@@ -24,7 +24,7 @@ def summed(rows: DataFrame, *by: str) -> DataFrame:
 def latest(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], *totals: Column
 ) -> DataFrame:
-    """The whole row that comes last in ``order`` for each group, and any ``totals`` of the group."""
+    """Each group's whole row that comes last in ``order``, and any ``totals`` of the group."""
     others = [name for name in rows.columns if name not in by]
     winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
     grouped = rows.groupBy(*by).agg(winner, *totals)

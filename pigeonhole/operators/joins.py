@@ -20,15 +20,16 @@ BROADCAST_BUDGET_SETTING = "spark.pigeonhole.broadcastBytes"
 DEFAULT_BROADCAST_BUDGET = 32 * 2**20
 
 
-def _broadcast_budget(table: DataFrame) -> int:
+def broadcast_budget(table: DataFrame) -> int:
+    """The most bytes that one join may broadcast."""
     return int(table.sparkSession.conf.get(BROADCAST_BUDGET_SETTING, str(DEFAULT_BROADCAST_BUDGET)))
 
 
 def _least_hot_demand(table: DataFrame, demand: str) -> int:
-    """The least power of two such that the rows in that much demand fit the budget; 0 if all fit."""
+    """The least power of two such that rows in that much demand fit the budget; 0 if all fit."""
     bits = F.length(F.bin(demand)).alias("bits")
     tiers = table.groupBy(bits).agg(total_bytes(table)).collect()  # At most 64 rows.
-    room = _broadcast_budget(table)
+    room = broadcast_budget(table)
     for bit_count, size in sorted(tiers, reverse=True):
         room -= size
         if room < 0:
@@ -61,7 +62,7 @@ def split_join(
     def regrouped(scattered: DataFrame) -> DataFrame:
         return scattered.repartition(*cluster_by) if cluster_by else scattered
 
-    if how == "inner" and rows.agg(total_bytes(rows)).first()[0] <= _broadcast_budget(rows):
+    if how == "inner" and rows.agg(total_bytes(rows)).first()[0] <= broadcast_budget(rows):
         return regrouped(F.broadcast(rows).join(table, on))
     least = _least_hot_demand(table, demand)
     if least == 0:
@@ -86,7 +87,7 @@ def lookup_join(
     """
     on = list(on)
     table, size = table if isinstance(table, Measured) else measured(table)
-    if size <= _broadcast_budget(table):
+    if size <= broadcast_budget(table):
         return rows.join(F.broadcast(table), on, how)
     rows = materialize(rows)
     wanted = rows.groupBy(*on).agg(F.count("*").alias("_demand")).join(table.hint("merge"), on, how)

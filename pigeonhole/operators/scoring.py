@@ -7,94 +7,28 @@ all their columns but ``bag``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from pigeonhole.operators.bags import token_bags
-from pigeonhole.operators.blocks import Block, apply_to_blocks, in_blocks
+from pigeonhole.operators.block_scores import best_labels, contributions
+from pigeonhole.operators.blocks import apply_to_blocks, in_blocks
 from pigeonhole.operators.naive_bayes import Model
-from pigeonhole.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 PREDICTION = ("predicted", "score", "confidence")
 
-# Scores this close are equal, so that the order of a floating-point sum never picks the winner.
-TIE_MARGIN = 1e-9
-
-_CHOICE = pa.schema(
-    {
-        "predicted": pa.string(),
-        "score": pa.float64(),
-        "confidence": pa.float64(),
-        "label_score": pa.float64(),
-    }
-)
-
-
-def _ranking(scores: np.ndarray) -> Iterator[np.ndarray]:
-    """The column of each row's best score, then of its second best, and so on; the first on a tie."""
-    left = scores.copy()
-    for _ in range(scores.shape[1]):
-        best = (left >= left.max(axis=1, keepdims=True) - TIE_MARGIN).argmax(axis=1)
-        yield best
-        left[np.arange(len(left)), best] = -np.inf
-
-
-def _with_columns(rows: pa.Table, **columns: object) -> pa.Table:
-    return pa.table({**dict(zip(rows.column_names, rows.columns)), **columns})
-
-
-def _choices(block: Block, variant: int) -> Iterator[dict]:
-    """The columns for each bag's best label, then for its second best, and so on."""
-    labels = block.labels(variant)["label"]
-    if len(labels) == 0:
-        yield {column.name: pa.nulls(len(block.bags), column.type) for column in _CHOICE}
-        return
-    scores = block.scores(block.evidence(variant))
-    # Only differences are raised, as the score of a long ticket would underflow on its own.
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    bags = np.arange(len(scores))
-    own = np.full(len(bags), -1)
-    if "label" in block.bags.column_names:
-        own = pc.index_in(block.bags["label"], labels).fill_null(-1).to_numpy()
-    for chosen in _ranking(scores):
-        yield {
-            "predicted": labels.take(chosen),
-            "score": scores[bags, chosen],
-            "confidence": odds[bags, chosen] / odds.sum(axis=1),
-            "label_score": pa.array(scores[bags, own], mask=own < 0),
-        }
-
-
-def _best_labels(block: Block, count: int) -> pa.Table:
-    tables = []
-    for variant in range(len(block.family.variants)):
-        for rank, choice in enumerate(islice(_choices(block, variant), count), start=1):
-            constant = partial(np.full, len(block.bags), dtype=np.int32)
-            rows = _with_columns(block.bags, variant=constant(variant), rank=constant(rank), **choice)
-            tables.append(rows.filter(block.tested(variant)))
-    return pa.concat_tables(tables)
-
 
 def rank_labels(bags: DataFrame, model: Model, count: int) -> DataFrame:
     """The ``count`` likeliest labels for each bag and ``variant`` that tests it, by ``rank``.
 
     A row has the ``predicted`` label with its ``score`` and ``confidence``, and ``label_score``,
-    the score of the bag's own ``label`` if it has one that the model knows. A variant that was
-    trained on nothing gives one row per bag, with nulls in these.
+    the score of the bag's own ``label`` if it has one that the model knows. Labels that tie are in
+    code-point order. A variant that was trained on nothing gives one row of nulls per bag.
     """
-    added = (
-        "variant int, rank int, "
-        "predicted string, score double, confidence double, label_score double"
-    )
-    return apply_to_blocks(bags, model, partial(_best_labels, count=count), added)
+    choice = "predicted string, score double, confidence double, label_score double"
+    added = f"{choice}, variant int, rank int"
+    return apply_to_blocks(bags, model, partial(best_labels, count=count), added)
 
 
 def predict(bags: DataFrame, model: Model) -> DataFrame:
@@ -108,23 +42,6 @@ def predict_issues(issues: DataFrame, model: Model, *keep: Column | str) -> Data
     return predictions.drop("bag_length", "block", "variant", "label_score")
 
 
-def _terms_in_favour(block: Block) -> pa.Table:
-    labels, evidence = block.labels(0)["label"], block.evidence(0)
-    best_two = [*islice(_ranking(block.scores(evidence)), 2)] or [np.zeros(len(block.bags), int)]
-    winners, losers = best_two[0][evidence.bags], best_two[-1][evidence.bags]
-    contributions = np.zeros(len(evidence.bags))
-    for label, term_scores in enumerate(block.term_scores(evidence)):
-        contributions += term_scores * (winners == label) - term_scores * (losers == label)
-    kept = np.flatnonzero(contributions > 0)
-    return _with_columns(
-        block.bags.take(evidence.bags[kept]),
-        predicted=labels.take(winners[kept]),
-        runner_up=labels.take(losers[kept]),
-        term=block.terms["term"].take(evidence.terms[kept]),
-        contribution=contributions[kept],
-    )
-
-
 def terms_in_favour(bags: DataFrame, model: Model) -> DataFrame:
     """Each ``term`` that adds more to a bag's ``predicted`` label than to its ``runner_up``.
 
@@ -132,4 +49,4 @@ def terms_in_favour(bags: DataFrame, model: Model) -> DataFrame:
     it gives no rows.
     """
     added = "predicted string, runner_up string, term string, contribution double"
-    return apply_to_blocks(bags, model, _terms_in_favour, added)
+    return apply_to_blocks(bags, model, contributions, added)

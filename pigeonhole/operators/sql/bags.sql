@@ -3,7 +3,8 @@
 {{stems}},
 {{frames}},
 repeated AS (
-    SELECT kind, doc, longest, item, lead(item) OVER text AS item_2, lead(item, 2) OVER text AS item_3
+    SELECT kind, doc, longest, item,
+        lead(item) OVER text AS item_2, lead(item, 2) OVER text AS item_3
     FROM (
         SELECT *, if(is_stemmed, stem, word) AS item, unnest(range(weight)) AS copy
         FROM words JOIN stems USING (word)
@@ -12,12 +13,14 @@ repeated AS (
 ),
 tokens AS (
     SELECT kind, doc, 1 AS times,
-        unnest([item, item || ' ' || item_2, item || ' ' || item_2 || ' ' || item_3][1:longest]) AS term
+        unnest([item, item || ' ' || item_2, item || ' ' || item_2 || ' ' || item_3][1:longest])
+            AS term
     FROM repeated
     UNION ALL
     SELECT kind, doc, 5, token FROM frames WHERE has_frames
     UNION ALL
-    SELECT kind, doc, 5, 'internal.has.stack.trace' FROM frames WHERE has_frames AND frame_position = 1
+    SELECT kind, doc, 5, 'internal.has.stack.trace' FROM frames
+    WHERE has_frames AND frame_position = 1
 ),
 bags AS (
     SELECT kind, doc, term, sum(times)::BIGINT AS occurrences,

@@ -14,7 +14,8 @@ outcomes AS (
         SELECT *,
             (SELECT count(*) FROM training WHERE model = s.model) AS train_issues,
             (SELECT count(*) FROM model_terms WHERE model = s.model) AS vocabulary_size,
-            (SELECT count(*) FROM predictions WHERE model = s.model AND predicted = label) AS correct,
+            (SELECT count(*) FROM predictions WHERE model = s.model AND predicted = label)
+                AS correct,
             (SELECT count(*) FROM testing WHERE model = s.model) AS total
         FROM settings AS s
     )

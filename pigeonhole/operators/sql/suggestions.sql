@@ -1,4 +1,5 @@
--- Needs: scores and winners of one model. Gives: suggestions, the three best labels of each doc.
+-- Needs: scores and winners, of one model per doc.
+-- Gives: suggestions, the three best labels of each doc.
 seconds AS (
     SELECT doc, min(label) AS label
     FROM (

@@ -12,6 +12,8 @@ from pigeonhole.session import scratch_folder, shared_folder
 from pigeonhole.sources.filesystem import input_size
 
 _BYTES_PER_TASK = 64 * 2**20
+# A Parquet file splits only between its row groups.
+_LARGE_ROW_GROUP_BYTES = 512 * 2**20
 _NARROW_WIDTHS = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4}
 
 
@@ -41,11 +43,12 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def measured(rows: DataFrame) -> Measured:
-    """Materialize ``rows`` and add up their size in the same pass."""
+def measured(rows: DataFrame, size: Column | None = None) -> Measured:
+    """Materialize ``rows``, and in the same pass aggregate a ``size``: by default their own."""
     observation = Observation()
-    kept = materialize(rows.observe(observation, total_bytes(rows).alias("bytes")))
-    return Measured(kept, observation.get["bytes"])
+    size = total_bytes(rows) if size is None else size
+    kept = materialize(rows.observe(observation, size.alias("bytes")))
+    return Measured(kept, observation.get["bytes"] or 0)
 
 
 def total_bytes(rows: DataFrame) -> Column:
@@ -73,10 +76,12 @@ def _content_bytes(value: str, kind: DataType) -> str | None:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files out to all cores, ahead of costly work on each row.
+    """Deal the rows of a few files out to all cores, ahead of costly work on each row.
 
-    Inputs large enough to occupy the cluster are returned as they are, without a shuffle.
+    Inputs that are sure to occupy the cluster are returned as they are, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_size(rows, most_files=cores - 1)
-    return rows if size is None or size >= cores * _BYTES_PER_TASK else rows.repartition(cores)
+    if size is None or size >= cores * _LARGE_ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(cores * (1 + size // (cores * _BYTES_PER_TASK)))

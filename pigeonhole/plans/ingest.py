@@ -71,10 +71,10 @@ def load_issue_pages(
 
     Pages and issues that cannot be loaded go to a quarantine table, or fail a ``strict`` load.
     """
-    responses = _responses(spark, data_dir)
+    responses = read_table(spark, data_dir, "issue_pages")
     with dataset(spark, workspace, "loaded_issues").new_version() as version:
         archive = f"{version.path}/pages"
-        files = read_files(write_response_files(responses, archive), archive)
+        files = read_files(write_response_files(spread(responses), archive), archive)
         without_file = responses.where("body IS NULL OR body = ''").select("page_id")
         pages = files.unionByName(without_file, allowMissingColumns=True)
         checked = materialize(checked_issues(pages, "page_id"))

@@ -1,4 +1,4 @@
-"""Jobs that judge each labelled ticket by a model of the other ten folds, which never saw it."""
+"""Jobs that predict each labelled ticket by a model of the other ten folds, which never saw it."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from pigeonhole.functions.records import DEFAULTS, FOLD_COUNT, display_id
 from pigeonhole.operators.groups import summed
+from pigeonhole.operators.naive_bayes import fit
+from pigeonhole.operators.scoring import rank_labels
 from pigeonhole.operators.validation import (
     accuracy,
     correct_count,
@@ -23,10 +25,12 @@ from pigeonhole.sources.workspace import dataset
 
 CONFIDENCE_THRESHOLDS = (0.0, 0.5, 0.9, 0.99, 0.999, 0.9999)
 
+_OTHER_FOLDS = Family(fold_variants(train_on="rest"))
+
 
 def _out_of_fold(spark: SparkSession, data_dir: str, *keep: Column) -> DataFrame:
     bags = folded_bags(read_issues(spark, data_dir), "record_id", *keep)
-    return fit_and_predict(bags, Family(fold_variants(train_on="rest")))
+    return fit_and_predict(bags, _OTHER_FOLDS)
 
 
 def out_of_fold_predictions(
@@ -100,3 +104,19 @@ def auto_assign_coverage(
             "try_divide(correct, assigned) AS accuracy",
         )
     )
+
+
+def suggestion_hit_rates(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """Show how often the right subsystem is among the first one, two or three suggestions.
+
+    That tells how long the list on a triage screen should be.
+    """
+    bags = folded_bags(read_issues(spark, data_dir))
+    ranked = rank_labels(bags, fit(bags, _OTHER_FOLDS), count)
+    hits = ", ".join(f"count_if(rank <= {n} AND predicted = label)" for n in range(1, count + 1))
+    return (
+        ranked.selectExpr("count_if(rank = 1) AS total", f"array({hits}) AS per_length")
+        .selectExpr("total", "posexplode_outer(per_length) AS (index, hits)")
+        .selectExpr("index + 1 AS suggestion_count", "hits", "total")
+        .withColumn("hit_rate", F.try_divide("hits", "total"))
+    )

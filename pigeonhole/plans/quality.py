@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.records import (
@@ -14,7 +14,8 @@ from pigeonhole.functions.records import (
 )
 from pigeonhole.functions.text import words
 from pigeonhole.functions.tokens import REPORTER
-from pigeonhole.operators.bags import bag_terms, token_bags, vocabulary
+from pigeonhole.operators.bags import bag_terms, token_bags, token_lists, vocabulary
+from pigeonhole.operators.groups import most_frequent
 from pigeonhole.operators.joins import lookup_join, split_join
 from pigeonhole.operators.staging import materialize
 from pigeonhole.sources.tables import labelled_issues, read_issues, waiting_issues
@@ -72,6 +73,20 @@ def label_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the labels that differ from a more common one only in letter case or outer blanks.
+
+    The classifier takes each for a class of its own, so they are worth correcting in the tracker.
+    """
+    sizes = labelled_issues(spark, data_dir).groupBy("label").agg(F.count("*").alias("issue_count"))
+    alike = Window.partitionBy(F.lower(F.trim("label")))
+    usual = {
+        "usual_label": most_frequent("label", "issue_count", over=alike),
+        "usual_count": F.max("issue_count").over(alike),
+    }
+    return sizes.withColumns(usual).where("label != usual_label")
+
+
 def reporter_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tokens that stand for reporters, and how many different logins each one merges."""
     logins = read_issues(spark, data_dir).groupBy(
@@ -92,7 +107,7 @@ def reporter_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each ticket that awaits triage how much of its bag the model's vocabulary covers."""
-    terms = vocabulary(token_bags(labelled_issues(spark, data_dir))).drop("ctf")
+    terms = vocabulary(token_lists(labelled_issues(spark, data_dir))).drop("ctf")
     bags = materialize(token_bags(waiting_issues(spark, data_dir), "record_id"))
     hits = split_join(bag_terms(bags), materialize(terms), ["term"], demand="issue_count")
     sizes = bags.select("record_id", "bag_length", F.size("bag").alias("term_count"))

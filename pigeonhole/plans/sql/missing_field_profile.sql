@@ -5,7 +5,8 @@ SELECT project, field_name,
     absent_count / count(*) AS absent_share
 FROM (
     SELECT coalesce(project, 'NoProject') AS project,
-        unnest(['summary', 'description', 'reporter', 'subsystem_name', 'subsystem_id']) AS field_name,
+        unnest(['summary', 'description', 'reporter', 'subsystem_name', 'subsystem_id'])
+            AS field_name,
         unnest([summary, description, reporter.short_name, subsystem.name, subsystem.id]) AS text
     FROM issues
 )

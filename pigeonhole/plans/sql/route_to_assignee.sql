@@ -11,7 +11,8 @@ experience AS (
     FROM assignments
     GROUP BY GROUPING SETS ((label, project_name, assignee), (label, assignee))
 )
-SELECT record_id, predicted, assignee, coalesce(times, 0) AS handled, coalesce(scope, 'none') AS basis
+SELECT record_id, predicted, assignee, coalesce(times, 0) AS handled,
+    coalesce(scope, 'none') AS basis
 FROM predictions
 LEFT JOIN experience
     ON handled_label = predicted AND coalesce(handled_project, project_name) = project_name

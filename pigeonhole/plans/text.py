@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pigeonhole.functions.arrays import count_terms
 from pigeonhole.functions.records import DEFAULTS, has_creation_date, or_else, utc_date
 from pigeonhole.functions.stemming import stemmed
 from pigeonhole.functions.text import ngrams, stack_frames, words
 from pigeonhole.functions.tokens import ISSUE_FIELDS, TextField
-from pigeonhole.operators.bags import bag_terms, token_bags
+from pigeonhole.operators.bags import bag_terms, token_bags, token_lists, token_rows, vocabulary
 from pigeonhole.operators.groups import most_frequent
 from pigeonhole.operators.staging import spread
 from pigeonhole.sources.tables import read_issues
@@ -66,7 +65,7 @@ def stem_families(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("stem", stemmed("word", depth=1))
         .selectExpr(
             "arrays_zip(stem, word) AS occurrence",
-            "transform(array_distinct(stem), s -> struct(s AS stem, string(NULL) AS word)) AS issue",
+            "transform(array_distinct(stem), stem -> struct(stem, string(NULL) AS word)) AS issue",
         )
     )
     per_word = (
@@ -85,15 +84,12 @@ def stem_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_counts(spark: SparkSession, data_dir: str, longest: int = 3) -> DataFrame:
     """Count every sequence of one to ``longest`` words, and the issues that have it."""
     per_length = [
-        count_terms(F.concat(ngrams(F.col("summary"), n), ngrams(F.col("description"), n)))
+        F.concat(ngrams(F.col("summary"), n), ngrams(F.col("description"), n))
         for n in range(1, longest + 1)
     ]
-    bags = _word_lists(spark, data_dir).select(F.posexplode(F.array(*per_length)).alias("i", "bag"))
-    return (
-        bag_terms(bags)
-        .groupBy((F.col("i") + 1).alias("n"), F.col("term").alias("ngram"))
-        .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("issue_count"))
-    )
+    lists = F.posexplode(F.array(*per_length)).alias("index", "tokens")
+    counts = vocabulary(_word_lists(spark, data_dir).select(lists), "index")
+    return counts.selectExpr("index + 1 AS n", "term AS ngram", "ctf AS occurrences", "issue_count")
 
 
 def stack_frame_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,14 +115,14 @@ def issue_token_bags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the new terms of each month's tickets, to judge how fast a model's vocabulary ages."""
+    """Count the new terms of each month's tickets, to show how fast a model's vocabulary ages."""
     dated = read_issues(spark, data_dir).where(has_creation_date())
     month = F.trunc(utc_date(F.col("created")), "month").alias("month")
     # Both windows see one row per month.
     terms = (
-        bag_terms(token_bags(dated, month))
+        token_rows(token_lists(dated, month))
         .groupBy("term", "month")
-        .agg(F.sum("occurrences").alias("occurrences"))
+        .agg(F.count("*").alias("occurrences"))
         .withColumn("is_new", F.col("month") == F.min("month").over(Window.partitionBy("term")))
     )
     new_occurrences = or_else(F.sum(F.when(F.col("is_new"), F.col("occurrences"))), 0)

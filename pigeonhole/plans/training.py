@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.records import is_labelled, label
-from pigeonhole.operators.bags import token_bags, vocabulary
+from pigeonhole.operators.bags import token_bags, token_lists, vocabulary
 from pigeonhole.operators.explanations import distinctive_terms, likelihoods
-from pigeonhole.operators.features import label_ids, sparse_vectors, term_ids, term_weights
+from pigeonhole.operators.features import (
+    bag_vocabulary,
+    label_ids,
+    sparse_vectors,
+    term_ids,
+    term_weights,
+)
 from pigeonhole.operators.naive_bayes import Model
 from pigeonhole.operators.staging import materialize
 from pigeonhole.operators.tickets import ticket_history
@@ -24,7 +30,8 @@ def subsystem_model(spark: SparkSession, data_dir: str, workspace: str | None) -
     models = dataset(spark, workspace, MODEL_DATASET)
     if models.exists():
         return load_model(models)
-    return train_model(models, labelled_issues(spark, data_dir))
+    # No later job can find a model without a workspace to refresh it.
+    return train_model(models, labelled_issues(spark, data_dir), refreshable=bool(workspace))
 
 
 def train_subsystem_model(
@@ -74,7 +81,7 @@ def top_terms_per_subsystem(
 
 def term_dictionary(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Build and store the training vocabulary, with a dense id and the counts of each term."""
-    terms = term_ids(token_bags(labelled_issues(spark, data_dir)))
+    terms = term_ids(vocabulary(token_lists(labelled_issues(spark, data_dir))))
     return dataset(spark, workspace, "term_dictionary").publish(terms)
 
 
@@ -85,7 +92,7 @@ def _training_bags(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every term of every training issue by its frequency there and its overall rarity."""
     bags = _training_bags(spark, data_dir)
-    weights = term_weights(bags, materialize(vocabulary(bags)))
+    weights = term_weights(bags, materialize(bag_vocabulary(bags)))
     return weights.select("record_id", "term", "label", "occurrences", "ctf", "weight")
 
 
@@ -93,7 +100,7 @@ def training_vectors(spark: SparkSession, data_dir: str, workspace: str | None =
     """Store the training set as labelled sparse vectors, beside its term and label dictionaries."""
     bags = _training_bags(spark, data_dir)
     with dataset(spark, workspace, "training_vectors").new_version() as version:
-        terms = version.write(term_ids(bags), "terms")
+        terms = version.write(term_ids(bag_vocabulary(bags)), "terms")
         labels = version.write(label_ids(bags), "labels")
         vectors = version.write(sparse_vectors(bags, terms, labels))
     return vectors.select(

@@ -96,6 +96,6 @@ def read_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``body`` of each ``*.xml`` file at any depth of a folder of unknown content."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.xml", recursiveFileLookup=True)
-    return reader.load(literal(folder)).selectExpr("path", "content AS body")
+    """The ``path`` and ``body`` of each ``*.xml`` file at any depth, found by listing."""
+    reader = spark.read.options(pathGlobFilter="*.xml", recursiveFileLookup=True)
+    return reader.load(literal(folder), "binaryFile").selectExpr("path", "content AS body")

@@ -31,10 +31,11 @@ def load_model(models: Dataset) -> Model:
     return Model(version.read("terms"), version.read("labels"))
 
 
-def train_model(models: Dataset, issues: DataFrame) -> Model:
+def train_model(models: Dataset, issues: DataFrame, refreshable: bool = True) -> Model:
     """Fit a model to the ``label`` of the issues, save it, and return it as read back."""
     with models.new_version() as version:
-        version.write(issues.select(_digest()), "members")
+        if refreshable:
+            version.write(issues.select(_digest()), "members")
         return fit(token_bags(issues, "label"), keep=version.write)
 
 

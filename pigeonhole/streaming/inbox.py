@@ -49,10 +49,12 @@ def backfill(
         rows = spread(read_table(spark, data_dir, job.source))
         instalment = F.pmod(F.xxhash64(rows.columns[0]), F.lit(instalments))
         with staged.new_version() as version:
-            for number in range(instalments):
-                version.write(rows.where(instalment == number), f"instalment-{number}")
+            dealt = rows.withColumn("instalment", instalment)
+            dealt.write.partitionBy("instalment").parquet(version.path)
+            # Even a table without rows needs one batch, for the job to have a result.
+            rows.limit(0).write.parquet(f"{version.path}/instalment=0", mode="ignore")
 
-    waiting = filesystem.glob(spark, staged.latest().path, "instalment-*")
+    waiting = filesystem.glob(spark, staged.latest().path, "instalment=*")
     for path in waiting:
         filesystem.rename(spark, path, f"{inbox}/{path.rpartition('/')[2]}")
         catch_up(spark, job, inbox, folder)

@@ -9,16 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pigeonhole.session import is_local
 from pigeonhole.sources.filesystem import literal
 from pigeonhole.sources.workspace import MAIN_TABLE, Dataset
 
-# Messages count however late they are, so state is never dropped. RocksDB keeps it off the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 Step = Callable[[DataFrame], DataFrame]
 Split = Callable[[DataFrame], Mapping[str, DataFrame]]
@@ -33,8 +28,16 @@ def _one_table(rows: DataFrame) -> dict[str, DataFrame]:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the length of the block."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Choose how state is kept, where the session leaves that open, for the length of the block."""
+    # Messages count however late they are, so state is never dropped. This keeps it off the heap.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # Spark never merges partitions that hold state, and would open 200 stores on one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
@@ -83,7 +86,7 @@ class StreamJob:
 
         writer = self.on_stream(stream).writeStream.outputMode("update").foreachBatch(store)
         writer = writer.option("checkpointLocation", f"{folder}/progress")
-        with _defaults(stream.sparkSession, _STATE_SETTINGS):
+        with _state_defaults(stream.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def store_batch(self, batch: DataFrame, batch_id: int, folder: str) -> None:

@@ -9,7 +9,8 @@ reports AS (
     WHERE frame_position = 1
 ),
 sessions AS (
-    SELECT *, count(*) FILTER (gap > 21600000000) OVER (PARTITION BY token ORDER BY sent_at) AS burst
+    SELECT *,
+        count(*) FILTER (gap > 21600000000) OVER (PARTITION BY token ORDER BY sent_at) AS burst
     FROM reports
 )
 SELECT token AS top_frame, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at,

@@ -54,7 +54,7 @@ def frames(text: str) -> list[str]:
     for line in text.split("\n"):
         call = line.lstrip(" \t\v\f\r")
         is_call = call.startswith("at") and call.endswith(")") and "(" in call
-        is_broken = any(character in call for character in "\r\x85  ")
+        is_broken = any(character in call for character in "\r\x85\u2028\u2029")
         if is_call and not is_broken and any(package in call for package in OWN_PACKAGES):
             method = line.rpartition("(")[0].rpartition("\r")[2]
             tokens.append(method.replace("(", "").replace(" at ", ""))
@@ -194,7 +194,7 @@ def elements(pages: list[dict]) -> Iterator[tuple[dict, minidom.Element]]:
 
 
 def loaded(pages: list[dict]) -> list[dict]:
-    return [place | typed(element) for place, element in elements(pages) if not any(faults(element))]
+    return [place | typed(found) for place, found in elements(pages) if not any(faults(found))]
 
 
 def crawls(pages: list[dict]) -> Iterator[tuple[int, str, list[dict]]]:

@@ -25,7 +25,7 @@ _ISSUES = [
     issue(-2, UNLABELLED, project=None, reporter=person("...")),
     issue(-3, "Only empty bags", summary="", description=" \n", reporter=person("-")),
     issue(-4, subsystem=pair(None), summary="kilo kilos", created=_IN_2021, votes=-7),
-    issue(-5, subsystem=pair(""), summary="a\tb\r\nc <&> \x01￾]]>", project="a/b c"),
+    issue(-5, subsystem=pair(""), summary="a\tb\r\nc <&> \x01\ufffe]]>", project="a/b c"),
     issue(-6, subsystem={"name": "Editor", "id": UNLABELLED}, summary="zzunknown wordsonly"),
     issue(-7, subsystem={"name": UNLABELLED, "id": "Editor"}, description="kilo " * 20_000),
     issue(-8, "Editor ", description=f" at ({OWN})\nattached){OWN})", created=2**63 - 1),

@@ -51,12 +51,13 @@ def test_term_dictionary_numbers_the_vocabulary_without_gaps(spark, sample_dir,
 
 
 def test_training_vectors_decode_through_their_dictionaries(spark, sample_dir, workspace, labelled):
-    vectors = {v.record_id: v for v in training.training_vectors(spark, sample_dir, workspace).collect()}
+    rows = training.training_vectors(spark, sample_dir, workspace).collect()
+    vectors = {row.record_id: row for row in rows}
     stored = dataset(spark, workspace, "training_vectors").latest()
     terms = dict(stored.read("terms").select("term_id", "term").collect())
     labels = dict(stored.read("labels").select("label_id", "label").collect())
     model = trained_on(labelled)
-    assert (len(vectors), sorted(labels)) == (len(labelled), [*range(len(model.sizes))])
+    assert (len(rows), sorted(labels)) == (len(labelled), [*range(len(model.sizes))])
     for record in labelled:
         vector, weights = vectors[record["record_id"]], model.weights(bag(record))
         assert (labels[vector.label_id], vector.vector_size) == (label(record), len(model.ctf))
@@ -71,8 +72,8 @@ def test_fetched_issues_are_scored_straight_from_their_xml(spark, sample, sample
         root = brute_force.root(fetch["body"])
         if root and root.tagName == "issue" and not any(brute_force.faults(root)):
             record = brute_force.typed(root)
-            shown = {"display_id": brute_force.display_id(record), "current_subsystem": label(record)}
-            expected.append({"fetch_id": fetch["fetch_id"], **shown, **model.predict(bag(record))})
+            ids = {"fetch_id": fetch["fetch_id"], "display_id": brute_force.display_id(record)}
+            expected.append(ids | {"current_subsystem": label(record)} | model.predict(bag(record)))
     assert_same_rows(triage.triage_fetched_issues(spark, sample_dir), expected)
 
 

@@ -75,7 +75,8 @@ def test_confidence_of_a_very_long_ticket_does_not_underflow(spark):
 
 
 @pytest.mark.parametrize(
-    ("examples", "expected"), [([], (None, None)), ([("x", "")], ("x", 1)), ([("x", "a")], ("x", 1))]
+    ("examples", "expected"),
+    [([], (None, None)), ([("x", "")], ("x", 1)), ([("x", "a")], ("x", 1))],
 )
 def test_models_with_fewer_than_two_labels(spark, examples, expected):
     model, bags = fit(_bags(spark, examples)), _bags(spark, [("x", "a b")])

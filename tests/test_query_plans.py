@@ -6,9 +6,11 @@ import re
 
 import pytest
 
+from pigeonhole.operators.joins import BROADCAST_BUDGET_SETTING
 from pigeonhole.operators.tickets import find_issue
 from pigeonhole.plans import activity, ingest, text, triage
 from pigeonhole.sources.tables import read_issues
+from tests.comparing import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -29,7 +31,8 @@ def _scanned_fields(plan):
 
 def test_bags_take_one_pass_over_four_fields_and_no_shuffle_by_key(spark, sample_dir, plan_of):
     plan = plan_of(text.issue_token_bags(spark, sample_dir))
-    assert _scanned_fields(plan) == {"record_id", "summary", "description", "reporter", "short_name"}
+    fields = _scanned_fields(plan)
+    assert fields == {"record_id", "summary", "description", "reporter", "short_name"}
     assert plan.count("ArrowEvalPython") == 1
     assert "hashpartitioning" not in plan
 
@@ -49,7 +52,18 @@ def test_ticket_key_reaches_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(project,ODD), EqualTo(issue_number,7)" in plan
 
 
-def test_scoring_never_broadcasts_the_vocabulary(spark, sample_dir, plan_of):
-    plan = plan_of(triage.top_subsystem_suggestions(spark, sample_dir))
-    assert re.findall(r"(\w+Join) \[term#", plan) == ["SortMergeJoin"]
-    assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan)
+def test_scoring_broadcasts_the_wanted_terms_only_if_they_are_few(
+    spark, sample_dir, workspace, configure, plan_of
+):
+    def term_joins():
+        suggestions = triage.top_subsystem_suggestions(spark, sample_dir, workspace)
+        plan = plan_of(suggestions)
+        assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan)
+        return rows_of(suggestions), re.findall(r"(\w+Join) \[term#.*Inner(?:, (\w+))?", plan)
+
+    few, joins = term_joins()
+    assert joins == [("BroadcastHashJoin", "BuildLeft")]
+    configure(BROADCAST_BUDGET_SETTING, 1000)
+    many, joins = term_joins()
+    assert joins == [("SortMergeJoin", "")]
+    assert_same_rows(many, few)

@@ -50,7 +50,8 @@ def test_stored_issues_are_reused_without_a_look_at_the_input(
     spark, sample_dir, workspace, tmp_path
 ):
     first = rows_of(storage.materialize_issues_once(spark, sample_dir, workspace))
-    assert_same_rows(storage.materialize_issues_once(spark, write_tables(tmp_path), workspace), first)
+    empty_dir = write_tables(tmp_path)
+    assert_same_rows(storage.materialize_issues_once(spark, empty_dir, workspace), first)
 
 
 def test_merge_does_not_depend_on_how_the_feed_is_split(spark, sample_dir, store):

@@ -76,7 +76,7 @@ def test_stemming_keeps_the_shape_of_nested_lists(spark):
         (None, []),
         (" \n-- ", []),
         ("Foo-bar\tbaz x86_64\r\nend", ["foobarbaz", "x8664", "end"]),
-        ("no\xa0break é ok👍 ²٣", ["nobreak", "e", "ok", "٣"]),
+        ("no\xa0break e\u0301 ok👍 ²٣", ["nobreak", "e", "ok", "٣"]),
         ("ΟΔΟΣ İz", ["οδος", "i̇z"]),
     ],
 )
@@ -101,7 +101,7 @@ def test_ngrams(spark, n, expected):
         (f" at ({OWN})", [""]),
         (f"attached ({OWN})", ["attached "]),
         (f"attached){OWN})", []),
-        (f"at {OWN}.f(x)\r\nat {OWN}.f(x) \nat {OWN} .f(x)", []),
+        (f"at {OWN}.f(x)\r\nat {OWN}.f(x) \nat {OWN}\u2028.f(x)", []),
         (f"at {OWN.upper()}.f(x)\nat org.other.f(x)\nsee at {OWN}.f(x)", []),
         (trace(*"aabcdef"), [f"\tat {OWN}.{method}" for method in "aabcd"]),
     ],
