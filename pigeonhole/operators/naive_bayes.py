@@ -82,16 +82,16 @@ def _issue_counts(bags: DataFrame, family: Family) -> DataFrame:
 
 def _term_counts(bags: DataFrame, family: Family) -> DataFrame:
     """What each term of each bag adds to ``issues``, and to each variant's frequency and mass."""
-    figures = ["copies AS issues"]
-    for index, variant in enumerate(family.variants):
-        count, length = _mixed(variant, "occurrences"), _mixed(variant, "bag_length")
-        frequency = "1" if variant.weighting == "document" else count
-        mass = f"{count} * {count} / {length}" if variant.is_weighted else f"double({count})"
-        is_learned = f"({variant.trains}) AND {count} > 0"
-        figures.append(f"if({is_learned}, copies * {frequency}, 0) AS frequency_{index}")
-        figures.append(f"if({is_learned}, copies * {mass}, 0) AS mass_{index}")
+    per_bag, per_term, figures = [], [], ["copies AS issues"]
+    for i, variant in enumerate(family.variants):
+        per_bag.append(f"greatest({_mixed(variant, 'bag_length')}, 1) AS length_{i}")
+        per_term.append(f"if({variant.trains}, {_mixed(variant, 'occurrences')}, 0) AS count_{i}")
+        frequency = f"least(count_{i}, 1)" if variant.weighting == "document" else f"count_{i}"
+        mass = f"count_{i} * count_{i} / length_{i}" if variant.is_weighted else f"1D * count_{i}"
+        figures += [f"copies * {frequency} AS frequency_{i}", f"copies * {mass} AS mass_{i}"]
     training = bags.where(" OR ".join(f"({variant.trains})" for variant in family.variants))
-    return bag_terms(training).selectExpr(*family.by, "term", "label", *figures)
+    terms = bag_terms(training.selectExpr("*", *per_bag)).selectExpr("*", *per_term)
+    return terms.selectExpr(*family.by, "term", "label", *figures)
 
 
 def _mixed(variant: Variant, counts: str) -> str:

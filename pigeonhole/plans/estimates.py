@@ -1,8 +1,8 @@
-"""Jobs that size up the token bags with sketches, in one pass and without shuffling any term."""
+"""Jobs that size up the token bags in one pass, without shuffling any term."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.records import or_else
@@ -13,9 +13,7 @@ from pigeonhole.sources.tables import labelled_issues, read_issues
 
 # 2**15 registers give a standard error of 0.6%.
 _HLL_BITS = 15
-# The rank of an estimated quantile is off by at most one in this many.
-_QUANTILE_ACCURACY = 10_000
-# Sketches of frequent terms are merged in this many groups before they meet in one task.
+# The sketches of all tasks are merged in this many groups before they meet in one task.
 _MERGE_GROUPS = 256
 
 
@@ -25,26 +23,34 @@ def _occurrences(issues: DataFrame, *keep: str) -> DataFrame:
     return token_lists(issues, *keep).select(*keep, occurrence)
 
 
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
+def _merged_vocabularies() -> list[Column]:
+    return [
+        or_else(F.sum("issue_count"), 0).alias("issue_count"),
+        or_else(F.sum("occurrences"), 0).alias("occurrences"),
+        F.hll_union_agg("sketch").alias("sketch"),
+    ]
+
+
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct terms per subsystem and overall, to size a model ahead."""
     # The sketch would skip the empty term, but not its hash.
     hashed = F.when(F.isnotnull("term"), F.xxhash64("term"))
-    per_label = materialize(
+    partial = (
         _occurrences(labelled_issues(spark, data_dir), "label")
-        .groupBy("label")
+        .groupBy("label", _merge_group())
         .agg(
             F.count_if(or_else("place", 0) == 0).alias("issue_count"),
             F.count("term").alias("occurrences"),
             F.hll_sketch_agg(hashed, _HLL_BITS).alias("sketch"),
         )
     )
-    overall = per_label.agg(
-        F.lit(True).alias("is_total"),
-        F.lit("").alias("label"),
-        or_else(F.sum("issue_count"), 0).alias("issue_count"),
-        or_else(F.sum("occurrences"), 0).alias("occurrences"),
-        F.hll_union_agg("sketch").alias("sketch"),
-    )
+    per_label = materialize(partial.groupBy("label").agg(*_merged_vocabularies()))
+    merged = per_label.agg(*_merged_vocabularies())
+    overall = merged.selectExpr("true AS is_total", "'' AS label", "*")
     both = overall.unionByName(per_label.withColumn("is_total", F.lit(False)))
     return both.withColumn("distinct_terms", F.hll_sketch_estimate("sketch")).drop("sketch")
 
@@ -60,7 +66,7 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, one_in: int = 1000
     partial = (
         _occurrences(read_issues(spark, data_dir))
         .where(F.isnotnull("term"))
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(_merge_group())
         .agg(F.count("*").alias("size"), sketch)
     )
     # The constant key makes an input without terms give no row, rather than an untyped sketch.
@@ -75,16 +81,21 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, one_in: int = 1000
 
 
 def approx_bag_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per subsystem how long the bags are, since their length scales every weight."""
+    """Show per subsystem how long the bags are, since their length scales every weight.
+
+    Lengths repeat so much that their histogram is smaller than a sketch, and it is exact.
+    """
     length = sum(field.token_count() for field in ISSUE_FIELDS).alias("length")
-    quantiles = F.percentile_approx("length", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
-    return (
-        spread(labelled_issues(spark, data_dir))
-        .select("label", length)
-        .groupBy("label")
-        .agg(
-            F.count("*").alias("issue_count"),
-            F.max("length").alias("max_length"),
-            *[quantiles[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
-        )
-    )
+    lengths = spread(labelled_issues(spark, data_dir)).select("label", length)
+    of_label = Window.partitionBy("label")
+    running = {
+        "issue_count": F.sum("count").over(of_label),
+        "up_to_here": F.sum("count").over(of_label.orderBy("length")),
+    }
+    histogram = lengths.groupBy("label", "length").count().withColumns(running)
+    quantiles = [
+        F.expr(f"min(length) FILTER (WHERE 100 * up_to_here >= {p} * issue_count) AS p{p}")
+        for p in (50, 90, 99)
+    ]
+    longest = F.max("length").alias("max_length")
+    return histogram.groupBy("label", "issue_count").agg(longest, *quantiles)

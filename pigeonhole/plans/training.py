@@ -102,9 +102,4 @@ def training_vectors(spark: SparkSession, data_dir: str, workspace: str | None =
     with dataset(spark, workspace, "training_vectors").new_version() as version:
         terms = version.write(term_ids(bag_vocabulary(bags)), "terms")
         labels = version.write(label_ids(bags), "labels")
-        vectors = version.write(sparse_vectors(bags, terms, labels))
-    return vectors.select(
-        "*",
-        F.size("term_ids").cast("bigint").alias("term_count"),
-        F.aggregate("weights", F.lit(0.0), lambda total, w: total + w).alias("weight_total"),
-    )
+        return version.write(sparse_vectors(bags, terms, labels))

@@ -26,6 +26,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a folder. It is an error if there is nothing."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getFileStatus(path).isDirectory()
+
+
 def input_size(rows: DataFrame, most_files: int) -> int | None:
     """The bytes in the files that ``rows`` are read from; None if there are none, or too many."""
     # DataFrame.inputFiles would fetch every name, one call each, even from a table of millions.

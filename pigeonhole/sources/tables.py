@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pigeonhole.functions.records import is_labelled, label
 from pigeonhole.schemas import TABLES
+from pigeonhole.sources.filesystem import literal
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table is. It can be a file or a folder."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(literal(table_path(data_dir, name)))
 
 
 def read_issues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pigeonhole.functions.text import stack_frames
 from pigeonhole.operators.groups import summed
 from pigeonhole.operators.joins import lookup_join
 from pigeonhole.schemas import TICKET
-from pigeonhole.streaming.inbox import backfill
+from pigeonhole.streaming.feeds import follow_table
 from pigeonhole.streaming.job import StreamJob
 
 # A burst ends when its frame has not been seen for longer than this.
@@ -58,7 +58,7 @@ def stream_subsystem_inflow(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
     """Count each subsystem's snapshots, tickets and stack traces per UTC day as they arrive."""
-    return backfill(spark, SUBSYSTEM_INFLOW, data_dir, workspace)
+    return follow_table(spark, SUBSYSTEM_INFLOW, data_dir, workspace)
 
 
 def _crash_reports(updates: DataFrame) -> DataFrame:
@@ -117,4 +117,4 @@ def stream_crash_bursts(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
     """Detect bursts: several tickets that fail in one frame, each within six hours of the last."""
-    return backfill(spark, CRASH_BURSTS, data_dir, workspace)
+    return follow_table(spark, CRASH_BURSTS, data_dir, workspace)

@@ -8,7 +8,7 @@ from pigeonhole.operators.pages import accepted, checked_issues, rejected
 from pigeonhole.operators.staging import materialize
 from pigeonhole.schemas import TICKET
 from pigeonhole.sources.workspace import MAIN_TABLE
-from pigeonhole.streaming.inbox import backfill
+from pigeonhole.streaming.feeds import follow_table
 from pigeonhole.streaming.job import StreamJob
 
 PAGE_INGEST = StreamJob(
@@ -23,7 +23,7 @@ def stream_page_ingest(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
     """Append the issues of arriving pages to the typed table, and quarantine what is invalid."""
-    return backfill(spark, PAGE_INGEST, data_dir, workspace).selectExpr(
+    return follow_table(spark, PAGE_INGEST, data_dir, workspace).selectExpr(
         "page_id",
         "issue_position",
         *TICKET,

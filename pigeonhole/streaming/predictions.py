@@ -18,7 +18,7 @@ from pigeonhole.operators.scoring import predict_issues
 from pigeonhole.operators.validation import accuracy, correct_count
 from pigeonhole.plans.training import subsystem_model
 from pigeonhole.schemas import MODEL_COLUMNS
-from pigeonhole.streaming.inbox import backfill
+from pigeonhole.streaming.feeds import follow_table
 from pigeonhole.streaming.job import StreamJob
 
 
@@ -39,7 +39,7 @@ def triage_job(model: Model) -> StreamJob:
 def stream_triage(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Suggest a subsystem for every unlabelled snapshot as it arrives."""
     job = triage_job(subsystem_model(spark, data_dir, workspace))
-    return backfill(spark, job, data_dir, workspace)
+    return follow_table(spark, job, data_dir, workspace)
 
 
 def accuracy_monitor_job(model: Model, window_days: int = 7) -> StreamJob:
@@ -74,4 +74,4 @@ def stream_accuracy_monitor(
 ) -> DataFrame:
     """Watch the saved model's accuracy over sliding weeks as labelled snapshots arrive."""
     job = accuracy_monitor_job(subsystem_model(spark, data_dir, workspace))
-    return backfill(spark, job, data_dir, workspace)
+    return follow_table(spark, job, data_dir, workspace)

@@ -14,7 +14,7 @@ from pigeonhole.operators.bags import bag_terms, token_bags
 from pigeonhole.operators.groups import summed
 from pigeonhole.schemas import MODEL_COLUMNS, RECORD_TYPES, TICKET
 from pigeonhole.session import ship_with_tasks
-from pigeonhole.streaming.inbox import backfill
+from pigeonhole.streaming.feeds import follow_table
 from pigeonhole.streaming.job import StreamJob
 
 ship_with_tasks(__name__)
@@ -87,4 +87,4 @@ def stream_term_counts(
 
     A newer snapshot takes back all that the older one added. Each batch tokenizes only these two.
     """
-    return backfill(spark, TERM_COUNTS, data_dir, workspace)
+    return follow_table(spark, TERM_COUNTS, data_dir, workspace)

@@ -11,7 +11,7 @@ from pigeonhole.operators.joins import lookup_join
 from pigeonhole.operators.staging import measured
 from pigeonhole.operators.tickets import latest_snapshots
 from pigeonhole.schemas import TICKET
-from pigeonhole.streaming.inbox import backfill
+from pigeonhole.streaming.feeds import follow_table
 from pigeonhole.streaming.job import StreamJob
 
 
@@ -42,7 +42,7 @@ def stream_latest_issue_state(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
     """Keep a table with the newest snapshot of every ticket, in whatever order they arrive."""
-    return backfill(spark, LATEST_STATE, data_dir, workspace)
+    return follow_table(spark, LATEST_STATE, data_dir, workspace)
 
 
 def _label_events(updates: DataFrame) -> DataFrame:
@@ -92,4 +92,4 @@ def stream_triage_delay(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
     """Match each ticket's first unlabelled snapshot with the next labelled one and time the gap."""
-    return backfill(spark, TRIAGE_DELAY, data_dir, workspace)
+    return follow_table(spark, TRIAGE_DELAY, data_dir, workspace)

@@ -46,6 +46,5 @@ def test_bag_length_quantiles(spark, sample_dir, bags_by_label):
         quantiles = [lengths[(percent * len(lengths) - 1) // 100] for percent in (50, 90, 99)]
         return (name, len(lengths), lengths[-1], *quantiles)
 
-    # The sketch keeps every value of groups this small.
     rows = estimates.approx_bag_length_quantiles(spark, sample_dir).collect()
     assert sorted(rows) == sorted(exact(name, bags) for name, bags in bags_by_label.items())

@@ -8,26 +8,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pigeonhole.functions.records import UNLABELLED
+from pigeonhole.sources.tables import table_path
 from pigeonhole.streaming.activity import CRASH_BURSTS, SUBSYSTEM_INFLOW
-from pigeonhole.streaming.inbox import catch_up
+from pigeonhole.streaming.feeds import follow_table
 from pigeonhole.streaming.ingest import PAGE_INGEST, stream_page_ingest
 from pigeonhole.streaming.job import StreamJob
 from pigeonhole.streaming.term_counts import TERM_COUNTS
 from pigeonhole.streaming.tickets import LATEST_STATE, TRIAGE_DELAY
 from tests import brute_force
-from tests.building import person, snapshot, table, trace
+from tests.building import issue_xml, page_xml, person, response, snapshot, table, trace
 from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
 def deliver(spark, workspace):
-    """Puts snapshots in the inbox, restarts a job to handle them, and returns its result so far."""
+    """Adds rows to its table, restarts a job to handle them, and returns its result so far."""
 
-    def run(job, *snapshots):
-        inbox, folder = f"{workspace}/inbox", f"{workspace}/job"
-        table(spark, "issue_updates", list(snapshots)).write.mode("append").parquet(inbox)
-        catch_up(spark, job, inbox, folder)
-        return job.result(spark, folder)
+    def run(job, *rows):
+        arrivals = table(spark, job.source, list(rows))
+        arrivals.write.mode("append").parquet(table_path(workspace, job.source))
+        return follow_table(spark, job, workspace, workspace)
 
     return run
 
@@ -41,6 +41,12 @@ def test_page_ingest_loads_each_page_once(spark, sample, sample_dir, workspace):
     assert PAGE_INGEST.stored(spark, folder, "quarantine").where("page_id < 0").count() == 10
 
 
+def test_files_added_to_a_table_are_each_read_once(deliver):
+    pages = [response(number, 1, 0, page_xml(issue_xml())) for number in range(6)]
+    assert deliver(PAGE_INGEST, *pages[:3]).count() == 3
+    assert sorted(row.page_id for row in deliver(PAGE_INGEST, *pages[3:]).collect()) == [*range(6)]
+
+
 def test_late_older_snapshot_is_counted_but_does_not_replace_the_state(deliver):
     newer, older = snapshot(1, 7, 9, "New", updated=2), snapshot(2, 7, 1, "Old", updated=1, votes=3)
     deliver(LATEST_STATE, newer)
