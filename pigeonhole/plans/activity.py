@@ -13,7 +13,11 @@ from pigeonhole.sources.tables import read_issues, read_table
 
 
 def assignee_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each person's tickets by subsystem and priority. A shared ticket's load is split."""
+    """Count each person's tickets by subsystem and priority. A shared ticket's load is split.
+
+    ``shared_load`` adds up to the number of assigned tickets. ``own_comments`` counts what the
+    person wrote on them and has not deleted.
+    """
     teams = read_issues(spark, data_dir).select(
         filled("subsystem.name").alias("subsystem_name"),
         filled("priority.name").alias("priority_name"),
@@ -47,6 +51,7 @@ def first_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per subsystem how long reporters wait for the first comment by someone else.
 
     The median and the 90th percentile are exact, and no subsystem is sorted in a single task.
+    Deleted comments and those older than their ticket are no response. Waits are in milliseconds.
     """
     first_response = F.array_min(F.filter(live_comments(), _is_response)["created"])
     waits = materialize(
@@ -74,7 +79,11 @@ def first_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subsystem_reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how tickets move between subsystems in the feed: the labels that people correct."""
+    """Count how tickets move between subsystems in the feed: the labels that people correct.
+
+    A move is a change of the subsystem's name between neighbouring snapshots, in order of
+    ``updated``. ``final_count`` counts the moves after which the ticket stayed put.
+    """
     snapshots = read_table(spark, data_dir, "issue_updates").select(
         *TICKET,
         filled("updated").alias("updated"),

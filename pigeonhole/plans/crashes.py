@@ -25,7 +25,11 @@ def _crashes(spark: SparkSession, data_dir: str, *keep: Column | str) -> DataFra
 
 
 def crash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group tickets with the same leading stack frames, and name the subsystem that gets most."""
+    """Group tickets with the same leading stack frames, and name the subsystem that gets most.
+
+    One row per ``signature``: the first five of the product's frames in a description, in order.
+    ``top_subsystem`` is null if none of the group's tickets is labelled.
+    """
     crashes = _crashes(
         spark,
         data_dir,
@@ -47,7 +51,10 @@ def crash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frame_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from labelled tickets which subsystem owns each stack frame, and how clearly."""
+    """Learn from labelled tickets which subsystem owns each stack frame, and how clearly.
+
+    One row per frame token. ``top_share`` is the owner's part of the labelled tickets that have it.
+    """
     frames = F.array_union(stack_frames(F.col("summary")), stack_frames(F.col("description")))
     labelled = F.when(F.isnotnull("label"), F.col("count"))
     return (
@@ -70,7 +77,8 @@ def crash_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join crash tickets into families that are linked by shared frames, directly or in a chain.
 
     A frame is represented by the first ticket that has it, and the graph is built on these alone.
-    So it grows with the distinct frames, however many tickets repeat a crash.
+    So it grows with the distinct frames, however many tickets repeat a crash. Each record with a
+    stack trace gets a row, and its ``family_id`` is the family's least ``record_id``.
     """
     crashes = _crashes(spark, data_dir, "record_id")
     frame = F.explode_outer(F.array_remove(F.array_distinct("frames"), "")).alias("frame")

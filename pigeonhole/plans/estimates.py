@@ -36,7 +36,10 @@ def _merged_vocabularies() -> list[Column]:
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of distinct terms per subsystem and overall, to size a model ahead."""
+    """Estimate the number of distinct terms per subsystem and overall, to size a model ahead.
+
+    One row per label, and one with ``is_total``. Only ``distinct_terms`` is an estimate.
+    """
     # The sketch would skip the empty term, but not its hash.
     hashed = F.when(F.isnotnull("term"), F.xxhash64("term"))
     partial = (

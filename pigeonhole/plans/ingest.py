@@ -46,6 +46,8 @@ def land_issue_pages(spark: SparkSession, data_dir: str, workspace: str | None =
     """Land each crawl as a folder of XML files, and list the files with their issue counts.
 
     Only the latest response for an offset counts. Folders that are complete are not written again.
+    A crawl lands up to its end, or up to its first missing or ill-formed page. ``issue_count`` is
+    taken from the written file and includes invalid issues.
     """
     pages = landed_crawls(spark, data_dir, workspace).pages()
     return pages.select(
@@ -60,7 +62,11 @@ def land_issue_pages(spark: SparkSession, data_dir: str, workspace: str | None =
 def resume_page_landing(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Finish a landing wherever it stopped, and tell for each crawl which offset to fetch next."""
+    """Finish a landing wherever it stopped, and tell for each crawl which offset to fetch next.
+
+    One row per crawl, even if nothing of it landed. ``status`` says why it stopped at
+    ``stop_offset``: it is ``complete``, or the page there is ``missing`` or ``malformed``.
+    """
     return landed_crawls(spark, data_dir, workspace).crawl_status()
 
 
@@ -69,7 +75,9 @@ def load_issue_pages(
 ) -> DataFrame:
     """Archive every response as an XML file, and load that folder into the typed issue table.
 
-    Pages and issues that cannot be loaded go to a quarantine table, or fail a ``strict`` load.
+    Pages and issues that cannot be loaded go to a quarantine table, or fail a ``strict`` load. The
+    result has one row per valid issue element, at its ``page_id`` and ``issue_position``. Repeated
+    tickets stay, and absent fields have their defaults, so nothing is null.
     """
     responses = read_table(spark, data_dir, "issue_pages")
     with dataset(spark, workspace, "loaded_issues").new_version() as version:
@@ -93,7 +101,9 @@ def quarantine_bad_issues(
 ) -> DataFrame:
     """List every page and issue that cannot be loaded, with the reason and the offending text.
 
-    A ``strict`` run stores the list too, and then fails unless it is empty.
+    A ``strict`` run stores the list too, and then fails unless it is empty. A whole page is listed
+    at position 0, as ``no_body`` or ``malformed``. An issue is listed under the first of its
+    numbers or flags that does not parse.
     """
     faults = rejected(_checked_pages(spark, data_dir))
     quarantine = dataset(spark, workspace, "page_quarantine").publish(faults)
@@ -105,7 +115,12 @@ def quarantine_bad_issues(
 def merge_crawled_issues(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Reduce overlapping pages and repeated crawls to the newest valid copy of each ticket."""
+    """Reduce overlapping pages and repeated crawls to the newest valid copy of each ticket.
+
+    The latest ``updated`` wins, then the latest download. The survivors are stored whole, with the
+    number of their copies, versions and crawls. Invalid issues, and those that lack a project or
+    number, are quarantined.
+    """
     no_project, no_number = (F.col(name) == DEFAULTS[name] for name in TICKET)
     reason = F.coalesce("reason", F.when(no_project | no_number, "no_ticket_key"))
     checked = materialize(
@@ -136,7 +151,12 @@ def merge_crawled_issues(
 def parse_fetched_issues(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Turn the responses to single-ticket requests into typed issues, each with a status."""
+    """Turn the responses to single-ticket requests into typed issues, each with a status.
+
+    One row per response. Its ``status`` is ``no_body``, ``malformed``, ``not_an_issue``,
+    ``invalid`` or ``ok``. Only ``ok`` rows have a record, which comes from the body and not from
+    the request. The others are also quarantined.
+    """
     fetches = spread(read_table(spark, data_dir, "issue_fetches"))
     checked = materialize(checked_fetches(fetches, "fetch_id"))
     is_ok = F.col("status") == "ok"
@@ -148,7 +168,11 @@ def parse_fetched_issues(
 
 
 def xml_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fields that raw issues really carry, and show which the typed record ignores."""
+    """Count the fields that raw issues really carry, and show which the typed record ignores.
+
+    One row per field name, over valid and invalid issues alike. It shows how often the field is
+    repeated in an issue, has several values or is empty, all of which the loader has to settle.
+    """
     elements = issue_elements(_responses(spark, data_dir))
     # Once an issue's fields are sorted by name, a repeat shows in the fields just before it.
     fields = elements.selectExpr(
@@ -180,14 +204,21 @@ def _list_entries(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
 
 
 def xml_issue_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract one row per assignment from the valid issues of the raw pages."""
+    """Extract one row per assignment from the valid issues of the raw pages.
+
+    An assignment is one Assignee field. If it has several values, they run together into one login
+    without a full name.
+    """
     return _list_entries(spark, data_dir, "assignees").selectExpr(
         "page_id", "issue_position", "index + 1 AS assignee_position", "display_id", "entry.*"
     )
 
 
 def xml_issue_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract one typed row per comment, deleted or not, from the valid issues of the raw pages."""
+    """Extract one typed row per comment, deleted or not, from the valid issues of the raw pages.
+
+    Comments are numbered in document order. One bad comment rejects its issue with all the others.
+    """
     return _list_entries(spark, data_dir, "comments").selectExpr(
         "page_id",
         "issue_position",
@@ -204,7 +235,11 @@ def xml_issue_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_issue_pages(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Write the issue table as XML pages of 1000, a folder per project, and list what they hold."""
+    """Write the issue table as XML pages of 1000, a folder per project, and list what they hold.
+
+    Every record is exported, by issue number, with defaults for nulls. Text survives unchanged but
+    for the characters that XML forbids. The result is read back from the files.
+    """
     with dataset(spark, workspace, "exported_pages").new_version() as version:
         folder = f"{version.path}/pages"
         files = version.write(write_page_folder(read_issues(spark, data_dir), folder))

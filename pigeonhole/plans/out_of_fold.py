@@ -36,7 +36,11 @@ def _out_of_fold(spark: SparkSession, data_dir: str, *keep: Column) -> DataFrame
 def out_of_fold_predictions(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Predict every labelled ticket once, and store the predictions with each fold's accuracy."""
+    """Predict every labelled ticket once, and store the predictions with each fold's accuracy.
+
+    A prediction is correct if it equals the subsystem's name. It is null only if the other folds
+    are empty.
+    """
     predictions = _out_of_fold(spark, data_dir).selectExpr(
         "record_id", "fold", "label", "predicted", "confidence", "predicted <=> label AS is_correct"
     )
@@ -49,7 +53,11 @@ def out_of_fold_predictions(
 
 
 def subsystem_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report precision, recall and F1 for each subsystem."""
+    """Report precision, recall and F1 for each subsystem.
+
+    One row per label. ``support`` counts its tickets. Precision is null for a label that is never
+    predicted.
+    """
     # A prediction counts once for the ticket's own label and once for the predicted one.
     sides = _out_of_fold(spark, data_dir).selectExpr(
         """stack(2,
@@ -67,7 +75,11 @@ def subsystem_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def misfiled_issues(spark: SparkSession, data_dir: str, min_confidence: float = 0.99) -> DataFrame:
-    """List tickets that the model confidently puts in another subsystem, for a person to check."""
+    """List tickets that the model confidently puts in another subsystem, for a person to check.
+
+    ``score_gap`` is the lead of the prediction over the ticket's own label, or null if the model
+    lacks that label. The placeholder for an absent subsystem is never proposed.
+    """
     judged = _out_of_fold(spark, data_dir, display_id()).select(
         "record_id",
         "display_id",
@@ -92,7 +104,11 @@ def _outcome_at(threshold: float) -> Column:
 def auto_assign_coverage(
     spark: SparkSession, data_dir: str, thresholds: Sequence[float] = CONFIDENCE_THRESHOLDS
 ) -> DataFrame:
-    """Show how many tickets each confidence threshold would assign unchecked, and how well."""
+    """Show how many tickets each confidence threshold would assign unchecked, and how well.
+
+    One row per threshold. ``coverage`` is the share of labelled tickets whose confidence reaches
+    it, and ``accuracy`` the share of these that is right.
+    """
     return (
         _out_of_fold(spark, data_dir)
         .selectExpr("round(confidence, 9) AS confidence", "predicted = label AS is_correct")

@@ -30,7 +30,11 @@ _MODEL_INPUTS = {
 
 
 def missing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per project how often each input of the classifier is absent, empty or filled."""
+    """Count per project how often each input of the classifier is absent, empty or filled.
+
+    One row per project and input. Only an absent value falls back on its default; an empty one
+    stays empty.
+    """
     sizes = read_issues(spark, data_dir).select(
         filled("project").alias("project"),
         *[F.octet_length(path).alias(name) for name, path in _MODEL_INPUTS.items()],
@@ -51,8 +55,8 @@ def missing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which subsystem values count as labels, and which can never be scored as correct.
 
-    Validation compares a predicted name with the actual id, so an id that is no label's name
-    always counts as wrong.
+    Validation compares a predicted name with the actual id, so an id that is no label's name always
+    counts as wrong. There is one row per distinct pair of name and id.
     """
     pairs = read_issues(spark, data_dir).groupBy(
         filled("subsystem.name").alias("subsystem_name"),
@@ -88,7 +92,11 @@ def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporter_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the tokens that stand for reporters, and how many different logins each one merges."""
+    """List the tokens that stand for reporters, and how many different logins each one merges.
+
+    Case, blanks and punctuation do not reach the token, so ``Ab Cd`` and ``ab.cd`` are one reporter
+    to the model. A login without letters or digits gives none.
+    """
     logins = read_issues(spark, data_dir).groupBy(
         filled("reporter.short_name").alias("login"), F.expr(REPORTER.source).alias("text")
     )
@@ -106,7 +114,11 @@ def reporter_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each ticket that awaits triage how much of its bag the model's vocabulary covers."""
+    """Show for each ticket that awaits triage how much of its bag the model's vocabulary covers.
+
+    Prediction ignores unknown terms, so a low ``coverage`` means a guess from little evidence. It
+    is the known share of the bag's occurrences, and null for an empty bag.
+    """
     terms = vocabulary(token_lists(labelled_issues(spark, data_dir))).drop("ctf")
     bags = materialize(token_bags(waiting_issues(spark, data_dir), "record_id"))
     hits = split_join(bag_terms(bags), materialize(terms), ["term"], demand="issue_count")

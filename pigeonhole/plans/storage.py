@@ -37,7 +37,10 @@ def project_totals(stored: DataFrame) -> DataFrame:
 def materialize_issues_once(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Store the issue table unless a complete copy exists, and sum up what is stored by project."""
+    """Store the issue table unless a complete copy exists, and sum up what is stored by project.
+
+    What an interrupted write left behind is never trusted, and a complete table is never touched.
+    """
     store = issue_store(spark, workspace)
     return project_totals(store_issues_once(read_issues(spark, data_dir), store))
 
@@ -47,8 +50,10 @@ def upsert_issue_updates(
 ) -> DataFrame:
     """Merge the feed of snapshots into the stored table that has one row per ticket.
 
-    The first run builds that table from the issues and quarantines records without a key.
-    Running the merge again, after a failure or not, gives the same table.
+    The first run builds that table from the issues and quarantines records without a key. Running
+    the merge again, after a failure or not, gives the same table. A ticket's version with the
+    latest ``updated`` survives whole; on a tie a snapshot beats a stored record. ``outcome`` is
+    ``kept``, ``updated`` or ``inserted``, and ``source_id`` names the survivor.
     """
     tickets = dataset(spark, workspace, "tickets")
     if tickets.exists():
@@ -70,7 +75,11 @@ def upsert_issue_updates(
 
 
 def lookup_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each request for a ticket with that ticket's newest record."""
+    """Answer each request for a ticket with that ticket's newest record.
+
+    One row per distinct request. Keys must match exactly; if they do not, ``found`` is false and
+    the record's columns are null.
+    """
     lookups = read_table(spark, data_dir, "issue_lookups")
     records = read_issues(spark, data_dir).select(
         *TICKET,

@@ -42,7 +42,10 @@ def _count_from(origin: str) -> Column:
 
 
 def word_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each word's occurrences in summaries and descriptions, and the issues that have it."""
+    """Count each word's occurrences in summaries and descriptions, and the issues that have it.
+
+    Words are cleaned and in lower case, but neither stemmed nor weighted.
+    """
     lists = _word_lists(spark, data_dir)
     lists = lists.withColumn("issue", F.array_union("summary", "description"))
     counts = [_count_from(name).alias(f"{name}_count") for name in lists.columns]
@@ -50,7 +53,10 @@ def word_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stem_dictionary(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Build and store the dictionary from every distinct word of the tickets to its stem."""
+    """Build and store the dictionary from every distinct word of the tickets to its stem.
+
+    These are the stems that the bags use. A stem can be empty, but is never null.
+    """
     word = F.explode(F.concat("summary", "description")).alias("word")
     distinct = _word_lists(spark, data_dir).select(word).distinct()
     dictionary = distinct.withColumn("stem", stemmed("word"))
@@ -58,7 +64,10 @@ def stem_dictionary(spark: SparkSession, data_dir: str, workspace: str | None =
 
 
 def stem_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many words each stem merges, and its most frequent word for use in reports."""
+    """Show how many words each stem merges, and its most frequent word for use in reports.
+
+    One row per stem. ``issue_count`` counts a ticket once, however many of the words it has.
+    """
     lists = (
         _word_lists(spark, data_dir)
         .select(F.concat("summary", "description").alias("word"))
@@ -82,7 +91,11 @@ def stem_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ngram_counts(spark: SparkSession, data_dir: str, longest: int = 3) -> DataFrame:
-    """Count every sequence of one to ``longest`` words, and the issues that have it."""
+    """Count every sequence of one to ``longest`` words, and the issues that have it.
+
+    Words are not stemmed. Sequences overlap and cross line ends, but never run from a summary into
+    a description. None is left out for being rare.
+    """
     per_length = [
         F.concat(ngrams(F.col("summary"), n), ngrams(F.col("description"), n))
         for n in range(1, longest + 1)
@@ -93,7 +106,10 @@ def ngram_counts(spark: SparkSession, data_dir: str, longest: int = 3) -> DataFr
 
 
 def stack_frame_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the first five stack frames in the product's own code per summary and description."""
+    """List the first five stack frames in the product's own code per summary and description.
+
+    One row per frame, in order of the text. The tokens are those that the bags use.
+    """
     texts = read_issues(spark, data_dir).unpivot(
         "record_id", ["summary", "description"], "source_field", "text"
     )
@@ -104,18 +120,30 @@ def stack_frame_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_token_bags(
     spark: SparkSession, data_dir: str, fields: Sequence[TextField] = TITLE_FIRST_FIELDS
 ) -> DataFrame:
-    """List the terms of each ticket for any choice of texts, weights, stemming and sequences."""
+    """List the terms of each ticket for any choice of texts, weights, stemming and sequences.
+
+    One row per record and distinct term, with its ``occurrences`` in all texts and the bag's total.
+    An empty bag gives no row.
+    """
     bags = token_bags(read_issues(spark, data_dir), "record_id", fields=fields)
     return bag_terms(bags).select("record_id", "term", "occurrences", "bag_length")
 
 
 def issue_token_bags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each ticket's terms as the classifier sees them: stems, pairs, frames and reporter."""
+    """List each ticket's terms as the classifier sees them: stems, pairs, frames and reporter.
+
+    Words are repeated by their weight before pairs are formed. So the summary ``a b`` gives each
+    word twice, and the pairs ``a a``, ``a b`` and ``b b``.
+    """
     return custom_token_bags(spark, data_dir, ISSUE_FIELDS)
 
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the new terms of each month's tickets, to show how fast a model's vocabulary ages."""
+    """Count the new terms of each month's tickets, to show how fast a model's vocabulary ages.
+
+    One row per UTC month in which tickets were created. A term is new in the first month that has
+    it, and ``new_share`` is the part of the month's occurrences that such terms make up.
+    """
     dated = read_issues(spark, data_dir).where(has_creation_date())
     month = F.trunc(utc_date(F.col("created")), "month").alias("month")
     # Both windows see one row per month.

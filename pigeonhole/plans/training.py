@@ -37,7 +37,11 @@ def subsystem_model(spark: SparkSession, data_dir: str, workspace: str | None) -
 def train_subsystem_model(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Train the classifier on all labelled issues, save it, and list its weights."""
+    """Train the classifier on all labelled issues, save it, and list its weights.
+
+    One row per label and term that occur together. The new model replaces the workspace's previous
+    one only once it is saved whole.
+    """
     model = train_model(dataset(spark, workspace, MODEL_DATASET), labelled_issues(spark, data_dir))
     return likelihoods(model).select("label", "term", "weight_sum", "log_likelihood", "log_prior")
 
@@ -63,7 +67,10 @@ def refresh_subsystem_model(
 
 
 def label_priors(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """List the model's labels with their ids, sizes, priors and likelihood of an unseen term."""
+    """List the model's labels with their ids, sizes, priors and likelihood of an unseen term.
+
+    One row per label. Ids run from 0 in order of the names.
+    """
     by_name = Window.partitionBy("variant").orderBy("label")
     label_id = (F.row_number().over(by_name) - 1).alias("label_id")
     return subsystem_model(spark, data_dir, workspace).labels.select(
@@ -74,13 +81,21 @@ def label_priors(spark: SparkSession, data_dir: str, workspace: str | None = Non
 def top_terms_per_subsystem(
     spark: SparkSession, data_dir: str, workspace: str | None = None, count: int = 20
 ) -> DataFrame:
-    """List the terms that most set each subsystem apart from the others in the model."""
+    """List the terms that most set each subsystem apart from the others in the model.
+
+    A term's ``margin`` is its log likelihood under the label, less the mean under all other labels.
+    A model with a single label has none.
+    """
     terms = distinctive_terms(subsystem_model(spark, data_dir, workspace), count)
     return terms.select("label", "term_rank", "term", "margin", "ctf")
 
 
 def term_dictionary(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Build and store the training vocabulary, with a dense id and the counts of each term."""
+    """Build and store the training vocabulary, with a dense id and the counts of each term.
+
+    ``ctf`` counts a term's weighted occurrences in the labelled issues, and ``issue_count`` the
+    issues. Ids have no gaps, but can differ from run to run.
+    """
     terms = term_ids(vocabulary(token_lists(labelled_issues(spark, data_dir))))
     return dataset(spark, workspace, "term_dictionary").publish(terms)
 
@@ -90,14 +105,21 @@ def _training_bags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh every term of every training issue by its frequency there and its overall rarity."""
+    """Weigh every term of every training issue by its frequency there and its overall rarity.
+
+    One row per labelled record and distinct term. The classifier sums these weights by label.
+    """
     bags = _training_bags(spark, data_dir)
     weights = term_weights(bags, materialize(bag_vocabulary(bags)))
     return weights.select("record_id", "term", "label", "occurrences", "ctf", "weight")
 
 
 def training_vectors(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Store the training set as labelled sparse vectors, beside its term and label dictionaries."""
+    """Store the training set as labelled sparse vectors, beside its term and label dictionaries.
+
+    One row per labelled record, with its ``term_ids`` in rising order and their training
+    ``weights``. Both are empty for an empty bag.
+    """
     bags = _training_bags(spark, data_dir)
     with dataset(spark, workspace, "training_vectors").new_version() as version:
         terms = version.write(term_ids(bag_vocabulary(bags)), "terms")

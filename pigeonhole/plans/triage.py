@@ -52,7 +52,11 @@ def _predict_waiting(
 def predict_unlabelled_issues(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Guess the subsystem of every ticket that has none with the saved model, and store it."""
+    """Guess the subsystem of every ticket that has none with the saved model, and store it.
+
+    One row per waiting record. ``score`` is the winner's log score and ``confidence`` its
+    probability among all labels. A ticket without known terms goes by the priors.
+    """
     predictions = _predict_waiting(spark, data_dir, workspace, display_id())
     return dataset(spark, workspace, "predictions").publish(predictions)
 
@@ -60,7 +64,11 @@ def predict_unlabelled_issues(
 def triage_fetched_issues(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Guess the subsystem of freshly fetched tickets. Unusable responses are quarantined."""
+    """Guess the subsystem of freshly fetched tickets. Unusable responses are quarantined.
+
+    One row per usable response, also if the ticket has a ``current_subsystem`` already, which has
+    no bearing on the guess.
+    """
     issues = parse_fetched_issues(spark, data_dir, workspace).where("status = 'ok'")
     model = subsystem_model(spark, data_dir, workspace)
     current = F.col("subsystem.name").alias("current_subsystem")
@@ -70,7 +78,10 @@ def triage_fetched_issues(
 def top_subsystem_suggestions(
     spark: SparkSession, data_dir: str, workspace: str | None = None, count: int = 3
 ) -> DataFrame:
-    """Offer the likeliest subsystems for each ticket that awaits triage."""
+    """Offer the likeliest subsystems for each ticket that awaits triage.
+
+    One row per record and ``suggestion_rank``. The first is the prediction.
+    """
     model = subsystem_model(spark, data_dir, workspace)
     ranked = rank_labels(_waiting_bags(spark, data_dir), model, count)
     return ranked.where(F.isnotnull("predicted")).selectExpr(
@@ -85,14 +96,21 @@ def top_subsystem_suggestions(
 def explain_predictions(
     spark: SparkSession, data_dir: str, workspace: str | None = None, count: int = 5
 ) -> DataFrame:
-    """Name the terms that speak most for each predicted subsystem against the runner-up."""
+    """Name the terms that speak most for each predicted subsystem against the runner-up.
+
+    A term's ``contribution`` is what all its occurrences add to the winner's lead. Only terms that
+    add something are listed, the strongest first.
+    """
     model = subsystem_model(spark, data_dir, workspace)
     terms = deciding_terms(_waiting_bags(spark, data_dir), model, count)
     return terms.select("record_id", "term_rank", "predicted", "runner_up", "term", "contribution")
 
 
 def comment_aware_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and predict with every comment that is not deleted as one more text of its ticket."""
+    """Train and predict with every comment that is not deleted as one more text of its ticket.
+
+    A comment is tokenized like a description. There is one row per waiting record.
+    """
     fields = (*ISSUE_FIELDS, COMMENTS)
     model = fit(token_bags(labelled_issues(spark, data_dir), "label", fields=fields))
     used = or_else(F.array_size(F.array_compact(COMMENTS.texts())), 0).alias("comments_used")
@@ -131,7 +149,9 @@ def route_to_assignee(
 ) -> DataFrame:
     """Route each waiting ticket to whoever has handled its predicted subsystem most often.
 
-    Experience in the ticket's own project comes first, then that across the tracker.
+    Experience in the ticket's own project comes first, then that across the tracker. ``basis`` says
+    which of them decided, or is ``none`` if nobody has any. ``handled`` counts the labelled tickets
+    behind the choice.
     """
     project = filled("project").alias("project")
     assignments = labelled_issues(spark, data_dir).select(
@@ -153,7 +173,11 @@ def route_to_assignee(
 
 
 def triaged_backlog(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Count tickets and votes by project, subsystem and state, waiting ones under their guess."""
+    """Count tickets and votes by project, subsystem and state, waiting ones under their guess.
+
+    Every record is in either a ``labelled_count`` or a ``predicted_count``. Absent and negative
+    votes count as 0.
+    """
     facts = [
         filled("project").alias("project"),
         filled("issue_state.name").alias("state_name"),
@@ -177,6 +201,7 @@ def retrain_prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the waiting tickets whose guess would change if the model were refreshed from the feed.
 
     The old and the new model share most of their training issues, so they are fitted side by side.
+    Both are applied to the current version of each ticket, and nothing is saved.
     """
     updates = read_table(spark, data_dir, "issue_updates")
     roles = {
@@ -201,7 +226,11 @@ def retrain_prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def self_training_triage(
     spark: SparkSession, data_dir: str, min_confidence: float = 0.99, max_rounds: int = 5
 ) -> DataFrame:
-    """Label waiting tickets bit by bit, retraining each time with the confident guesses so far."""
+    """Label waiting tickets bit by bit, retraining each time with the confident guesses so far.
+
+    One row per waiting record. An adopted guess is final. The job ends when no guess reaches
+    ``min_confidence``, or after ``max_rounds``; tickets still open by then have nulls.
+    """
     model = fit(token_bags(labelled_issues(spark, data_dir), "label"))
     bags = _waiting_bags(spark, data_dir)
     return adopt_confident_guesses(model, bags, min_confidence, max_rounds)

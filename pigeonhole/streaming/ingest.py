@@ -22,7 +22,11 @@ PAGE_INGEST = StreamJob(
 def stream_page_ingest(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Append the issues of arriving pages to the typed table, and quarantine what is invalid."""
+    """Append the issues of arriving pages to the typed table, and quarantine what is invalid.
+
+    The stored table has all record columns, and in the end equals that of a batch load. The result
+    shows its main ones.
+    """
     return follow_table(spark, PAGE_INGEST, data_dir, workspace).selectExpr(
         "page_id",
         "issue_position",

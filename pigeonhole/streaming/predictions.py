@@ -37,7 +37,11 @@ def triage_job(model: Model) -> StreamJob:
 
 
 def stream_triage(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Suggest a subsystem for every unlabelled snapshot as it arrives."""
+    """Suggest a subsystem for every unlabelled snapshot as it arrives.
+
+    Each distinct ``update_id`` gets one stored suggestion from the saved model, however late or
+    often it comes.
+    """
     job = triage_job(subsystem_model(spark, data_dir, workspace))
     return follow_table(spark, job, data_dir, workspace)
 
@@ -72,6 +76,10 @@ def accuracy_monitor_job(model: Model, window_days: int = 7) -> StreamJob:
 def stream_accuracy_monitor(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Watch the saved model's accuracy over sliding weeks as labelled snapshots arrive."""
+    """Watch the saved model's accuracy over sliding weeks as labelled snapshots arrive.
+
+    One row per seven days from any UTC midnight, by ``sent_at``. A repeated message counts once,
+    and the predicted name must equal the snapshot's subsystem id.
+    """
     job = accuracy_monitor_job(subsystem_model(spark, data_dir, workspace))
     return follow_table(spark, job, data_dir, workspace)

@@ -41,7 +41,11 @@ LATEST_STATE = StreamJob(
 def stream_latest_issue_state(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Keep a table with the newest snapshot of every ticket, in whatever order they arrive."""
+    """Keep a table with the newest snapshot of every ticket, in whatever order they arrive.
+
+    Newest means the latest ``updated``, then the greatest ``update_id``. Its nulls are not filled
+    in from other snapshots.
+    """
     return follow_table(spark, LATEST_STATE, data_dir, workspace)
 
 
@@ -91,5 +95,8 @@ TRIAGE_DELAY = StreamJob(
 def stream_triage_delay(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Match each ticket's first unlabelled snapshot with the next labelled one and time the gap."""
+    """Match each ticket's first unlabelled snapshot with the next labelled one and time the gap.
+
+    One row per ticket that has waited. The answer's columns are null while it still does.
+    """
     return follow_table(spark, TRIAGE_DELAY, data_dir, workspace)
