@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pigeonhole.operators.block_scores import Block
-from pigeonhole.operators.joins import broadcast_budget
+from pigeonhole.operators.joins import broadcast_if_small
 from pigeonhole.operators.naive_bayes import Model
 from pigeonhole.operators.staging import materialize, measured, total_bytes
 from pigeonhole.operators.variants import Family
@@ -64,8 +64,7 @@ def _model_rows(bags: DataFrame, model: Model) -> DataFrame:
     blocks, wanted_bytes = measured(per_block, size=F.sum("bytes"))
 
     # A small batch of tickets goes to the model, which then is only scanned and not shuffled.
-    strategy = "broadcast" if wanted_bytes <= broadcast_budget(bags) else "merge"
-    terms = wanted.distinct().hint(strategy).join(model.terms, [*by, "term"])
+    terms = broadcast_if_small(wanted.distinct(), wanted_bytes).join(model.terms, [*by, "term"])
 
     variant = f"explode(sequence(0, {max(model.family.indices)})) AS variant"
     figures = model.labels.select(

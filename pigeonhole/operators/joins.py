@@ -20,16 +20,23 @@ BROADCAST_BUDGET_SETTING = "spark.pigeonhole.broadcastBytes"
 DEFAULT_BROADCAST_BUDGET = 32 * 2**20
 
 
-def broadcast_budget(table: DataFrame) -> int:
-    """The most bytes that one join may broadcast."""
+def _broadcast_budget(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BROADCAST_BUDGET_SETTING, str(DEFAULT_BROADCAST_BUDGET)))
 
 
+def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
+    """Mark a join's side to be broadcast if its measured size fits the budget, else shuffled.
+
+    Left to itself, Spark would go by an estimate that ignores how lists multiply rows.
+    """
+    return rows.hint("broadcast" if size_in_bytes <= _broadcast_budget(rows) else "merge")
+
+
 def _least_hot_demand(table: DataFrame, demand: str) -> int:
     """The least power of two such that rows in that much demand fit the budget; 0 if all fit."""
     bits = F.length(F.bin(demand)).alias("bits")
     tiers = table.groupBy(bits).agg(total_bytes(table)).collect()  # At most 64 rows.
-    room = broadcast_budget(table)
+    room = _broadcast_budget(table)
     for bit_count, size in sorted(tiers, reverse=True):
         room -= size
         if room < 0:
@@ -62,7 +69,7 @@ def split_join(
     def regrouped(scattered: DataFrame) -> DataFrame:
         return scattered.repartition(*cluster_by) if cluster_by else scattered
 
-    if how == "inner" and rows.agg(total_bytes(rows)).first()[0] <= broadcast_budget(rows):
+    if how == "inner" and rows.agg(total_bytes(rows)).first()[0] <= _broadcast_budget(rows):
         return regrouped(F.broadcast(rows).join(table, on))
     least = _least_hot_demand(table, demand)
     if least == 0:
@@ -87,7 +94,7 @@ def lookup_join(
     """
     on = list(on)
     table, size = table if isinstance(table, Measured) else measured(table)
-    if size <= broadcast_budget(table):
+    if size <= _broadcast_budget(table):
         return rows.join(F.broadcast(table), on, how)
     rows = materialize(rows)
     wanted = rows.groupBy(*on).agg(F.count("*").alias("_demand")).join(table.hint("merge"), on, how)

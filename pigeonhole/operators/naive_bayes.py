@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from pigeonhole.operators.bags import bag_terms
 from pigeonhole.operators.groups import summed
-from pigeonhole.operators.staging import materialize
+from pigeonhole.operators.joins import broadcast_if_small
+from pigeonhole.operators.staging import materialize, measured
 from pigeonhole.operators.variants import ONE_MODEL, Family, Variant
 
 # Stores a table of a model under its name, and returns it as stored.
@@ -52,25 +53,30 @@ def _checkpoint(rows: DataFrame, _name: str) -> DataFrame:
 def fit(bags: DataFrame, family: Family = ONE_MODEL, keep: Keeper = _checkpoint) -> Model:
     """Learn the ``label`` column, which must not be null, from token bags."""
     bags = bags.withColumn("copies", F.lit(1))
-    return _from_counts(_term_counts(bags, family), _issue_counts(bags, family), family, keep)
+    terms = keep(_term_table(_term_counts(bags, family), family), "terms")
+    labels = keep(_label_table(terms, _issue_counts(bags, family), family), "labels")
+    return Model(terms, labels, family)
 
 
 def update(model: Model, bags: DataFrame, keep: Keeper = _checkpoint) -> Model:
     """The model after it has learned each bag ``copies`` times more, or less if that is negative.
 
     Counts add up, so the result equals a fresh fit without a look at the other training issues.
+    Only the terms of these bags, which should be materialized, are aggregated again.
     """
     family = model.family
+    key = [*family.by, "term"]
+    touched = broadcast_if_small(*measured(bag_terms(bags).select(*key).distinct()))
     # Only the total of a term's frequencies matters, so its first entry stands in for all.
     frequencies = [f"if(place = 0, ctf_{i}, 0) AS frequency_{i}" for i in family.indices]
-    term_counts = _entries(model.terms).selectExpr(*family.by, "term", "entry.*", *frequencies)
-    issue_counts = model.labels.select(*family.by, "variant", "label", "issue_count")
-    return _from_counts(
-        term_counts.unionByName(_term_counts(bags, family)),
-        issue_counts.unionByName(_issue_counts(bags, family)),
-        family,
-        keep,
-    )
+    entries = _entries(model.terms.join(touched, key, "left_semi"))
+    before = entries.selectExpr(*key, "entry.*", *frequencies)
+    after = _term_table(before.unionByName(_term_counts(bags, family)), family)
+    terms = keep(model.terms.join(touched, key, "left_anti").unionByName(after), "terms")
+
+    sizes = model.labels.select(*family.by, "variant", "label", "issue_count")
+    labels = _label_table(terms, sizes.unionByName(_issue_counts(bags, family)), family)
+    return Model(terms, keep(labels, "labels"), family)
 
 
 def _issue_counts(bags: DataFrame, family: Family) -> DataFrame:
@@ -101,14 +107,9 @@ def _mixed(variant: Variant, counts: str) -> str:
     return f"({' + '.join(f'{times} * {counts}.{part}' for part, times in variant.mix.items())})"
 
 
-def _from_counts(
-    term_counts: DataFrame, issue_counts: DataFrame, family: Family, keep: Keeper
-) -> Model:
-    terms = keep(_term_table(summed(term_counts, *family.by, "term", "label"), family), "terms")
-    return Model(terms, keep(_label_table(terms, issue_counts, family), "labels"), family)
-
-
-def _term_table(counts: DataFrame, family: Family) -> DataFrame:
+def _term_table(term_counts: DataFrame, family: Family) -> DataFrame:
+    """:attr:`Model.terms`, from rows like those of :func:`_term_counts`."""
+    counts = summed(term_counts, *family.by, "term", "label")
     # However common a term is, it has one row per label here, so the window is small. It takes
     # one sort, where an aggregation that collects lists would take two.
     of_term = f"OVER (PARTITION BY {', '.join([*family.by, 'term'])})"
@@ -133,13 +134,12 @@ def _of_variant(values: Iterable[object]) -> str:
     return f"array({', '.join(map(str, values))})[variant]"
 
 
-def _label_table(terms: DataFrame, issue_counts: DataFrame, family: Family) -> DataFrame:
+def _label_totals(terms: DataFrame, issue_counts: DataFrame, family: Family) -> DataFrame:
+    """Sums per variant and label. A term counts towards V under the label of its first entry."""
     per_variant = ", ".join(f"{index}, entry.mass_{index}, ctf_{index}" for index in family.indices)
     stacked = f"stack({len(family.variants)}, {per_variant}) AS (variant, mass, ctf)"
     pairs = _entries(terms).selectExpr(*family.by, "entry.label", "place", stacked).where("ctf > 0")
-
-    # A term counts towards V under the label of its first entry.
-    totals = (
+    return (
         pairs.unionByName(issue_counts, allowMissingColumns=True)
         .groupBy(*family.by, "variant", "label")
         .agg(
@@ -150,8 +150,12 @@ def _label_table(terms: DataFrame, issue_counts: DataFrame, family: Family) -> D
             F.expr("coalesce(sum(mass / ctf), 0) AS mass_per_ctf"),
         )
     )
+
+
+def _label_table(terms: DataFrame, issue_counts: DataFrame, family: Family) -> DataFrame:
+    """:attr:`Model.labels`, from the term table and rows like those of :func:`_issue_counts`."""
     of_model = f"OVER (PARTITION BY {', '.join([*family.by, 'variant'])})"
-    sized = totals.selectExpr(
+    sized = _label_totals(terms, issue_counts, family).selectExpr(
         "*",
         f"{_of_variant(f'double({v.smoothing})' for v in family.variants)} AS smoothing",
         f"sum(issue_count) {of_model} AS train_issues",

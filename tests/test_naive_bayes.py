@@ -13,6 +13,7 @@ from pigeonhole.functions.tokens import TextField
 from pigeonhole.operators.bags import token_bags
 from pigeonhole.operators.blocks import BLOCK_SIZE_SETTING, in_blocks
 from pigeonhole.operators.explanations import distinctive_terms, likelihoods
+from pigeonhole.operators.joins import BROADCAST_BUDGET_SETTING
 from pigeonhole.operators.naive_bayes import fit, update
 from pigeonhole.operators.scoring import predict, rank_labels, terms_in_favour
 from pigeonhole.operators.variants import Family, Variant
@@ -109,7 +110,9 @@ def test_variants_of_a_family_equal_models_fitted_alone(spark):
     assert_same_rows(together, alone)
 
 
-def test_update_equals_a_fresh_fit_and_leaves_no_trace_of_removed_bags(spark):
+@pytest.mark.parametrize("budget", [0, 10**6])
+def test_update_equals_a_fresh_fit_and_leaves_no_trace_of_removed_bags(spark, configure, budget):
+    configure(BROADCAST_BUDGET_SETTING, budget)
     removed, added = [("x", "a a b"), ("z", "d")], [("w", "a e")]
     changes = _bags(spark, removed + added).withColumn("copies", F.expr("if(id < 2, -1, 2)"))
     updated = update(fit(_bags(spark, EXAMPLES)), changes)
