@@ -32,7 +32,7 @@ class Evidence(NamedTuple):
     amounts: np.ndarray
 
 
-class Block:
+class Scorer:
     """The bags of one block, and the rows of the model that they need.
 
     Args:
@@ -48,10 +48,10 @@ class Block:
         self._labels = model_rows.filter(pc.is_null(self.terms)).sort_by("label")
         self._ctf = [model_rows[name].fill_null(0).to_numpy() for name in family.names("ctf")]
 
-        entries = model_rows["entries"].combine_chunks()
-        self._entries = entries.flatten()
-        self._entry_terms = entries.value_parent_indices().to_numpy()
-        self._entry_labels = self._entries.field("label").dictionary_encode()
+        # The entries are most of a task's memory, so only one field at a time is copied out.
+        self._entries = pc.list_flatten(model_rows["entries"])
+        self._entry_terms = pc.list_parent_indices(model_rows["entries"]).to_numpy()
+        self._entry_labels = self._entry_field("label").dictionary_encode()
 
         items = bags["bag"].combine_chunks()
         item_terms, item_counts = items.flatten().flatten()
@@ -61,6 +61,9 @@ class Block:
         self._item_terms = term_indices.filter(is_known).to_numpy()
         self._item_counts = item_counts.filter(is_known)
 
+    def _entry_field(self, name: str) -> pa.Array:
+        return pc.struct_field(self._entries, name).combine_chunks()
+
     def tested(self, variant: int) -> np.ndarray:
         """For each bag, whether the variant tests it."""
         return pc.list_element(self._tested_by, variant).fill_null(False).to_numpy()
@@ -88,7 +91,7 @@ class Block:
     def term_scores(self, evidence: Evidence) -> Iterator[np.ndarray]:
         """For each label in turn, the amounts of the evidence times their log likelihoods."""
         variant, labels = evidence.variant, self.labels(evidence.variant)
-        masses = self._entries.field(f"mass_{variant}").to_numpy()
+        masses = self._entry_field(f"mass_{variant}").to_numpy()
         learned = np.flatnonzero(masses)
         terms = self._entry_terms[learned]
         weight_sums = masses[learned] * self._rarity(variant, terms)
@@ -132,23 +135,23 @@ def _ranking(scores: np.ndarray) -> Iterator[np.ndarray]:
         remaining[np.arange(len(scores)), best] = -np.inf
 
 
-def _choices(block: Block, variant: int) -> Iterator[pa.Table]:
+def _choices(scorer: Scorer, variant: int) -> Iterator[pa.Table]:
     """The bags with their best label, then with their second best, and so on."""
-    labels, bags = block.labels(variant)["label"], np.arange(len(block.bags))
+    labels, bags = scorer.labels(variant)["label"], np.arange(len(scorer.bags))
     if len(labels) == 0:
         unknown = pa.nulls(len(bags), pa.float64())
         figures = dict.fromkeys(("score", "confidence", "label_score"), unknown)
-        yield _with_columns(block.bags, predicted=pa.nulls(len(bags), labels.type), **figures)
+        yield _with_columns(scorer.bags, predicted=pa.nulls(len(bags), labels.type), **figures)
         return
-    scores = block.scores(block.evidence(variant))
+    scores = scorer.scores(scorer.evidence(variant))
     # Only differences are raised, as the score of a long ticket would underflow on its own.
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     own = np.full(len(bags), -1)
-    if "label" in block.bags.column_names:
-        own = pc.index_in(block.bags["label"], labels).fill_null(-1).to_numpy()
+    if "label" in scorer.bags.column_names:
+        own = pc.index_in(scorer.bags["label"], labels).fill_null(-1).to_numpy()
     for chosen in _ranking(scores):
         yield _with_columns(
-            block.bags,
+            scorer.bags,
             predicted=labels.take(chosen),
             score=scores[bags, chosen],
             confidence=odds[bags, chosen] / odds.sum(axis=1),
@@ -156,30 +159,30 @@ def _choices(block: Block, variant: int) -> Iterator[pa.Table]:
         )
 
 
-def best_labels(block: Block, count: int) -> pa.Table:
+def best_labels(scorer: Scorer, count: int) -> pa.Table:
     """A block's rows of :func:`~pigeonhole.operators.scoring.rank_labels`."""
-    ones = np.ones(len(block.bags), np.int32)
+    ones = np.ones(len(scorer.bags), np.int32)
     return pa.concat_tables(
-        _with_columns(rows, variant=variant * ones, rank=rank * ones).filter(block.tested(variant))
-        for variant in block.family.indices
-        for rank, rows in enumerate(islice(_choices(block, variant), count), start=1)
+        _with_columns(rows, variant=variant * ones, rank=rank * ones).filter(scorer.tested(variant))
+        for variant in scorer.family.indices
+        for rank, rows in enumerate(islice(_choices(scorer, variant), count), start=1)
     )
 
 
-def contributions(block: Block) -> pa.Table:
+def contributions(scorer: Scorer) -> pa.Table:
     """A block's rows of :func:`~pigeonhole.operators.scoring.terms_in_favour`."""
-    labels, evidence = block.labels(0)["label"], block.evidence(0)
+    labels, evidence = scorer.labels(0)["label"], scorer.evidence(0)
     # A single label is its own runner-up, and a model without labels has no evidence.
-    best_two = [*islice(_ranking(block.scores(evidence)), 2)] or [np.zeros(len(block.bags), int)]
+    best_two = [*islice(_ranking(scorer.scores(evidence)), 2)] or [np.zeros(len(scorer.bags), int)]
     winners, losers = best_two[0][evidence.bags], best_two[-1][evidence.bags]
     leads = np.zeros(len(evidence.bags))
-    for label, term_scores in enumerate(block.term_scores(evidence)):
+    for label, term_scores in enumerate(scorer.term_scores(evidence)):
         leads += term_scores * (winners == label) - term_scores * (losers == label)
     kept = np.flatnonzero(leads > 0)
     return _with_columns(
-        block.bags.take(evidence.bags[kept]),
+        scorer.bags.take(evidence.bags[kept]),
         predicted=labels.take(winners[kept]),
         runner_up=labels.take(losers[kept]),
-        term=block.terms.take(evidence.terms[kept]),
+        term=scorer.terms.take(evidence.terms[kept]),
         contribution=leads[kept],
     )

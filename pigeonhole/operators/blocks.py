@@ -1,86 +1,80 @@
-"""Bringing bags and a naive Bayes model together, a block of bags at a time.
+"""Bringing bags and a table of terms together, a block of bags at a time.
 
 Neither side fits one machine, and a plain join on the term would send every use of a common word
 to the same task. So the bags are cut into blocks of bounded size, and a block asks for each of its
-distinct terms once. A join fetches these rows of the model, and a cogroup hands them to the block.
-The model need not be broadcast, and no term is asked for more often than there are blocks.
+distinct terms once. A join fetches these rows of the table, and a cogroup hands them to the block.
+The table need not be broadcast, and no term is asked for more often than there are blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pigeonhole.operators.block_scores import Block
 from pigeonhole.operators.joins import broadcast_if_small
-from pigeonhole.operators.naive_bayes import Model
 from pigeonhole.operators.staging import materialize, measured, total_bytes
-from pigeonhole.operators.variants import Family
 
-# Larger blocks repeat fewer rows of the model, and need more memory in a task.
+# Larger blocks repeat fewer rows of the table, and need more memory in a task.
 BLOCK_SIZE_SETTING = "spark.pigeonhole.bagsPerBlock"
 DEFAULT_BLOCK_SIZE = 8192
 
 
 def in_blocks(bags: DataFrame) -> DataFrame:
-    """Materialize bags for scoring, each with the number of its ``block``. No row is moved."""
+    """Materialize bags, each with the number of its ``block``. No row is moved."""
     size = int(bags.sparkSession.conf.get(BLOCK_SIZE_SETTING, str(DEFAULT_BLOCK_SIZE)))
     block = f"monotonically_increasing_id() DIV {size} * {size} AS block"
     return materialize(bags.selectExpr("*", block))
 
 
-def apply_to_blocks(
-    bags: DataFrame, model: Model, compute: Callable[[Block], pa.Table], added: str
-) -> DataFrame:
-    """Run ``compute`` on each block of the bags that some variant of the model tests.
+class Blocks:
+    """The blocks of some bags, measured.
 
     Args:
         bags: Any selection of the rows of :func:`in_blocks`.
-        compute: Gives rows of :attr:`Block.bags`, followed by further columns.
-        added: The schema of these further columns.
-    """
-    family = model.family
-    tested_by = F.expr(f"array({', '.join(variant.tests for variant in family.variants)})")
-    tested = bags.withColumn("tested_by", tested_by).where("array_contains(tested_by, true)")
-    schema = StructType([*bags.drop("bag").schema, *StructType.fromDDL(added)])
-
-    def on_block(block_bags: pa.Table, model_rows: pa.Table) -> pa.Table:
-        return compute(Block(block_bags.drop_columns("home"), model_rows, family))
-
-    partitions = max(bags.rdd.getNumPartitions(), 1)
-    needed = _by_block(_model_rows(tested, model), family, partitions)
-    return _by_block(tested, family, partitions).cogroup(needed).applyInArrow(on_block, schema)
-
-
-def _model_rows(bags: DataFrame, model: Model) -> DataFrame:
-    """For each block: the model's rows for its terms, and those for the labels."""
-    by = model.family.by
-    wanted = bags.selectExpr(*by, "block", "explode_outer(bag.term) AS term")
-    per_block = wanted.groupBy(*by, "block").agg(total_bytes(wanted).alias("bytes"))
-    blocks, wanted_bytes = measured(per_block, size=F.sum("bytes"))
-
-    # A small batch of tickets goes to the model, which then is only scanned and not shuffled.
-    terms = broadcast_if_small(wanted.distinct(), wanted_bytes).join(model.terms, [*by, "term"])
+        by: Columns that divide the blocks further, and by which terms are looked up.
 
-    variant = f"explode(sequence(0, {max(model.family.indices)})) AS variant"
-    figures = model.labels.select(
-        *by, "variant", "label", "issue_count", "log_prior", "unseen_log_likelihood"
-    )
-    labels = blocks.selectExpr(*by, "block", variant).join(figures, [*by, "variant"])
-
-    rows = terms.unionByName(labels, allowMissingColumns=True)
-    # Naming the columns anew lets the cogroup tell them from those of the bags.
-    return rows.toDF(*rows.columns)
-
-
-def _by_block(rows: DataFrame, family: Family, partitions: int) -> GroupedData:
-    """Group rows in the partition that their block came from, whose id is in the upper 31 bits.
-
-    Blocks are few and heavy, so hashing them would leave some tasks with several and others idle.
+    Attributes:
+        keys: One row per block, with the columns that identify it.
     """
-    placed = rows.selectExpr("*", "int(shiftright(block, 33)) AS home")
-    return placed.repartitionById(partitions, "home").groupBy("home", "block", *family.by)
+
+    def __init__(self, bags: DataFrame, by: Sequence[str] = ()) -> None:
+        self._bags, self._by = bags, by
+        self._wanted = bags.selectExpr(*by, "block", "explode_outer(bag.term) AS term")
+        sizes = self._wanted.groupBy(*by, "block").agg(total_bytes(self._wanted).alias("bytes"))
+        sizes, self._wanted_bytes = measured(sizes, size=F.sum("bytes"))
+        self.keys = sizes.drop("bytes")
+
+    def look_up(self, terms: DataFrame) -> DataFrame:
+        """For each block, the rows of a table with one row per ``term`` that its bags have."""
+        # A small batch of tickets goes to the table, which then is only scanned and not shuffled.
+        wanted = broadcast_if_small(self._wanted.distinct(), self._wanted_bytes)
+        return wanted.join(terms, [*self._by, "term"])
+
+    def apply(
+        self,
+        compute: Callable[[pa.Table, pa.Table], pa.Table],
+        rows: DataFrame,
+        schema: StructType | str,
+    ) -> DataFrame:
+        """Run ``compute`` on the bags of each block and the ``rows`` that have its key."""
+
+        def on_block(bags: pa.Table, own_rows: pa.Table) -> pa.Table:
+            return compute(bags.drop_columns("home"), own_rows)
+
+        # Naming the columns anew lets the cogroup tell them from those of the bags.
+        renamed = rows.toDF(*rows.columns)
+        pairs = self._by_block(self._bags).cogroup(self._by_block(renamed))
+        return pairs.applyInArrow(on_block, schema)
+
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        """Group rows in the partition that their block came from, as its upper 31 bits tell.
+
+        Blocks are few and heavy, so hashing would give some tasks several and leave others idle.
+        """
+        partitions = max(self._bags.rdd.getNumPartitions(), 1)
+        placed = rows.selectExpr("*", "int(shiftright(block, 33)) AS home")
+        return placed.repartitionById(partitions, "home").groupBy("home", "block", *self._by)

@@ -45,12 +45,7 @@ def _least_hot_demand(table: DataFrame, demand: str) -> int:
 
 
 def split_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    demand: str,
-    how: str = "inner",
-    cluster_by: Sequence[str] = (),
+    rows: DataFrame, table: DataFrame, on: Sequence[str], demand: str, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key and knows which keys are hot.
 
@@ -59,18 +54,12 @@ def split_join(
     Args:
         demand: A column of ``table``, never null, that counts or estimates the key's ``rows``.
         how: ``inner`` or ``left``.
-        cluster_by: Columns by which ``rows`` lie together. Those that the join scatters are brought
-            together again, so that a following aggregation can combine them before its shuffle.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     on = list(on)
-
-    def regrouped(scattered: DataFrame) -> DataFrame:
-        return scattered.repartition(*cluster_by) if cluster_by else scattered
-
     if how == "inner" and rows.agg(total_bytes(rows)).first()[0] <= _broadcast_budget(rows):
-        return regrouped(F.broadcast(rows).join(table, on))
+        return F.broadcast(rows).join(table, on)
     least = _least_hot_demand(table, demand)
     if least == 0:
         return rows.join(F.broadcast(table), on, how)
@@ -81,7 +70,7 @@ def split_join(
     keyless = reduce(or_, [F.isnull(name) for name in on])
     in_place = rows.join(F.broadcast(hot), on, how).where(F.isnotnull(demand) | keyless)
     tail = rows.where(~keyless).join(F.broadcast(hot.select(*on)), on, "left_anti")
-    return in_place.unionByName(regrouped(tail.join(cold.hint("merge"), on, how)))
+    return in_place.unionByName(tail.join(cold.hint("merge"), on, how))
 
 
 def lookup_join(

@@ -7,17 +7,47 @@ all their columns but ``bag``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
 from pigeonhole.operators.bags import token_bags
-from pigeonhole.operators.block_scores import best_labels, contributions
-from pigeonhole.operators.blocks import apply_to_blocks, in_blocks
+from pigeonhole.operators.block_scores import Scorer, best_labels, contributions
+from pigeonhole.operators.blocks import Blocks, in_blocks
 from pigeonhole.operators.naive_bayes import Model
 
 PREDICTION = ("predicted", "score", "confidence")
 
+_LABEL_FIGURES = ("variant", "label", "issue_count", "log_prior", "unseen_log_likelihood")
+
+
+def _model_rows(blocks: Blocks, model: Model) -> DataFrame:
+    """For each block: the model's rows for its terms, and those for the labels of all variants."""
+    by = model.family.by
+    variant = f"explode(sequence(0, {max(model.family.indices)})) AS variant"
+    figures = model.labels.select(*by, *_LABEL_FIGURES)
+    labels = blocks.keys.selectExpr("*", variant).join(figures, [*by, "variant"])
+    return blocks.look_up(model.terms).unionByName(labels, allowMissingColumns=True)
+
+
+def _score_blocks(
+    bags: DataFrame, model: Model, report: Callable[[Scorer], pa.Table], added: str
+) -> DataFrame:
+    """The rows that ``report`` gives for each block: its bags, with the ``added`` columns."""
+    family = model.family
+    tested_by = f"array({', '.join(variant.tests for variant in family.variants)}) AS tested_by"
+    tested = bags.selectExpr("*", tested_by).where("array_contains(tested_by, true)")
+    blocks = Blocks(tested, family.by)
+    schema = StructType([*bags.drop("bag").schema, *StructType.fromDDL(added)])
+
+    def on_block(block_bags: pa.Table, model_rows: pa.Table) -> pa.Table:
+        return report(Scorer(block_bags, model_rows, family))
+
+    return blocks.apply(on_block, _model_rows(blocks, model), schema)
+
 
 def rank_labels(bags: DataFrame, model: Model, count: int) -> DataFrame:
     """The ``count`` likeliest labels for each bag and ``variant`` that tests it, by ``rank``.
@@ -28,7 +58,7 @@ def rank_labels(bags: DataFrame, model: Model, count: int) -> DataFrame:
     """
     choice = "predicted string, score double, confidence double, label_score double"
     added = f"{choice}, variant int, rank int"
-    return apply_to_blocks(bags, model, partial(best_labels, count=count), added)
+    return _score_blocks(bags, model, partial(best_labels, count=count), added)
 
 
 def predict(bags: DataFrame, model: Model) -> DataFrame:
@@ -49,4 +79,4 @@ def terms_in_favour(bags: DataFrame, model: Model) -> DataFrame:
     it gives no rows.
     """
     added = "predicted string, runner_up string, term string, contribution double"
-    return apply_to_blocks(bags, model, contributions, added)
+    return _score_blocks(bags, model, contributions, added)

@@ -1,5 +1,6 @@
 -- Needs: words. Gives: stems. A word's shape has v for each vowel and c for each consonant.
 suffix_rules AS (
+    -- The suffixes of steps 2 to 4 of Porter's algorithm, each with its replacement if it has one.
     SELECT step, split_part(rule, '>', 1) AS suffix, split_part(rule, '>', 2) AS replacement
     FROM (VALUES
         (2, 'ational>ate tional>tion enci>ence anci>ance izer>ize iser>ize abli>able alli>al'),

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from pigeonhole.functions.records import is_labelled, label
 from pigeonhole.operators.bags import token_bags, token_lists, vocabulary
+from pigeonhole.operators.blocks import in_blocks
 from pigeonhole.operators.explanations import distinctive_terms, likelihoods
 from pigeonhole.operators.features import (
     bag_vocabulary,
-    label_ids,
+    label_id,
     sparse_vectors,
     term_ids,
     term_weights,
@@ -71,10 +71,8 @@ def label_priors(spark: SparkSession, data_dir: str, workspace: str | None = Non
 
     One row per label. Ids run from 0 in order of the names.
     """
-    by_name = Window.partitionBy("variant").orderBy("label")
-    label_id = (F.row_number().over(by_name) - 1).alias("label_id")
     return subsystem_model(spark, data_dir, workspace).labels.select(
-        "label", label_id, "issue_count", "log_prior", "total_weight", "unseen_log_likelihood"
+        "label", label_id(), "issue_count", "log_prior", "total_weight", "unseen_log_likelihood"
     )
 
 
@@ -101,7 +99,7 @@ def term_dictionary(spark: SparkSession, data_dir: str, workspace: str | None =
 
 
 def _training_bags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(token_bags(labelled_issues(spark, data_dir), "record_id", "label"))
+    return in_blocks(token_bags(labelled_issues(spark, data_dir), "record_id", "label"))
 
 
 def training_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,5 +121,5 @@ def training_vectors(spark: SparkSession, data_dir: str, workspace: str | None =
     bags = _training_bags(spark, data_dir)
     with dataset(spark, workspace, "training_vectors").new_version() as version:
         terms = version.write(term_ids(bag_vocabulary(bags)), "terms")
-        labels = version.write(label_ids(bags), "labels")
+        labels = version.write(bags.select("label").distinct().select("*", label_id()), "labels")
         return version.write(sparse_vectors(bags, terms, labels))

@@ -21,6 +21,10 @@ ship_with_tasks(__name__)
 
 _ORDER = ["updated", "update_id"]
 _CONTENT = ", ".join(f"{name} {RECORD_TYPES[name]}" for name in MODEL_COLUMNS)
+_HELD_TICKET = "struct<issue_number:bigint,updated:bigint,update_id:bigint,content:string>"
+
+# Each key costs milliseconds in Python, and tickets that change together have close numbers.
+_TICKETS_PER_KEY = 32
 
 
 def _newest_per_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -30,18 +34,21 @@ def _newest_per_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _replace_newest(
-    _ticket: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    _key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """If a newer snapshot has come, emit it with the sign 1 and the one it replaces with -1."""
-    newest = max(
-        max(zip(chunk["updated"].tolist(), chunk["update_id"].tolist(), chunk["content"]))
-        for chunk in chunks
-    )
-    held = tuple(state.get) if state.exists else None
-    if held is None or newest > held:
-        state.update(newest)
-        changes = [(1, newest[-1]), (-1, held[-1])] if held else [(1, newest[-1])]
-        yield pd.DataFrame(changes, columns=["sign", "content"])
+    """Emit each newer snapshot of a ticket with the sign 1, and the one it replaces with -1."""
+    held = {number: version for number, *version in state.get[0]} if state.exists else {}
+    newest = dict(held)
+    for chunk in chunks:
+        columns = [chunk[name].tolist() for name in ("issue_number", *_ORDER, "content")]
+        for number, *version in zip(*columns):
+            newest[number] = max(version, newest.get(number, version))
+    changed = [number for number in newest if newest[number] != held.get(number)]
+    if changed:
+        state.update(([(number, *version) for number, version in newest.items()],))
+        added = [(1, newest[number][-1]) for number in changed]
+        replaced = [(-1, held[number][-1]) for number in changed if number in held]
+        yield pd.DataFrame(added + replaced, columns=["sign", "content"])
 
 
 def _signed_versions(updates: DataFrame) -> DataFrame:
@@ -49,11 +56,12 @@ def _signed_versions(updates: DataFrame) -> DataFrame:
     snapshots = updates.select(*TICKET, filled("updated").alias("updated"), "update_id", content)
     return (
         snapshots.mapInPandas(_newest_per_chunk, snapshots.schema)
-        .groupBy(*TICKET)
+        .selectExpr("*", f"issue_number DIV {_TICKETS_PER_KEY} AS number_range")
+        .groupBy("project", "number_range")
         .applyInPandasWithState(
             _replace_newest,
             outputStructType="sign bigint, content string",
-            stateStructType="updated bigint, update_id bigint, content string",
+            stateStructType=f"tickets array<{_HELD_TICKET}>",
             outputMode="update",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )

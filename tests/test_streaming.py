@@ -81,6 +81,15 @@ def test_newer_snapshot_takes_back_the_terms_of_the_older(deliver):
     assert deliver(job, version(4, UNLABELLED, "two")).collect() == []
 
 
+def test_neighbouring_tickets_keep_their_own_terms(deliver):
+    def version(update_id, number, label):
+        return snapshot(update_id, number, 0, label, reporter=person("ann"))
+
+    deliver(TERM_COUNTS, version(1, 7, "A"), version(2, 8, "A"), version(3, 9, "A"))
+    counts = deliver(TERM_COUNTS, version(4, 8, "B"), version(1, 7, "A"))
+    assert sorted(counts.collect()) == [("A", "ann", 10, 2), ("B", "ann", 5, 1)]
+
+
 @pytest.mark.parametrize("is_stored", [False, True])
 def test_failed_batch_counts_once_after_a_restart(deliver, monkeypatch, is_stored):
     store_batch = StreamJob.store_batch
