@@ -158,7 +158,8 @@ class ClassModels:
         return chances
 
     def mean_log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Each text's log-likelihood per word under both models; 0 without words."""
+        """Each text's log-likelihood per word under both models; NaN without words."""
         found = words_of(texts)
         totals = _sums(found.owners, np.log(self.chances(found)), len(texts))
-        return totals / np.maximum(np.bincount(found.owners, minlength=len(texts)), 1)[:, None]
+        lengths = np.bincount(found.owners, minlength=len(texts))
+        return totals / np.where(lengths, lengths, np.nan)[:, None]

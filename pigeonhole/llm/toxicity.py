@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -12,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pigeonhole.llm.batches import per_worker, portions
-from pigeonhole.llm.documents import with_fields
 from pigeonhole.llm.kneser_ney import WORD, ClassModels, count_expressions
 from pigeonhole.llm.shingles import minhashes, permutations, shingle_set
 from pigeonhole.operators.staging import materialize
@@ -24,10 +22,11 @@ _COPY_PROBES = 16
 
 
 class ToxicityModel(NamedTuple):
-    """Both language models, and the log-odds that a labelled document is toxic."""
+    """Both language models, and the line from their log ratio to the log-odds of being toxic."""
 
     models: ClassModels
-    prior_log_odds: float
+    intercept: float
+    slope: float
 
 
 def _class_sizes(rows: DataFrame) -> tuple[int, int]:
@@ -83,6 +82,45 @@ def _expression_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield from count_expressions(batch["text"][part], toxic[part]).to_batches()
 
 
+def _log_ratio(docs: DataFrame, models: ClassModels) -> Column:
+    """The toxic less the ordinary log-likelihood of a text, per word; null without words."""
+    shared = per_worker(docs.sparkSession, lambda: models)
+
+    def log_ratio(texts: pa.Array) -> pa.Array:
+        ratios = np.zeros(len(texts))
+        for part in portions(texts):
+            ordinary, toxic = shared().mean_log_likelihoods(texts[part]).T
+            ratios[part] = toxic - ordinary
+        return pa.array(ratios, mask=np.isnan(ratios))
+
+    return F.arrow_udf(log_ratio, "double")("text")
+
+
+def _calibration(ratios: np.ndarray, toxic: np.ndarray, sizes: tuple[int, int]) -> np.ndarray:
+    """The intercept and slope of a logistic regression, with each class weighted to its real size.
+
+    A slight penalty keeps both finite where the ratio parts the classes without any error.
+    """
+    if not len(ratios):
+        return np.zeros(2)
+    weights = np.divide(sizes, np.maximum(np.bincount(toxic, minlength=2), 1))[toxic.astype(int)]
+    inputs, line = np.column_stack([np.ones(len(ratios)), ratios]), np.zeros(2)
+    penalties = 0.01 * np.array([1, ratios.var() + 1e-9])
+
+    def loss(candidate: np.ndarray) -> float:
+        log_odds = inputs @ candidate
+        return weights @ (np.logaddexp(0, log_odds) - toxic * log_odds) + penalties @ candidate**2 / 2
+
+    while True:
+        chances = np.exp(-np.logaddexp(0, -inputs @ line))
+        curvature = inputs.T * (weights * chances * (1 - chances)) @ inputs + np.diag(penalties)
+        step = np.linalg.solve(curvature, weights * (toxic - chances) @ inputs - penalties * line)
+        best = min((line + step / 2**halvings for halvings in range(10)), key=loss)
+        if loss(best) >= loss(line) * (1 - 1e-12):
+            return line
+        line = best
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -90,11 +128,11 @@ def fit_toxicity(
     max_expressions: int = 1_000_000,
     min_evidence: float = 20.0,
 ) -> ToxicityModel:
-    """Count the expressions of labelled documents, and build both models from the counts.
+    """Count the expressions of labelled documents, build both models, and calibrate them.
 
     Labels that are null, or have a null id or no text, are ignored. An id with several labels is
     toxic if any says so, and of several texts it has the greatest. If a class has no example,
-    every text scores the prior.
+    all texts with words score alike, and 0.5 if neither has one.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
@@ -126,31 +164,25 @@ def fit_toxicity(
     needed = expressions.where(F.col("telling") | (F.col("level") == WORD))
     order = [F.desc("telling"), F.expr("ordinary + toxic").desc(), "level", "context", "item"]
     table = needed.orderBy(*order).limit(max_expressions).toArrow().to_pandas()
-    ordinary, toxic = _class_sizes(verdicts)
-    return ToxicityModel(ClassModels(table), math.log((toxic + 1) / (ordinary + 1)))
+    models = ClassModels(table)
+
+    tried = examples.select(_log_ratio(docs, models).alias("ratio"), "toxic").toArrow().drop_null()
+    ordered = tried.sort_by([("ratio", "ascending"), ("toxic", "ascending")])
+    line = _calibration(*[column.to_numpy() for column in ordered], _class_sizes(verdicts))
+    return ToxicityModel(models, *line.tolist())
 
 
-def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, typical_words: int = 200
-) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Add each whole text's ``log_ratio``, its ``score`` from 0 to 1, and ``predicted``, 0 or 1.
 
     The ratio is the toxic less the ordinary log-likelihood, per word. The score is the chance that
-    a text of ``typical_words`` with that ratio is toxic, and 1 is predicted from ``threshold`` on.
-    A text that is null or has no letter has the ratio 0, and so scores the prior. Only ``text`` is
-    read, nothing is shuffled, and repeated rows get the same score.
+    a text with that ratio is toxic, and 1 is predicted from ``threshold`` on. A text that is null
+    or has no letter has a null ratio and the score 0. Only ``text`` is read, nothing is shuffled,
+    and repeated rows get the same score. An empty table gives no rows.
     """
-    shared = per_worker(docs.sparkSession, lambda: model)
-
-    def score(texts: pa.Array) -> pa.Array:
-        models, prior_log_odds = shared()
-        ratios = np.zeros(len(texts))
-        for part in portions(texts):
-            ordinary, toxic = models.mean_log_likelihoods(texts[part]).T
-            ratios[part] = toxic - ordinary
-        scores = np.exp(-np.logaddexp(0, -prior_log_odds - typical_words * ratios))
-        fields = [ratios, scores, (scores >= threshold).astype(np.int32)]
-        return pa.StructArray.from_arrays(fields, ["log_ratio", "score", "predicted"])
-
-    scored = F.arrow_udf(score, "log_ratio double, score double, predicted int")("text")
-    return with_fields(docs, scored, "log_ratio", "score", "predicted")
+    log_odds = model.intercept + model.slope * F.col("log_ratio")
+    return (
+        docs.withColumn("log_ratio", _log_ratio(docs, model.models))
+        .withColumn("score", F.zeroifnull(1 / (1 + F.exp(-log_odds))))
+        .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    )
