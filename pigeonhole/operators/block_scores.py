@@ -37,21 +37,27 @@ class Scorer:
 
     Args:
         bags: Rows with a ``bag``, and a flag for each variant in ``tested_by``.
-        model_rows: Rows of the model's term table, and rows of its label table without a ``term``.
+        model_rows: A sparse row for each term, and the ``figures`` of each label without a term.
+
+    Attributes:
+        variants: The variants that score this block.
     """
 
     def __init__(self, bags: pa.Table, model_rows: pa.Table, family: Family) -> None:
         self.family = family
-        self.bags = bags.drop_columns(["bag", "tested_by"])
-        self.terms = model_rows["term"]
+        self.variants = [bags["variant"][0].as_py()] if family.scored_apart else [*family.indices]
+        self.bags = bags.drop_columns(["bag", "tested_by"] + ["variant"] * family.scored_apart)
+        self.terms, self._model_rows = model_rows["term"], model_rows
         self._tested_by = bags["tested_by"]
-        self._labels = model_rows.filter(pc.is_null(self.terms)).sort_by("label")
-        self._ctf = [model_rows[name].fill_null(0).to_numpy() for name in family.names("ctf")]
+        figures = model_rows["figures"].drop_null().combine_chunks()
+        self._labels = pa.Table.from_struct_array(figures).sort_by("label")
 
-        # The entries are most of a task's memory, so only one field at a time is copied out.
-        self._entries = pc.list_flatten(model_rows["entries"])
-        self._entry_terms = pc.list_parent_indices(model_rows["entries"]).to_numpy()
-        self._entry_labels = self._entry_field("label").dictionary_encode()
+        cells = np.flatnonzero(pc.list_flatten(model_rows["learned"]).to_numpy())
+        self._cell_entries, self._cell_variants = np.divmod(cells, len(self.variants))
+        self._cell_shares = pc.list_flatten(model_rows["shares"]).to_numpy()
+        self._entry_terms = pc.list_parent_indices(model_rows["labels"]).to_numpy()
+        entry_labels = pc.list_flatten(model_rows["labels"]).combine_chunks()
+        self._entry_labels = entry_labels.dictionary_encode()
 
         items = bags["bag"].combine_chunks()
         item_terms, item_counts = items.flatten().flatten()
@@ -61,9 +67,6 @@ class Scorer:
         self._item_terms = term_indices.filter(is_known).to_numpy()
         self._item_counts = item_counts.filter(is_known)
 
-    def _entry_field(self, name: str) -> pa.Array:
-        return pc.struct_field(self._entries, name).combine_chunks()
-
     def tested(self, variant: int) -> np.ndarray:
         """For each bag, whether the variant tests it."""
         return pc.list_element(self._tested_by, variant).fill_null(False).to_numpy()
@@ -72,32 +75,37 @@ class Scorer:
         """The variant's rows of the label table, in code-point order of the labels."""
         return self._labels.filter(pc.equal(self._labels["variant"], variant))
 
-    def _rarity(self, variant: int, terms: np.ndarray) -> np.ndarray | float:
+    def _rarity(self, variant: int, ctf: np.ndarray | int) -> np.ndarray | float:
         train_issues = self.labels(variant)["issue_count"].to_numpy().sum()
-        return self.family.variants[variant].rarity(train_issues, self._ctf[variant][terms])
+        return self.family.variants[variant].rarity(train_issues, ctf)
+
+    def _cells(self, variant: int) -> np.ndarray:
+        return np.flatnonzero(self._cell_variants == self.variants.index(variant))
 
     def evidence(self, variant: int) -> Evidence:
         """What the variant has to go by."""
         settings = self.family.variants[variant]
-        is_known = (self._ctf[variant] > 0)[self._item_terms]
-        chosen = np.flatnonzero(is_known & self.tested(variant)[self._item_bags])
+        is_known = np.zeros(len(self.terms), bool)
+        is_known[self._entry_terms[self._cell_entries[self._cells(variant)]]] = True
+        chosen = np.flatnonzero(is_known[self._item_terms] & self.tested(variant)[self._item_bags])
         bags, terms = self._item_bags[chosen], self._item_terms[chosen]
         amounts = _mixed(settings, self._item_counts)[chosen].astype(float)
         if settings.weighted_scoring:
             lengths = _mixed(settings, self.bags["bag_length"].combine_chunks())
-            amounts = settings.mass(amounts, lengths[bags]) * self._rarity(variant, terms)
+            ctf = pc.list_element(self._model_rows["ctf"], variant).take(terms).to_numpy()
+            amounts = settings.mass(amounts, lengths[bags]) * self._rarity(variant, ctf)
         return Evidence(variant, bags, terms, amounts)
 
     def term_scores(self, evidence: Evidence) -> Iterator[np.ndarray]:
         """For each label in turn, the amounts of the evidence times their log likelihoods."""
         variant, labels = evidence.variant, self.labels(evidence.variant)
-        masses = self._entry_field(f"mass_{variant}").to_numpy()
-        learned = np.flatnonzero(masses)
-        terms = self._entry_terms[learned]
-        weight_sums = masses[learned] * self._rarity(variant, terms)
+        cells = self._cells(variant)
+        entries = self._cell_entries[cells]
+        terms = self._entry_terms[entries]
+        weight_sums = self._cell_shares[cells] * self._rarity(variant, 1)
         lifts = np.log1p(weight_sums / self.family.variants[variant].smoothing)
         positions = pc.index_in(self._entry_labels.dictionary, labels["label"])
-        owners = positions.take(self._entry_labels.indices.take(learned)).to_numpy()
+        owners = positions.take(self._entry_labels.indices.take(entries)).to_numpy()
 
         for label, unseen in enumerate(labels["unseen_log_likelihood"].to_numpy()):
             seen = np.flatnonzero(owners == label)
@@ -164,7 +172,7 @@ def best_labels(scorer: Scorer, count: int) -> pa.Table:
     ones = np.ones(len(scorer.bags), np.int32)
     return pa.concat_tables(
         _with_columns(rows, variant=variant * ones, rank=rank * ones).filter(scorer.tested(variant))
-        for variant in scorer.family.indices
+        for variant in scorer.variants
         for rank, rows in enumerate(islice(_choices(scorer, variant), count), start=1)
     )
 

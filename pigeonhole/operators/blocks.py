@@ -8,19 +8,23 @@ The table need not be broadcast, and no term is asked for more often than there
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pigeonhole.operators.joins import broadcast_if_small
-from pigeonhole.operators.staging import materialize, measured, total_bytes
+from pigeonhole.operators.staging import materialize, observed
 
 # Larger blocks repeat fewer rows of the table, and need more memory in a task.
 BLOCK_SIZE_SETTING = "spark.pigeonhole.bagsPerBlock"
 DEFAULT_BLOCK_SIZE = 8192
+# The most that a block's bags take, and also the most that its rows of the table take.
+BLOCK_BUDGET_SETTING = "spark.pigeonhole.blockBytes"
+DEFAULT_BLOCK_BUDGET = 128 * 2**20
 
 
 def in_blocks(bags: DataFrame) -> DataFrame:
@@ -30,29 +34,74 @@ def in_blocks(bags: DataFrame) -> DataFrame:
     return materialize(bags.selectExpr("*", block))
 
 
+def _bag_bytes(bags: DataFrame) -> Column:
+    """The memory that a bag takes, whether it has one count per term or several."""
+    occurrences = bags.schema["bag"].dataType.elementType["occurrences"].dataType
+    counts = 1 + len(occurrences) if isinstance(occurrences, StructType) else 0
+    text = F.octet_length(F.concat_ws("", F.col("bag.term").cast("array<string>")))
+    return 32 + text + F.size("bag").cast("long") * (32 + 8 * counts)
+
+
+def _affordable_rows(row_bytes: DataFrame, budget: int) -> float:
+    """A number of rows of a table that fit the budget, even if they are its largest."""
+    tier = F.ceil(4 * F.log2("bytes"))
+    tiers = row_bytes.toDF("bytes").groupBy(tier).agg(F.max("bytes"), F.count("*")).collect()
+    rows = 0
+    for _, largest, count in sorted(tiers, reverse=True):  # At most 256 tiers.
+        if largest * count > budget:
+            return max(rows + budget // largest, 1)
+        rows, budget = rows + count, budget - largest * count
+    return math.inf
+
+
+def _cut_further(bags: DataFrame, load: Column) -> DataFrame:
+    """Cut each block wherever its running ``load`` passes a whole number.
+
+    The bag at which that happens becomes a block by itself, so all others have a load below 1.
+    """
+    in_block = Window.partitionBy("block")
+    after = F.sum(load).over(in_block.orderBy(load).rowsBetween(Window.unboundedPreceding, 0))
+    stretches = bags.withColumn("_stretch", F.floor(after - load) + F.floor(after))
+    block = F.col("block") + F.dense_rank().over(in_block.orderBy("_stretch")) - 1
+    return materialize(stretches.withColumn("block", block).drop("_stretch"))
+
+
 class Blocks:
-    """The blocks of some bags, measured.
+    """The blocks of some bags, measured, and cut further if any exceeds the byte budget.
+
+    Only a block of a single bag can then be larger than that.
 
     Args:
         bags: Any selection of the rows of :func:`in_blocks`.
-        by: Columns that divide the blocks further, and by which terms are looked up.
+        row_bytes: One column, with at least the size of each row that blocks can fetch.
+        by: Columns that divide the blocks further, and by which terms are looked up if their
+            table has them.
 
     Attributes:
         keys: One row per block, with the columns that identify it.
     """
 
-    def __init__(self, bags: DataFrame, by: Sequence[str] = ()) -> None:
-        self._bags, self._by = bags, by
-        self._wanted = bags.selectExpr(*by, "block", "explode_outer(bag.term) AS term")
-        sizes = self._wanted.groupBy(*by, "block").agg(total_bytes(self._wanted).alias("bytes"))
-        sizes, self._wanted_bytes = measured(sizes, size=F.sum("bytes"))
-        self.keys = sizes.drop("bytes")
+    def __init__(self, bags: DataFrame, row_bytes: DataFrame, by: Sequence[str] = ()) -> None:
+        self._by, self._partitions = by, max(bags.rdd.getNumPartitions(), 1)
+        budget = int(bags.sparkSession.conf.get(BLOCK_BUDGET_SETTING, str(DEFAULT_BLOCK_BUDGET)))
+        by_terms = F.size("bag") / _affordable_rows(row_bytes, budget)
+        load = F.greatest(_bag_bytes(bags) / budget, by_terms)
+        sizes = bags.groupBy(*by, "block").agg(
+            F.sum(_bag_bytes(bags)).alias("bytes"), F.sum(load).alias("load")
+        )
+        sizes, (all_bytes, most_load) = observed(sizes, F.sum("bytes"), F.max("load"))
+        self.keys, self._wanted_bytes = sizes.select(*by, "block"), all_bytes or 0
+        if (most_load or 0) > 1:
+            bags = _cut_further(bags, load)
+            self.keys = bags.select(*by, "block").distinct()
+        self._bags = bags
 
     def look_up(self, terms: DataFrame) -> DataFrame:
         """For each block, the rows of a table with one row per ``term`` that its bags have."""
+        wanted = self._bags.selectExpr(*self._by, "block", "explode_outer(bag.term) AS term")
         # A small batch of tickets goes to the table, which then is only scanned and not shuffled.
-        wanted = broadcast_if_small(self._wanted.distinct(), self._wanted_bytes)
-        return wanted.join(terms, [*self._by, "term"])
+        wanted = broadcast_if_small(wanted.distinct(), self._wanted_bytes)
+        return wanted.join(terms, [name for name in (*self._by, "term") if name in terms.columns])
 
     def apply(
         self,
@@ -75,6 +124,5 @@ class Blocks:
 
         Blocks are few and heavy, so hashing would give some tasks several and leave others idle.
         """
-        partitions = max(self._bags.rdd.getNumPartitions(), 1)
         placed = rows.selectExpr("*", "int(shiftright(block, 33)) AS home")
-        return placed.repartitionById(partitions, "home").groupBy("home", "block", *self._by)
+        return placed.repartitionById(self._partitions, "home").groupBy("home", "block", *self._by)

@@ -21,16 +21,59 @@ from pigeonhole.operators.naive_bayes import Model
 
 PREDICTION = ("predicted", "score", "confidence")
 
-_LABEL_FIGURES = ("variant", "label", "issue_count", "log_prior", "unseen_log_likelihood")
+_LABEL_FIGURES = "struct(variant, label, issue_count, log_prior, unseen_log_likelihood) AS figures"
 
 
-def _model_rows(blocks: Blocks, model: Model) -> DataFrame:
-    """For each block: the model's rows for its terms, and those for the labels of all variants."""
-    by = model.family.by
-    variant = f"explode(sequence(0, {max(model.family.indices)})) AS variant"
-    figures = model.labels.select(*by, *_LABEL_FIGURES)
-    labels = blocks.keys.selectExpr("*", variant).join(figures, [*by, "variant"])
-    return blocks.look_up(model.terms).unionByName(labels, allowMissingColumns=True)
+def _sparse_terms(terms: DataFrame, family: Family) -> DataFrame:
+    """Just what scoring needs of some rows of a model's term table.
+
+    A term has a cell for each of its ``labels`` and each variant that the block needs. Most cells
+    of a family are zero. So ``learned`` marks the others, and ``shares`` has only their values:
+    the weight sums, but for the factor that all terms have in common.
+    """
+    shares = ", ".join(
+        f"entry.mass_{index} / {f'greatest(ctf_{index}, 1)' if variant.is_weighted else 1}"
+        for index, variant in enumerate(family.variants)
+    )
+    needed = f"array(array({shares})[variant])" if family.scored_apart else f"array({shares})"
+    weighs = any(variant.weighted_scoring for variant in family.variants)
+    ctf = ", ".join(family.names("ctf"))
+    cells = f"flatten(transform(entries, entry -> {needed})) AS cells"
+    return terms.selectExpr("*", cells).selectExpr(
+        f"* EXCEPT (entries, cells, {ctf})",
+        "entries.label AS labels",
+        "CAST(cells AS ARRAY<BOOLEAN>) AS learned",
+        "array_remove(cells, 0) AS shares",
+        *([f"array({ctf}) AS ctf"] if weighs else []),
+    )
+
+
+def _most_bytes(model: Model) -> DataFrame:
+    """For each term, the size of its row of :func:`_sparse_terms` if no cell were zero."""
+    variants = len(model.family.variants)
+    per_label = 8 + 9 * (1 if model.family.scored_apart else variants)
+    texts = f"concat_ws('', {', '.join([*model.family.by, 'term'])}, entries.label)"
+    fixed = 144 + 8 * variants
+    return model.terms.selectExpr(f"{fixed} + octet_length({texts}) + {per_label}L * size(entries)")
+
+
+def blocks_and_model_rows(bags: DataFrame, model: Model) -> tuple[Blocks, DataFrame]:
+    """The blocks of the tested bags, and for each the model's rows for its terms and all labels."""
+    family, by = model.family, model.family.by
+    tested_by = f"array({', '.join(variant.tests for variant in family.variants)}) AS tested_by"
+    tested = bags.selectExpr("*", tested_by).where("array_contains(tested_by, true)")
+    variant = f"explode(sequence(0, {max(family.indices)})) AS variant"
+    if family.scored_apart:
+        tested = tested.selectExpr("*", variant).where("tested_by[variant]")
+        blocks = Blocks(tested, _most_bytes(model), [*by, "variant"])
+        keys = blocks.keys
+    else:
+        blocks = Blocks(tested, _most_bytes(model), by)
+        keys = blocks.keys.selectExpr("*", variant)
+    labels = keys.join(model.labels, [*by, "variant"])
+    figures = labels.selectExpr(*blocks.keys.columns, _LABEL_FIGURES)
+    terms = _sparse_terms(blocks.look_up(model.terms), family)
+    return blocks, terms.unionByName(figures, allowMissingColumns=True)
 
 
 def _score_blocks(
@@ -38,15 +81,13 @@ def _score_blocks(
 ) -> DataFrame:
     """The rows that ``report`` gives for each block: its bags, with the ``added`` columns."""
     family = model.family
-    tested_by = f"array({', '.join(variant.tests for variant in family.variants)}) AS tested_by"
-    tested = bags.selectExpr("*", tested_by).where("array_contains(tested_by, true)")
-    blocks = Blocks(tested, family.by)
     schema = StructType([*bags.drop("bag").schema, *StructType.fromDDL(added)])
 
     def on_block(block_bags: pa.Table, model_rows: pa.Table) -> pa.Table:
         return report(Scorer(block_bags, model_rows, family))
 
-    return blocks.apply(on_block, _model_rows(blocks, model), schema)
+    blocks, rows = blocks_and_model_rows(bags, model)
+    return blocks.apply(on_block, rows, schema)
 
 
 def rank_labels(bags: DataFrame, model: Model, count: int) -> DataFrame:

@@ -43,12 +43,21 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def measured(rows: DataFrame, size: Column | None = None) -> Measured:
-    """Materialize ``rows``, and in the same pass aggregate a ``size``: by default their own."""
-    observation = Observation()
-    size = total_bytes(rows) if size is None else size
-    kept = materialize(rows.observe(observation, size.alias("bytes")))
-    return Measured(kept, observation.get["bytes"] or 0)
+def observed(
+    rows: DataFrame, *aggregates: Column, as_table: bool = False
+) -> tuple[DataFrame, list]:
+    """Materialize ``rows``, and work out some aggregates of them in the same pass."""
+    observation, names = Observation(), [f"value_{n}" for n in range(len(aggregates))]
+    watched = rows.observe(observation, *[one.alias(name) for one, name in zip(aggregates, names)])
+    kept = materialize_as_table(watched) if as_table else materialize(watched)
+    values = observation.get
+    return kept, [values[name] for name in names]
+
+
+def measured(rows: DataFrame) -> Measured:
+    """Materialize ``rows``, and measure them in the same pass."""
+    kept, (size,) = observed(rows, total_bytes(rows))
+    return Measured(kept, size)
 
 
 def total_bytes(rows: DataFrame) -> Column:

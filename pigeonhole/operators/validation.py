@@ -18,8 +18,8 @@ from pigeonhole.functions.records import (
 )
 from pigeonhole.operators.bags import token_bags
 from pigeonhole.operators.blocks import in_blocks
-from pigeonhole.operators.naive_bayes import fit
-from pigeonhole.operators.scoring import predict
+from pigeonhole.operators.naive_bayes import Model, fit
+from pigeonhole.operators.scoring import predict, predict_issues
 from pigeonhole.operators.variants import STANDARD, Family, Variant
 
 # The split for comparing settings: fold 0 is tested, and the other folds train.
@@ -51,6 +51,10 @@ def fold_variants(train_on: str = "fold", settings: Variant = STANDARD) -> list[
     ]
 
 
+# Each fold is predicted by a model of the other ten.
+OTHER_FOLDS = Family(fold_variants(train_on="rest"), scored_apart=True)
+
+
 def fit_and_predict(bags: DataFrame, family: Family) -> DataFrame:
     """Fit every variant to the bags that it trains on, and predict those that it tests."""
     return predict(bags, fit(bags, family))
@@ -75,6 +79,13 @@ def accuracy() -> Column:
     return F.try_divide("correct", "total").alias("accuracy")
 
 
+def hits_on_issues(issues: DataFrame, model: Model) -> DataFrame:
+    """One row: how many issues get the ``correct`` subsystem id, their ``total``, and the ratio."""
+    predictions = predict_issues(issues, model, filled("subsystem.id").alias("truth"))
+    counts = predictions.agg(correct_count("truth"), F.count("*").alias("total"))
+    return counts.select("*", accuracy())
+
+
 def compare_variants(bags: DataFrame, variants: Sequence[Variant]) -> DataFrame:
     """One row per ``variant``: the size of its model and how many tested bags got their label."""
     model = fit(bags, Family(variants))
@@ -104,7 +115,8 @@ def accuracy_report(
         train_on: See :func:`fold_variants`.
         settings: The smoothing and weighting of the models.
     """
-    predictions = fit_and_predict(bags, Family(fold_variants(train_on, settings)))
+    family = Family(fold_variants(train_on, settings), scored_apart=train_on == "rest")
+    predictions = fit_and_predict(bags, family)
     totals = [correct_count(truth), F.count("predicted").alias("total")]
     per_fold = per_index(predictions, "variant", FOLD_COUNT, *totals).select(
         F.col("variant").alias("fold"),

@@ -12,25 +12,22 @@ from pigeonhole.operators.groups import summed
 from pigeonhole.operators.naive_bayes import fit
 from pigeonhole.operators.scoring import rank_labels
 from pigeonhole.operators.validation import (
+    OTHER_FOLDS,
     accuracy,
     correct_count,
     fit_and_predict,
-    fold_variants,
     folded_bags,
     per_index,
 )
-from pigeonhole.operators.variants import Family
 from pigeonhole.sources.tables import read_issues
 from pigeonhole.sources.workspace import dataset
 
 CONFIDENCE_THRESHOLDS = (0.0, 0.5, 0.9, 0.99, 0.999, 0.9999)
 
-_OTHER_FOLDS = Family(fold_variants(train_on="rest"))
-
 
 def _out_of_fold(spark: SparkSession, data_dir: str, *keep: Column) -> DataFrame:
     bags = folded_bags(read_issues(spark, data_dir), "record_id", *keep)
-    return fit_and_predict(bags, _OTHER_FOLDS)
+    return fit_and_predict(bags, OTHER_FOLDS)
 
 
 def out_of_fold_predictions(
@@ -128,7 +125,7 @@ def suggestion_hit_rates(spark: SparkSession, data_dir: str, count: int = 3) ->
     That tells how long the list on a triage screen should be.
     """
     bags = folded_bags(read_issues(spark, data_dir))
-    ranked = rank_labels(bags, fit(bags, _OTHER_FOLDS), count)
+    ranked = rank_labels(bags, fit(bags, OTHER_FOLDS), count)
     hits = ", ".join(f"count_if(rank <= {n} AND predicted = label)" for n in range(1, count + 1))
     return (
         ranked.selectExpr("count_if(rank = 1) AS total", f"array({hits}) AS per_length")

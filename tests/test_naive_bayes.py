@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import Vectors
@@ -11,11 +12,17 @@ from pyspark.sql import functions as F
 
 from pigeonhole.functions.tokens import TextField
 from pigeonhole.operators.bags import token_bags
-from pigeonhole.operators.blocks import BLOCK_SIZE_SETTING, in_blocks
+from pigeonhole.operators.blocks import BLOCK_BUDGET_SETTING, BLOCK_SIZE_SETTING, in_blocks
 from pigeonhole.operators.explanations import distinctive_terms, likelihoods
 from pigeonhole.operators.joins import BROADCAST_BUDGET_SETTING
 from pigeonhole.operators.naive_bayes import fit, update
-from pigeonhole.operators.scoring import predict, rank_labels, terms_in_favour
+from pigeonhole.operators.scoring import (
+    blocks_and_model_rows,
+    predict,
+    rank_labels,
+    terms_in_favour,
+)
+from pigeonhole.operators.staging import total_bytes
 from pigeonhole.operators.variants import Family, Variant
 from pigeonhole.plans.training import training_vectors
 from pigeonhole.plans.triage import predict_unlabelled_issues
@@ -95,13 +102,30 @@ def test_block_size_does_not_change_predictions(spark, configure):
     assert_same_rows(predict(bags, model).drop("block"), expected)
 
 
-def test_variants_of_a_family_equal_models_fitted_alone(spark):
+def test_blocks_of_long_tickets_and_their_model_rows_keep_to_the_budget(spark, configure):
+    words = [f"word{n}" for n in range(3000)]
+    long_tickets = [(f"l{n % 5}", " ".join(words[n :: 20 + n % 40])) for n in range(90)]
+    bags = _bags(spark, long_tickets)
+    model = fit(bags, Family([Variant(trains=f"id % 3 != {k}") for k in range(3)]))
+    expected = rows_of(predict(bags, model).drop("block"))
+
+    configure(BLOCK_BUDGET_SETTING, 100_000)
+    blocks, rows = blocks_and_model_rows(bags, model)
+    fetched = [size for _, size in rows.groupBy("block").agg(total_bytes(rows)).collect()]
+    held = blocks.apply(lambda own, _: pa.table({"size": [own.nbytes]}), rows, "size long")
+    assert 10 * 100_000 < sum(fetched)
+    assert max(fetched + [row.size for row in held.collect()]) <= 100_000
+    assert_same_rows(predict(bags, model).drop("block"), expected)
+
+
+@pytest.mark.parametrize("apart", [False, True])
+def test_variants_of_a_family_equal_models_fitted_alone(spark, apart):
     bags = _bags(spark, EXAMPLES)
     variants = [
         Variant(trains="id < 2", tests="id > 0 OR NULL", smoothing=0.1),
         Variant(trains="id > 0", weighting="document", weighted_scoring=True),
     ]
-    together = rows_of(predict(bags, fit(bags, Family(variants))))
+    together = rows_of(predict(bags, fit(bags, Family(variants, scored_apart=apart))))
     alone = [
         row | {"variant": index}
         for index, variant in enumerate(variants)
