@@ -1,4 +1,4 @@
-"""A session and sample tables for all tests. TEST_DATA_DIR names the folder that holds sf0.001."""
+"""A session and sample tables for all tests. TEST_DATA_DIR names the folder of their scales."""
 
 from __future__ import annotations
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter
 from functools import cache, partial
 
 import pytest
 
-from pigeonhole.functions.records import UNLABELLED
+from pigeonhole.functions.records import UNLABELLED, random_draw
 from pigeonhole.plans import alternatives, experiments, training, triage, validation
 from pigeonhole.sources.filesystem import literal
+from pigeonhole.sources.tables import read_issues
 from pigeonhole.sources.workspace import dataset
 from tests import brute_force
 from tests.brute_force import bag, fold, is_labelled, label, trained_on
@@ -27,6 +29,23 @@ def labelled(sample):
     return [record for record in sample["issues"] if is_labelled(record)]
 
 
+@pytest.fixture(scope="module")
+def larger_dir():
+    """Sample tables with over 100 tickets in each fold."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="module")
+def baselines(spark, larger_dir):
+    report = experiments.baseline_accuracy(spark, larger_dir)
+    return dict(report.select("predictor", "accuracy").collect())
+
+
+def _accuracy(rows):
+    assert len(rows) >= 100
+    return sum(row.predicted == row.label for row in rows) / len(rows)
+
+
 @pytest.fixture(scope="module")
 def themed_dir(spark, tmp_path_factory):
     """Made-up tickets whose theme, ``record_id`` modulo 3, shows in half of their words."""
@@ -138,6 +157,18 @@ def test_sampled_accuracy_is_near_the_full_report(spark, themed_dir):
         assert estimate.estimated_accuracy == pytest.approx(exact.accuracy, abs=0.05)
 
 
+def test_sampled_accuracy_is_that_of_the_drawn_tickets(spark, sample_dir, labelled):
+    drawn = read_issues(spark, sample_dir).where(random_draw("record_id", 2, 0) == 0)
+    ids = {row.record_id for row in drawn.select("record_id").collect()}
+    for row in validation.sampled_accuracy_estimate(spark, sample_dir, one_in=2).collect():
+        model = trained_on([r for r in labelled if fold(r) == row.fold])
+        tested = [r for r in labelled if fold(r) != row.fold and r["record_id"] in ids]
+        truths = [brute_force.value(r, "subsystem.id") for r in tested]
+        hits = [model.predict(bag(r))["predicted"] == truth for r, truth in zip(tested, truths)]
+        assert (row.sample_size, row.estimated_accuracy) == (len(hits), sum(hits) / len(hits))
+        assert row.estimated_accuracy < 0.8
+
+
 def test_self_training_equals_retraining_from_scratch(spark, sample, sample_dir, labelled):
     examples = [(label(record), bag(record)) for record in labelled]
     waiting = {r["record_id"]: bag(r) for r in sample["issues"] if not is_labelled(r)}
@@ -181,6 +212,20 @@ def test_logistic_regression_learns_the_themes(spark, themed_dir):
     assert len({row[2:] for row in rows if row.record_id < 0}) == 1
 
 
+def test_logistic_model_has_every_term_and_is_accurate(spark, larger_dir, baselines, workspace):
+    rows = alternatives.logistic_subsystem_model(spark, larger_dir, workspace).collect()
+    assert _accuracy(rows) >= (2 * baselines["majority"] + baselines["naive_bayes"]) / 3
+    trained = [r for r in rows_of(read_issues(spark, larger_dir)) if is_labelled(r) and fold(r)]
+    terms = dataset(spark, workspace, "logistic_model").latest().read("terms")
+    stored = terms.where("array_max(vector) > 0").select("term").collect()
+    assert sorted(row.term for row in stored) == sorted({t for r in trained for t in bag(r)})
+
+
+def test_hashed_model_is_nearly_as_accurate_as_the_plain_one(spark, larger_dir, baselines):
+    rows = alternatives.hashed_subsystem_model(spark, larger_dir).collect()
+    assert _accuracy(rows) >= baselines["naive_bayes"] - 0.05
+
+
 def test_logistic_regression_on_a_single_label_is_certain(spark, tmp_path):
     folder = write_tables(tmp_path, issues=[issue(n, "only", summary="a") for n in range(40)])
     rows = alternatives.logistic_subsystem_model(spark, folder).collect()
@@ -210,3 +255,16 @@ def test_topics_do_not_mix_themes(spark, themed_dir, workspace):
         ((theme, size),) = Counter(THEMES[record_id % 3] for record_id in inside).most_common(1)
         assert size >= 0.9 * len(inside) == 0.9 * topic.issue_count
         assert any(theme in term for term in topic.telling_terms)
+
+
+def test_small_new_theme_gets_a_topic_among_many_commoner_terms(spark, tmp_path, workspace):
+    draw = random.Random(0)
+    common = [word for _ in range(9) for word in draw.sample([f"w{n}" for n in range(9000)], 9000)]
+    texts = [draw.sample([f"quantum{n}" for n in range(12)], 8) for _ in range(8)]
+    texts += [common[start : start + 150] for start in range(0, len(common), 150)]
+    issues = [issue(n, UNLABELLED, description=" ".join(words)) for n, words in enumerate(texts)]
+    folder = write_tables(tmp_path, issues=issues)
+    topics = alternatives.discover_subsystem_topics(spark, folder, workspace, topic_count=6)
+    theme = topics.where("first_record_id = 0").first()
+    assert theme.topic_id >= 0 and theme.issue_count == 8
+    assert all("quantum" in term for term in theme.telling_terms)
