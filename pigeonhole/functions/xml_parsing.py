@@ -36,20 +36,22 @@ COMMENT = pa.struct(dict.fromkeys(COMMENT_ATTRIBUTES, pa.string()))
 ELEMENT = pa.struct({"tag": pa.string(), "fields": pa.list_(FIELD), "comments": pa.list_(COMMENT)})
 
 
+def _parses(parser: expat.XMLParserType, document: str | bytes | None) -> bool:
+    try:
+        parser.Parse(document or "", True)
+    except (expat.ExpatError, LookupError, ValueError):
+        return False
+    return True
+
+
 def _root(document: str | bytes | None) -> Element | None:
-    if not document:
-        return None
     # Unlike ElementTree's own parser, this one takes names as written, without namespaces.
     builder, parser = TreeBuilder(), expat.ParserCreate()
     parser.buffer_text = True
     parser.StartElementHandler = builder.start
     parser.EndElementHandler = builder.end
     parser.CharacterDataHandler = builder.data
-    try:
-        parser.Parse(document, True)
-    except (expat.ExpatError, LookupError, ValueError):
-        return None
-    return builder.close()
+    return builder.close() if _parses(parser, document) else None
 
 
 def _joined_text(elements: list[Element]) -> str:
@@ -80,6 +82,15 @@ def _from_root(body: Column | str, read: Callable[[Element], object], kind: pa.D
     return F.arrow_udf(read_xml, from_arrow_type(kind)).asNondeterministic()(body)
 
 
+def is_well_formed(body: Column | str) -> Column:
+    """Whether a document is well-formed XML. No tree is built to find out."""
+
+    def check_xml(bodies: pa.Array) -> pa.Array:
+        return pa.array([_parses(expat.ParserCreate(), one.as_py()) for one in bodies], pa.bool_())
+
+    return F.arrow_udf(check_xml, "boolean").asNondeterministic()(body)
+
+
 def page_elements(body: Column | str) -> Column:
     """The ``issue`` children of a document's root, as :data:`ELEMENT`; null if it is ill-formed."""
     return _from_root(body, lambda root: [*map(_element, root.findall("issue"))], pa.list_(ELEMENT))

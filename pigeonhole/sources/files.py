@@ -70,29 +70,47 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     return materialize(encoded.mapInArrow(write, files.drop("body").schema))
 
 
-def with_bodies(rows: DataFrame, address: str, load: Callable[[str], bytes | None]) -> DataFrame:
-    """Add the ``body`` that ``load`` finds at each row's ``address``.
+def set_aside(
+    rows: DataFrame, folder: str, archive: str, surplus: Callable[[dict, list[str]], list[str]]
+) -> None:
+    """Move files from the subfolders that rows ``name`` to an ``archive`` on the same file system.
+
+    ``surplus`` picks them, given a row and the names of all files in its subfolder.
+    """
+    store, root = _file_system(rows.sparkSession, folder)
+    _, archive_root = _file_system(rows.sparkSession, archive)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                source, target = f"{root}/{row['name']}", f"{archive_root}/{row['name']}"
+                found = store.get_file_info(fs.FileSelector(source, allow_not_found=True))
+                for name in surplus(row, [file.base_name for file in found]):
+                    store.create_dir(target)
+                    store.move(f"{source}/{name}", f"{target}/{name}")
+            yield batch
+
+    rows.mapInArrow(move, rows.schema).write.format("noop").mode("append").save()
+
+
+def read_files(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``body``, in bytes, of the file that each row has the relative ``name`` of.
 
     The rows are small and the bodies are not, so tasks are sized by the number of rows.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, rows.count() // _BODIES_PER_TASK)
+    store, root = _file_system(files.sparkSession, folder)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, files.count() // _BODIES_PER_TASK)
 
     def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _BODIES_PER_BATCH):
                 part = batch.slice(start, _BODIES_PER_BATCH)
-                bodies = [load(place) for place in part[address].to_pylist()]
+                bodies = [_get(store, f"{root}/{name}") for name in part["name"].to_pylist()]
                 yield part.append_column("body", pa.array(bodies, pa.binary()))
 
-    schema = StructType([*rows.schema, StructField("body", BinaryType())])
-    return rows.repartition(tasks).mapInArrow(attach, schema)
-
-
-def read_files(files: DataFrame, folder: str) -> DataFrame:
-    """Add the ``body``, in bytes, of the file that each row has the relative ``name`` of."""
-    store, root = _file_system(files.sparkSession, folder)
-    return with_bodies(files, "name", lambda name: _get(store, f"{root}/{name}"))
+    schema = StructType([*files.schema, StructField("body", BinaryType())])
+    return files.repartition(tasks).mapInArrow(attach, schema)
 
 
 def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,9 @@ line. Its pages are landed up to that end, or up to the first page that is missi
     <folder>/pages/crawl_id=7/_COMPLETE     only if the crawl reached its end
     <folder>/ledger/                        what was landed, and where each crawl stopped
 
+A newer response can move the stop of an open crawl back. The pages beyond it then leave the crawl's
+folder, and are kept beside the new ledger, in ``superseded``.
+
 The ledger is committed after the files, and readers go by the ledger. So whatever an interrupted
 landing leaves behind is never read, and the next landing writes only what is missing or wrong.
 """
@@ -20,14 +23,18 @@ from pyspark.sql import functions as F
 
 from pigeonhole.functions.issue_xml import declared_as_utf8
 from pigeonhole.functions.records import or_else
-from pigeonhole.functions.xml_parsing import page_issue_count
+from pigeonhole.functions.xml_parsing import is_well_formed, page_issue_count
 from pigeonhole.operators.groups import latest
-from pigeonhole.operators.joins import lookup_join
-from pigeonhole.operators.staging import spread
+from pigeonhole.operators.joins import broadcast_if_small, lookup_join
+from pigeonhole.operators.staging import measured, spread
 from pigeonhole.schemas import PAGE_SIZE
-from pigeonhole.sources.files import read_files, write_files
+from pigeonhole.session import ship_with_tasks
+from pigeonhole.sources import filesystem
+from pigeonhole.sources.files import read_files, set_aside, write_files
 from pigeonhole.sources.workspace import Dataset
 
+ship_with_tasks(__name__)
+
 COMPLETE_MARKER = "_COMPLETE"
 _LEDGER = "crawl_id bigint, page_offset int, page_id bigint, is_landed boolean, status string"
 _IS_END_OF_CRAWL = "status = 'complete' AND NOT is_landed"
@@ -38,17 +45,34 @@ def _stop_reason() -> Column:
     return (
         F.when(F.isnull("body"), "missing")
         .when(~F.col("body").rlike(r"(?s)\n."), "complete")
-        .when(page_issue_count("body").isNull(), "malformed")
+        .when(~is_well_formed("body"), "malformed")
     )
 
 
+def _newest_responses(responses: DataFrame) -> DataFrame:
+    """The latest response for each offset of a crawl, found without reading any body."""
+    newest_first = Window.partitionBy("crawl_id", "page_offset").orderBy(
+        F.desc("fetched_at"), F.desc("page_id")
+    )
+    ranked = responses.select("page_id", F.row_number().over(newest_first).alias("age"))
+    superseded = broadcast_if_small(*measured(ranked.where("age > 1").select("page_id")))
+    return responses.join(superseded, "page_id", "left_anti")
+
+
+def _stale_pages(crawl: dict, files: list[str]) -> list[str]:
+    """The pages in a crawl's folder from its stop on. A complete folder has none."""
+    offsets = [int(name[:-4]) for name in files if name.endswith(".xml") and name[:-4].isdecimal()]
+    stale = [f"{offset}.xml" for offset in offsets if offset >= crawl["page_offset"]]
+    return [] if COMPLETE_MARKER in files else stale
+
+
 def plan_landing(responses: DataFrame) -> DataFrame:
     """The ledger for some responses: a row for each page to land and one where its crawl stops.
 
     ``status`` is the crawl's reason to stop: ``complete``, ``missing`` or ``malformed``.
     """
     offset = F.col("page_offset")
-    judged = spread(responses).select(
+    judged = spread(_newest_responses(responses)).select(
         "crawl_id", offset, "fetched_at", "page_id", _stop_reason().alias("stop")
     )
     # The first offset, and each that follows a response, is missing unless a response says more.
@@ -110,6 +134,7 @@ class LandingZone:
 
     def land(self, responses: DataFrame) -> None:
         """Land all crawls that are not complete yet. Pass every response of such a crawl."""
+        was_used = filesystem.exists(self.spark, self.pages_folder)
         with self._ledgers.new_version() as version:
             if self._ledgers.exists():
                 responses, settled = self._split_off_settled(responses)
@@ -118,6 +143,9 @@ class LandingZone:
                 ledger = version.write(plan_landing(responses))
             write_files(page_files(ledger, responses), self.pages_folder)
 
+        if was_used:
+            stops = ledger.where("NOT is_landed").selectExpr("*", "'crawl_id=' || crawl_id AS name")
+            set_aside(stops, self.pages_folder, f"{version.path}/superseded", _stale_pages)
         name = F.format_string(f"crawl_id=%d/{COMPLETE_MARKER}", "crawl_id").alias("name")
         markers = ledger.where(_IS_END_OF_CRAWL).select(name, F.lit("").alias("body"))
         write_files(markers, self.pages_folder)

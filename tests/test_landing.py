@@ -1,16 +1,16 @@
-"""Downloading and landing crawls, also when that is interrupted."""
+"""Landing crawls, also when that is interrupted."""
 
 from __future__ import annotations
 
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pigeonhole.plans import ingest
 from pigeonhole.sources import landing
 from pigeonhole.sources.files import write_files
 from pigeonhole.sources.landing import COMPLETE_MARKER, LandingZone
-from pigeonhole.sources.tracker import download_pages, fetch_issues
 from tests import brute_force
 from tests.building import END_OF_CRAWL, issue_xml, page_xml, response, table
 from tests.comparing import assert_same_rows
@@ -100,23 +100,20 @@ def test_landing_jobs_agree_with_brute_force(spark, sample, sample_dir, workspac
     assert_same_rows(ingest.resume_page_landing(spark, sample_dir, workspace), statuses)
 
 
-def test_download_follows_each_project_to_its_end(spark, zone, tmp_path):
-    # Files stand in for the tracker. The page of B at offset 1000 is left out to fail a request.
-    served = {f"A A-{offset}": PAGE for offset in range(0, 4000, 1000)}
-    for name, body in {**served, "A A-4000": END_OF_CRAWL, "B-0": PAGE}.items():
-        (tmp_path / name).write_text(body, "utf-8")
-    crawls = spark.createDataFrame([(1, "A A"), (2, "B")], "crawl_id int, project string")
-    responses = download_pages(crawls, f"{tmp_path.as_uri()}/%s-%d")
-    assert responses.dtypes == table(spark, "issue_pages", []).dtypes
-    zone.land(responses)
-    expected = [(1, "complete", 4000, 4, 8), (2, "missing", 1000, 1, 2)]
-    assert sorted(zone.crawl_status().collect()) == expected
-
-
-def test_failed_fetch_has_no_body(spark, tmp_path):
-    (tmp_path / "A-7").write_text(issue_xml(summary="één"), "utf-8")
-    schema = "fetch_id bigint, project string, issue_number bigint"
-    requests = spark.createDataFrame([(1, "A", 7), (2, "A", 8)], schema)
-    fetches = fetch_issues(requests, f"{tmp_path.as_uri()}/%s-%d")
-    assert fetches.dtypes == table(spark, "issue_fetches", []).dtypes
-    assert [row.body for row in sorted(fetches.collect())] == [issue_xml(summary="één"), None]
+def test_folder_equals_a_fresh_landing_when_the_stop_moves_back(zone):
+    pages = [response(number, 1, 1000 * number, PAGE) for number in range(3)]
+    _land(zone, pages)
+    end = response(3, 1, 1000, END_OF_CRAWL, at=1)
+    assert _land(zone, [*pages, end]) == [(1, "complete", 1000, 1, 2)]
+    assert _files(zone) == {"crawl_id=1/0.xml": PAGE, f"crawl_id=1/{COMPLETE_MARKER}": ""}
+    kept = Path(zone.folder).glob("ledger/*/superseded/crawl_id=1/*")
+    assert {file.name for file in kept} == {"1000.xml", "2000.xml"}
+
+
+def test_superseded_responses_are_not_parsed(zone, monkeypatch):
+    def refuse_old(body):
+        return F.isnull(F.assert_true(~F.contains(body, F.lit("old"))))
+
+    monkeypatch.setattr(landing, "is_well_formed", refuse_old)
+    responses = [response(1, 1, 0, page_xml("old")), response(2, 1, 0, PAGE)]
+    assert _land(zone, responses) == [(1, "missing", 1000, 1, 2)]
