@@ -14,7 +14,7 @@ from pigeonhole.functions.records import (
 )
 from pigeonhole.functions.text import words
 from pigeonhole.functions.tokens import REPORTER
-from pigeonhole.operators.bags import bag_terms, token_bags, token_lists, vocabulary
+from pigeonhole.operators.bags import bag_terms, token_bags, token_lists, token_rows
 from pigeonhole.operators.groups import most_frequent
 from pigeonhole.operators.joins import lookup_join, split_join
 from pigeonhole.operators.staging import materialize
@@ -113,15 +113,26 @@ def reporter_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def marked_terms(bags: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each term of each bag, with whether it ``is_known`` to the vocabulary.
+
+    Hot terms are found among the bags themselves, so an unknown one is not shuffled either.
+    """
+    wanted = bag_terms(bags).groupBy("term").agg(F.count("*").alias("demand"))
+    known = wanted.join(terms.selectExpr("term", "true AS is_known").hint("merge"), "term", "left")
+    marks = materialize(known.fillna({"is_known": False}))
+    return split_join(bag_terms(bags), marks, ["term"], "demand", "left")
+
+
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each ticket that awaits triage how much of its bag the model's vocabulary covers.
 
     Prediction ignores unknown terms, so a low ``coverage`` means a guess from little evidence. It
     is the known share of the bag's occurrences, and null for an empty bag.
     """
-    terms = vocabulary(token_lists(labelled_issues(spark, data_dir))).drop("ctf")
+    terms = token_rows(token_lists(labelled_issues(spark, data_dir))).distinct()
     bags = materialize(token_bags(waiting_issues(spark, data_dir), "record_id"))
-    hits = split_join(bag_terms(bags), materialize(terms), ["term"], demand="issue_count")
+    hits = marked_terms(bags, terms).where("is_known")
     sizes = bags.select("record_id", "bag_length", F.size("bag").alias("term_count"))
     known_occurrences = or_else(F.sum("occurrences"), 0)
     return (

@@ -13,6 +13,7 @@ from pigeonhole.operators.groups import numbered, with_previous
 from pigeonhole.operators.joins import BROADCAST_BUDGET_SETTING, lookup_join
 from pigeonhole.operators.staging import measured
 from pigeonhole.plans.crashes import crash_families
+from pigeonhole.plans.quality import marked_terms
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 
@@ -40,6 +41,16 @@ def test_lookup_join_does_not_gather_a_hot_key_in_one_task(spark, configure, ske
     assert shares.agg(F.max("count")).first()[0] == 50
 
 
+def test_unknown_term_of_every_waiting_ticket_stays_where_it_is(spark, configure):
+    configure(BROADCAST_BUDGET_SETTING, 500)
+    bag = "transform(array('bot', string(id)), term -> named_struct('term', term)) AS bag"
+    known = spark.range(0, 900, 2).selectExpr("string(id) AS term")
+    marked = marked_terms(spark.range(0, 900, 1, 6).selectExpr(bag), known)
+    shares = marked.groupBy("term", F.spark_partition_id()).count()
+    assert shares.agg(F.max("count")).first()[0] == 150
+    assert dict(marked.groupBy("is_known").count().collect()) == {True: 450, False: 1350}
+
+
 def test_measured_size_includes_nested_text(spark):
     rows = spark.range(10).selectExpr("array(named_struct('text', repeat('é', 1000))) AS nested")
     assert 20_000 < measured(rows).size_in_bytes < 22_000
