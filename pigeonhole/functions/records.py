@@ -107,6 +107,14 @@ def is_labelled() -> Column:
     return has_subsystem_name() & has_subsystem_id()
 
 
+def in_project(project: str | None) -> Column:
+    """Whether a record is of the project, in a form that scans can apply. None stands for all."""
+    if project is None:
+        return F.lit(True)
+    is_named = F.col("project") == project
+    return is_named | F.isnull("project") if project == DEFAULTS["project"] else is_named
+
+
 def display_id() -> Column:
     """The ticket id that people use, such as ``CORE-7``."""
     number = filled("issue_number").cast("string")

@@ -54,8 +54,8 @@ def fit(bags: DataFrame, family: Family = ONE_MODEL, keep: Keeper = _checkpoint)
     """Learn the ``label`` column, which must not be null, from token bags."""
     bags = bags.withColumn("copies", F.lit(1))
     terms = keep(_term_table(_term_counts(bags, family), family), "terms")
-    labels = keep(_label_table(terms, _issue_counts(bags, family), family), "labels")
-    return Model(terms, labels, family)
+    totals = _label_totals(terms, _issue_counts(bags, family), family)
+    return Model(terms, keep(label_table(totals, family), "labels"), family)
 
 
 def update(model: Model, bags: DataFrame, keep: Keeper = _checkpoint) -> Model:
@@ -75,8 +75,8 @@ def update(model: Model, bags: DataFrame, keep: Keeper = _checkpoint) -> Model:
     terms = keep(model.terms.join(touched, key, "left_anti").unionByName(after), "terms")
 
     sizes = model.labels.select(*family.by, "variant", "label", "issue_count")
-    labels = _label_table(terms, sizes.unionByName(_issue_counts(bags, family)), family)
-    return Model(terms, keep(labels, "labels"), family)
+    totals = _label_totals(terms, sizes.unionByName(_issue_counts(bags, family)), family)
+    return Model(terms, keep(label_table(totals, family), "labels"), family)
 
 
 def _issue_counts(bags: DataFrame, family: Family) -> DataFrame:
@@ -152,10 +152,10 @@ def _label_totals(terms: DataFrame, issue_counts: DataFrame, family: Family) ->
     )
 
 
-def _label_table(terms: DataFrame, issue_counts: DataFrame, family: Family) -> DataFrame:
-    """:attr:`Model.labels`, from the term table and rows like those of :func:`_issue_counts`."""
+def label_table(totals: DataFrame, family: Family) -> DataFrame:
+    """:attr:`Model.labels`, from the sums of each variant and label over the term table."""
     of_model = f"OVER (PARTITION BY {', '.join([*family.by, 'variant'])})"
-    sized = _label_totals(terms, issue_counts, family).selectExpr(
+    sized = totals.selectExpr(
         "*",
         f"{_of_variant(f'double({v.smoothing})' for v in family.variants)} AS smoothing",
         f"sum(issue_count) {of_model} AS train_issues",

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pigeonhole.functions.records import filled, or_else
+from pigeonhole.functions.records import filled, has_subsystem_id, or_else
 from pigeonhole.operators.groups import latest
-from pigeonhole.schemas import RECORD_COLUMNS, TICKET
+from pigeonhole.operators.staging import materialize
+from pigeonhole.schemas import MODEL_COLUMNS, RECORD_COLUMNS, TICKET
 
 
 def has_ticket_key() -> Column:
@@ -26,6 +27,20 @@ def latest_snapshots(updates: DataFrame, *totals: Column) -> DataFrame:
     return latest(updates, TICKET, [filled("updated"), "update_id"], *totals)
 
 
+def newly_labelled(issues: DataFrame, updates: DataFrame) -> DataFrame:
+    """The newest snapshot of each ticket that only the feed knows, if it has a subsystem id."""
+    newest = latest_snapshots(updates.select(*TICKET, "update_id", "updated", *MODEL_COLUMNS))
+    stored = issues.select(*TICKET).distinct()
+    return newest.where(has_subsystem_id()).join(stored, list(TICKET), "left_anti")
+
+
+def in_project_order(issues: DataFrame) -> DataFrame:
+    """What models read of the issues, with a small project in one task and a large one in many."""
+    needed = issues.select("record_id", *TICKET, *MODEL_COLUMNS)
+    ranges = needed.repartitionByRange("project", "record_id")
+    return materialize(ranges.sortWithinPartitions("project"))
+
+
 def _as_versions(records: DataFrame, source_id: str, outcome: str) -> DataFrame:
     origin = [F.lit(outcome).alias("outcome"), F.col(source_id).alias("source_id")]
     return records.select(*RECORD_COLUMNS, *origin)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.functions.issue_xml import MAPPED_FIELD_NAMES
-from pigeonhole.functions.records import DEFAULTS, display_id
+from pigeonhole.functions.records import DEFAULTS, display_id, in_project
 from pigeonhole.functions.xml_parsing import page_issue_count
 from pigeonhole.operators.groups import latest
 from pigeonhole.operators.pages import (
@@ -25,6 +25,8 @@ from pigeonhole.sources.page_folders import write_page_folder, write_response_fi
 from pigeonhole.sources.tables import read_issues, read_table
 from pigeonhole.sources.workspace import dataset, workspace_folder
 
+CRAWLED_ISSUES = "crawled_issues"
+
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "issue_pages"))
@@ -71,16 +73,21 @@ def resume_page_landing(
 
 
 def load_issue_pages(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    strict: bool = False,
+    project: str | None = None,
 ) -> DataFrame:
     """Archive every response as an XML file, and load that folder into the typed issue table.
 
     Pages and issues that cannot be loaded go to a quarantine table, or fail a ``strict`` load. The
     result has one row per valid issue element, at its ``page_id`` and ``issue_position``. Repeated
-    tickets stay, and absent fields have their defaults, so nothing is null.
+    tickets stay, and absent fields have their defaults, so none is null. With a ``project``, only
+    the responses to requests for it are read, and only its tickets are stored.
     """
-    responses = read_table(spark, data_dir, "issue_pages")
-    with dataset(spark, workspace, "loaded_issues").new_version() as version:
+    responses = read_table(spark, data_dir, "issue_pages").where(in_project(project))
+    with dataset(spark, workspace, "loaded_issues", project).new_version() as version:
         archive = f"{version.path}/pages"
         files = read_files(write_response_files(spread(responses), archive), archive)
         without_file = responses.where("body IS NULL OR body = ''").select("page_id")
@@ -89,7 +96,7 @@ def load_issue_pages(
         if strict:
             require_valid(checked)
         version.write(rejected(checked), "quarantine")
-        return version.write(accepted(checked))
+        return version.write(accepted(checked).where(in_project(project)))
 
 
 def _checked_pages(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
@@ -113,27 +120,27 @@ def quarantine_bad_issues(
 
 
 def merge_crawled_issues(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, project: str | None = None
 ) -> DataFrame:
     """Reduce overlapping pages and repeated crawls to the newest valid copy of each ticket.
 
     The latest ``updated`` wins, then the latest download. The survivors are stored whole, with the
     number of their copies, versions and crawls. Invalid issues, and those that lack a project or
-    number, are quarantined.
+    number, are quarantined. With a ``project``, only its tickets survive, whichever page has them.
     """
     no_project, no_number = (F.col(name) == DEFAULTS[name] for name in TICKET)
     reason = F.coalesce("reason", F.when(no_project | no_number, "no_ticket_key"))
     checked = materialize(
         _checked_pages(spark, data_dir, "crawl_id", "fetched_at").withColumn("reason", reason)
     )
-    copies = accepted(checked)
+    copies = accepted(checked).where(in_project(project))
     survivors = latest(copies, TICKET, ["updated", "fetched_at", "page_id", "issue_position"])
     counts = copies.groupBy(*TICKET).agg(
         F.count("*").alias("copy_count"),
         F.count_distinct("updated").alias("version_count"),
         F.count_distinct("crawl_id").alias("crawl_count"),
     )
-    stored = dataset(spark, workspace, "crawled_issues").publish(
+    stored = dataset(spark, workspace, CRAWLED_ISSUES, project).publish(
         survivors.join(counts.hint("merge"), list(TICKET)), quarantine=rejected(checked)
     )
     return stored.selectExpr(

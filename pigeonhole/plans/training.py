@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pigeonhole.functions.records import is_labelled, label
 from pigeonhole.operators.bags import token_bags, token_lists, vocabulary
@@ -18,31 +19,93 @@ from pigeonhole.operators.features import (
 from pigeonhole.operators.naive_bayes import Model
 from pigeonhole.operators.staging import materialize
 from pigeonhole.operators.tickets import ticket_history
-from pigeonhole.sources.model_store import load_model, refresh_model, train_model
-from pigeonhole.sources.tables import labelled_issues, read_issues, read_table
-from pigeonhole.sources.workspace import dataset, workspace_folder
+from pigeonhole.sources.model_store import (
+    FROM_ISSUES,
+    FROM_STORED_TABLE,
+    load_model,
+    refresh_model,
+    train_model,
+)
+from pigeonhole.sources.tables import issue_table, labelled_issues, read_issues, read_table
+from pigeonhole.sources.workspace import Version, dataset, workspace_folder
 
 MODEL_DATASET = "subsystem_model"
+# Holds a model of the issues where saving it among the others would displace the one in use.
+BASELINE_DATASET = "baseline_model"
+
+
+def train_on_issues(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None,
+    project: str | None = None,
+    stored: str | None = None,
+) -> Model:
+    """Train a model on the labelled records of an :func:`issue_table`, and put it in use."""
+    issues = issue_table(spark, data_dir, workspace, project, stored)
+    return train_model(
+        dataset(spark, workspace, MODEL_DATASET, project),
+        issues.where(is_labelled()).select("*", label()),
+        # No later job can find a model without a workspace to refresh it.
+        refreshable=bool(workspace),
+        origin=FROM_STORED_TABLE if stored else FROM_ISSUES,
+    )
 
 
-def subsystem_model(spark: SparkSession, data_dir: str, workspace: str | None) -> Model:
-    """The workspace's saved model. If it has none, one is trained on the issues and saved."""
-    models = dataset(spark, workspace, MODEL_DATASET)
+def subsystem_model(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None,
+    project: str | None = None,
+    stored: str | None = None,
+) -> Model:
+    """The workspace's model in use. If it has none, one is trained and saved."""
+    models = dataset(spark, workspace, MODEL_DATASET, project)
     if models.exists():
         return load_model(models)
-    # No later job can find a model without a workspace to refresh it.
-    return train_model(models, labelled_issues(spark, data_dir), refreshable=bool(workspace))
+    return train_on_issues(spark, data_dir, workspace, project, stored)
+
+
+def version_from_issues(spark: SparkSession, data_dir: str, workspace: str | None) -> Version:
+    """The newest saved model that was trained on the issues, and so knows nothing of the feed.
+
+    If there is none, one is trained and saved.
+    """
+    models = dataset(spark, workspace, MODEL_DATASET)
+    for version in reversed(models.versions()):
+        if version.has_tag(FROM_ISSUES):
+            return version
+    if models.exists():
+        models = dataset(spark, workspace, BASELINE_DATASET)
+    if not models.exists():
+        train_model(models, labelled_issues(spark, data_dir), refreshable=bool(workspace))
+    return models.latest()
+
+
+def model_sizes(model: Model) -> dict[str, Column]:
+    """A single model's ``train_issues`` and ``vocabulary_size`` as constants; 0 if it is empty."""
+    names = ("train_issues", "vocabulary_size")
+    sizes = model.labels.select(*names).first() or (0, 0)
+    return {name: F.lit(size).cast("bigint") for name, size in zip(names, sizes)}
 
 
 def train_subsystem_model(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    project: str | None = None,
+    stored: str | None = None,
 ) -> DataFrame:
     """Train the classifier on all labelled issues, save it, and list its weights.
 
     One row per label and term that occur together. The new model replaces the workspace's previous
     one only once it is saved whole.
+
+    Args:
+        project: Learn from this project alone, and save the model as that project's.
+        stored: Learn from this dataset of the workspace, such as ``crawled_issues``.
     """
-    model = train_model(dataset(spark, workspace, MODEL_DATASET), labelled_issues(spark, data_dir))
+    model = train_on_issues(spark, data_dir, workspace, project, stored)
     return likelihoods(model).select("label", "term", "weight_sum", "log_likelihood", "log_prior")
 
 

@@ -31,7 +31,13 @@ from pigeonhole.operators.variants import Family, Variant
 from pigeonhole.plans.ingest import parse_fetched_issues
 from pigeonhole.plans.training import subsystem_model
 from pigeonhole.schemas import TICKET
-from pigeonhole.sources.tables import labelled_issues, read_issues, read_table, waiting_issues
+from pigeonhole.sources.tables import (
+    issue_table,
+    labelled_issues,
+    read_issues,
+    read_table,
+    waiting_issues,
+)
 from pigeonhole.sources.workspace import dataset
 
 # A suggestion that is less likely than this is shown with the probability 0.
@@ -50,15 +56,25 @@ def _predict_waiting(
 
 
 def predict_unlabelled_issues(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    project: str | None = None,
+    stored: str | None = None,
 ) -> DataFrame:
     """Guess the subsystem of every ticket that has none with the saved model, and store it.
 
     One row per waiting record. ``score`` is the winner's log score and ``confidence`` its
     probability among all labels. A ticket without known terms goes by the priors.
+
+    Args:
+        project: Predict only this project's tickets, with that project's model.
+        stored: Take the tickets from this dataset of the workspace, such as ``crawled_issues``.
     """
-    predictions = _predict_waiting(spark, data_dir, workspace, display_id())
-    return dataset(spark, workspace, "predictions").publish(predictions)
+    model = subsystem_model(spark, data_dir, workspace, project, stored)
+    waiting = issue_table(spark, data_dir, workspace, project, stored).where(~is_labelled())
+    predictions = predict_issues(waiting, model, "record_id", display_id())
+    return dataset(spark, workspace, "predictions", project).publish(predictions)
 
 
 def triage_fetched_issues(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -66,8 +67,15 @@ def touch(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder an unused name on the same file system."""
-    filesystem, path = _resolve(spark, source)
-    if exists(spark, target) or not filesystem.rename(path, _resolve(spark, target)[1]):
-        raise OSError(f"Could not rename {source} to {target}")
+def size_and_time(spark: SparkSession, location: str) -> str:
+    """A file's size and the time it was written, which change when it is replaced."""
+    filesystem, path = _resolve(spark, location)
+    status = filesystem.getFileStatus(path)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
+def remembered(spark: SparkSession, folder: str, choose: Callable[[], str]) -> str:
+    """The word that a folder holds as the name of a file. It is chosen on the first call."""
+    if not glob(spark, folder, "*"):
+        touch(spark, f"{folder}/{choose()}")
+    return glob(spark, folder, "*")[0].rpartition("/")[2]

@@ -1,8 +1,8 @@
 """Saved naive Bayes models.
 
 A model is one version of a dataset, with the tables ``terms`` and ``labels`` of
-:class:`~pigeonhole.operators.naive_bayes.Model`. A third table, ``members``, has a digest of each
-training issue, from which a later refresh works out what has changed.
+:class:`~pigeonhole.operators.naive_bayes.Model`. Its tag says where its training issues came from.
+A third table, ``members``, has a digest of each, from which a refresh works out what has changed.
 """
 
 from __future__ import annotations
@@ -16,7 +16,11 @@ from pigeonhole.operators.groups import summed
 from pigeonhole.operators.joins import lookup_join
 from pigeonhole.operators.naive_bayes import Model, fit, update
 from pigeonhole.operators.staging import materialize, measured
-from pigeonhole.sources.workspace import Dataset
+from pigeonhole.sources.workspace import Dataset, Version
+
+FROM_ISSUES = "trained_on_issues"
+FROM_STORED_TABLE = "trained_on_stored_table"
+FROM_FEED = "refreshed_from_feed"
 
 
 def _digest() -> Column:
@@ -25,38 +29,68 @@ def _digest() -> Column:
     return F.unhex(F.sha2(F.to_json(content), 256)).alias("digest")
 
 
-def load_model(models: Dataset) -> Model:
-    """The newest complete model."""
-    version = models.latest()
+def read_model(version: Version) -> Model:
+    """The model that a version holds."""
     return Model(version.read("terms"), version.read("labels"))
 
 
-def train_model(models: Dataset, issues: DataFrame, refreshable: bool = True) -> Model:
+def load_model(models: Dataset) -> Model:
+    """The model in use, which is the newest complete one."""
+    return read_model(models.latest())
+
+
+def train_model(
+    models: Dataset, issues: DataFrame, refreshable: bool = True, origin: str = FROM_ISSUES
+) -> Model:
     """Fit a model to the ``label`` of the issues, save it, and return it as read back."""
     with models.new_version() as version:
+        version.tag(origin)
         if refreshable:
             version.write(issues.select(_digest()), "members")
         return fit(token_bags(issues, "label"), keep=version.write)
 
 
-def refresh_model(models: Dataset, issues: DataFrame, history: DataFrame) -> Model:
+def refresh_model(
+    models: Dataset, issues: DataFrame, history: DataFrame, base: Version | None = None
+) -> Model:
     """Save the model that :func:`train_model` would, tokenizing only the issues that differ.
 
-    To take an issue out of the saved model, its texts are looked up in ``history``, which should
-    hold both the old and the new training issues. If any is not there, the model is trained afresh.
+    They are compared with the newest of the ``models``, or with ``base`` if there is none yet. To
+    take an issue out of that model, its texts are looked up in ``history``, which should hold both
+    the old and the new training issues. If any is not there, the model is trained afresh.
     """
-    previous = load_model(models)
+    start = models.latest() if base is None or models.exists() else base
     wanted = materialize(issues.select(_digest()))
-    gone = models.latest().read("members").withColumn("copies", F.lit(-1))
+    gone = start.read("members").withColumn("copies", F.lit(-1))
     balance = summed(wanted.withColumn("copies", F.lit(1)).unionByName(gone), "digest")
     differences = measured(balance.where("copies != 0"))
-    if differences.size_in_bytes == 0:
-        return previous
+    if differences.size_in_bytes == 0 and start != base:
+        return read_model(start)
 
     found = lookup_join(history.select("*", _digest()), differences, ["digest"])
     changes = materialize(token_bags(found.dropDuplicates(["digest"]), "label", "copies"))
     if changes.count() < differences.rows.count():
-        return train_model(models, issues)
+        return train_model(models, issues, origin=FROM_FEED)
     with models.new_version() as version:
+        version.tag(FROM_FEED)
         version.write(wanted, "members")
-        return update(previous, changes, keep=version.write)
+        return update(read_model(start), changes, keep=version.write)
+
+
+def _copy_tag(original: Version) -> str:
+    return f"copy_of_{original.path.rpartition('/')[2]}"
+
+
+def is_in_use(models: Dataset, model: Version) -> bool:
+    """Whether the newest of the ``models`` is the given one, or a copy of it."""
+    newest = models.latest()
+    return newest == model or newest.has_tag(_copy_tag(model))
+
+
+def put_in_use(models: Dataset, model: Version) -> None:
+    """Make a copy of a saved model the newest of the ``models``, unless it is in use already."""
+    if not is_in_use(models, model):
+        with models.new_version() as version:
+            version.tag(_copy_tag(model))
+            for table in ("terms", "labels", "members"):
+                version.write(model.read(table), table)

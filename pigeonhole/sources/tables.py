@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pigeonhole.functions.records import is_labelled, label
-from pigeonhole.schemas import TABLES
+from pigeonhole.functions.records import in_project, is_labelled, label
+from pigeonhole.schemas import TABLES, TICKET
 from pigeonhole.sources.filesystem import literal
+from pigeonhole.sources.workspace import dataset
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,6 +26,30 @@ def read_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "issues")
 
 
+def issue_table(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None,
+    project: str | None = None,
+    stored: str | None = None,
+) -> DataFrame:
+    """The records of one ``project`` or of all, from the issues or from a table that a job stored.
+
+    Args:
+        stored: The name of a dataset in the workspace, such as ``loaded_issues``,
+            ``crawled_issues`` or ``tickets``. If it was stored for just this project, that one is
+            read. Its records get a ``record_id`` from their ticket and their place in a page.
+    """
+    if stored is None:
+        return read_issues(spark, data_dir).where(in_project(project))
+    own = dataset(spark, workspace, stored, project)
+    records = (own if own.exists() else dataset(spark, workspace, stored)).latest().read()
+    if "record_id" not in records.columns:
+        key = [name for name in (*TICKET, "page_id", "issue_position") if name in records.columns]
+        records = records.withColumn("record_id", F.xxhash64(*key))
+    return records.where(in_project(project))
+
+
 def labelled_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that can be trained on, with their ``label``."""
     return read_issues(spark, data_dir).where(is_labelled()).select("*", label())

@@ -12,6 +12,7 @@ and nothing has to be renamed or deleted, which also holds up on object stores.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -45,6 +46,14 @@ class Version:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(filesystem.literal(f"{self.path}/{table}"))
 
+    def tag(self, word: str) -> None:
+        """Note a fact about a version that is being written, such as where it came from."""
+        filesystem.touch(self.spark, f"{self.path}/_{word}")
+
+    def has_tag(self, word: str) -> bool:
+        """Whether the version was written with that tag."""
+        return filesystem.exists(self.spark, f"{self.path}/_{word}")
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -53,11 +62,10 @@ class Dataset:
     spark: SparkSession
     path: str
 
-    def versions(self, number: int | None = None) -> list[Version]:
-        """The committed versions, oldest first; or only the one with the given number."""
-        prefix = "*" if number is None else f"{number:010d}"
+    def versions(self) -> list[Version]:
+        """The committed versions, oldest first."""
         committed: dict[int, Version] = {}
-        for marker in filesystem.glob(self.spark, self.path, f"{prefix}-*/{_MARKER}"):
+        for marker in filesystem.glob(self.spark, self.path, f"*-*/{_MARKER}"):
             folder = marker.removesuffix(f"/{_MARKER}")
             found = int(folder.rpartition("/")[2].partition("-")[0])
             committed.setdefault(found, Version(self.spark, found, folder))
@@ -75,10 +83,9 @@ class Dataset:
         return versions[-1]
 
     @contextmanager
-    def new_version(self, number: int | None = None) -> Iterator[Version]:
+    def new_version(self) -> Iterator[Version]:
         """A version to write to. It is committed if the block ends without an error."""
-        if number is None:
-            number = max((version.number + 1 for version in self.versions()), default=0)
+        number = max((version.number + 1 for version in self.versions()), default=0)
         version = Version(self.spark, number, f"{self.path}/{number:010d}-{uuid.uuid4().hex[:12]}")
         yield version
         filesystem.touch(self.spark, f"{version.path}/{_MARKER}")
@@ -100,6 +107,11 @@ def workspace_folder(spark: SparkSession, workspace: str | None) -> str:
     return str(workspace).rstrip("/") if workspace else scratch_folder(spark)
 
 
-def dataset(spark: SparkSession, workspace: str | None, name: str) -> Dataset:
-    """The dataset of that name in a workspace."""
+def dataset(
+    spark: SparkSession, workspace: str | None, name: str, project: str | None = None
+) -> Dataset:
+    """The dataset of that name in a workspace. Runs for a chosen ``project`` have their own."""
+    if project is not None:
+        escaped = re.sub("[^A-Z0-9]", lambda other: f"-{ord(other[0]):x}-", project)
+        name = f"{name}_of_{escaped}"
     return Dataset(spark, f"{workspace_folder(spark, workspace)}/{name}")

@@ -55,13 +55,13 @@ SUBSYSTEM_INFLOW = StreamJob(
 
 
 def stream_subsystem_inflow(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, source: str | None = None
 ) -> DataFrame:
     """Count each subsystem's snapshots, tickets and stack traces per UTC day as they arrive.
 
     A late message counts on the day that it was sent, and a repeated one counts once.
     """
-    return follow_table(spark, SUBSYSTEM_INFLOW, data_dir, workspace)
+    return follow_table(spark, SUBSYSTEM_INFLOW, data_dir, workspace, source)
 
 
 def _crash_reports(updates: DataFrame) -> DataFrame:
@@ -117,10 +117,10 @@ CRASH_BURSTS = StreamJob(
 
 
 def stream_crash_bursts(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, source: str | None = None
 ) -> DataFrame:
     """Detect bursts: several tickets that fail in one frame, each within six hours of the last.
 
     One row per burst, also if it is still going on. A late message can join two bursts into one.
     """
-    return follow_table(spark, CRASH_BURSTS, data_dir, workspace)
+    return follow_table(spark, CRASH_BURSTS, data_dir, workspace, source)

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pigeonhole.operators.staging import spread
 from pigeonhole.schemas import TABLES
 from pigeonhole.sources import filesystem
-from pigeonhole.sources.tables import read_table, table_path
+from pigeonhole.sources.tables import table_path
 from pigeonhole.sources.workspace import workspace_folder
 from pigeonhole.streaming.job import StreamJob
 
-_INSTALMENTS = 2
 _SOURCE_OPTIONS = {
     "maxBytesPerTrigger": 64 * 2**30,
     # By default Spark would skip a late file that was written a week before the newest.
@@ -22,42 +17,41 @@ _SOURCE_OPTIONS = {
 }
 
 
+class ChangedSourceError(RuntimeError):
+    """A file that a stream has read has since been replaced."""
+
+
 def follow_table(
-    spark: SparkSession, job: StreamJob, data_dir: str, workspace: str | None
+    spark: SparkSession,
+    job: StreamJob,
+    data_dir: str,
+    workspace: str | None,
+    source: str | None = None,
 ) -> DataFrame:
-    """Let a job handle the rows of its source table that it has not seen, and return its result.
+    """Let a job handle the rows of its source that it has not seen, and return its result.
 
-    A table that is a folder is streamed in place, and a later run picks up the files added since.
-    A single file would be one batch with no point to resume from. It is handed over in instalments
-    instead, with a run of the job for each.
+    The source is the job's table in ``data_dir``, unless another place is given. A folder grows by
+    new Parquet files, which a later run picks up. A single file is read once, and is refused if it
+    changes, as Spark cannot tell which of its rows are new.
     """
     folder = f"{workspace_folder(spark, workspace)}/{job.name}"
-    table = table_path(data_dir, job.source)
-    if filesystem.is_folder(spark, table):
-        _catch_up(spark, job, table, folder)
-    else:
-        _feed_in_instalments(read_table(spark, data_dir, job.source), job, folder)
-    return job.result(spark, folder)
-
-
-def _catch_up(
-    spark: SparkSession, job: StreamJob, source: str, folder: str, is_nested: bool = False
-) -> None:
-    """Start or resume a job, let it handle all Parquet files of the ``source``, and stop it."""
+    source = source or table_path(data_dir, job.source)
     pattern = filesystem.literal(source)
+    if not filesystem.is_folder(spark, source):
+        _require_unchanged(spark, source, f"{folder}/source")
+        # A stream takes a single file only as the match of a pattern.
+        parent, slash, name = pattern.rpartition("/")
+        pattern = f"{parent}{slash}{{{name}}}"
     # From a folder with pattern characters in its name, only a recursive lookup reads a file once.
-    options = {**_SOURCE_OPTIONS, "recursiveFileLookup": is_nested or pattern != source}
+    options = {**_SOURCE_OPTIONS, "recursiveFileLookup": pattern != source}
     stream = spark.readStream.schema(TABLES[job.source]).options(**options).parquet(pattern)
     job.start(stream, folder, availableNow=True).awaitTermination()
+    return job.result(spark, folder)
 
 
-def _feed_in_instalments(rows: DataFrame, job: StreamJob, folder: str) -> None:
-    spark, inbox = rows.sparkSession, f"{folder}/inbox"
-    filesystem.make_folder(spark, inbox)
-    instalment = F.pmod(F.xxhash64(rows.columns[0]), F.lit(_INSTALMENTS))
-    for number in range(_INSTALMENTS):
-        if not filesystem.exists(spark, f"{inbox}/{number}"):
-            unfinished = f"{folder}/unfinished/{uuid.uuid4().hex}"
-            spread(rows).where(instalment == number).write.parquet(unfinished)
-            filesystem.rename(spark, unfinished, f"{inbox}/{number}")
-        _catch_up(spark, job, inbox, folder, is_nested=True)
+def _require_unchanged(spark: SparkSession, file: str, memory: str) -> None:
+    state = filesystem.size_and_time(spark, file)
+    if filesystem.remembered(spark, memory, lambda: state) != state:
+        raise ChangedSourceError(
+            f"{file} has changed since it was streamed. Use a new workspace, or stream a folder."
+        )

@@ -15,19 +15,19 @@ PAGE_INGEST = StreamJob(
     name="page_ingest",
     source="issue_pages",
     on_batch=lambda pages: materialize(checked_issues(pages, "page_id")),
-    tables=lambda checked: {MAIN_TABLE: accepted(checked), "quarantine": rejected(checked)},
+    tables=lambda checked, _: {MAIN_TABLE: accepted(checked), "quarantine": rejected(checked)},
 )
 
 
 def stream_page_ingest(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, source: str | None = None
 ) -> DataFrame:
     """Append the issues of arriving pages to the typed table, and quarantine what is invalid.
 
     The stored table has all record columns, and in the end equals that of a batch load. The result
     shows its main ones.
     """
-    return follow_table(spark, PAGE_INGEST, data_dir, workspace).selectExpr(
+    return follow_table(spark, PAGE_INGEST, data_dir, workspace, source).selectExpr(
         "page_id",
         "issue_position",
         *TICKET,

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from pigeonhole.schemas import TABLES
 from pigeonhole.session import is_local
 from pigeonhole.sources.filesystem import literal
 from pigeonhole.sources.workspace import MAIN_TABLE, Dataset
@@ -16,14 +20,16 @@ from pigeonhole.sources.workspace import MAIN_TABLE, Dataset
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 Step = Callable[[DataFrame], DataFrame]
-Split = Callable[[DataFrame], Mapping[str, DataFrame]]
+# Reads what the earlier batches stored in a table, given its name and schema.
+Earlier = Callable[[str, StructType], DataFrame]
+Split = Callable[[DataFrame, Earlier], Mapping[str, DataFrame]]
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _one_table(rows: DataFrame) -> dict[str, DataFrame]:
+def _one_table(rows: DataFrame, _earlier: Earlier) -> dict[str, DataFrame]:
     return {MAIN_TABLE: rows}
 
 
@@ -48,14 +54,54 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@dataclass(frozen=True)
+class BatchLog:
+    """The stored micro-batches of a job, numbered from 0 without gaps.
+
+    Every ``fan_in``-th batch also holds the batches since the last such one, every ``fan_in``-th of
+    those holds theirs, and so on. So all rows are in a few batches, which are found by their
+    numbers without a listing, and a row is written again only once for each level.
+    """
+
+    spark: SparkSession
+    folder: str
+    fan_in: int
+
+    def batch(self, number: int) -> Dataset:
+        """Where a batch is stored."""
+        return Dataset(self.spark, f"{self.folder}/batches/{number}")
+
+    def __len__(self) -> int:
+        bound = 1
+        while self.batch(bound - 1).exists():
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2, key=lambda n: not self.batch(n).exists())
+
+    def first_held_by(self, number: int) -> int:
+        """The first of the batches whose rows a batch holds."""
+        span = 1
+        while (number + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return number + 1 - span
+
+    def read(self, start: int, stop: int, table: str, schema: StructType | None) -> DataFrame:
+        """The rows that the batches from ``start`` to before ``stop`` stored in a table."""
+        paths = []
+        while stop > start:
+            paths.append(literal(f"{self.batch(stop - 1).latest().path}/{table}"))
+            stop = self.first_held_by(stop - 1)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """What a streaming job computes. Each step is a plain function of a DataFrame.
 
-    A micro-batch stores only its own changes, as the version of a dataset that has the batch's
-    number. So its work does not grow with the table, and a batch that Spark replays after a failure
-    finds its version and is skipped. Readers merge the changes. Now and then a batch stores
-    everything merged, so that readers can start from there.
+    A micro-batch stores only its own changes, under its number in a :class:`BatchLog`. So a batch
+    that Spark replays after a failure finds itself there and is skipped. The stored rows are thus a
+    log of changes rather than the current table, which :meth:`result` gives.
 
     Attributes:
         name: The job's folder in a workspace.
@@ -63,10 +109,11 @@ class StreamJob:
         on_stream: Applied to the stream. Stateful operators belong here.
         on_batch: Applied to each micro-batch. It must read all of the batch, and only once.
         tables: Splits a batch's result into the tables to store.
-        merge: Reduces stored rows to fewer of the same kind. Without it, rows are only appended.
+        merge: Reduces stored rows of the main table to fewer of the same kind.
+        merge_others: The same for other tables, by their names.
         present: Turns the merged rows into the job's result.
-        merge_every: The number of batches from one that stores everything to the next. It must
-            stay the same for a folder.
+        merge_every: The number of batches that are stored again as one, at least 2. It must stay
+            the same for a folder.
     """
 
     name: str
@@ -74,7 +121,8 @@ class StreamJob:
     on_stream: Step = _unchanged
     on_batch: Step = _unchanged
     tables: Split = _one_table
-    merge: Step | None = None
+    merge: Step = _unchanged
+    merge_others: Mapping[str, Step] = field(default_factory=dict)
     present: Step = _unchanged
     merge_every: int = 64
 
@@ -91,30 +139,28 @@ class StreamJob:
 
     def store_batch(self, batch: DataFrame, batch_id: int, folder: str) -> None:
         """Commit all tables of one micro-batch together, unless that has been done."""
-        batches = Dataset(batch.sparkSession, f"{folder}/batches")
-        if batches.versions(batch_id):
+        log = BatchLog(batch.sparkSession, folder, self.merge_every)
+        if log.batch(batch_id).exists():
             # Stateful operators save their state only as their output is read.
             batch.write.format("noop").mode("append").save()
             return
-        rows = self.on_batch(batch)
-        if self._stores_everything(batch_id):
-            rows = self.merge(self.stored(batch.sparkSession, folder).unionByName(rows))
-        with batches.new_version(batch_id) as version:
-            for name, table in self.tables(rows).items():
-                version.write(table, name)
-
-    def _stores_everything(self, batch_id: int) -> bool:
-        return self.merge is not None and batch_id > 0 and batch_id % self.merge_every == 0
+        tables = self.tables(self.on_batch(batch), partial(log.read, 0, batch_id))
+        first, merges = log.first_held_by(batch_id), {MAIN_TABLE: self.merge, **self.merge_others}
+        with log.batch(batch_id).new_version() as version:
+            for name, rows in tables.items():
+                if first < batch_id:
+                    held = log.read(first, batch_id, name, rows.schema)
+                    rows = merges.get(name, _unchanged)(held.unionByName(rows))
+                version.write(rows, name)
 
     def stored(self, spark: SparkSession, folder: str, table: str = MAIN_TABLE) -> DataFrame:
-        """The committed rows of one of the job's tables, not yet merged."""
-        versions = Dataset(spark, f"{folder}/batches").versions()
-        if not versions:
-            raise FileNotFoundError(f"No batch has been committed in {folder}")
-        first = max((v.number for v in versions if self._stores_everything(v.number)), default=0)
-        paths = [literal(f"{v.path}/{table}") for v in versions if v.number >= first]
-        return spark.read.parquet(*paths)
+        """The committed rows of one of the job's tables, not yet merged; none before any batch."""
+        log = BatchLog(spark, folder, self.merge_every)
+        if count := len(log):
+            return log.read(0, count, table, None)
+        nothing = self.on_stream(spark.createDataFrame([], TABLES[self.source]))
+        return self.tables(self.on_batch(nothing), partial(log.read, 0, 0))[table]
 
     def result(self, spark: SparkSession, folder: str) -> DataFrame:
         """The job's result for all that has arrived so far. It can be read while the job runs."""
-        return self.present((self.merge or _unchanged)(self.stored(spark, folder)))
+        return self.present(self.merge(self.stored(spark, folder)))

@@ -16,11 +16,28 @@ from pigeonhole.operators.groups import summed
 from pigeonhole.operators.naive_bayes import Model
 from pigeonhole.operators.scoring import predict_issues
 from pigeonhole.operators.validation import accuracy, correct_count
-from pigeonhole.plans.training import subsystem_model
+from pigeonhole.plans.training import version_from_issues
 from pigeonhole.schemas import MODEL_COLUMNS
+from pigeonhole.sources.filesystem import remembered
+from pigeonhole.sources.model_store import read_model
+from pigeonhole.sources.workspace import Version, workspace_folder
 from pigeonhole.streaming.feeds import follow_table
 from pigeonhole.streaming.job import StreamJob
 
+_TRIAGE = "triage"
+_ACCURACY_MONITOR = "accuracy_monitor"
+
+
+def _pinned_model(spark: SparkSession, data_dir: str, workspace: str, job: str) -> Model:
+    """The model of the issues that a stream started with, whatever has been saved since."""
+
+    def choose() -> str:
+        version = version_from_issues(spark, data_dir, workspace)
+        return ".".join([*version.path.split("/")[-2:], str(version.number)])
+
+    models, name, number = remembered(spark, f"{workspace}/{job}/model", choose).split(".")
+    return read_model(Version(spark, int(number), f"{workspace}/{models}/{name}"))
+
 
 def _first_arrivals(updates: DataFrame, keep: Column) -> DataFrame:
     return updates.select("update_id", keep, *MODEL_COLUMNS).dropDuplicates(["update_id"])
@@ -29,21 +46,24 @@ def _first_arrivals(updates: DataFrame, keep: Column) -> DataFrame:
 def triage_job(model: Model) -> StreamJob:
     """The job that appends one suggestion for each distinct unlabelled snapshot."""
     return StreamJob(
-        name="triage",
+        name=_TRIAGE,
         source="issue_updates",
         on_stream=lambda updates: _first_arrivals(updates.where(~is_labelled()), display_id()),
         on_batch=lambda snapshots: predict_issues(snapshots, model, "update_id", "display_id"),
     )
 
 
-def stream_triage(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def stream_triage(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, source: str | None = None
+) -> DataFrame:
     """Suggest a subsystem for every unlabelled snapshot as it arrives.
 
     Each distinct ``update_id`` gets one stored suggestion from the saved model, however late or
-    often it comes.
+    often it comes. The stream keeps the model that it started with.
     """
-    job = triage_job(subsystem_model(spark, data_dir, workspace))
-    return follow_table(spark, job, data_dir, workspace)
+    workspace = workspace_folder(spark, workspace)
+    job = triage_job(_pinned_model(spark, data_dir, workspace, _TRIAGE))
+    return follow_table(spark, job, data_dir, workspace, source)
 
 
 def accuracy_monitor_job(model: Model, window_days: int = 7) -> StreamJob:
@@ -64,7 +84,7 @@ def accuracy_monitor_job(model: Model, window_days: int = 7) -> StreamJob:
         return summed(shares, "window_start").select("*", accuracy())
 
     return StreamJob(
-        name="accuracy_monitor",
+        name=_ACCURACY_MONITOR,
         source="issue_updates",
         on_stream=checkable,
         on_batch=per_day,
@@ -74,12 +94,14 @@ def accuracy_monitor_job(model: Model, window_days: int = 7) -> StreamJob:
 
 
 def stream_accuracy_monitor(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, source: str | None = None
 ) -> DataFrame:
     """Watch the saved model's accuracy over sliding weeks as labelled snapshots arrive.
 
     One row per seven days from any UTC midnight, by ``sent_at``. A repeated message counts once,
-    and the predicted name must equal the snapshot's subsystem id.
+    and the predicted name must equal the snapshot's subsystem id. The stream keeps the model that
+    it started with, which has learned nothing of the feed.
     """
-    job = accuracy_monitor_job(subsystem_model(spark, data_dir, workspace))
-    return follow_table(spark, job, data_dir, workspace)
+    workspace = workspace_folder(spark, workspace)
+    job = accuracy_monitor_job(_pinned_model(spark, data_dir, workspace, _ACCURACY_MONITOR))
+    return follow_table(spark, job, data_dir, workspace, source)

@@ -2,97 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pigeonhole.functions.records import filled, is_labelled, label
+from pigeonhole.functions.records import filled, is_labelled, label, or_else
 from pigeonhole.operators.bags import bag_terms, token_bags
 from pigeonhole.operators.groups import summed
-from pigeonhole.schemas import MODEL_COLUMNS, RECORD_TYPES, TICKET
-from pigeonhole.session import ship_with_tasks
+from pigeonhole.operators.joins import broadcast_if_small
+from pigeonhole.operators.staging import materialize, observed, total_bytes
+from pigeonhole.operators.tickets import latest_snapshots
+from pigeonhole.schemas import MODEL_COLUMNS, TICKET
+from pigeonhole.sources.workspace import MAIN_TABLE
 from pigeonhole.streaming.feeds import follow_table
-from pigeonhole.streaming.job import StreamJob
-
-ship_with_tasks(__name__)
-
-_ORDER = ["updated", "update_id"]
-_CONTENT = ", ".join(f"{name} {RECORD_TYPES[name]}" for name in MODEL_COLUMNS)
-_HELD_TICKET = "struct<issue_number:bigint,updated:bigint,update_id:bigint,content:string>"
-
-# Each key costs milliseconds in Python, and tickets that change together have close numbers.
-_TICKETS_PER_KEY = 32
-
-
-def _newest_per_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin out a ticket's snapshots before the shuffle that brings them to one task."""
-    for chunk in chunks:
-        yield chunk.sort_values(_ORDER).drop_duplicates(list(TICKET), keep="last")
+from pigeonhole.streaming.job import Earlier, StreamJob
 
-
-def _replace_newest(
-    _key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Emit each newer snapshot of a ticket with the sign 1, and the one it replaces with -1."""
-    held = {number: version for number, *version in state.get[0]} if state.exists else {}
-    newest = dict(held)
-    for chunk in chunks:
-        columns = [chunk[name].tolist() for name in ("issue_number", *_ORDER, "content")]
-        for number, *version in zip(*columns):
-            newest[number] = max(version, newest.get(number, version))
-    changed = [number for number in newest if newest[number] != held.get(number)]
-    if changed:
-        state.update(([(number, *version) for number, version in newest.items()],))
-        added = [(1, newest[number][-1]) for number in changed]
-        replaced = [(-1, held[number][-1]) for number in changed if number in held]
-        yield pd.DataFrame(added + replaced, columns=["sign", "content"])
-
-
-def _signed_versions(updates: DataFrame) -> DataFrame:
-    content = F.to_json(F.struct(*MODEL_COLUMNS)).alias("content")
-    snapshots = updates.select(*TICKET, filled("updated").alias("updated"), "update_id", content)
-    return (
-        snapshots.mapInPandas(_newest_per_chunk, snapshots.schema)
-        .selectExpr("*", f"issue_number DIV {_TICKETS_PER_KEY} AS number_range")
-        .groupBy("project", "number_range")
-        .applyInPandasWithState(
-            _replace_newest,
-            outputStructType="sign bigint, content string",
-            stateStructType=f"tickets array<{_HELD_TICKET}>",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
+_VERSIONS = "versions"
 
 
 def _net_counts(changes: DataFrame) -> DataFrame:
     return summed(changes, "label", "term").where("occurrences != 0 OR ticket_count != 0")
 
 
-def _count_changes(versions: DataFrame) -> DataFrame:
-    records = versions.select("sign", F.inline(F.array(F.from_json("content", _CONTENT))))
-    terms = bag_terms(token_bags(records.where(is_labelled()), "sign", label()))
+def _changes(newest: DataFrame, earlier: Earlier) -> dict[str, DataFrame]:
+    """The snapshots of a batch that replace their ticket's stored one, and what that changes."""
+    arrived, (key_bytes,) = observed(newest, total_bytes(newest.select(*TICKET)))
+    touched = broadcast_if_small(arrived.select(*TICKET), key_bytes)
+    stored = earlier(_VERSIONS, arrived.schema).join(touched, list(TICKET), "left_semi")
+    content = F.struct("updated", "update_id", *MODEL_COLUMNS).alias("held")
+    held = latest_snapshots(stored).select(*TICKET, content)
+    is_newer = F.struct(filled("updated"), "update_id") > F.struct(
+        or_else("held.updated", 0), "held.update_id"
+    )
+    rivals = arrived.join(held.hint("merge"), list(TICKET), "left")
+    replacing = materialize(rivals.where(F.isnull("held") | is_newer))
+
+    added = replacing.selectExpr("1 AS sign", "updated", "update_id", *MODEL_COLUMNS)
+    versions = added.union(replacing.where(F.isnotnull("held")).selectExpr("-1", "held.*"))
+    terms = bag_terms(token_bags(versions.where(is_labelled()), "sign", label()))
     signed = ["sign * occurrences AS occurrences", "sign AS ticket_count"]
-    return _net_counts(terms.selectExpr("label", "term", *signed))
+    counts = _net_counts(terms.selectExpr("label", "term", *signed))
+    return {MAIN_TABLE: counts, _VERSIONS: replacing.drop("held")}
 
 
 TERM_COUNTS = StreamJob(
     name="term_counts",
     source="issue_updates",
-    on_stream=_signed_versions,
-    on_batch=_count_changes,
+    on_stream=lambda updates: updates.select(*TICKET, "updated", "update_id", *MODEL_COLUMNS),
+    on_batch=latest_snapshots,
+    tables=_changes,
     merge=_net_counts,
+    merge_others={_VERSIONS: latest_snapshots},
 )
 
 
 def stream_term_counts(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, source: str | None = None
 ) -> DataFrame:
     """Keep term counts per subsystem over the newest snapshot of every labelled ticket.
 
     A newer snapshot takes back all that the older one added. Each batch tokenizes only these two.
     """
-    return follow_table(spark, TERM_COUNTS, data_dir, workspace)
+    return follow_table(spark, TERM_COUNTS, data_dir, workspace, source)

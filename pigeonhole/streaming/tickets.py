@@ -39,14 +39,14 @@ LATEST_STATE = StreamJob(
 
 
 def stream_latest_issue_state(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, source: str | None = None
 ) -> DataFrame:
     """Keep a table with the newest snapshot of every ticket, in whatever order they arrive.
 
     Newest means the latest ``updated``, then the greatest ``update_id``. Its nulls are not filled
     in from other snapshots.
     """
-    return follow_table(spark, LATEST_STATE, data_dir, workspace)
+    return follow_table(spark, LATEST_STATE, data_dir, workspace, source)
 
 
 def _label_events(updates: DataFrame) -> DataFrame:
@@ -57,10 +57,10 @@ def _label_events(updates: DataFrame) -> DataFrame:
 
 def _events_that_can_matter(events: DataFrame) -> DataFrame:
     """A ticket's first wait, and all its labels: an even earlier wait may still arrive."""
-    waits = events.where(F.isnull("subsystem_name"))
-    first_waits = waits.groupBy(*TICKET).agg(F.min("sent_at").alias("sent_at"))
-    labels = events.where(F.isnotnull("subsystem_name")).distinct()
-    return labels.unionByName(first_waits, allowMissingColumns=True)
+    is_label = F.isnotnull("subsystem_name")
+    labelling = F.when(is_label, F.col("update_id")).alias("update_id")
+    first = F.min("sent_at").alias("sent_at")
+    return events.groupBy(*TICKET, labelling, "subsystem_name").agg(first)
 
 
 def _delays(events: DataFrame) -> DataFrame:
@@ -87,16 +87,17 @@ TRIAGE_DELAY = StreamJob(
     name="triage_delay",
     source="issue_updates",
     on_stream=_label_events,
+    on_batch=_events_that_can_matter,
     merge=_events_that_can_matter,
     present=_delays,
 )
 
 
 def stream_triage_delay(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, source: str | None = None
 ) -> DataFrame:
     """Match each ticket's first unlabelled snapshot with the next labelled one and time the gap.
 
     One row per ticket that has waited. The answer's columns are null while it still does.
     """
-    return follow_table(spark, TRIAGE_DELAY, data_dir, workspace)
+    return follow_table(spark, TRIAGE_DELAY, data_dir, workspace, source)

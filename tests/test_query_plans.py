@@ -9,7 +9,7 @@ import pytest
 from pigeonhole.operators.joins import BROADCAST_BUDGET_SETTING
 from pigeonhole.operators.tickets import find_issue
 from pigeonhole.plans import activity, ingest, text, triage
-from pigeonhole.sources.tables import read_issues
+from pigeonhole.sources.tables import issue_table, read_issues
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -52,6 +52,10 @@ def test_ticket_key_reaches_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(project,ODD), EqualTo(issue_number,7)" in plan
 
 
+def test_project_reaches_the_scan(spark, sample_dir, plan_of):
+    assert "EqualTo(project,ODD)" in plan_of(issue_table(spark, sample_dir, None, "ODD"))
+
+
 def test_scoring_broadcasts_the_wanted_terms_only_if_they_are_few(
     spark, sample_dir, workspace, configure, plan_of
 ):

@@ -3,20 +3,33 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pigeonhole.functions.records import UNLABELLED
+from pigeonhole.plans.training import train_subsystem_model
 from pigeonhole.sources.tables import table_path
 from pigeonhole.streaming.activity import CRASH_BURSTS, SUBSYSTEM_INFLOW
-from pigeonhole.streaming.feeds import follow_table
+from pigeonhole.streaming.feeds import ChangedSourceError, follow_table
 from pigeonhole.streaming.ingest import PAGE_INGEST, stream_page_ingest
 from pigeonhole.streaming.job import StreamJob
+from pigeonhole.streaming.predictions import stream_accuracy_monitor, stream_triage
 from pigeonhole.streaming.term_counts import TERM_COUNTS
 from pigeonhole.streaming.tickets import LATEST_STATE, TRIAGE_DELAY
 from tests import brute_force
-from tests.building import issue_xml, page_xml, person, response, snapshot, table, trace
+from tests.building import (
+    issue,
+    issue_xml,
+    page_xml,
+    person,
+    response,
+    snapshot,
+    table,
+    trace,
+    write_tables,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -105,3 +118,48 @@ def test_failed_batch_counts_once_after_a_restart(deliver, monkeypatch, is_store
         deliver(SUBSYSTEM_INFLOW, first)
     counts = deliver(SUBSYSTEM_INFLOW, first, second)
     assert counts.select("snapshot_count", "ticket_count").collect() == [(2, 1)]
+
+
+@pytest.mark.parametrize("job", [PAGE_INGEST, LATEST_STATE, TERM_COUNTS], ids=lambda job: job.name)
+def test_folder_without_files_gives_no_rows(spark, workspace, job):
+    Path(table_path(workspace, job.source)).mkdir(parents=True)
+    result = follow_table(spark, job, workspace, workspace)
+    assert result.columns and result.collect() == []
+
+
+def test_single_file_is_read_once_and_refused_if_it_changes(spark, tmp_path, workspace):
+    waits = [snapshot(n, n % 2, n, UNLABELLED) for n in range(10)]
+    folder = write_tables(tmp_path, issue_updates=waits[:4])
+    for _ in range(2):
+        assert follow_table(spark, TRIAGE_DELAY, folder, workspace).count() == 2
+    assert TRIAGE_DELAY.stored(spark, f"{workspace}/{TRIAGE_DELAY.name}").count() == 2
+    with pytest.raises(ChangedSourceError):
+        follow_table(spark, TRIAGE_DELAY, write_tables(tmp_path, issue_updates=waits), workspace)
+
+
+@pytest.mark.parametrize(
+    ("stream", "name", "shown", "expected"),
+    [
+        (stream_triage, UNLABELLED, ["update_id", "predicted"], [(1, "Old"), (2, "Old")]),
+        (stream_accuracy_monitor, "Old", ["correct", "total"], [(2, 2)] * 7),
+    ],
+)
+def test_restarted_stream_keeps_its_model_and_skips_a_repeat(
+    spark, tmp_path, workspace, stream, name, shown, expected
+):
+    first, second, inbox = snapshot(1, 7, 0, name), snapshot(2, 8, 0, name), f"{tmp_path}/inbox"
+    for learned, arrivals in {"Old": [first], "New": [first, second]}.items():
+        folder = write_tables(tmp_path, issues=[issue(1, learned)])
+        train_subsystem_model(spark, folder, workspace)
+        table(spark, "issue_updates", arrivals).write.mode("append").parquet(inbox)
+        result = stream(spark, folder, workspace, source=inbox)
+    assert sorted(result.select(shown).collect()) == expected
+
+
+def test_appended_batches_are_read_from_few_places(spark, workspace):
+    job = StreamJob("numbers", "issue_updates", merge_every=3)
+    for number in range(13):
+        job.store_batch(spark.range(number, number + 1, 1, 1), number, workspace)
+    stored = job.stored(spark, workspace)
+    assert sorted(row.id for row in stored.collect()) == [*range(13)]
+    assert {file.split("/")[-4] for file in stored.inputFiles()} == {"8", "11", "12"}
