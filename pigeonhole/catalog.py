@@ -14,7 +14,9 @@ from pigeonhole.plans import (
     experiments,
     ingest,
     out_of_fold,
+    projects,
     quality,
+    release,
     storage,
     text,
     training,
@@ -71,6 +73,10 @@ _ALL = (
     triage.triaged_backlog,
     triage.retrain_prediction_changes,
     triage.self_training_triage,
+    projects.triage_crawled_issues,
+    projects.per_project_triage,
+    release.promote_retrained_model,
+    release.calibrate_confidence,
     validation.cross_validation_report,
     validation.accuracy_report_from_pages,
     validation.accuracy_report_from_folder,
