@@ -153,7 +153,7 @@ def _block() -> Column:
 
 
 def block_pairs(members: DataFrame) -> DataFrame:
-    """Put the members of leaves in a ``tile`` for every two blocks, so that each pair meets once."""
+    """Put the members of leaves in a ``tile`` for every two blocks, so each pair meets once."""
     placed = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tile = F.xxhash64("node", F.least(_block(), "other"), F.greatest(_block(), "other"))
     side = F.signum(_block() - F.col("other")).cast("int")
@@ -167,7 +167,9 @@ def single_blocks(members: DataFrame, search: PathSearch) -> DataFrame:
     return sized.withColumns({"tile": F.xxhash64("node", _block()), "side": F.lit(0)})
 
 
-def _likely_clusters(tile: pa.RecordBatch, threshold: float, agreement: int) -> Iterator[np.ndarray]:
+def _likely_clusters(
+    tile: pa.RecordBatch, threshold: float, agreement: int
+) -> Iterator[np.ndarray]:
     serials, sizes = tile["serial"].to_numpy(), tile["n_shingles"].to_numpy()
     families, sides = tile["family"].to_numpy(), tile["side"].to_numpy()
     sketches, least_sizes = _sketch_rows(tile["sketch"]), np.floor(sizes * threshold)

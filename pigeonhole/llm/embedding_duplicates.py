@@ -88,7 +88,7 @@ def _coded_block(block: pa.Table) -> pa.Table:
 def _suspects(tile: pa.Table, threshold: float) -> pa.Table:
     """The vectors of a tile's one or two blocks that may have a link in it."""
     record = _record(tile["dimensions"][0].as_py())
-    blocks = [np.frombuffer(block, record) for block in tile.sort_by("block")["records"].to_pylist()]
+    blocks = [np.frombuffer(block.as_py(), record) for block in tile.sort_by("block")["records"]]
     records = np.concatenate(blocks)
     split = len(records) - len(blocks[-1])
     suspected = np.zeros(len(records), bool)
@@ -101,7 +101,7 @@ def _suspects(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _confirmed(tile: pa.Table, threshold: float) -> pa.Table:
-    """The linked vectors of a tile, with their ``links`` there and the least serial they lead to."""
+    """A tile's linked vectors, with their ``links`` there and the least serial these lead to."""
     tile = tile.sort_by([("before_split", "descending"), ("serial", "ascending")])
     serials, copies = tile["serial"].to_numpy(), tile["copies"].to_numpy()
     vectors, split = _matrix(tile["vector"]), int(tile["before_split"].to_numpy().sum())

@@ -135,7 +135,7 @@ class ClassModels:
         telling_stems = self._stems.isin(stems["item"][stems["telling"]])
         by_stem = _kept(stem_uses, np.append(telling_stems, False))
 
-        # One imagined use per class is that of an unknown stem, and one per stem of an unknown word.
+        # Each class gets one more use for an unknown stem, and each stem one for an unknown word.
         stem_uses[-1] = 1
         totals, left_over = continuations.sum(axis=0) + 1, stem_uses - by_stem
         shared = left_over.sum(axis=1, keepdims=True) / left_over.sum()

@@ -73,7 +73,7 @@ def _summaries(docs: DataFrame, search: PathSearch) -> DataFrame:
 
 
 def _distinct_sets(summaries: DataFrame) -> DataFrame:
-    """Each distinct set but the empty one, with the ``key`` and ``repeats`` of its first document."""
+    """Each distinct set but the empty one, with its first document's ``key`` and ``repeats``."""
     documents = summaries.groupBy(*summaries.columns).agg(F.count("*").alias("repeats"))
     first = F.min(F.struct("key", "repeats", "n_shingles", "sketch", "first_tokens"))
     classes = distinct_classes(documents, first.alias("first"))
@@ -142,7 +142,7 @@ def group_near_duplicates(docs: DataFrame, search: PathSearch = PathSearch()) ->
     id are kept. A null text, or one without words, is linked with nothing. Every row is a document
     of its own, even if it repeats another or shares its id. A row with a null id is linked like any
     other but never kept, and a component of only such rows has a null id. Only ``doc_id`` and
-    ``text`` are read, up to three times. An empty table gives no rows.
+    ``text`` are read, more than once. An empty table gives no rows.
     """
     summaries = _summaries(docs, search)
     leaders = _led_sets(docs, summaries, search).selectExpr("fingerprint", "leader.doc_id AS least")

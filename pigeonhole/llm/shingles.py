@@ -37,7 +37,7 @@ def permutations(count: int, seed: int) -> np.ndarray:
 
 
 def minhashes(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """The set's least value under each permutation. Two sets agree in one as often as they overlap."""
+    """The set's least value under each permutation. Two sets share as many as they overlap."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(len(factors), 2**32 - 1, np.uint32)
     for first in range(0, len(values), _SHINGLES_PER_PRODUCT):
@@ -66,7 +66,7 @@ def clusters(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Ite
 
 
 def similar_clusters(sets: Sequence[np.ndarray], threshold: Fraction) -> Iterator[list[int]]:
-    """The clusters of sets, none empty, that a Jaccard similarity of ``threshold`` or more links."""
+    """The clusters of sets, none empty, linked by a Jaccard similarity of ``threshold`` or more."""
     sizes = np.array([len(members) for members in sets])
     _, numbers, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     # A shingle that only one set holds is in no intersection.

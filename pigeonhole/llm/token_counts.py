@@ -6,7 +6,7 @@ so no path is stored or traced back. The counts equal those of the ``Unigram`` m
 ``tokenizers`` library, whose rules these are:
 
 - Of two paths with the same score, the one whose last piece is longer wins.
-- A character that is no piece by itself can be unknown, at 10 less than the vocabulary's least score.
+- A character that is no piece by itself can be unknown, at 10 less than the least score of a piece.
 - Unknown characters are a token per UTF-8 byte, or without byte pieces one token per run.
 """
 
@@ -62,7 +62,7 @@ class UnigramCounter:
         """The tokens on the best path through a normalized text."""
         matches = self._matcher.iter(text)
         if not self._characters.issuperset(text):
-            unknown = [(at, (1, None)) for at, one in enumerate(text) if one not in self._characters]
+            unknown = [(at, (1, None)) for at, c in enumerate(text) if c not in self._characters]
             matches = sorted([*matches, *unknown], key=lambda match: match[0])
 
         best, tokens = [0.0] + [-math.inf] * len(text), [0] * (len(text) + 1)

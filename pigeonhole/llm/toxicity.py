@@ -39,7 +39,8 @@ def _sampled_texts(docs: DataFrame, verdicts: DataFrame, per_class: int) -> Data
         verdicts.where(F.col("toxic") == value).orderBy(*order).limit(per_class)
         for value in (False, True)
     )
-    texts = docs.select("doc_id", "text").dropna().join(F.broadcast(ordinary.union(toxic)), "doc_id")
+    drawn = F.broadcast(ordinary.union(toxic))
+    texts = docs.select("doc_id", "text").dropna().join(drawn, "doc_id")
     return materialize(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
 
@@ -109,7 +110,8 @@ def _calibration(ratios: np.ndarray, toxic: np.ndarray, sizes: tuple[int, int])
 
     def loss(candidate: np.ndarray) -> float:
         log_odds = inputs @ candidate
-        return weights @ (np.logaddexp(0, log_odds) - toxic * log_odds) + penalties @ candidate**2 / 2
+        log_losses = np.logaddexp(0, log_odds) - toxic * log_odds
+        return weights @ log_losses + penalties @ candidate**2 / 2
 
     while True:
         chances = np.exp(-np.logaddexp(0, -inputs @ line))
