@@ -119,7 +119,7 @@ WITH RECURSIVE worded AS (
     SELECT reached.doc_id, links.other FROM reached JOIN links ON links.one = reached.other
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY 1) USING (doc_id)
 """
 
 
@@ -179,23 +179,28 @@ FROM measured
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents as sequences of 4096 tokens, cut where that saves padding."""
-    tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
-    return pack_texts(docs, tokenizer, END_ID, LAYOUT, by_word=True)
-
+    """Pack the documents into sequences of 4096 tokens, cutting them where that saves padding.
 
-def piece_index(sequences: DataFrame) -> DataFrame:
-    """A row for each piece of the sequences: where it is from and lies, and a checksum of its ids."""
+    There is a row for each piece, with its origin, its place in a sequence and its ``token_ids``.
+    The pieces of a sequence follow each other.
+    """
+    tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
+    sequences = pack_texts(docs, tokenizer, END_ID, LAYOUT, by_word=True)
     pieces = sequences.select("sequence_id", "token_ids", F.inline("segments"))
-    checksum = "crc32(substring(token_ids, 4 * offset + 1, 4 * length)) AS ids_crc32"
     return pieces.selectExpr(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        *["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"],
+        "substring(token_ids, 4 * offset + 1, 4 * length) AS token_ids",
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies, once all are packed into sequences."""
-    return piece_index(pack_documents(spread(read_corpus(spark, data_dir)), tokenizer_dir))
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies once all are packed, with a checksum of its ids."""
+    return pack_documents(spread(read_corpus(spark, data_dir)), tokenizer_dir).selectExpr(
+        *["doc_id", "start", "length", "crc32(token_ids) AS ids_crc32"],
+        *["doc_tokens", "sequence_id", "offset"],
+    )
 
 
 def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
