@@ -13,18 +13,12 @@ from pyspark.sql import functions as F
 from pigeonhole.llm.language import fit_prototypes, identify_languages
 from pigeonhole.llm.mixing import cycled_weights, mix_sources
 from pigeonhole.llm.near_duplicates import drop_near_duplicates
-from pigeonhole.llm.queries import (
-    RECIPE,
-    SOURCE_WEIGHTS,
-    held_out,
-    pack_documents,
-    piece_index,
-    read_corpus,
-)
+from pigeonhole.llm.queries import RECIPE, SOURCE_WEIGHTS, held_out, pack_documents, read_corpus
 from pigeonhole.llm.toxicity import fit_toxicity, score_toxicity
 from pigeonhole.operators.staging import materialize_as_table, spread
 
-MIN_LANGUAGE_SCORE = 0.1
+# A text in a known language passes this cosine with about five different words.
+MIN_LANGUAGE_SCORE = 0.25
 
 
 def _enclosed(docs: DataFrame) -> DataFrame:
@@ -61,8 +55,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 4096 tokens, and return a row for each piece."""
-    return piece_index(pack_documents(spread(docs)))
+    """Pack every row into sequences of 4096 tokens, and return each piece with its token ids."""
+    return pack_documents(spread(docs))
 
 
 STAGES = [
