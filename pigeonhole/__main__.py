@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pigeonhole.catalog import JOBS
 from pigeonhole.session import build_session
@@ -19,15 +19,15 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    purposes = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items()]
+def _parser(jobs: Mapping[str, Callable], purpose: str) -> argparse.ArgumentParser:
+    purposes = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items()]
     parser = argparse.ArgumentParser(
         prog="pigeonhole",
-        description="Sort the tickets of an issue tracker into subsystems.",
+        description=purpose,
         epilog="\n".join(["jobs:", *purposes]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     parser.add_argument("folder", metavar="FOLDER", help="where the job's input is")
     parser.add_argument("--workspace", help="where the job stores its results and finds models")
     parser.add_argument("--output", help="a new folder to write the result to, not show it")
@@ -42,11 +42,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job."""
-    parser = _parser()
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    purpose: str = "Sort the tickets of an issue tracker into subsystems.",
+) -> None:
+    """Run one of the jobs."""
+    parser = _parser(jobs, purpose)
     arguments = parser.parse_args(argv)
-    job, options = JOBS[arguments.job], dict(arguments.option)
+    job, options = jobs[arguments.job], dict(arguments.option)
     if arguments.workspace:
         options["workspace"] = arguments.workspace
     known = list(inspect.signature(job).parameters)[2:]
