@@ -74,6 +74,11 @@ class Text:
         """The lines with a word that equal an earlier line."""
         return len(self.lines) - len(set(self.lines))
 
+    @cached_property
+    def dup_line_bytes(self) -> int:
+        """The bytes in those lines."""
+        return sum(map(len, self.lines)) - sum(map(len, set(self.lines)))
+
     @cached_property
     def n_repeat_words(self) -> int:
         """The words that lie in a run of three which the text holds more than once."""
@@ -96,9 +101,9 @@ class Rule(NamedTuple):
 DEFAULT_RULES = (
     Rule("too_short", lambda text: text.n_words < 50),
     Rule("repeated_phrases", lambda text: 2 * text.n_repeat_words > text.n_words),
-    Rule("repeated_lines", lambda text: text.n_dup_lines > 0.3 * len(text.lines)),
-    Rule("many_symbols", lambda text: text.n_symbols > 0.1 * text.n_words),
-    Rule("few_letters", lambda text: text.n_letter_words < 0.7 * text.n_words),
+    Rule("repeated_lines", lambda text: 5 * text.dup_line_bytes > len(text.utf8)),
+    Rule("many_symbols", lambda text: 10 * text.n_symbols > text.n_words),
+    Rule("few_letters", lambda text: 10 * text.n_letter_words < 7 * text.n_words),
     Rule("odd_words", lambda text: not 2 * text.n_words <= text.word_chars <= 15 * text.n_words),
 )
 

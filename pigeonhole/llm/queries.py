@@ -165,13 +165,14 @@ WITH parts AS (
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,
         coalesce(covered, 0) AS n_repeat_words,
-        len(lines) AS n_lines,
+        5 * (strlen(array_to_string(lines, '')) - strlen(array_to_string(list_distinct(lines), '')))
+            > strlen(body) AS repeats_lines,
         len([word FOR word IN words IF regexp_matches(word, '[\pL\p{Nl}\p{No}]')]) AS n_letter_words
     FROM parts LEFT JOIN covered USING (serial)
 )
-SELECT * EXCLUDE (n_lines, n_letter_words),
+SELECT * EXCLUDE (repeats_lines, n_letter_words),
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
-    NOT base_failed AND n_dup_lines <= 0.3 * n_lines AND n_symbols <= 0.1 * n_words
+    NOT base_failed AND NOT repeats_lines AND n_symbols <= 0.1 * n_words
         AND n_letter_words >= 0.7 * n_words
         AND word_chars BETWEEN 2 * n_words AND 15 * n_words AS kept
 FROM measured
@@ -240,3 +241,17 @@ def unigram_token_counts(
     """Each document's number of tokens, with the 32,000 pieces read as a unigram vocabulary."""
     model = tokenizer_path(COUNTING_MODEL, tokenizer_dir)
     return count_tokens(spread(read_corpus(spark, data_dir)), model).select("doc_id", "n_tokens")
+
+
+JOBS = (
+    balanced_shards,
+    source_mix,
+    document_languages,
+    near_duplicate_groups,
+    toxicity_scores,
+    quality_verdicts,
+    packed_pieces,
+    similar_vector_groups,
+    licence_findings,
+    unigram_token_counts,
+)
