@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pigeonhole.llm.batches import per_worker
-from pigeonhole.llm.tokenizing import Encoder
+from pigeonhole.llm.tokenizing import Encoder, WordEncoder
 from pigeonhole.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -33,7 +33,9 @@ _PIECES = pa.schema(
     dict.fromkeys(["doc_id", "repeat", "start", "doc_tokens"], pa.int64())
     | dict.fromkeys(["token_ids", "loss_mask"], pa.binary())
 )
-_SEGMENT = pa.struct(dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "offset"], pa.int64()))
+_SEGMENT = pa.struct(
+    dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "offset"], pa.int64())
+)
 _SEQUENCES = pa.schema(
     {
         "sequence_id": pa.int64(),
@@ -216,15 +218,17 @@ def pack_texts(
     Args:
         tokenizer_file: A file of the ``tokenizers`` library. Executors need no copy of it.
         prompt: A column of instructions, whose tokens come before the text's and bear no loss.
-        by_word: See :class:`pigeonhole.llm.tokenizing.Encoder`.
+        by_word: Use the faster :class:`~pigeonhole.llm.tokenizing.WordEncoder`.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = per_worker(docs.sparkSession, lambda: Encoder(definition, by_word))
+    kind = WordEncoder if by_word else Encoder
+    encoder = per_worker(docs.sparkSession, lambda: kind(definition))
     end = np.array([end_id], _ID)
 
     def examples(batch: pa.RecordBatch) -> Iterator[tuple]:
         asked = encoder()(batch["prompt"]) if prompt else repeat(end[:0])
-        for doc_id, given, text in zip(batch["doc_id"].to_pylist(), asked, encoder()(batch["text"])):
+        texts = encoder()(batch["text"])
+        for doc_id, given, text in zip(batch["doc_id"].to_pylist(), asked, texts):
             ids = np.concatenate([given, text, end])
             bears_loss = np.ones(len(ids), bool)
             bears_loss[: len(given)] = False

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import batched, chain
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,49 +17,102 @@ ship_with_tasks(__name__)
 
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
-_PROBE = " It's  a test,\nline\t2 . \r\n"
+_PROBE = " It's  a test,\nof line\t2 . End.\r\n"
+
+
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 class Encoder:
-    """Encodes whole texts, without special tokens, truncation or padding.
+    """Encodes whole texts with the tokenizer of a JSON ``definition``, adding no special tokens."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = _load(definition)
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text in turn. A null text has none."""
+        for part in portions(texts):
+            some = texts[part].fill_null("").to_pylist()
+            for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield np.array(encoded.ids, np.uint32)
+
 
-    Args:
-        definition: The JSON text of the tokenizer.
-        by_word: Encode each distinct word only once, which is several times faster. That gives
-            the same ids only if the tokenizer splits at white space and drops it.
+def _word_by_word(texts: pa.Array, cache: WordCache) -> pa.ListArray:
+    words = pc.ascii_split_whitespace(texts)
+    ids = cache(words.flatten())
+    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+
+class WordEncoder:
+    """Like :class:`Encoder`, but several times faster, as it encodes each distinct word once.
+
+    That suits tokenizers that drop white space, and never join a letter with a full stop or comma
+    after it. Others are refused if a trial text shows the difference.
     """
 
-    def __init__(self, definition: str, by_word: bool = False):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache = WordCache(self._word_ids) if by_word else None
-        if by_word and self._word_ids(_PROBE.split()).values != self._text_ids([_PROBE]).values:
-            raise ValueError("This tokenizer keeps white space, so it cannot encode by word")
+    def __init__(self, definition: str):
+        self._whole, self._tokenizer = Encoder(definition), _load(definition)
+        self._added_ids = [*self._tokenizer.get_added_tokens_decoder()]
+        normalizer, self._tokenizer.normalizer = self._tokenizer.normalizer, None
+        self._normalize = normalizer.normalize_str if normalizer else str
+        word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        tokens = self._tokenizer.get_vocab()
+        self._widths = np.zeros(max(tokens.values()) + 1, int)
+        self._widths[[*tokens.values()]] = [len(token.removesuffix(word_end)) for token in tokens]
+        # Many a new word is an old one with a capital or a comma, so it is looked up again without.
+        self._as_written = WordCache(self._written_ids)
+        self._normalized = WordCache(self._normalized_ids)
+        probe = pa.array([_PROBE])
+        if not np.array_equal(*self(probe), *self._whole(probe)):
+            raise ValueError("This tokenizer gives other ids for a text than for its words")
 
-    def _text_ids(self, texts: list[str]) -> pa.ListArray:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([text.ids for text in encoded], _IDS)
+    def _ids_and_counts(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some normalized words end to end, and how many belong to each word.
 
-    def _word_ids(self, words: list[str]) -> pa.ListArray:
-        ids, lengths = [], [[0]]
+        Encoding them as one text takes half the time. That is used wherever the bytes of the
+        tokens add up to exactly those of the words, and so tell which belong to which.
+        """
+        text = " ".join(words)
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoded.ids, np.uint32)
+        word_ends = np.cumsum([0, *map(len, text.encode().split(b" "))])
+        token_ends = np.append(0, np.cumsum(self._widths[ids]))
+        places = np.searchsorted(token_ends, word_ends)
+        if word_ends[-1] == token_ends[-1] and (token_ends[places] == word_ends).all():
+            return ids, np.diff(places)
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoded.word_ids, int), minlength=len(words))
+        return np.array(encoded.ids, np.uint32), counts
+
+    def _normalized_ids(self, words: list[str]) -> pa.ListArray:
+        if not words:
+            return pa.array([], _IDS)
+        ids, counts = zip(*map(self._ids_and_counts, batched(words, _WORDS_PER_CALL)))
+        offsets = np.cumsum(np.concatenate([[0], *counts]), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+
+    def _written_ids(self, words: list[str]) -> pa.ListArray:
+        if not words:
+            return pa.array([], _IDS)
+        normalized = []
         for some in batched(words, _WORDS_PER_CALL):
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoded.ids)
-            lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-        offsets = np.cumsum(np.concatenate(lengths), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32))
-
-    def _portion_ids(self, texts: pa.Array) -> list[np.ndarray]:
-        if self._cache is None:
-            ids = self._text_ids(texts.to_pylist())
-            return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
-        words = pc.ascii_split_whitespace(texts)
-        ids = self._cache(words.flatten())
-        return np.split(ids.values.to_numpy(), ids.offsets.take(words.offsets).to_numpy()[1:-1])
-
-    def __call__(self, texts: pa.Array) -> chain[np.ndarray]:
+            at_once = self._normalize(" ".join(some)).split(" ")
+            is_plain = len(at_once) == len(some) and all(some) and "".join(some).isprintable()
+            normalized += at_once if is_plain else map(self._normalize, some)
+        spaced = pc.replace_substring_regex(normalized, r"([a-zß-öø-ÿ])([.,])$", r"\1 \2")
+        return _word_by_word(spaced, self._normalized)
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn. A null text has none."""
-        most_bytes = 2**20 if self._cache is None else 2**23
-        parts = portions(texts, most_bytes, most_rows=len(texts))
-        return chain.from_iterable(self._portion_ids(texts[part].fill_null("")) for part in parts)
+        for part in portions(texts, most_bytes=2**23, most_rows=len(texts)):
+            ids = _word_by_word(texts[part].fill_null(""), self._as_written)
+            values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
+            # Added tokens are matched before a text is normalized, so such texts are encoded whole.
+            added = np.flatnonzero(np.isin(values, self._added_ids, kind="sort"))
+            doubtful = set(np.searchsorted(ends, added, side="right").tolist())
+            for row, own in enumerate(np.split(values, ends[:-1])):
+                yield next(self._whole(texts[part][row : row + 1])) if row in doubtful else own
