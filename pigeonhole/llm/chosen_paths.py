@@ -99,31 +99,46 @@ def _likeness(nodes: pa.Array, families: pa.Array, sketches: pa.Array) -> pa.Arr
 
 
 def _blocks(search: PathSearch, sets: Column, shingles: Column) -> Column:
-    """The blocks that a node must be cut into for two of them to fit a task, texts included."""
+    """The blocks that some sets must be cut into for two of them to fit a task, texts included."""
     needed = F.ceil(F.greatest(sets / search.leaf_size, shingles / _SHINGLES_PER_BLOCK))
-    return F.least(needed, sets).alias("blocks")
+    return F.least(needed, sets)
 
 
 def _open_nodes(members: DataFrame, search: PathSearch) -> DataFrame:
-    """The nodes that have open pairs, with their ``blocks`` and whether they should ``branch``."""
+    """The nodes that have open pairs, with whether they should ``branch``, and else how to tile.
+
+    A ``main_family`` that fills more than one block gets ``main_blocks`` of its own, which never
+    meet each other. All other sets share the node's ``blocks``.
+    """
     likeness = F.arrow_udf(_likeness, "double")("node", "family", "sketch")
     by_family = members.withColumn("likeness", likeness).groupBy("node", "family")
     families = by_family.agg(
-        F.count("*").cast("double").alias("sets"),
+        F.count("*").alias("sets"),
         F.sum("n_shingles").alias("shingles"),
         F.sum("likeness").alias("likeness"),
         F.count("likeness").alias("probes"),
     )
-    sets = F.sum("sets")
-    partners_per_set = sets - F.sum(F.col("sets") ** 2) / sets
-    # Each branch keeps a pair together with a chance equal to its similarity.
-    pairs_kept = search.branches * F.zeroifnull(F.try_divide(F.sum("likeness"), F.sum("probes")))
+    own_blocks = _blocks(search, F.col("sets"), F.col("shingles")).alias("blocks")
+    large = F.when(own_blocks > 1, F.struct(own_blocks, "sets", "shingles", "family"))
     nodes = families.groupBy("node").agg(
         F.count("*").alias("families"),
-        _blocks(search, sets.cast("long"), F.sum("shingles")),
+        F.sum("sets").alias("sets"),
+        F.sum("shingles").alias("shingles"),
+        F.sum(F.col("sets") ** 2).alias("closed_pairs"),
+        F.zeroifnull(F.try_divide(F.sum("likeness"), F.sum("probes"))).alias("likeness"),
+        F.max(large).alias("main"),
+    )
+    partners_per_set = F.col("sets") - F.col("closed_pairs") / F.col("sets")
+    # Each branch keeps a pair together with a chance equal to its similarity.
+    pairs_kept = search.branches * F.col("likeness")
+    others = [F.col(name) - F.zeroifnull(f"main.{name}") for name in ("sets", "shingles")]
+    return nodes.where("families > 1").select(
+        "node",
         ((partners_per_set > search.leaf_size) & (pairs_kept < 0.8)).alias("branch"),
+        _blocks(search, *others).alias("blocks"),
+        F.zeroifnull("main.blocks").alias("main_blocks"),
+        F.col("main.family").alias("main_family"),
     )
-    return nodes.where("families > 1").drop("families")
 
 
 def _children(members: DataFrame, search: PathSearch) -> DataFrame:
@@ -136,7 +151,7 @@ def _children(members: DataFrame, search: PathSearch) -> DataFrame:
 
 
 def leaves(members: DataFrame, search: PathSearch) -> DataFrame:
-    """Branch the trees, all at once, and return the members of their leaves with ``blocks``."""
+    """Branch the trees, all at once, and return the members of the leaves with their plan."""
     found, columns = [], members.columns
     for depth in range(1, _MAX_DEPTH + 1):
         nodes = measured(_open_nodes(members, search))
@@ -148,23 +163,26 @@ def leaves(members: DataFrame, search: PathSearch) -> DataFrame:
     return reduce(DataFrame.unionByName, found, judged).drop("branch")
 
 
-def _block() -> Column:
-    return F.pmod(F.xxhash64("node", "serial"), F.col("blocks"))
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node", "serial"), F.col(blocks))
 
 
 def block_pairs(members: DataFrame) -> DataFrame:
-    """Put the members of leaves in a ``tile`` for every two blocks, so each pair meets once."""
-    placed = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tile = F.xxhash64("node", F.least(_block(), "other"), F.greatest(_block(), "other"))
-    side = F.signum(_block() - F.col("other")).cast("int")
+    """Put the members of leaves in a ``tile`` for every two blocks that can hold an open pair."""
+    is_main = F.col("family").eqNullSafe(F.col("main_family"))
+    block = F.when(is_main, F.col("blocks") + _block("main_blocks")).otherwise(_block("blocks"))
+    met = F.col("blocks") + F.when(is_main, 0).otherwise(F.col("main_blocks"))
+    placed = members.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+    tile = F.xxhash64("node", F.least(block, "other"), F.greatest(block, "other"))
+    side = F.signum(block - F.col("other")).cast("int")
     return placed.withColumns({"tile": tile, "side": side})
 
 
 def single_blocks(members: DataFrame, search: PathSearch) -> DataFrame:
     """Put each member in just the ``tile`` of its own block, where it meets part of its node."""
-    sizes = members.groupBy("node").agg(_blocks(search, F.count("*"), F.sum("n_shingles")))
-    sized = lookup_join(members, sizes, ["node"])
-    return sized.withColumns({"tile": F.xxhash64("node", _block()), "side": F.lit(0)})
+    blocks = _blocks(search, F.count("*"), F.sum("n_shingles")).alias("blocks")
+    sized = lookup_join(members, members.groupBy("node").agg(blocks), ["node"])
+    return sized.withColumns({"tile": F.xxhash64("node", _block("blocks")), "side": F.lit(0)})
 
 
 def _likely_clusters(
