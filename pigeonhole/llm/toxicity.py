@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -128,7 +129,7 @@ def fit_toxicity(
     labels: DataFrame,
     examples_per_class: int = 20_000,
     max_expressions: int = 1_000_000,
-    min_evidence: float = 20.0,
+    min_evidence: float | None = None,
 ) -> ToxicityModel:
     """Count the expressions of labelled documents, build both models, and calibrate them.
 
@@ -142,8 +143,8 @@ def fit_toxicity(
         examples_per_class: The most labelled documents of a class to learn from, drawn by a hash.
         max_expressions: The bound on the model, which is broadcast. Beyond it the rarest words
             that are not telling become unknown words, which favours neither class.
-        min_evidence: The G statistic from which an expression is telling. Chance reaches 20 about
-            once in 100,000 expressions; lower it if there are only a few dozen labels.
+        min_evidence: The G statistic from which an expression is telling. More examples give
+            chance more expressions to favour, so the default is twice the log of their number.
     """
     given = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     verdicts = materialize(given.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic")))
@@ -157,7 +158,10 @@ def fit_toxicity(
     def in_class(name: str, toxic: bool) -> Column:
         return F.sum(F.when(F.col("toxic") == toxic, F.col(name)).otherwise(0))
 
-    evidence = _evidence(in_class("texts", False), in_class("texts", True), _class_sizes(examples))
+    sizes = _class_sizes(examples)
+    evidence = _evidence(in_class("texts", False), in_class("texts", True), sizes)
+    if min_evidence is None:
+        min_evidence = 2 * math.log(max(sum(sizes), 2))
     expressions = counts.groupBy("level", "context", "item").agg(
         (evidence >= min_evidence).alias("telling"),
         in_class("uses", False).alias("ordinary"),
