@@ -67,13 +67,6 @@ def touch(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
-def size_and_time(spark: SparkSession, location: str) -> str:
-    """A file's size and the time it was written, which change when it is replaced."""
-    filesystem, path = _resolve(spark, location)
-    status = filesystem.getFileStatus(path)
-    return f"{status.getLen()}-{status.getModificationTime()}"
-
-
 def remembered(spark: SparkSession, folder: str, choose: Callable[[], str]) -> str:
     """The word that a folder holds as the name of a file. It is chosen on the first call."""
     if not glob(spark, folder, "*"):

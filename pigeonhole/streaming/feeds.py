@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pigeonhole.schemas import TABLES
 from pigeonhole.sources import filesystem
 from pigeonhole.sources.tables import table_path
-from pigeonhole.sources.workspace import workspace_folder
+from pigeonhole.sources.workspace import Dataset, workspace_folder
 from pigeonhole.streaming.job import StreamJob
 
 _SOURCE_OPTIONS = {
@@ -31,14 +31,14 @@ def follow_table(
     """Let a job handle the rows of its source that it has not seen, and return its result.
 
     The source is the job's table in ``data_dir``, unless another place is given. A folder grows by
-    new Parquet files, which a later run picks up. A single file is read once, and is refused if it
-    changes, as Spark cannot tell which of its rows are new.
+    new Parquet files, which a later run picks up. A file that changes after it was read is refused,
+    as Spark cannot tell which of its rows are new.
     """
     folder = f"{workspace_folder(spark, workspace)}/{job.name}"
     source = source or table_path(data_dir, job.source)
     pattern = filesystem.literal(source)
+    _require_unchanged(spark, pattern, Dataset(spark, f"{folder}/source_files"))
     if not filesystem.is_folder(spark, source):
-        _require_unchanged(spark, source, f"{folder}/source")
         # A stream takes a single file only as the match of a pattern.
         parent, slash, name = pattern.rpartition("/")
         pattern = f"{parent}{slash}{{{name}}}"
@@ -49,9 +49,13 @@ def follow_table(
     return job.result(spark, folder)
 
 
-def _require_unchanged(spark: SparkSession, file: str, memory: str) -> None:
-    state = filesystem.size_and_time(spark, file)
-    if filesystem.remembered(spark, memory, lambda: state) != state:
-        raise ChangedSourceError(
-            f"{file} has changed since it was streamed. Use a new workspace, or stream a folder."
-        )
+def _require_unchanged(spark: SparkSession, pattern: str, listings: Dataset) -> None:
+    """Compare the source's files with those of the last run, and store them for the next."""
+    files = spark.read.load(pattern, "binaryFile").select("path", "length", "modificationTime")
+    if listings.exists():
+        both = files.union(listings.latest().read(schema=files.schema)).distinct()
+        if changed := both.groupBy("path").count().where("count > 1").first():
+            raise ChangedSourceError(
+                f"{changed.path} has changed since it was read. Add new rows as new files."
+            )
+    listings.publish(files)
