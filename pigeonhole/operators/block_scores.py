@@ -55,8 +55,8 @@ class Scorer:
         cells = np.flatnonzero(pc.list_flatten(model_rows["learned"]).to_numpy())
         self._cell_entries, self._cell_variants = np.divmod(cells, len(self.variants))
         self._cell_shares = pc.list_flatten(model_rows["shares"]).to_numpy()
-        self._entry_terms = pc.list_parent_indices(model_rows["labels"]).to_numpy()
-        entry_labels = pc.list_flatten(model_rows["labels"]).combine_chunks()
+        self._entry_terms = pc.list_parent_indices(model_rows["label_keys"]).to_numpy()
+        entry_labels = pc.list_flatten(model_rows["label_keys"]).combine_chunks()
         self._entry_labels = entry_labels.dictionary_encode()
 
         items = bags["bag"].combine_chunks()
@@ -104,7 +104,7 @@ class Scorer:
         terms = self._entry_terms[entries]
         weight_sums = self._cell_shares[cells] * self._rarity(variant, 1)
         lifts = np.log1p(weight_sums / self.family.variants[variant].smoothing)
-        positions = pc.index_in(self._entry_labels.dictionary, labels["label"])
+        positions = pc.index_in(self._entry_labels.dictionary, labels["label_key"])
         owners = positions.take(self._entry_labels.indices.take(entries)).to_numpy()
 
         for label, unseen in enumerate(labels["unseen_log_likelihood"].to_numpy()):

@@ -21,40 +21,46 @@ from pigeonhole.operators.naive_bayes import Model
 
 PREDICTION = ("predicted", "score", "confidence")
 
-_LABEL_FIGURES = "struct(variant, label, issue_count, log_prior, unseen_log_likelihood) AS figures"
+_LABEL_FIGURES = """struct(
+    variant, label, xxhash64(label) AS label_key, issue_count, log_prior, unseen_log_likelihood
+) AS figures"""
+
+
+def _weighs_terms(family: Family) -> bool:
+    return any(variant.weighted_scoring for variant in family.variants)
 
 
 def _sparse_terms(terms: DataFrame, family: Family) -> DataFrame:
     """Just what scoring needs of some rows of a model's term table.
 
-    A term has a cell for each of its ``labels`` and each variant that the block needs. Most cells
-    of a family are zero. So ``learned`` marks the others, and ``shares`` has only their values:
-    the weight sums, but for the factor that all terms have in common.
+    A term has a cell for each of its ``label_keys`` and each variant that the block needs. Most
+    cells of a family are zero. So ``learned`` marks the others, and ``shares`` has only their
+    values: the weight sums, but for the factor that all terms have in common.
     """
     shares = ", ".join(
         f"entry.mass_{index} / {f'greatest(ctf_{index}, 1)' if variant.is_weighted else 1}"
         for index, variant in enumerate(family.variants)
     )
     needed = f"array(array({shares})[variant])" if family.scored_apart else f"array({shares})"
-    weighs = any(variant.weighted_scoring for variant in family.variants)
     ctf = ", ".join(family.names("ctf"))
     cells = f"flatten(transform(entries, entry -> {needed})) AS cells"
     return terms.selectExpr("*", cells).selectExpr(
         f"* EXCEPT (entries, cells, {ctf})",
-        "entries.label AS labels",
+        "transform(entries.label, label -> xxhash64(label)) AS label_keys",
         "CAST(cells AS ARRAY<BOOLEAN>) AS learned",
         "array_remove(cells, 0) AS shares",
-        *([f"array({ctf}) AS ctf"] if weighs else []),
+        *([f"array({ctf}) AS ctf"] if _weighs_terms(family) else []),
     )
 
 
 def _most_bytes(model: Model) -> DataFrame:
-    """For each term, the size of its row of :func:`_sparse_terms` if no cell were zero."""
-    variants = len(model.family.variants)
-    per_label = 8 + 9 * (1 if model.family.scored_apart else variants)
-    texts = f"concat_ws('', {', '.join([*model.family.by, 'term'])}, entries.label)"
-    fixed = 144 + 8 * variants
-    return model.terms.selectExpr(f"{fixed} + octet_length({texts}) + {per_label}L * size(entries)")
+    """For each term, a bound on its row of :func:`_sparse_terms` that takes no look at any cell."""
+    family, variants = model.family, len(model.family.variants)
+    knowing = f"size(array_remove(array({', '.join(family.names('ctf'))}), 0))"
+    per_label = "17L" if family.scored_apart else f"({8 + variants} + 8L * {knowing})"
+    texts = f"concat_ws('', {', '.join([*family.by, 'term'])})"
+    fixed = 112 + 8 * len(family.by) + (24 + 8 * variants) * _weighs_terms(family)
+    return model.terms.selectExpr(f"{fixed} + octet_length({texts}) + {per_label} * size(entries)")
 
 
 def blocks_and_model_rows(bags: DataFrame, model: Model) -> tuple[Blocks, DataFrame]:

@@ -55,6 +55,12 @@ def fold_variants(train_on: str = "fold", settings: Variant = STANDARD) -> list[
 OTHER_FOLDS = Family(fold_variants(train_on="rest"), scored_apart=True)
 
 
+def bags_by_fold(issues: DataFrame, *keep: Column | str) -> DataFrame:
+    """Bags of the labelled issues for ``OTHER_FOLDS``, in blocks that mostly hold a single fold."""
+    bags = token_bags(issues.where(is_labelled()), *keep, label(), ticket_fold())
+    return in_blocks(bags.sortWithinPartitions("fold"))
+
+
 def fit_and_predict(bags: DataFrame, family: Family) -> DataFrame:
     """Fit every variant to the bags that it trains on, and predict those that it tests."""
     return predict(bags, fit(bags, family))

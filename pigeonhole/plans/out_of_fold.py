@@ -14,9 +14,9 @@ from pigeonhole.operators.scoring import rank_labels
 from pigeonhole.operators.validation import (
     OTHER_FOLDS,
     accuracy,
+    bags_by_fold,
     correct_count,
     fit_and_predict,
-    folded_bags,
     per_index,
 )
 from pigeonhole.sources.tables import read_issues
@@ -26,7 +26,7 @@ CONFIDENCE_THRESHOLDS = (0.0, 0.5, 0.9, 0.99, 0.999, 0.9999)
 
 
 def _out_of_fold(spark: SparkSession, data_dir: str, *keep: Column) -> DataFrame:
-    bags = folded_bags(read_issues(spark, data_dir), "record_id", *keep)
+    bags = bags_by_fold(read_issues(spark, data_dir), "record_id", *keep)
     return fit_and_predict(bags, OTHER_FOLDS)
 
 
@@ -124,7 +124,7 @@ def suggestion_hit_rates(spark: SparkSession, data_dir: str, count: int = 3) ->
 
     That tells how long the list on a triage screen should be.
     """
-    bags = folded_bags(read_issues(spark, data_dir))
+    bags = bags_by_fold(read_issues(spark, data_dir))
     ranked = rank_labels(bags, fit(bags, OTHER_FOLDS), count)
     hits = ", ".join(f"count_if(rank <= {n} AND predicted = label)" for n in range(1, count + 1))
     return (

@@ -12,7 +12,7 @@ from pigeonhole.operators.calibration import curve_value, fit_curve, predict_wit
 from pigeonhole.operators.naive_bayes import fit
 from pigeonhole.operators.staging import materialize
 from pigeonhole.operators.tickets import newly_labelled, ticket_history
-from pigeonhole.operators.validation import OTHER_FOLDS, folded_bags, hits_on_issues
+from pigeonhole.operators.validation import OTHER_FOLDS, bags_by_fold, hits_on_issues
 from pigeonhole.plans.training import MODEL_DATASET, model_sizes, version_from_issues
 from pigeonhole.schemas import TICKET
 from pigeonhole.sources.model_store import is_in_use, put_in_use, read_model, refresh_model
@@ -63,7 +63,7 @@ def calibrate_confidence(
     predictions are right at each margin over the runner-up, and saved with the model. One row per
     waiting record; ``calibrated_confidence`` is null if there was nothing to learn the curve from.
     """
-    bags = folded_bags(read_issues(spark, data_dir), "record_id")
+    bags = bags_by_fold(read_issues(spark, data_dir), "record_id")
     tried = predict_with_margins(bags, fit(bags, OTHER_FOLDS), "record_id", "label")
     examples = tried.dropna().selectExpr("margin", "predicted = label AS is_correct")
     with dataset(spark, workspace, "calibrated_model").new_version() as version:
