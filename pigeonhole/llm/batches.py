@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -62,27 +63,39 @@ def per_worker[Tool](spark: SparkSession, build: Callable[[], Tool]) -> Callable
     def tool() -> Tool:
         state = shared.value
         if "tool" not in state:
+            # Workers outlive jobs, and would otherwise hold on to what the last one has left.
+            gc.collect()
+            pa.default_memory_pool().release_unused()
             state["tool"] = pickle.loads(state["build"])()
         return state["tool"]
 
     return tool
 
 
+def _extended(column: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    """Append without copying the column, but for a last chunk that is still small."""
+    chunks = column.chunks
+    if chunks and len(chunks[-1]) < 2**16:
+        more = pa.concat_arrays([chunks.pop(), more])
+    return pa.chunked_array([*chunks, more])
+
+
 class WordCache:
     """Remembers a costly function of words, for as many as fit ``most_bytes``.
 
     Words beyond that are worked out again each time, so results never depend on the bound.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], most_bytes: int = 48 * 2**20):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], most_bytes: int = 40 * 2**20):
         self._compute = compute
         self._most_bytes = most_bytes
-        self._words = pa.array([], pa.string())
-        self._values = compute([])
+        self._words = pa.chunked_array([], pa.string())
+        self._values = pa.chunked_array([], compute([]).type)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The function's value for each of the words."""
         encoded = words.cast(pa.string()).dictionary_encode()
+        pa.default_memory_pool().release_unused()
         distinct = encoded.dictionary
         # The lookup table is built from the batch, which is the smaller side.
         places = pc.index_in(self._words, value_set=distinct)
@@ -90,9 +103,9 @@ class WordCache:
         missing = np.delete(np.arange(len(distinct)), known)
         new_words = distinct.take(missing)
         new_values = self._compute(new_words.to_pylist())
-        values = pa.concat_arrays([self._values.filter(places.is_valid()), new_values])
+        values = pa.concat_arrays([*self._values.filter(places.is_valid()).chunks, new_values])
         if self._words.nbytes + self._values.nbytes < self._most_bytes:
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._values = pa.concat_arrays([self._values, new_values])
+            self._words = _extended(self._words, new_words)
+            self._values = _extended(self._values, new_values)
         value_of_distinct = np.argsort(np.concatenate([known, missing]))
         return values.take(value_of_distinct[encoded.indices.to_numpy()])

@@ -99,9 +99,10 @@ def fit_prototypes(docs: DataFrame, dimensions: int = 2048, seed: int = 0) -> Pr
         "lang", F.posexplode("vector").alias("dimension", "amount")
     )
     summed = cells.groupBy("lang", "dimension").agg(F.sum("amount").alias("amount"))
-    table = summed.orderBy("lang", "dimension").limit(MAX_LANGUAGES * dimensions + 1).toArrow()
+    table = summed.limit(MAX_LANGUAGES * dimensions + 1).toArrow()
     if len(table) > MAX_LANGUAGES * dimensions:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
+    table = table.sort_by([("lang", "ascending"), ("dimension", "ascending")])
     vectors = table["amount"].to_numpy().reshape(-1, dimensions)
     return Prototypes(table["lang"][::dimensions].to_pylist(), vectors.astype(float), seed)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -55,7 +56,8 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        self._whole, self._tokenizer = Encoder(definition), _load(definition)
+        self._definition, self._tokenizer = definition, _load(definition)
+        expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._added_ids = [*self._tokenizer.get_added_tokens_decoder()]
         normalizer, self._tokenizer.normalizer = self._tokenizer.normalizer, None
         self._normalize = normalizer.normalize_str if normalizer else str
@@ -66,10 +68,13 @@ class WordEncoder:
         # Many a new word is an old one with a capital or a comma, so it is looked up again without.
         self._as_written = WordCache(self._written_ids)
         self._normalized = WordCache(self._normalized_ids)
-        probe = pa.array([_PROBE])
-        if not np.array_equal(*self(probe), *self._whole(probe)):
+        if next(self(pa.array([_PROBE]))).tolist() != expected:
             raise ValueError("This tokenizer gives other ids for a text than for its words")
 
+    @cached_property
+    def _whole(self) -> Encoder:
+        return Encoder(self._definition)
+
     def _ids_and_counts(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some normalized words end to end, and how many belong to each word.
 
@@ -108,7 +113,7 @@ class WordEncoder:
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn. A null text has none."""
-        for part in portions(texts, most_bytes=2**23, most_rows=len(texts)):
+        for part in portions(texts, most_bytes=6 * 2**20, most_rows=len(texts)):
             ids = _word_by_word(texts[part].fill_null(""), self._as_written)
             values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
             # Added tokens are matched before a text is normalized, so such texts are encoded whole.
