@@ -9,6 +9,7 @@ pairs are computed again. No link is lost, and the number of tiles is quadratic
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ ship_with_tasks(__name__)
 
 _CODE_BYTES_PER_BLOCK = 2**22
 _ROWS_PER_PRODUCT = 256
+_TILES_PER_TASK = 4
 # Covers the rounding of the bound's own arithmetic, part of which has single precision.
 _ROUNDING = 1e-5
 _TILE = ("dimensions", "low", "high")
@@ -119,10 +121,16 @@ def _confirmed(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _tiles(classes: DataFrame, block_size: int) -> DataFrame:
-    """Each block of codes as one row, once for every tile that it is in."""
+    """Each block of codes as one row, once for every tile that it is in.
+
+    Blocks are smaller than ``block_size`` where it takes that to give every task some tiles.
+    """
     sized = classes.select("serial", "vector", F.size("vector").alias("dimensions"))
     share = F.greatest(F.lit(1 / block_size), F.col("dimensions") / _CODE_BYTES_PER_BLOCK)
-    counts = sized.groupBy("dimensions").agg(F.ceil(F.count("*") * share).alias("blocks"))
+    tasks = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for_tasks = F.lit(math.sqrt(2 * _TILES_PER_TASK * tasks))
+    wanted = F.greatest(F.count("*") * share, F.least(F.count("*") / _ROWS_PER_PRODUCT, for_tasks))
+    counts = sized.groupBy("dimensions").agg(F.ceil(wanted).alias("blocks"))
     placed = lookup_join(sized, counts, ["dimensions"]).withColumn(
         "block", F.pmod(F.xxhash64("serial"), F.col("blocks"))
     )
