@@ -20,7 +20,8 @@ BROADCAST_BUDGET_SETTING = "spark.pigeonhole.broadcastBytes"
 DEFAULT_BROADCAST_BUDGET = 32 * 2**20
 
 
-def _broadcast_budget(table: DataFrame) -> int:
+def broadcast_budget(table: DataFrame) -> int:
+    """The most bytes that one join may broadcast."""
     return int(table.sparkSession.conf.get(BROADCAST_BUDGET_SETTING, str(DEFAULT_BROADCAST_BUDGET)))
 
 
@@ -29,14 +30,14 @@ def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
 
     Left to itself, Spark would go by an estimate that ignores how lists multiply rows.
     """
-    return rows.hint("broadcast" if size_in_bytes <= _broadcast_budget(rows) else "merge")
+    return rows.hint("broadcast" if size_in_bytes <= broadcast_budget(rows) else "merge")
 
 
 def _least_hot_demand(table: DataFrame, demand: str) -> int:
     """The least power of two such that rows in that much demand fit the budget; 0 if all fit."""
     bits = F.length(F.bin(demand)).alias("bits")
     tiers = table.groupBy(bits).agg(total_bytes(table)).collect()  # At most 64 rows.
-    room = _broadcast_budget(table)
+    room = broadcast_budget(table)
     for bit_count, size in sorted(tiers, reverse=True):
         room -= size
         if room < 0:
@@ -58,8 +59,6 @@ def split_join(
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     on = list(on)
-    if how == "inner" and rows.agg(total_bytes(rows)).first()[0] <= _broadcast_budget(rows):
-        return F.broadcast(rows).join(table, on)
     least = _least_hot_demand(table, demand)
     if least == 0:
         return rows.join(F.broadcast(table), on, how)
@@ -78,13 +77,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` of any size that has one row per key.
 
-    The table is measured, and broadcast if it is small. Otherwise the keys of ``rows`` are counted
-    for a :func:`split_join`.
+    A side is measured as it is materialized, and broadcast if it is small. Otherwise the keys of
+    ``rows`` are counted for a :func:`split_join`.
     """
     on = list(on)
     table, size = table if isinstance(table, Measured) else measured(table)
-    if size <= _broadcast_budget(table):
+    if size <= broadcast_budget(table):
         return rows.join(F.broadcast(table), on, how)
-    rows = materialize(rows)
+    rows, size = measured(rows)
+    if how == "inner" and size <= broadcast_budget(rows):
+        return F.broadcast(rows).join(table, on)
     wanted = rows.groupBy(*on).agg(F.count("*").alias("_demand")).join(table.hint("merge"), on, how)
     return split_join(rows, materialize(wanted), on, "_demand", how).drop("_demand")

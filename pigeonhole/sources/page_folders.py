@@ -13,7 +13,9 @@ from pigeonhole.functions.issue_xml import (
 )
 from pigeonhole.functions.records import filled, filled_record
 from pigeonhole.operators.groups import numbered
+from pigeonhole.operators.joins import broadcast_if_small
 from pigeonhole.operators.pages import checked_issues
+from pigeonhole.operators.staging import measured, spread
 from pigeonhole.schemas import PAGE_SIZE
 from pigeonhole.sources.files import read_xml_folder, write_files
 
@@ -47,6 +49,7 @@ def write_page_folder(issues: DataFrame, folder: str) -> DataFrame:
     """Write issues as ``<project>/<offset>.xml``, 1000 to a page, by number and ``record_id``.
 
     Nulls are written as their defaults, and characters that XML forbids are dropped.
+    Only the keys are sorted, so each issue needs a ``record_id`` of its own.
     The result has the ``page_offset`` and ``name`` of each file.
     """
     keyed = issues.withColumns(
@@ -55,7 +58,10 @@ def write_page_folder(issues: DataFrame, folder: str) -> DataFrame:
             "issue_number": filled("issue_number"),
         }
     )
-    placed = numbered(keyed, "place", by=["project"], order=["issue_number", "record_id"])
+    keys = keyed.select("project", "issue_number", "record_id")
+    ordered = numbered(keys, "place", by=["project"], order=["issue_number", "record_id"])
+    places = broadcast_if_small(*measured(ordered.select("record_id", "place")))
+    placed = spread(keyed).join(places, "record_id")
     entries = placed.withColumns(filled_record()).select(
         "project",
         (F.col("place") - F.col("place") % PAGE_SIZE).alias("page_offset"),
