@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pigeonhole.llm.batches import per_worker, portions
-from pigeonhole.llm.kneser_ney import WORD, ClassModels, count_expressions
+from pigeonhole.llm.kneser_ney import PAIR, STEM, WORD, ClassModels, count_expressions
 from pigeonhole.llm.shingles import minhashes, permutations, shingle_set
-from pigeonhole.operators.staging import materialize
+from pigeonhole.operators.staging import materialize, observed
 from pigeonhole.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _COPY_PROBES = 16
+_EXPRESSION = ["level", "context", "item"]
+# The hash of no letters, which is the stem of no word.
+_POOLED_STEM = 0
 
 
 class ToxicityModel(NamedTuple):
@@ -84,6 +87,55 @@ def _expression_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield from count_expressions(batch["text"][part], toxic[part]).to_batches()
 
 
+def class_counts(examples: DataFrame, min_evidence: float | None = None) -> DataFrame:
+    """The ``ordinary`` and ``toxic`` uses of all words, and of the ``telling`` stems and pairs."""
+    counts = examples.select("text", "toxic").mapInArrow(
+        _expression_counts,
+        "level byte, context long, item long, toxic boolean, uses long, texts long",
+    )
+
+    def in_class(name: str, toxic: bool) -> Column:
+        return F.sum(F.when(F.col("toxic") == toxic, F.col(name)).otherwise(0))
+
+    sizes = _class_sizes(examples)
+    evidence = _evidence(in_class("texts", False), in_class("texts", True), sizes)
+    if min_evidence is None:
+        min_evidence = 2 * math.log(max(sum(sizes), 2))
+    expressions = counts.groupBy(*_EXPRESSION).agg(
+        (evidence >= min_evidence).alias("telling"),
+        in_class("uses", False).alias("ordinary"),
+        in_class("uses", True).alias("toxic"),
+    )
+    return expressions.where(F.col("telling") | (F.col("level") == WORD))
+
+
+def pool_neutral_words(counts: DataFrame, max_expressions: int) -> DataFrame:
+    """Add up the words of :func:`class_counts` that are neither telling nor in a telling pair.
+
+    Both classes give such a word the same share of its stem, and a stem that tells nothing the same
+    share of the shared counts. These shares cancel, so pooling changes no likelihood ratio. What is
+    left has at most five rows per telling expression and one more, whatever the vocabulary.
+    """
+    counts, (found,) = observed(counts, F.count_if("telling"), as_table=True)
+    if found > max_expressions:
+        raise ValueError(f"{found} expressions are telling: raise min_evidence or max_expressions")
+    telling, words = counts.where("telling"), counts.where(F.col("level") == WORD)
+    pairs = telling.where(F.col("level") == PAIR)
+    in_pairs = pairs.select(F.explode(F.array("context", "item")).alias("item"))
+    named = F.broadcast(words.where("telling").select("item").union(in_pairs).distinct())
+    kept, neutral = words.join(named, "item", "left_semi"), words.join(named, "item", "left_anti")
+
+    telling_stems = telling.where(F.col("level") == STEM).selectExpr("item AS stem")
+    stems = F.broadcast(telling_stems.union(kept.select("context")).distinct())
+    pools = neutral.join(stems, F.col("context") == F.col("stem"), "left").groupBy(
+        "level", "telling", F.coalesce("stem", F.lit(_POOLED_STEM)).alias("context")
+    )
+    pooled = pools.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    return kept.unionByName(pooled.withColumn("item", F.xxhash64("context"))).unionByName(
+        telling.where(F.col("level") != WORD)
+    )
+
+
 def _log_ratio(docs: DataFrame, models: ClassModels) -> Column:
     """The toxic less the ordinary log-likelihood of a text, per word; null without words."""
     shared = per_worker(docs.sparkSession, lambda: models)
@@ -141,36 +193,16 @@ def fit_toxicity(
         docs: Rows with ``doc_id`` and ``text``.
         labels: Rows with ``doc_id`` and ``toxic``, which is 0 or 1.
         examples_per_class: The most labelled documents of a class to learn from, drawn by a hash.
-        max_expressions: The bound on the model, which is broadcast. Beyond it the rarest words
-            that are not telling become unknown words, which favours neither class.
+        max_expressions: More telling expressions than this are an error, which bounds the model
+            that is broadcast. The vocabulary has no bound.
         min_evidence: The G statistic from which an expression is telling. More examples give
             chance more expressions to favour, so the default is twice the log of their number.
     """
     given = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     verdicts = materialize(given.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic")))
     examples = _originals(_sampled_texts(docs, verdicts, examples_per_class))
-
-    counts = examples.select("text", "toxic").mapInArrow(
-        _expression_counts,
-        "level byte, context long, item long, toxic boolean, uses long, texts long",
-    )
-
-    def in_class(name: str, toxic: bool) -> Column:
-        return F.sum(F.when(F.col("toxic") == toxic, F.col(name)).otherwise(0))
-
-    sizes = _class_sizes(examples)
-    evidence = _evidence(in_class("texts", False), in_class("texts", True), sizes)
-    if min_evidence is None:
-        min_evidence = 2 * math.log(max(sum(sizes), 2))
-    expressions = counts.groupBy("level", "context", "item").agg(
-        (evidence >= min_evidence).alias("telling"),
-        in_class("uses", False).alias("ordinary"),
-        in_class("uses", True).alias("toxic"),
-    )
-    needed = expressions.where(F.col("telling") | (F.col("level") == WORD))
-    order = [F.desc("telling"), F.expr("ordinary + toxic").desc(), "level", "context", "item"]
-    table = needed.orderBy(*order).limit(max_expressions).toArrow().to_pandas()
-    models = ClassModels(table)
+    counts = pool_neutral_words(class_counts(examples, min_evidence), max_expressions)
+    models = ClassModels(counts.toArrow().to_pandas().sort_values(_EXPRESSION))
 
     tried = examples.select(_log_ratio(docs, models).alias("ratio"), "toxic").toArrow().drop_null()
     ordered = tried.sort_by([("ratio", "ascending"), ("toxic", "ascending")])

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from pigeonhole.llm.kneser_ney import PAIR, WORD, ClassModels, count_expressions, words_of
-from pigeonhole.llm.toxicity import fit_toxicity, score_toxicity
+from pigeonhole.llm.toxicity import class_counts, fit_toxicity, pool_neutral_words, score_toxicity
 from tests.llm.corpus import doc, frame, odd_docs, prose
 
 
@@ -74,6 +74,27 @@ def test_words_stems_and_pairs_are_caught_but_not_the_words_of_a_copied_text(spa
     assert [row.predicted for row in scored] == [row.doc_id for row in scored]
 
 
+@pytest.fixture(scope="module")
+def counts(spark):
+    texts = [(_text(n, "go", "away snarfle" if n < 2 else "away"), False) for n in range(60)]
+    texts += [(_text(n, "go away", f"snarf snarf{prose(n, 1)[0]}"), True) for n in range(60, 100)]
+    return class_counts(spark.createDataFrame(texts, "text string, toxic boolean"))
+
+
+def test_pooled_words_give_the_ratios_of_the_whole_vocabulary(counts):
+    whole, pooled = counts.toPandas(), pool_neutral_words(counts, 100).toPandas()
+    assert len(pooled) <= 5 * whole["telling"].sum() + 1 < len(whole) / 10
+    inserted = ["go away", "away go", "snarf", "snarfle", "snarfish", "unseen", ""]
+    texts = pa.array([_text(n, words) for n in (3, 70, 500) for words in inserted])
+    expected = np.diff(ClassModels(whole).mean_log_likelihoods(texts))
+    assert np.diff(ClassModels(pooled).mean_log_likelihoods(texts)) == pytest.approx(expected)
+
+
+def test_too_many_telling_expressions_are_refused_rather_than_cut(counts):
+    with pytest.raises(ValueError, match="telling"):
+        pool_neutral_words(counts, 1)
+
+
 def test_length_alone_does_not_change_the_ratio(spark, model):
     docs = [doc(times, f"{_text(500, 'snarf')} " * times) for times in (1, 300)]
     once, often = score_toxicity(frame(spark, docs), model).collect()
