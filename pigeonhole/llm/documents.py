@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pigeonhole.operators.joins import broadcast_if_small
-from pigeonhole.operators.staging import measured, total_bytes
+from pigeonhole.operators.joins import broadcast_budget
+from pigeonhole.operators.staging import observed, total_bytes
 
 WORD = r"[^\x20\x09-\x0D]+"
 _REPEATS_PER_LIST = 2**16
+_BYTES_PER_FILTER_ROW = 24
 
 
 def word_count() -> Column:
@@ -32,18 +33,38 @@ def with_fields(rows: DataFrame, values: Column, *names: str) -> DataFrame:
     return rows.withColumns({name: values[name] for name in names})
 
 
+def possible_matches(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """All rows whose ``key`` is in ``table``, and few others. The rows are not shuffled.
+
+    The keys set bits in a Bloom filter that fits the broadcast budget however many they are. Too
+    many of them only let more rows through.
+    """
+    cells = max(broadcast_budget(table) // _BYTES_PER_FILTER_ROW, 1)
+    cell = F.pmod(F.xxhash64("key"), F.lit(cells))
+    bits = (f"shiftleft(1L, int(shiftright(xxhash64(key), {low}) & 63))" for low in (46, 52, 58))
+    mask = F.expr(" | ".join(bits))
+    marks = table.groupBy(cell.alias("_cell")).agg(F.bit_or(mask).alias("_marks"))
+    is_marked = (F.col("_cell") == cell) & (F.col("_marks").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(marks), is_marked, "left_semi")
+
+
 def fetch_documents(table: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
     """Add to each row of ``table`` one row of ``docs`` with its ``key``, as struct ``document``.
 
     The table has one row per key, and counts in ``repeats`` the rows of ``docs`` that have it. If
-    it is measured to be small, only the texts of repeated rows are shuffled.
+    it is measured to be small, only the texts of repeated rows are shuffled. Otherwise those that
+    may be wanted are shuffled once, after each task has merged the repeats that it holds.
     """
-    table, size = measured(table)
+    is_repeated = F.col("repeats") > 1
+    table, (size, has_repeats) = observed(table, total_bytes(table), F.bool_or(is_repeated))
     keyed = docs.select(key.alias("key"), F.struct("*").alias("document"))
-    fetched = keyed.join(broadcast_if_small(table.where("repeats = 1"), size), "key")
-    repeated = table.where("repeats > 1")
-    if repeated_size := repeated.agg(total_bytes(repeated)).first()[0]:
-        copies = keyed.join(broadcast_if_small(repeated, repeated_size), "key")
+    if size > broadcast_budget(table):
+        wanted = possible_matches(keyed, table)
+        distinct = wanted.dropDuplicates(["key"]) if has_repeats else wanted
+        return distinct.join(table.hint("merge"), "key")
+    fetched = keyed.join(F.broadcast(table.where(~is_repeated)), "key")
+    if has_repeats:
+        copies = keyed.join(F.broadcast(table.where(is_repeated)), "key")
         fetched = fetched.unionByName(copies.dropDuplicates(["key"]))
     return fetched
 
