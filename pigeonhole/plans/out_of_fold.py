@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pigeonhole.functions.records import DEFAULTS, FOLD_COUNT, display_id
 from pigeonhole.operators.groups import summed
-from pigeonhole.operators.naive_bayes import fit
+from pigeonhole.operators.naive_bayes import fit_for_tests
 from pigeonhole.operators.scoring import rank_labels
 from pigeonhole.operators.validation import (
     OTHER_FOLDS,
@@ -125,7 +125,7 @@ def suggestion_hit_rates(spark: SparkSession, data_dir: str, count: int = 3) ->
     That tells how long the list on a triage screen should be.
     """
     bags = bags_by_fold(read_issues(spark, data_dir))
-    ranked = rank_labels(bags, fit(bags, OTHER_FOLDS), count)
+    ranked = rank_labels(bags, fit_for_tests(bags, OTHER_FOLDS), count)
     hits = ", ".join(f"count_if(rank <= {n} AND predicted = label)" for n in range(1, count + 1))
     return (
         ranked.selectExpr("count_if(rank = 1) AS total", f"array({hits}) AS per_length")
