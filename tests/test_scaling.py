@@ -39,3 +39,19 @@ def test_each_block_is_scored_in_a_task_of_its_own(spark, configure):
     bags = word_bags(spark, ["a b"] * 20)
     tasks = predict(bags, fit(bags)).select("block", F.spark_partition_id()).distinct().collect()
     assert len({task for _, task in tasks}) == len(tasks) == 4
+
+
+@pytest.mark.parametrize("apart", [False, True])
+def test_rows_of_common_terms_are_not_shuffled_to_each_block(spark, configure, apart):
+    configure(BLOCK_SIZE_SETTING, 100)
+    draw = random.Random(0)
+    texts = [" ".join(f"w{draw.randrange(2000)}" for _ in range(9)) + " the" for _ in range(300)]
+    bags = word_bags(spark, texts)
+    model = fit(bags, Family([*THIRDS, Variant(weighted_scoring=True)], scored_apart=apart))
+    expected = rows_of(predict(bags, model))
+
+    configure(BROADCAST_BUDGET_SETTING, 1000)
+    _, rows = blocks_and_model_rows(bags, model)
+    assert {row.shares is None for row in rows.where("term = 'the'").collect()} == {True}
+    assert not rows.where("size(shares) > 0").isEmpty()
+    assert_same_rows(predict(bags, model), expected)
