@@ -14,7 +14,7 @@ vocabulary stays a distributed table. Only the labels of one term are ever gathe
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,10 +56,19 @@ def fit(bags: DataFrame, family: Family = ONE_MODEL, keep: Keeper = _checkpoint)
     """Learn the ``label`` column, which must not be null, from token bags."""
     bags = bags.withColumn("copies", F.lit(1))
     terms = keep(_term_table(_term_counts(bags, family), family), "terms")
+    return _with_labels(terms, bags, family, keep)
+
+
+def _with_labels(terms: DataFrame, bags: DataFrame, family: Family, keep: Keeper) -> Model:
     totals = _label_totals(terms, _issue_counts(bags, family), family)
     return Model(terms, keep(label_table(totals, family), "labels"), family)
 
 
+def _for_tests(terms: DataFrame, bags: DataFrame, family: Family) -> Model:
+    model = _with_labels(terms, bags, family, _checkpoint)
+    return replace(model, terms=terms.where("is_met").drop("is_met"))
+
+
 def fit_for_tests(bags: DataFrame, family: Family) -> Model:
     """Like :func:`fit`, for predicting the tested ones among these very bags.
 
@@ -68,9 +77,18 @@ def fit_for_tests(bags: DataFrame, family: Family) -> Model:
     """
     bags = bags.withColumn("copies", F.lit(1))
     terms = materialize(_term_table(_term_counts(bags, family, with_tests=True), family))
-    totals = _label_totals(terms, _issue_counts(bags, family), family)
-    labels = materialize(label_table(totals, family))
-    return Model(terms.where("is_met").drop("is_met"), labels, family)
+    return _for_tests(terms, bags, family)
+
+
+def fit_for_tests_and_use(bags: DataFrame, family: Family, keep: Keeper) -> tuple[Model, Model]:
+    """:func:`fit_for_tests`, and from the same pass the standard model of all bags to ``keep``."""
+    bags, last = bags.withColumn("copies", F.lit(1)), len(family.variants)
+    wider = replace(family, variants=[*family.variants, Variant(tests="false")])
+    terms = materialize(_term_table(_term_counts(bags, wider, with_tests=True), wider))
+    entries = f"transform(entries, e -> struct(e.label, e.issues, e.mass_{last} AS mass_0))"
+    whole = terms.selectExpr(*family.by, "term", f"ctf_{last} AS ctf_0", f"{entries} AS entries")
+    for_use = _with_labels(keep(whole, "terms"), bags, Family(by=family.by), keep)
+    return _for_tests(terms.drop(f"ctf_{last}"), bags, family), for_use
 
 
 def update(model: Model, bags: DataFrame, keep: Keeper = _checkpoint) -> Model:

@@ -9,7 +9,7 @@ from pigeonhole.functions.records import is_labelled, label, ticket_fold
 from pigeonhole.operators.bags import token_bags
 from pigeonhole.operators.blocks import in_blocks
 from pigeonhole.operators.calibration import curve_value, fit_curve, predict_with_margins
-from pigeonhole.operators.naive_bayes import fit
+from pigeonhole.operators.naive_bayes import fit_for_tests_and_use
 from pigeonhole.operators.staging import materialize
 from pigeonhole.operators.tickets import newly_labelled, ticket_history
 from pigeonhole.operators.validation import OTHER_FOLDS, bags_by_fold, hits_on_issues
@@ -64,10 +64,10 @@ def calibrate_confidence(
     waiting record; ``calibrated_confidence`` is null if there was nothing to learn the curve from.
     """
     bags = bags_by_fold(read_issues(spark, data_dir), "record_id")
-    tried = predict_with_margins(bags, fit(bags, OTHER_FOLDS), "record_id", "label")
-    examples = tried.dropna().selectExpr("margin", "predicted = label AS is_correct")
     with dataset(spark, workspace, "calibrated_model").new_version() as version:
-        model = fit(bags, keep=version.write)
+        per_fold, model = fit_for_tests_and_use(bags, OTHER_FOLDS, keep=version.write)
+        tried = predict_with_margins(bags, per_fold, "record_id", "label")
+        examples = tried.dropna().selectExpr("margin", "predicted = label AS is_correct")
         curve = version.write(fit_curve(examples), "curve")
     waiting = in_blocks(token_bags(waiting_issues(spark, data_dir), "record_id"))
     guesses = predict_with_margins(waiting, model, "record_id")

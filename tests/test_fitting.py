@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pigeonhole.operators import naive_bayes
 from pigeonhole.operators.naive_bayes import fit, fit_for_tests
 from pigeonhole.operators.scoring import predict
 from pigeonhole.operators.staging import materialize
@@ -28,3 +29,11 @@ def test_model_for_tests_counts_every_term_but_lists_only_those_it_will_meet(spa
     assert sorted(row.term for row in lean.terms.collect()) == ["all", "half0", "half1"]
     assert_same_rows(lean.labels, rows_of(whole.labels))
     assert_same_rows(predict(bags, lean), rows_of(predict(bags, whole)))
+
+
+def test_model_for_use_from_the_same_pass_equals_one_fitted_alone(spark):
+    bags = word_bags(spark, [f"all all own{n} half{n % 2}" for n in range(30)], 4)
+    tested, used = naive_bayes.fit_for_tests_and_use(bags, Family(THIRDS), lambda rows, _: rows)
+    assert used.terms.dtypes == fit(bags).terms.dtypes
+    for model, alone in ((used, fit(bags)), (tested, fit(bags, Family(THIRDS)))):
+        assert_same_rows(predict(bags, model), rows_of(predict(bags, alone)))
