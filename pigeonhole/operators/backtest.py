@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pigeonhole.operators.bags import bag_terms
 from pigeonhole.operators.groups import summed
 from pigeonhole.operators.naive_bayes import Model, label_table
-from pigeonhole.operators.staging import materialize
+from pigeonhole.operators.staging import materialize, term_tasks
+from pigeonhole.operators.term_sums import partial_sums
 from pigeonhole.operators.variants import STANDARD, Family
 
 
@@ -49,29 +50,32 @@ def fit_to_earlier(bags: DataFrame, period: str) -> Model:
     """
     mass = STANDARD.mass(F.col("occurrences"), F.col("bag_length")).alias("mass")
     uses = bag_terms(bags).select("term", "label", period, F.col("occurrences").alias("uses"), mass)
-    history = _running_totals(summed(uses, "term", "label", period), period, ["term"])
-    of_term = f"OVER (PARTITION BY term, {period})"
+    key = ["term", "label", period]
+    sums = summed(partial_sums(uses, key).repartition(term_tasks(bags), "term"), *key)
+    state = F.expr("struct(label, mass AS mass_0, mass_after, uses > 0 AS is_known)")
     states = materialize(
-        history.selectExpr(
-            "*",
-            f"sum(uses) {of_term} AS ctf_0",
-            f"sum(uses_after) {of_term} AS ctf_after",
-            f"label = min(label) {of_term} AS is_first",
+        _running_totals(sums, period, ["term"])
+        .groupBy("term", period)
+        .agg(
+            F.sum("uses").alias("ctf_0"),
+            F.sum("uses_after").alias("ctf_after"),
+            F.collect_list(state).alias("states"),
         )
     )
-    entries = F.expr("collect_list(struct(label, mass AS mass_0)) AS entries")
-    terms = states.where("uses > 0").groupBy(period, "term", "ctf_0").agg(entries)
+    entries = "filter(states, state -> state.is_known) AS entries"
+    terms = states.where("ctf_0 > 0").selectExpr(period, "term", "ctf_0", entries)
 
-    changes = states.selectExpr(
+    placed = states.selectExpr("*", "posexplode(states) AS (place, state)")
+    changes = placed.select("*", "state.*").selectExpr(
         "label",
         period,
-        "int(uses = 0) AS term_count",
-        "int(ctf_0 = 0 AND is_first) AS first_terms",
-        "mass_after - mass AS mass",
-        "mass_after / ctf_after - mass / greatest(ctf_0, 1) AS mass_per_ctf",
+        "int(NOT is_known) AS term_count",
+        "int(ctf_0 = 0 AND place = 0) AS first_terms",
+        "mass_after - mass_0 AS mass",
+        "mass_after / ctf_after - mass_0 / greatest(ctf_0, 1) AS mass_per_ctf",
     )
     issues = bags.selectExpr("label", period, "1 AS issue_count")
     added = summed(changes.unionByName(issues, allowMissingColumns=True).fillna(0), "label", period)
     totals = _running_totals(added, period, []).selectExpr(*added.columns, "0 AS variant")
     family = Family(by=[period])
-    return Model(materialize(terms), materialize(label_table(totals, family)), family)
+    return Model(terms, materialize(label_table(totals, family)), family)
