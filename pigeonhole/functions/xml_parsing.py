@@ -35,6 +35,9 @@ FIELD = pa.struct(
 COMMENT = pa.struct(dict.fromkeys(COMMENT_ATTRIBUTES, pa.string()))
 ELEMENT = pa.struct({"tag": pa.string(), "fields": pa.list_(FIELD), "comments": pa.list_(COMMENT)})
 
+# As Python objects, the content of a document takes many times the bytes of its text.
+_BYTES_AT_ONCE = 2**20
+
 
 def _parses(parser: expat.XMLParserType, document: str | bytes | None) -> bool:
     try:
@@ -73,10 +76,25 @@ def _element(issue: Element) -> tuple:
     return issue.tag, [*map(_field, fields)], [*map(_comment, comments)]
 
 
+def _read_all(bodies: pa.Array, read: Callable[[Element], object], kind: pa.DataType) -> pa.Array:
+    """What ``read`` finds at the root of each document, converted to Arrow a few at a time."""
+    parts, values, size = [], [], 0
+    for body in bodies:
+        document = body.as_py()
+        root = _root(document)
+        values.append(None if root is None else read(root))
+        size += len(document or "")
+        if size >= _BYTES_AT_ONCE:
+            parts.append(pa.array(values, kind))
+            values, size = [], 0
+    return pa.concat_arrays([*parts, pa.array(values, kind)])
+
+
 def _from_root(body: Column | str, read: Callable[[Element], object], kind: pa.DataType) -> Column:
     def read_xml(bodies: pa.Array) -> pa.Array:
-        roots = (_root(document.as_py()) for document in bodies)
-        return pa.array([None if root is None else read(root) for root in roots], kind)
+        found = _read_all(bodies, read, kind)
+        pa.default_memory_pool().release_unused()
+        return found
 
     # Marked so that the optimizer does not copy the call into filters and parse everything twice.
     return F.arrow_udf(read_xml, from_arrow_type(kind)).asNondeterministic()(body)
