@@ -13,7 +13,7 @@ from pigeonhole.functions.text import ngrams, stack_frames, words
 from pigeonhole.functions.tokens import ISSUE_FIELDS, TextField
 from pigeonhole.operators.bags import bag_terms, token_bags, token_lists, token_rows, vocabulary
 from pigeonhole.operators.groups import most_frequent
-from pigeonhole.operators.staging import spread
+from pigeonhole.operators.staging import spread_texts
 from pigeonhole.sources.tables import read_issues
 from pigeonhole.sources.workspace import dataset
 
@@ -28,7 +28,7 @@ TITLE_FIRST_FIELDS = (
 def _word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each issue's ``summary`` and ``description``."""
     lists = [words(name).alias(name) for name in ("summary", "description")]
-    return spread(read_issues(spark, data_dir)).select(*lists)
+    return spread_texts(read_issues(spark, data_dir)).select(*lists)
 
 
 def _items_of(lists: DataFrame) -> DataFrame:

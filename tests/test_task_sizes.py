@@ -29,6 +29,11 @@ def test_bags_of_large_files_are_built_in_many_tasks(spark, large_dir):
     assert _task_count(bags.token_bags(read_issues(spark, large_dir))) == 22
 
 
+def test_words_of_large_files_are_counted_in_many_tasks(spark, large_dir, capsys):
+    text.ngram_counts(spark, large_dir).explain()
+    assert "RoundRobinPartitioning(22)" in capsys.readouterr().out
+
+
 def test_large_project_is_dealt_to_many_tasks(spark, large_dir):
     assert _task_count(tickets.in_project_order(read_issues(spark, large_dir))) == 22
 
