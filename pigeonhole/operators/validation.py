@@ -20,7 +20,6 @@ from pigeonhole.operators.bags import token_bags
 from pigeonhole.operators.blocks import in_blocks
 from pigeonhole.operators.naive_bayes import Model, fit_for_tests
 from pigeonhole.operators.scoring import predict, predict_issues
-from pigeonhole.operators.tickets import in_order_of
 from pigeonhole.operators.variants import STANDARD, Family, Variant
 
 # The split for comparing settings: fold 0 is tested, and the other folds train.
@@ -58,8 +57,8 @@ OTHER_FOLDS = Family(fold_variants(train_on="rest"), scored_apart=True)
 
 def bags_by_fold(issues: DataFrame, *keep: Column | str) -> DataFrame:
     """Bags of the labelled issues for ``OTHER_FOLDS``, in blocks that mostly hold a single fold."""
-    ordered = in_order_of(issues.where(is_labelled()), ticket_fold())
-    return in_blocks(token_bags(ordered, *keep, label(), ticket_fold()))
+    labelled, order = issues.where(is_labelled()), [ticket_fold(), label()]
+    return in_blocks(token_bags(labelled, *keep, label(), ticket_fold(), order=order))
 
 
 def fit_and_predict(bags: DataFrame, family: Family) -> DataFrame:

@@ -4,12 +4,21 @@ from __future__ import annotations
 
 import hashlib
 import random
+from pathlib import Path
+
+import pytest
 
 from pigeonhole.operators import blocks
+from pigeonhole.operators.validation import bags_by_fold
+from pigeonhole.sources.tables import read_issues
+from tests.building import issue, write_tables
 from tests.stages import stages_of
 from tests.test_scaling import word_bags
 
 WORDS = [hashlib.sha256(bytes(n)).hexdigest()[:40] for n in range(2000)]
+# In ``mixed_dir``, 4 labels share 100 terms, in each of 11 folds.
+LABEL_TERMS = 4 * 100
+FOLD_TERMS = 11 * LABEL_TERMS
 
 
 def _wordy_bags(spark):
@@ -29,3 +38,24 @@ def test_bags_reach_their_block_without_a_spelling_for_each_use(spark):
     arrived = cut.apply(lambda own, _: own.select(["id", "bag"]), cut.keys, schema)
     assert sum(stage.size for stage in stages_of(spark, arrived.collect)) < 6 * 500 * 100
     assert sorted(arrived.collect()) == sorted(sent.collect())
+
+
+@pytest.fixture
+def mixed_dir(tmp_path):
+    """Issues with the same words, whose labels and folds lie mixed."""
+    issues = [issue(n, f"l{n % 4}", description=" ".join(WORDS[:50])) for n in range(440)]
+    return write_tables(tmp_path, issues=issues)
+
+
+def _most_rows(spark, job, folder):
+    return max(stage.rows for stage in stages_of(spark, lambda: job(spark, folder).collect()))
+
+
+def test_tickets_in_order_of_their_fold_are_stored_only_as_bags(spark, mixed_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*"))
+    bags = bags_by_fold(read_issues(spark, mixed_dir))
+    assert len(set(shared.glob("*/rdd-*")) - before) == 1
+    groups = bags.select("fold", "label").collect()
+    assert len(groups) == 440
+    assert groups == sorted(groups)
