@@ -59,3 +59,14 @@ def test_tickets_in_order_of_their_fold_are_stored_only_as_bags(spark, mixed_dir
     groups = bags.select("fold", "label").collect()
     assert len(groups) == 440
     assert groups == sorted(groups)
+
+
+def test_cutting_blocks_shuffles_no_bags(spark, configure):
+    bags, cuts = _wordy_bags(spark), []
+    configure(blocks.BLOCK_BUDGET_SETTING, 2_000_000)
+    stages = stages_of(spark, lambda: cuts.append(blocks.Blocks(bags, _row_bytes(spark))))
+    assert cuts[0].keys.count() == 3
+    assert sum(stage.size for stage in stages) < 6 * 500 * 100
+
+    again = blocks.Blocks(cuts[0].bags.where("id < 100"), _row_bytes(spark))
+    assert again.bags.groupBy("block").count().collect() == [(0, 100)]
