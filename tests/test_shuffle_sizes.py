@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from pigeonhole.operators import blocks
+from pigeonhole.operators.term_sums import partial_sums
 from pigeonhole.operators.validation import bags_by_fold
 from pigeonhole.sources.tables import read_issues
 from tests.building import issue, write_tables
@@ -70,3 +71,10 @@ def test_cutting_blocks_shuffles_no_bags(spark, configure):
 
     again = blocks.Blocks(cuts[0].bags.where("id < 100"), _row_bytes(spark))
     assert again.bags.groupBy("block").count().collect() == [(0, 100)]
+
+
+@pytest.mark.parametrize("distinct", [10, 60_000])
+def test_task_hands_on_each_sum_once(spark, distinct):
+    term = f"lpad(id % {distinct}, 1000, '0') AS term"
+    sums = partial_sums(spark.range(0, 60_000, 1, 1).selectExpr(term, "1L AS uses"), ["term"])
+    assert sums.groupBy("uses").count().collect() == [(60_000 // distinct, distinct)]
