@@ -11,6 +11,7 @@ import pytest
 from pigeonhole.operators import blocks
 from pigeonhole.operators.term_sums import partial_sums
 from pigeonhole.operators.validation import bags_by_fold
+from pigeonhole.plans import validation
 from pigeonhole.sources.tables import read_issues
 from tests.building import issue, write_tables
 from tests.stages import stages_of
@@ -78,3 +79,7 @@ def test_task_hands_on_each_sum_once(spark, distinct):
     term = f"lpad(id % {distinct}, 1000, '0') AS term"
     sums = partial_sums(spark.range(0, 60_000, 1, 1).selectExpr(term, "1L AS uses"), ["term"])
     assert sums.groupBy("uses").count().collect() == [(60_000 // distinct, distinct)]
+
+
+def test_per_project_validation_sums_terms_before_the_shuffle(spark, mixed_dir):
+    assert _most_rows(spark, validation.per_project_validation, mixed_dir) < 1.5 * FOLD_TERMS
