@@ -83,3 +83,7 @@ def test_task_hands_on_each_sum_once(spark, distinct):
 
 def test_per_project_validation_sums_terms_before_the_shuffle(spark, mixed_dir):
     assert _most_rows(spark, validation.per_project_validation, mixed_dir) < 1.5 * FOLD_TERMS
+
+
+def test_random_split_report_sums_terms_before_the_shuffle(spark, mixed_dir):
+    assert _most_rows(spark, validation.random_split_report, mixed_dir) < 1.5 * FOLD_TERMS
