@@ -38,15 +38,19 @@ class Scorer:
     Args:
         bags: Rows with a ``bag``, and a flag for each variant in ``tested_by``.
         model_rows: A sparse row for each term, and the ``figures`` of each label without a term.
+        keep_bags: Whether results have the ``bag`` too, after the other columns of the bags.
 
     Attributes:
         variants: The variants that score this block.
     """
 
-    def __init__(self, bags: pa.Table, model_rows: pa.Table, family: Family) -> None:
+    def __init__(
+        self, bags: pa.Table, model_rows: pa.Table, family: Family, keep_bags: bool = False
+    ) -> None:
         self.family = family
         self.variants = [bags["variant"][0].as_py()] if family.scored_apart else [*family.indices]
-        self.bags = bags.drop_columns(["bag", "tested_by"] + ["variant"] * family.scored_apart)
+        described = bags.drop_columns(["tested_by"] + ["variant"] * family.scored_apart)
+        self.bags = described if keep_bags else described.drop_columns("bag")
         self.terms, self._model_rows = model_rows["term"], model_rows
         self._tested_by = bags["tested_by"]
         figures = model_rows["figures"].drop_null().combine_chunks()
@@ -169,13 +173,18 @@ def _choices(scorer: Scorer, variant: int) -> Iterator[pa.Table]:
         )
 
 
+def _where(rows: pa.Table, chosen: np.ndarray) -> pa.Table:
+    """The chosen rows, without a copy if that is all of them."""
+    return rows if chosen.all() else rows.filter(chosen)
+
+
 def best_labels(scorer: Scorer, count: int) -> pa.Table:
     """A block's rows of :func:`~pigeonhole.operators.scoring.rank_labels`."""
     ones = np.ones(len(scorer.bags), np.int32)
     return pa.concat_tables(
-        _with_columns(rows, variant=variant * ones, rank=rank * ones).filter(scorer.tested(variant))
-        for variant in scorer.variants
-        for rank, rows in enumerate(islice(_choices(scorer, variant), count), start=1)
+        _where(_with_columns(rows, variant=index * ones, rank=rank * ones), scorer.tested(index))
+        for index in scorer.variants
+        for rank, rows in enumerate(islice(_choices(scorer, index), count), start=1)
     )
 
 

@@ -2,7 +2,7 @@
 
 A label's score is its log prior plus the log likelihood of every occurrence in the bag that the
 model knows. The bags must come from :func:`~pigeonhole.operators.blocks.in_blocks`. Results keep
-all their columns but ``bag``.
+all their columns, but ``bag`` only with ``keep_bags``.
 """
 
 from __future__ import annotations
@@ -130,21 +130,26 @@ def blocks_and_model_rows(bags: DataFrame, model: Model) -> tuple[Blocks, DataFr
 
 
 def _score_blocks(
-    bags: DataFrame, model: Model, report: Callable[[Scorer], pa.Table], added: str
+    bags: DataFrame,
+    model: Model,
+    report: Callable[[Scorer], pa.Table],
+    added: str,
+    keep_bags: bool = False,
 ) -> DataFrame:
     """The rows that ``report`` gives for each block: its bags, with the ``added`` columns."""
     family = model.family
-    schema = StructType([*bags.drop("bag").schema, *StructType.fromDDL(added)])
+    bag = bags.select("bag").schema.toNullable() if keep_bags else []
+    schema = StructType([*bags.drop("bag").schema, *bag, *StructType.fromDDL(added)])
 
     def on_block(block_bags: pa.Table, model_rows: pa.Table) -> pa.Table:
-        return report(Scorer(block_bags, model_rows, family))
+        return report(Scorer(block_bags, model_rows, family, keep_bags))
 
     blocks, rows = blocks_and_model_rows(bags, model)
     complete = partial(_with_common_terms, blocks=blocks, model=model)
     return blocks.apply(on_block, rows, schema, complete)
 
 
-def rank_labels(bags: DataFrame, model: Model, count: int) -> DataFrame:
+def rank_labels(bags: DataFrame, model: Model, count: int, keep_bags: bool = False) -> DataFrame:
     """The ``count`` likeliest labels for each bag and ``variant`` that tests it, by ``rank``.
 
     A row has the ``predicted`` label with its ``score`` and ``confidence``, and ``label_score``,
@@ -153,12 +158,12 @@ def rank_labels(bags: DataFrame, model: Model, count: int) -> DataFrame:
     """
     choice = "predicted string, score double, confidence double, label_score double"
     added = f"{choice}, variant int, rank int"
-    return _score_blocks(bags, model, partial(best_labels, count=count), added)
+    return _score_blocks(bags, model, partial(best_labels, count=count), added, keep_bags)
 
 
-def predict(bags: DataFrame, model: Model) -> DataFrame:
+def predict(bags: DataFrame, model: Model, keep_bags: bool = False) -> DataFrame:
     """The first of :func:`rank_labels` for each bag and ``variant`` that tests it."""
-    return rank_labels(bags, model, 1).drop("rank")
+    return rank_labels(bags, model, 1, keep_bags).drop("rank")
 
 
 def predict_issues(issues: DataFrame, model: Model, *keep: Column | str) -> DataFrame:

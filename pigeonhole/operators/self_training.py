@@ -26,8 +26,8 @@ def adopt_confident_guesses(
     is_confident = or_else(F.col("confidence") >= min_confidence, False)
     adoptions = []
     for number in range(1, max_rounds + 1):
-        guesses = predict(bags.withColumn("kept_bag", F.col("bag")), model).drop("variant")
-        judged = materialize(guesses.withColumnsRenamed({"kept_bag": "bag", "predicted": "label"}))
+        guesses = predict(bags, model, keep_bags=True).drop("variant")
+        judged = materialize(guesses.withColumnRenamed("predicted", "label"))
         adopted = judged.where(is_confident)
         bags = judged.where(~is_confident).select(*bags.columns)
         adoptions.append(

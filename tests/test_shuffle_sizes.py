@@ -9,6 +9,9 @@ from pathlib import Path
 import pytest
 
 from pigeonhole.operators import blocks
+from pigeonhole.operators.naive_bayes import fit
+from pigeonhole.operators.scoring import predict
+from pigeonhole.operators.self_training import adopt_confident_guesses
 from pigeonhole.operators.term_sums import partial_sums
 from pigeonhole.operators.validation import bags_by_fold
 from pigeonhole.plans import validation
@@ -87,3 +90,11 @@ def test_per_project_validation_sums_terms_before_the_shuffle(spark, mixed_dir):
 
 def test_random_split_report_sums_terms_before_the_shuffle(spark, mixed_dir):
     assert _most_rows(spark, validation.random_split_report, mixed_dir) < 1.5 * FOLD_TERMS
+
+
+def test_self_training_sends_no_second_copy_of_the_bags_to_a_block(spark):
+    bags = _wordy_bags(spark).drop("label").withColumnRenamed("id", "record_id")
+    model = fit(word_bags(spark, WORDS[:2]))
+    once = stages_of(spark, lambda: predict(bags, model).collect())
+    in_a_round = stages_of(spark, lambda: adopt_confident_guesses(model, bags, 0.99, 1).collect())
+    assert max(stage.size for stage in in_a_round) < 1.1 * max(stage.size for stage in once)
