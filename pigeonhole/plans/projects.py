@@ -57,7 +57,7 @@ def per_project_triage(
         if project is not None:
             version.tag(_ONE_PROJECT)
             version.write(spark.createDataFrame([(project,)], "project string"), _ONE_PROJECT)
-        bags = token_bags(issues.where(is_labelled()), own, label())
+        bags = token_bags(issues.where(is_labelled()), own, label(), order=[own, label()])
         model = fit(bags, Family(by=["project"]), keep=version.write)
         waiting = in_project_order(issues.where(~is_labelled()))
         guesses = predict_issues(waiting, model, "record_id", own)

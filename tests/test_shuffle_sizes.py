@@ -14,7 +14,7 @@ from pigeonhole.operators.scoring import predict
 from pigeonhole.operators.self_training import adopt_confident_guesses
 from pigeonhole.operators.term_sums import partial_sums
 from pigeonhole.operators.validation import bags_by_fold
-from pigeonhole.plans import validation
+from pigeonhole.plans import projects, validation
 from pigeonhole.sources.tables import read_issues
 from tests.building import issue, write_tables
 from tests.stages import stages_of
@@ -98,3 +98,7 @@ def test_self_training_sends_no_second_copy_of_the_bags_to_a_block(spark):
     once = stages_of(spark, lambda: predict(bags, model).collect())
     in_a_round = stages_of(spark, lambda: adopt_confident_guesses(model, bags, 0.99, 1).collect())
     assert max(stage.size for stage in in_a_round) < 1.1 * max(stage.size for stage in once)
+
+
+def test_per_project_triage_sums_terms_before_the_shuffle(spark, mixed_dir):
+    assert _most_rows(spark, projects.per_project_triage, mixed_dir) < 2 * LABEL_TERMS
