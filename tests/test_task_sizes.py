@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from pigeonhole.operators import bags, staging, tickets, validation
+from pigeonhole.operators import bags, features, staging, tickets, validation
 from pigeonhole.plans import text
 from pigeonhole.sources.tables import read_issues
 from tests.building import issue, write_tables
@@ -42,3 +42,7 @@ def test_blocks_are_not_split_among_all_folds(spark, large_dir):
     folded = validation.bags_by_fold(read_issues(spark, large_dir))
     blocks = folded.select("block").distinct().count()
     assert folded.select("block", "fold").distinct().count() <= blocks + 10
+
+
+def test_vocabulary_of_large_files_is_summed_in_many_tasks(spark, large_dir):
+    assert _task_count(features.bag_vocabulary(bags.token_bags(read_issues(spark, large_dir)))) > 22
