@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from pigeonhole.operators import bags, features, staging, tickets, validation
+from pigeonhole.operators import bags, blocks, features, joins, staging, tickets, validation
 from pigeonhole.plans import text
 from pigeonhole.sources.tables import read_issues
 from tests.building import issue, write_tables
@@ -46,3 +47,18 @@ def test_blocks_are_not_split_among_all_folds(spark, large_dir):
 
 def test_vocabulary_of_large_files_is_summed_in_many_tasks(spark, large_dir):
     assert _task_count(features.bag_vocabulary(bags.token_bags(read_issues(spark, large_dir)))) > 22
+
+
+def test_blocks_of_large_files_are_measured_in_many_tasks(
+    spark, large_dir, configure, monkeypatch, capsys
+):
+    def explained(rows):
+        rows.explain()
+        return staging.materialize(rows)
+
+    blocked = blocks.in_blocks(bags.token_bags(read_issues(spark, large_dir)))
+    configure(joins.BROADCAST_BUDGET_SETTING, 1000)
+    monkeypatch.setattr(blocks, "materialize", explained)
+    blocks.Blocks(blocked, spark.range(4).selectExpr("string(id) AS term", f"{2**26}L AS bytes"))
+    tasks = re.findall(r"hashpartitioning\(digest#\w+, (\d+)\)", capsys.readouterr().out)
+    assert tasks == [str(staging.term_tasks(blocked))] * 2
