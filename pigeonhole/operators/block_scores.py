@@ -119,10 +119,10 @@ class Scorer:
             log_likelihoods[terms[seen]] += lifts[seen]
             yield evidence.amounts * log_likelihoods.take(evidence.terms)
 
-    def scores(self, evidence: Evidence) -> np.ndarray:
+    def scores(self, evidence: Evidence, with_priors: bool = True) -> np.ndarray:
         """A row per bag and a column per label: the log prior plus the :meth:`term_scores`."""
         priors = self.labels(evidence.variant)["log_prior"].to_numpy()
-        scores = np.tile(priors, (len(self.bags), 1))
+        scores = np.tile(priors if with_priors else np.zeros(len(priors)), (len(self.bags), 1))
         starts = np.flatnonzero(np.diff(evidence.bags, prepend=-1))
         for label, term_scores in enumerate(self.term_scores(evidence)):
             scores[evidence.bags[starts], label] += np.add.reduceat(term_scores, starts)
@@ -149,30 +149,38 @@ def _ranking(scores: np.ndarray) -> Iterator[np.ndarray]:
         remaining[np.arange(len(scores)), best] = -np.inf
 
 
-def _choices(scorer: Scorer, variant: int) -> Iterator[pa.Table]:
+def _choices(bags: pa.Table, labels: pa.Array, scores: np.ndarray) -> Iterator[pa.Table]:
     """The bags with their best label, then with their second best, and so on."""
-    labels, bags = scorer.labels(variant)["label"], np.arange(len(scorer.bags))
+    places = np.arange(len(bags))
     if len(labels) == 0:
         unknown = pa.nulls(len(bags), pa.float64())
         figures = dict.fromkeys(("score", "confidence", "label_score"), unknown)
-        yield _with_columns(scorer.bags, predicted=pa.nulls(len(bags), labels.type), **figures)
+        yield _with_columns(bags, predicted=pa.nulls(len(bags), labels.type), **figures)
         return
-    scores = scorer.scores(scorer.evidence(variant))
     # Only differences are raised, as the score of a long ticket would underflow on its own.
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     own = np.full(len(bags), -1)
-    if "label" in scorer.bags.column_names:
-        own = pc.index_in(scorer.bags["label"], labels).fill_null(-1).to_numpy()
+    if "label" in bags.column_names:
+        own = pc.index_in(bags["label"], labels).fill_null(-1).to_numpy()
     for chosen in _ranking(scores):
         yield _with_columns(
-            scorer.bags,
+            bags,
             predicted=labels.take(chosen),
-            score=scores[bags, chosen],
-            confidence=odds[bags, chosen] / odds.sum(axis=1),
-            label_score=pa.array(scores[bags, own], mask=own < 0),
+            score=scores[places, chosen],
+            confidence=odds[places, chosen] / odds.sum(axis=1),
+            label_score=pa.array(scores[places, own], mask=own < 0),
         )
 
 
+def ranked_labels(
+    bags: pa.Table, labels: pa.Array, scores: np.ndarray, variant: int, count: int
+) -> Iterator[pa.Table]:
+    """For each ``rank`` up to ``count``, the bags with the label that a variant's scores give."""
+    ones = np.ones(len(bags), np.int32)
+    for rank, rows in enumerate(islice(_choices(bags, labels, scores), count), start=1):
+        yield _with_columns(rows, variant=variant * ones, rank=rank * ones)
+
+
 def _where(rows: pa.Table, chosen: np.ndarray) -> pa.Table:
     """The chosen rows, without a copy if that is all of them."""
     return rows if chosen.all() else rows.filter(chosen)
@@ -180,12 +188,12 @@ def _where(rows: pa.Table, chosen: np.ndarray) -> pa.Table:
 
 def best_labels(scorer: Scorer, count: int) -> pa.Table:
     """A block's rows of :func:`~pigeonhole.operators.scoring.rank_labels`."""
-    ones = np.ones(len(scorer.bags), np.int32)
-    return pa.concat_tables(
-        _where(_with_columns(rows, variant=index * ones, rank=rank * ones), scorer.tested(index))
-        for index in scorer.variants
-        for rank, rows in enumerate(islice(_choices(scorer, index), count), start=1)
-    )
+    ranked = []
+    for index in scorer.variants:
+        labels, scores = scorer.labels(index)["label"], scorer.scores(scorer.evidence(index))
+        for rows in ranked_labels(scorer.bags, labels, scores, index, count):
+            ranked.append(_where(rows, scorer.tested(index)))
+    return pa.concat_tables(ranked)
 
 
 def contributions(scorer: Scorer) -> pa.Table:

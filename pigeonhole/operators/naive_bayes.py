@@ -38,6 +38,7 @@ class Model:
     Attributes:
         terms: One row per ``term``, with ``ctf_0``, ... and ``entries``. An entry is a ``label``
             that has the term, with the number of its ``issues`` and their summed ``mass_0``, ...
+            If it is fitted for tests, ``met_by`` flags the variants that know and will meet it.
         labels: One row per ``variant`` and ``label``, with ``issue_count``, ``term_count``,
             ``total_weight``, ``log_prior`` and ``unseen_log_likelihood``; and the variant's
             ``smoothing``, ``train_issues`` (N), ``label_count`` (K) and ``vocabulary_size`` (V).
@@ -66,7 +67,7 @@ def _with_labels(terms: DataFrame, bags: DataFrame, family: Family, keep: Keeper
 
 def _for_tests(terms: DataFrame, bags: DataFrame, family: Family) -> Model:
     model = _with_labels(terms, bags, family, _checkpoint)
-    return replace(model, terms=terms.where("is_met").drop("is_met"))
+    return replace(model, terms=terms.where("array_contains(met_by, true)"))
 
 
 def fit_for_tests(bags: DataFrame, family: Family) -> Model:
@@ -197,8 +198,8 @@ def _term_table(term_counts: DataFrame, family: Family) -> DataFrame:
         *[f"bit_or({name}) {of_term} AS {name}" for name in tests],
     )
     if tests:
-        is_met = " OR ".join(f"ctf_{i} > 0 AND {_flag('tests', i)}" for i in family.indices)
-        listed = listed.withColumn("is_met", F.expr(is_met)).drop(*tests)
+        met_by = ", ".join(f"ctf_{i} > 0 AND {_flag('tests', i)}" for i in family.indices)
+        listed = listed.withColumn("met_by", F.expr(f"array({met_by})")).drop(*tests)
     return listed.where("label = get(entries, 0).label").drop("label")
 
 

@@ -7,6 +7,7 @@ all their columns, but ``bag`` only with ``keep_bags``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -17,8 +18,9 @@ from pyspark.sql.types import StructType
 
 from pigeonhole.operators.bags import token_bags
 from pigeonhole.operators.block_scores import Scorer, best_labels, contributions
-from pigeonhole.operators.blocks import Blocks, in_blocks
+from pigeonhole.operators.blocks import Blocks, block_budget, in_blocks
 from pigeonhole.operators.naive_bayes import Model
+from pigeonhole.operators.slices import MOST_VISITS, Grid, rank_in_slices
 from pigeonhole.operators.variants import Family
 
 PREDICTION = ("predicted", "score", "confidence")
@@ -26,6 +28,7 @@ PREDICTION = ("predicted", "score", "confidence")
 _LABEL_FIGURES = """struct(
     variant, label, xxhash64(label) AS label_key, issue_count, log_prior, unseen_log_likelihood
 ) AS figures"""
+_LABEL_KEYS = "transform(entries.label, label -> xxhash64(label))"
 _SPARSE = ("CAST(cells AS ARRAY<BOOLEAN>) AS learned", "array_remove(cells, 0) AS shares")
 
 
@@ -53,9 +56,9 @@ def _sparse_terms(terms: DataFrame, family: Family) -> DataFrame:
     if family.scored_apart:
         cells = f"array({', '.join(f'transform(entries, entry -> {share})' for share in shares)})"
     ctf = ", ".join(family.names("ctf"))
-    rows = terms.selectExpr(
+    rows = terms.drop("met_by").selectExpr(
         f"* EXCEPT (entries, {ctf})",
-        "transform(entries.label, label -> xxhash64(label)) AS label_keys",
+        f"{_LABEL_KEYS} AS label_keys",
         f"{cells} AS cells",
         *([f"array({ctf}) AS ctf"] if _weighs_terms(family) else []),
     )
@@ -109,11 +112,50 @@ def _most_bytes(family: Family) -> Column:
     return F.expr(f"{fixed} + octet_length({texts}) + {cells} + {null_bits}")
 
 
+def _tested(bags: DataFrame, family: Family) -> DataFrame:
+    tested_by = f"array({', '.join(variant.tests for variant in family.variants)}) AS tested_by"
+    return bags.selectExpr("*", tested_by).where("array_contains(tested_by, true)")
+
+
+def _terms_by_variant(model: Model) -> DataFrame:
+    """Like :func:`_sparse_terms`, with a row for each ``variant`` that will meet a term."""
+    family = model.family
+    ctf = f"array({', '.join(family.names('ctf'))})"
+    masses = " ".join(f"WHEN {index} THEN entries.mass_{index}" for index in family.indices)
+    divisors = [f"ctf_{i}" if one.is_weighted else "1" for i, one in enumerate(family.variants)]
+    rows = model.terms.selectExpr("*", f"{_LABEL_KEYS} AS label_keys")
+    met = rows.selectExpr("*", "posexplode(met_by) AS (variant, is_met)").where("is_met")
+    own = met.selectExpr(
+        "variant",
+        "term",
+        "label_keys",
+        f"{ctf} AS ctf",
+        f"CASE variant {masses} END AS masses",
+        f"array_repeat(array({', '.join(divisors)})[variant], size(entries)) AS divisors",
+    )
+    cells = own.selectExpr("*", "zip_with(masses, divisors, (mass, by) -> mass / by) AS cells")
+    return cells.selectExpr("*", *_SPARSE).select("variant", "term", *_content(family))
+
+
+def _grid(bags: DataFrame, model: Model) -> Grid | None:
+    """The slices to send the bags to; None if blocks should fetch the model's rows instead."""
+    family = model.family
+    if not family.scored_apart or family.by or "met_by" not in model.terms.columns:
+        return None
+    sizes = [F.sum(F.when(F.col("met_by")[i], _most_bytes(family))) for i in family.indices]
+    largest = max(size or 1 for size in model.terms.agg(*sizes).first())
+    slices = math.ceil(largest / block_budget(bags))
+    tests = [F.avg(F.expr(f"if({variant.tests}, 1, 0)")) for variant in family.variants]
+    shares = [share or 0 for share in bags.agg(*tests).first()]
+    if slices * max(sum(shares), 1) > MOST_VISITS:
+        return None
+    return Grid.sized_for(bags, len(family.variants), slices, max(shares))
+
+
 def blocks_and_model_rows(bags: DataFrame, model: Model) -> tuple[Blocks, DataFrame]:
     """The blocks of the tested bags, and for each the model's rows for its terms and all labels."""
     family, by = model.family, model.family.by
-    tested_by = f"array({', '.join(variant.tests for variant in family.variants)}) AS tested_by"
-    tested = bags.selectExpr("*", tested_by).where("array_contains(tested_by, true)")
+    tested = _tested(bags, family)
     variant = f"explode(sequence(0, {max(family.indices)})) AS variant"
     row_bytes = model.terms.select(*by, "term", _most_bytes(family).alias("bytes"))
     if family.scored_apart:
@@ -158,6 +200,11 @@ def rank_labels(bags: DataFrame, model: Model, count: int, keep_bags: bool = Fal
     """
     choice = "predicted string, score double, confidence double, label_score double"
     added = f"{choice}, variant int, rank int"
+    if not keep_bags and (grid := _grid(bags, model)):
+        family, labels = model.family, model.labels.selectExpr("variant", _LABEL_FIGURES)
+        schema = StructType([*bags.drop("bag").schema, *StructType.fromDDL(added)])
+        terms = _terms_by_variant(model)
+        return rank_in_slices(_tested(bags, family), terms, labels, family, grid, count, schema)
     return _score_blocks(bags, model, partial(best_labels, count=count), added, keep_bags)
 
 
