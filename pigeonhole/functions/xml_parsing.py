@@ -58,6 +58,8 @@ def _root(document: str | bytes | None) -> Element | None:
 
 
 def _joined_text(elements: list[Element]) -> str:
+    if len(elements) == 1 and len(elements[0]) == 0:
+        return elements[0].text or ""
     return "".join([text for element in elements for text in element.itertext()])
 
 
