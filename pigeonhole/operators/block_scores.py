@@ -22,6 +22,17 @@ ship_with_tasks(__name__)
 # Scores this close are equal, so that the order of a floating-point sum never picks the winner.
 TIE_MARGIN = 1e-9
 
+# Unfolded, rows of the model take several times the bytes that they arrive in.
+_ROWS_AT_ONCE = 2048
+
+
+class Learned(NamedTuple):
+    """What one variant has seen: which term, with which label, and its gain in log likelihood."""
+
+    terms: np.ndarray
+    labels: np.ndarray
+    lifts: np.ndarray
+
 
 class Evidence(NamedTuple):
     """The terms of tested bags that one variant knows: which bag, which term, and how much."""
@@ -30,6 +41,7 @@ class Evidence(NamedTuple):
     bags: np.ndarray
     terms: np.ndarray
     amounts: np.ndarray
+    learned: Learned
 
 
 class Scorer:
@@ -56,14 +68,6 @@ class Scorer:
         figures = model_rows["figures"].drop_null().combine_chunks()
         self._labels = pa.Table.from_struct_array(figures).sort_by("label")
 
-        learned = pc.list_flatten(model_rows["learned"]).to_numpy()
-        self._learned = learned.astype(bool, copy=False).reshape(-1, len(self.variants))
-        self._cell_ends = self._learned.sum(axis=1).cumsum()
-        self._cell_shares = pc.list_flatten(model_rows["shares"]).to_numpy()
-        self._entry_terms = pc.list_parent_indices(model_rows["label_keys"]).to_numpy()
-        entry_labels = pc.list_flatten(model_rows["label_keys"]).combine_chunks()
-        self._entry_labels = entry_labels.dictionary_encode()
-
         items = bags["bag"].combine_chunks()
         item_terms, item_counts = items.flatten().flatten()
         term_indices = pc.index_in(item_terms, self.terms).cast(pa.int64())
@@ -84,14 +88,34 @@ class Scorer:
         train_issues = self.labels(variant)["issue_count"].to_numpy().sum()
         return self.family.variants[variant].rarity(train_issues, ctf)
 
-    def _entries(self, variant: int) -> np.ndarray:
-        return np.flatnonzero(self._learned[:, self.variants.index(variant)])
+    def _learned(self, variant: int) -> Learned:
+        """Read a variant's cells from the model's rows, a few rows at a time."""
+        family, width, column = self.family, 1, 0
+        if not family.scored_apart:
+            width = len(family.distinct_weights)
+            column = family.distinct_weights.index(family.weighed_as[variant])
+        batches = self._model_rows.to_batches(_ROWS_AT_ONCE)
+        count = sum(np.count_nonzero(_flags(rows)[column::width]) for rows in batches)
+        found = Learned(np.empty(count, np.int32), np.empty(count, np.int32), np.empty(count))
+        label_keys, rarity = self.labels(variant)["label_key"], self._rarity(variant, 1)
+        first_term, part = 0, slice(0, 0)
+        for rows in batches:
+            entries, columns = np.divmod(np.flatnonzero(_flags(rows)), width)
+            cells = np.flatnonzero(columns == column)
+            keys, entries = rows["label_keys"], entries[cells]
+            part = slice(part.stop, part.stop + len(cells))
+            found.terms[part] = first_term + keys.value_parent_indices().to_numpy()[entries]
+            found.labels[part] = pc.index_in(keys.flatten().take(entries), label_keys).to_numpy()
+            weight_sums = rows["shares"].flatten().to_numpy()[cells] * rarity
+            found.lifts[part] = np.log1p(weight_sums / family.variants[variant].smoothing)
+            first_term += len(rows)
+        return found
 
     def evidence(self, variant: int) -> Evidence:
         """What the variant has to go by."""
-        settings = self.family.variants[variant]
+        settings, learned = self.family.variants[variant], self._learned(variant)
         is_known = np.zeros(len(self.terms), bool)
-        is_known[self._entry_terms[self._entries(variant)]] = True
+        is_known[learned.terms] = True
         chosen = np.flatnonzero(is_known[self._item_terms] & self.tested(variant)[self._item_bags])
         bags, terms = self._item_bags[chosen], self._item_terms[chosen]
         amounts = _mixed(settings, self._item_counts)[chosen].astype(float)
@@ -99,20 +123,11 @@ class Scorer:
             lengths = _mixed(settings, self.bags["bag_length"].combine_chunks())
             ctf = pc.list_element(self._model_rows["ctf"], variant).take(terms).to_numpy()
             amounts = settings.mass(amounts, lengths[bags]) * self._rarity(variant, ctf)
-        return Evidence(variant, bags, terms, amounts)
+        return Evidence(variant, bags, terms, amounts, learned)
 
     def term_scores(self, evidence: Evidence) -> Iterator[np.ndarray]:
         """For each label in turn, the amounts of the evidence times their log likelihoods."""
-        variant, labels = evidence.variant, self.labels(evidence.variant)
-        entries = self._entries(variant)
-        from_end = self._learned[entries, self.variants.index(variant) :].sum(axis=1)
-        cells = self._cell_ends[entries] - from_end
-        terms = self._entry_terms[entries]
-        weight_sums = self._cell_shares[cells] * self._rarity(variant, 1)
-        lifts = np.log1p(weight_sums / self.family.variants[variant].smoothing)
-        positions = pc.index_in(self._entry_labels.dictionary, labels["label_key"])
-        owners = positions.take(self._entry_labels.indices.take(entries)).to_numpy()
-
+        labels, (terms, owners, lifts) = self.labels(evidence.variant), evidence.learned
         for label, unseen in enumerate(labels["unseen_log_likelihood"].to_numpy()):
             seen = np.flatnonzero(owners == label)
             log_likelihoods = np.full(len(self.terms), unseen)
@@ -129,6 +144,10 @@ class Scorer:
         return scores
 
 
+def _flags(model_rows: pa.RecordBatch) -> np.ndarray:
+    return model_rows["learned"].flatten().to_numpy(zero_copy_only=False)
+
+
 def _mixed(variant: Variant, counts: pa.Array) -> np.ndarray:
     """A column of counts, which in itemized bags has a count for each part."""
     if variant.mix is None:

@@ -46,13 +46,15 @@ def _sparse_terms(terms: DataFrame, family: Family) -> DataFrame:
     A term has a cell for each of its ``label_keys`` and each variant that the block needs. Most
     cells of a family are zero. So ``learned`` marks the others, and ``shares`` has only their
     values: the weight sums, but for the factor that all terms have in common. Variants that are
-    scored apart keep their ``cells`` until :func:`_of_own_variant` picks those of one.
+    scored apart keep their ``cells`` until :func:`_of_own_variant` picks those of one. Others share
+    a cell if they learn the same weights.
     """
     shares = [
         f"entry.mass_{index} / {f'greatest(ctf_{index}, 1)' if variant.is_weighted else 1}"
         for index, variant in enumerate(family.variants)
     ]
-    cells = f"flatten(transform(entries, entry -> array({', '.join(shares)})))"
+    distinct = ", ".join(shares[index] for index in family.distinct_weights)
+    cells = f"flatten(transform(entries, entry -> array({distinct})))"
     if family.scored_apart:
         cells = f"array({', '.join(f'transform(entries, entry -> {share})' for share in shares)})"
     ctf = ", ".join(family.names("ctf"))
@@ -101,14 +103,14 @@ def _with_common_terms(rows: DataFrame, blocks: Blocks, model: Model) -> DataFra
 
 def _most_bytes(family: Family) -> Column:
     """A close bound on the ``bytes`` that a term's row takes in a block."""
-    variants = len(family.variants)
+    variants, width = len(family.variants), len(family.distinct_weights)
     cells = "17L * size(entries)"
-    if variants > 1 and not family.scored_apart:
-        masses = ", ".join(family.names("entries.mass"))
-        cells = f"{8 + variants}L * size(entries) + 8L * size(array_remove(concat({masses}), 0))"
+    if width > 1 and not family.scored_apart:
+        masses = ", ".join(f"entries.mass_{index}" for index in family.distinct_weights)
+        cells = f"{8 + width}L * size(entries) + 8L * size(array_remove(concat({masses}), 0))"
     texts = f"concat_ws('', {', '.join([*family.by, 'term'])})"
     fixed = 128 + 8 * len(family.by) + (24 + 8 * variants) * _weighs_terms(family)
-    null_bits = f"size(entries) * {1 + 2 * variants}L DIV 8"
+    null_bits = f"size(entries) * {1 + 2 * width}L DIV 8"
     return F.expr(f"{fixed} + octet_length({texts}) + {cells} + {null_bits}")
 
 

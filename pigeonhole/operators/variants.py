@@ -84,6 +84,17 @@ class Family:
         """The numbers by which columns and rows refer to the variants."""
         return range(len(self.variants))
 
+    @property
+    def weighed_as(self) -> list[int]:
+        """For each variant, the first one that learns the same weights, whatever its smoothing."""
+        training = [(one.trains, one.weighting, one.mix) for one in self.variants]
+        return [training.index(one) for one in training]
+
+    @property
+    def distinct_weights(self) -> list[int]:
+        """The variants whose weights no earlier one has."""
+        return sorted(set(self.weighed_as))
+
     def names(self, figure: str) -> list[str]:
         """The columns that hold a figure for each variant, such as ``mass_0`` and ``mass_1``."""
         return [f"{figure}_{index}" for index in self.indices]
