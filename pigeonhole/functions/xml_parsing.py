@@ -17,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from pigeonhole.functions.memory import release_memory
 from pigeonhole.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -95,7 +96,7 @@ def _read_all(bodies: pa.Array, read: Callable[[Element], object], kind: pa.Data
 def _from_root(body: Column | str, read: Callable[[Element], object], kind: pa.DataType) -> Column:
     def read_xml(bodies: pa.Array) -> pa.Array:
         found = _read_all(bodies, read, kind)
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return found
 
     # Marked so that the optimizer does not copy the call into filters and parse everything twice.

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pigeonhole.functions.memory import releasing
 from pigeonhole.operators.block_scores import Scorer, best_labels, ranked_labels
 from pigeonhole.operators.parcels import from_bytes, in_sliced_parcels, to_bytes, unpacked
 from pigeonhole.operators.variants import Family
@@ -140,6 +141,7 @@ def rank_in_slices(
         return _ranked_sum(parts, count)
 
     if grid.slices == 1:
-        return arrived.mapInArrow(rank, schema)
-    parts = arrived.mapInArrow(score, _PARTS).repartition(math.prod(grid), "variant", "serial")
-    return parts.groupBy("variant", "serial").applyInArrow(add_up, schema)
+        return arrived.mapInArrow(releasing(rank), schema)
+    parts = arrived.mapInArrow(releasing(score), _PARTS)
+    together = parts.repartition(math.prod(grid), "variant", "serial")
+    return together.groupBy("variant", "serial").applyInArrow(add_up, schema)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ import pytest
 from pigeonhole.operators.block_scores import Scorer, best_labels
 from pigeonhole.operators.naive_bayes import fit
 from pigeonhole.operators.scoring import blocks_and_model_rows
+from pigeonhole.operators.term_sums import partial_sums
 from pigeonhole.operators.variants import ONE_MODEL, Family, Variant
 from tests.test_scaling import word_bags
 
@@ -46,3 +49,24 @@ def test_scorer_does_not_unfold_all_model_rows_at_once():
     assert best["predicted"] == "l29"
     assert best["score"] == pytest.approx(np.log1p(terms * labels * labels))
     assert peak < 1.5 * model_rows.nbytes
+
+
+def _resident_megabytes():
+    return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1024
+
+
+def test_worker_gives_its_memory_back_after_summing_terms(spark, monkeypatch):
+    uses = spark.createDataFrame([], "term string, uses long")
+    monkeypatch.setattr(type(uses), "mapInArrow", lambda _rows, step, _schema: step)
+    add_up = partial_sums(uses, ["term"])
+
+    def batches(count):
+        for start in range(0, count, 10_000):
+            numbers = pa.array(np.arange(start, start + 10_000))
+            yield pa.record_batch({"term": numbers.cast(pa.string()), "uses": numbers})
+
+    assert sum(map(len, add_up(batches(10_000)))) == 10_000
+    pa.default_memory_pool().release_unused()
+    before = _resident_megabytes()
+    assert sum(map(len, add_up(batches(1_500_000)))) == 1_500_000
+    assert _resident_megabytes() - before < 50
