@@ -41,6 +41,13 @@ def test_each_block_is_scored_in_a_task_of_its_own(spark, configure):
     assert len({task for _, task in tasks}) == len(tasks) == 4
 
 
+def test_each_piece_of_a_cut_block_is_scored_in_a_task_of_its_own(spark, configure):
+    configure(BLOCK_BUDGET_SETTING, 50_000)
+    bags = word_bags(spark, [" ".join(f"w{n}" for n in range(10))] * 400)
+    tasks = predict(bags, fit(bags)).select("block", F.spark_partition_id()).distinct().collect()
+    assert len({task for _, task in tasks}) == len(tasks) == 4
+
+
 @pytest.mark.parametrize("apart", [False, True])
 def test_rows_of_common_terms_are_not_shuffled_to_each_block(spark, configure, apart):
     configure(BLOCK_SIZE_SETTING, 100)
